@@ -80,6 +80,10 @@ def silent_stretches(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     return runs.withColumn("hours_missing", F.expr("last_hour - first_hour + 1"))
 
 
+def _for_every_hour(value: float) -> Column:
+    return F.array_repeat(F.lit(value), len(OPENING_HOURS))
+
+
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
@@ -90,19 +94,23 @@ def _level(visitors: Column, hours: Column, weights: Column) -> Column:
     return or_zero(ratio(visitors, _array_sum(present)))
 
 
-def _refit(weights: Column, _: Column) -> Column:
+def _fit_state(earlier_weights: Column, weights: Column) -> Column:
+    """A pass takes its levels from the weights before it, so the final levels need both."""
+    return F.struct(earlier_weights.alias("earlier_weights"), weights.alias("weights"))
+
+
+def _refit(fit: Column, _: Column) -> Column:
     """One pass of alternating fits over a store's ``patterns``: levels from weights, then weights from levels."""
-    no_levels = F.array_repeat(F.lit(0.0), len(OPENING_HOURS))
+
+    def levelled(day: Column) -> Column:
+        return F.struct(day.hours.alias("hours"), _level(day.visitors, day.hours, fit.weights).alias("level"))
 
     def add_level(sums: Column, day: Column) -> Column:
         return F.zip_with(sums, opening_hours(), lambda so_far, hour: so_far + day.level * F.getbit(day.hours, hour))
 
-    levels = F.transform(
-        "patterns",
-        lambda day: F.struct(day.hours.alias("hours"), _level(day.visitors, day.hours, weights).alias("level")),
-    )
-    level_sums = F.aggregate(levels, no_levels, add_level)
-    return F.zip_with("by_hour", level_sums, lambda visitors, level: or_zero(ratio(visitors, level)))
+    level_sums = F.aggregate(F.transform("patterns", levelled), _for_every_hour(0.0), add_level)
+    weights = F.zip_with("by_hour", level_sums, lambda visitors, level: or_zero(ratio(visitors, level)))
+    return _fit_state(fit.weights, weights)
 
 
 def estimate_missing_hours(traffic: DataFrame, stores: DataFrame, passes: int = FITTING_PASSES) -> DataFrame:
@@ -128,12 +136,12 @@ def estimate_missing_hours(traffic: DataFrame, stores: DataFrame, passes: int =
         F.sort_array(F.collect_list(F.struct("hours", "visitors"))).alias("patterns"),
         F.array(*map(F.sum, hour_columns)).alias("by_hour"),
     )
-    equal_weights = F.array_repeat(F.lit(1.0), len(OPENING_HOURS))
-    fitted = F.aggregate(F.array_repeat(F.lit(0), passes), equal_weights, _refit)
-    weights = store_patterns.select("plant", fitted.alias("weights"))
+    start = _fit_state(_for_every_hour(1.0), _for_every_hour(1.0))
+    fit = F.aggregate(F.array_repeat(F.lit(0), passes), start, _refit)
+    weights = materialize(store_patterns.select("plant", fit.alias("fit"))).select("plant", "fit.*")
 
     incomplete = attach(days.where(F.col("hours") != _ALL_OPENING_HOURS), weights, ["plant"])
-    levelled = incomplete.withColumn("level", _level(F.col("visitors"), F.col("hours"), F.col("weights")))
+    levelled = incomplete.withColumn("level", _level(F.col("visitors"), F.col("hours"), F.col("earlier_weights")))
     hours = levelled.select("*", F.posexplode("weights").alias("place", "weight"))
     return (
         hours.withColumn("hour_of_day", F.col("place") + OPENING_HOURS[0])

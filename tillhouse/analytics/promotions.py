@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, is_fixed_sum, or_zero, percent_of, ratio, total, whole_hundreds
 from tillhouse.operators.joins import attach, matching
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.sales import PURCHASE, keyed_by_billnum, sold_lines
+from tillhouse.operators.sales import PURCHASE, couponed_lines, keyed_by_billnum, sold_lines
 from tillhouse.schemas import EXACT_MONEY, MONEY
 
 COMPARISON_DAYS = 28
@@ -29,7 +29,11 @@ def promotion_results(
 
     redeemed = keyed_by_billnum(coupons).where(coded)
     numbers = redeemed.groupBy("coupon_promo").agg(F.count_distinct("coupon_num").alias("coupons_used"))
-    purchases = bills_item.groupBy(*PURCHASE).agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"))
+    purchases = (
+        couponed_lines(bills_item, coupons)
+        .groupBy(*PURCHASE)
+        .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"))
+    )
     sales = (
         redeemed.select(*PURCHASE, "coupon_promo")
         .distinct()
@@ -64,7 +68,7 @@ def promotion_spans(promos: DataFrame, coupons: DataFrame, lines: DataFrame) ->
     offer = ["coupon_promo", "material"]
     redeemed = matching(keyed_by_billnum(coupons), promos, offer)
     purchases = (
-        matching(lines, promos, ["material"])
+        couponed_lines(matching(lines, promos, ["material"]), coupons)
         .groupBy(*PURCHASE)
         .agg(F.min("calday").alias("first_day"), F.max("calday").alias("last_day"))
     )

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, money_total, ratio, total
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.operators.sales import PURCHASE, in_listed_stores, keyed_by_billnum, store_bill_days, with_store
+from tillhouse.operators.sales import (
+    PURCHASE,
+    couponed_lines,
+    in_listed_stores,
+    keyed_by_billnum,
+    store_bill_days,
+    with_store,
+)
 from tillhouse.periods import Period
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, MONEY, TEXT, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -43,7 +50,8 @@ def daily_report(tables: SalesTables) -> DataFrame:
         F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold"), F.lit(1).alias("bills_num")
     )
     numbers = keyed_by_billnum(tables.coupons).select(*PURCHASE, "coupon_num").distinct()
-    redeemed = numbers.join(lines.select(*PURCHASE, "calday").distinct(), PURCHASE).drop("material")
+    purchase_days = couponed_lines(lines, tables.coupons).select(*PURCHASE, "calday").distinct()
+    redeemed = numbers.join(purchase_days, PURCHASE).drop("material")
     sales = with_store(bills.unionByName(redeemed, allowMissingColumns=True), tables.stores, tables.bills_head)
     visitors = in_listed_stores(_daily_visitors(tables.traffic), tables.stores)
     days = (

@@ -16,7 +16,7 @@ from tillhouse.storage.warehouse import Warehouse
 
 def report_request_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report request's checked period and table name."""
-    return request_periods(Dataset(spark, data_dir).raw(REPORT_REQUESTS))
+    return request_periods(Dataset(spark, data_dir).read(REPORT_REQUESTS))
 
 
 def enriched_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:

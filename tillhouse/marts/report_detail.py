@@ -47,11 +47,8 @@ def revenue_bridge(tables: SalesTables, period: Period) -> DataFrame:
 
     A line's copies after every join follow from counts per key, so no join is built row by row.
     """
-    purchases = (
-        tables.posted_in(period)
-        .bills_item.groupBy(*PURCHASE)
-        .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"))
-    )
+    tables = tables.posted_in(period)
+    purchases = tables.bills_item.groupBy(*PURCHASE).agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"))
     listings = tables.stores.groupBy("plant").agg(F.count("*").alias("listings"))
     bills = (
         attach(tables.bills_head, listings, ["plant"], "left")
@@ -101,6 +98,7 @@ def corrected_report(tables: SalesTables, period: Period) -> DataFrame:
     Identical rows count once, a bill belongs to one store, a line gets only its best offer with
     percentages taken exactly, and footfall is that of the period.
     """
+    tables = tables.posted_in(period)
     percentage = F.when(~is_fixed_sum(), F.col("discount"))
     # On a return the smallest percentage is the largest offer, so both extremes are kept.
     codes = tables.promos.groupBy("coupon_promo").agg(
@@ -118,7 +116,7 @@ def corrected_report(tables: SalesTables, period: Period) -> DataFrame:
         )
     )
     best_offer = F.greatest("top_sum", percent_of("top_percent", gross()), percent_of("low_percent", gross()))
-    lines = tables.posted_in(period).bills_item.where(gross().isNotNull()).distinct()
+    lines = tables.bills_item.where(gross().isNotNull()).distinct()
     bills = (
         attach(lines, offers, PURCHASE, "left")
         .groupBy("billnum")

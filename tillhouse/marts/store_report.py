@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import add_known, gross, is_fixed_sum, or_zero, ratio, whole_hundreds
-from tillhouse.operators.joins import attach
-from tillhouse.operators.sales import PURCHASE, keyed_by_billnum
+from tillhouse.operators.joins import attach, range_filter
+from tillhouse.operators.sales import PURCHASE, couponed_lines, keyed_by_billnum
 from tillhouse.periods import Period
 from tillhouse.schemas import (
     BIGINT,
@@ -73,8 +73,14 @@ class SalesTables(NamedTuple):
         return cls(*map(source.read, (STORES, BILLS_HEAD, BILLS_ITEM, COUPONS, PROMOS, TRAFFIC)))
 
     def posted_in(self, period: Period) -> SalesTables:
-        """The same tables with only the period's bill lines. Headers and footfall keep all dates."""
-        return self._replace(bills_item=self.bills_item.where(period.contains("calday")))
+        """The period's bill lines, with the headers and coupons in their range of bill numbers.
+
+        Headers aren't picked by their own date, which may lie outside the period. Footfall keeps all dates.
+        """
+        lines = self.bills_item.where(period.contains("calday"))
+        may_match = range_filter(lines, "billnum")
+        headers, coupons = self.bills_head.where(may_match("billnum")), self.coupons.where(may_match("bill"))
+        return self._replace(bills_item=lines, bills_head=headers, coupons=coupons)
 
 
 def report_table(period: Period) -> TableSpec:
@@ -113,8 +119,10 @@ def _coupon_contributions(tables: SalesTables, by: Sequence[str]) -> DataFrame:
     """What coupons add to a bill: further copies of lines, discounts, and their own numbers."""
     numbers = keyed_by_billnum(tables.coupons).select(*PURCHASE, "coupon_num").dropna().distinct()
     effects = coupon_terms(tables.coupons, tables.promos).unionByName(numbers, allowMissingColumns=True)
-    purchases = tables.bills_item.groupBy(*PURCHASE, *by).agg(
-        F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty")
+    purchases = (
+        couponed_lines(tables.bills_item, tables.coupons)
+        .groupBy(*PURCHASE, *by)
+        .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
     )
     return effects.join(purchases, PURCHASE).select(
         "billnum",

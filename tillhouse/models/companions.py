@@ -42,7 +42,7 @@ def recommend(baskets: Baskets, count: int) -> DataFrame:
     return top_per_group(scored, ["material"], [F.desc("score"), "recommended"], count).drop("score")
 
 
-def tested_companions(bills_item: DataFrame, first_test_day: date, count: int = 5) -> DataFrame:
+def companions_with_hits(bills_item: DataFrame, first_test_day: date, count: int = 5) -> DataFrame:
     """Learn companions from the baskets before ``first_test_day``, and count the later baskets that bear them out."""
     bought = bills_item.where("qty > 0 AND material IS NOT NULL")
     basket_days = bought.groupBy("billnum").agg((F.min("calday") >= first_test_day).alias("is_test"))

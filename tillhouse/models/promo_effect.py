@@ -2,22 +2,26 @@
 
 An article's expected units on a day are its own rate on days without a promotion, times the chain's
 bills that day (the season), times the response to that day's shelf price. What it sold beyond that
-while a promotion ran is the promotion's extra revenue. The part of extra revenue that doesn't show
-in the chain's takings per bill was taken from other articles.
+while a promotion ran is the promotion's extra revenue. Extra units that don't show in the chain's
+units per bill were bought instead of other articles, and are charged at the chain's mean price.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.articles import priced_lines
 from tillhouse.analytics.promotions import promotion_spans
 from tillhouse.functions.amounts import or_zero, ratio
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.operators.joins import attach, matching
+from tillhouse.operators.joins import matching
 from tillhouse.operators.sales import in_listed_stores
 from tillhouse.storage.scratch import materialize, materialize_all
 
 _NEWTON_STEPS = 3
+# In judging basket sizes, a bill counts as at most this many units, so that bulk orders don't drown the signal.
+_LARGE_BASKET_UNITS = 30
+# The displaced share is pulled toward 0 unless its estimate is much more precise than this variance.
+_DISPLACEMENT_PRIOR_VARIANCE = 0.25
 
 
 def _running_days(spans: DataFrame) -> DataFrame:
@@ -62,35 +66,65 @@ def _price_response(quiet_days: DataFrame) -> float:
     return elasticity
 
 
-def _displaced_share(effects: DataFrame, chain_days: DataFrame) -> float:
-    """The share of extra revenue taken from other articles, from how takings per bill follow the promotions."""
-    pressure = _running_days(effects).groupBy("calday").agg(F.sum(ratio("extra_revenue", "bills")).alias("extra"))
-    days = chain_days.join(pressure, "calday", "left")
-    kept = days.agg(F.regr_slope(ratio("takings", "bills"), or_zero("extra"))).first()[0]
-    return 0.0 if kept is None else min(max(1 - kept, 0.0), 1.0)
+def _displacement_per_unit(effects: DataFrame, chain_days: DataFrame) -> float:
+    """The revenue that one extra unit takes from other articles, from how basket sizes follow the promotions."""
+    pressure = _running_days(effects).groupBy("calday").agg(F.sum(ratio("extra_units", "bills")).alias("extra"))
+    basket, extra = ratio("basket_units", "bills"), or_zero("extra")
+    unexplained = F.regr_syy(basket, extra) * (1 - F.regr_r2(basket, extra))
+    kept, variance, mean_price = (
+        chain_days.join(pressure, "calday", "left")
+        .agg(
+            F.regr_slope(basket, extra),
+            ratio(unexplained, F.regr_sxx(basket, extra) * (F.count("*") - 2)),
+            ratio(F.sum("takings"), F.sum("chain_units")),
+        )
+        .first()
+    )
+    if kept is None or variance is None:
+        return 0.0
+    trust = _DISPLACEMENT_PRIOR_VARIANCE / (_DISPLACEMENT_PRIOR_VARIANCE + variance)
+    return min(max((1 - kept) * trust, 0.0), 1.0) * mean_price
+
+
+def _chain_days(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    bills = lines.groupBy("billnum", "calday").agg(F.sum("gross").alias("gross"), F.sum("qty").alias("qty"))
+    return (
+        matching(bills, in_listed_stores(tables.bills_head, tables.stores), ["billnum"])
+        .groupBy("calday")
+        .agg(
+            F.count("*").alias("bills"),
+            F.sum("gross").alias("takings"),
+            F.sum("qty").alias("chain_units"),
+            F.sum(F.least("qty", F.lit(_LARGE_BASKET_UNITS))).alias("basket_units"),
+        )
+    )
 
 
 def promotion_effects(tables: SalesTables) -> DataFrame:
     """Per redeemed code and article: units sold and expected, and the extra, displaced and incremental revenue.
 
     Promotions that run at once on one article share its extra sales equally. The estimates are null
-    for an article that was never on sale without a promotion.
+    for a promotion of under three days, or if its article was never on sale without one.
     """
     lines = priced_lines(tables.bills_item)
-    bills = lines.groupBy("billnum", "calday").agg(F.sum("gross").alias("gross"))
-    listed_bills = in_listed_stores(tables.bills_head, tables.stores).select("billnum").distinct()
-    by_day = attach(bills, listed_bills, ["billnum"]).groupBy("calday")
     by_article_day = matching(lines, tables.promos, ["material"]).groupBy("material", "calday")
     stored = materialize_all(
         spans=promotion_spans(tables.promos, tables.coupons, lines),
         sales=by_article_day.agg(F.sum("qty").alias("units"), F.sum("gross").alias("revenue")),
-        chain_days=by_day.agg(F.count("*").alias("bills"), F.sum("gross").alias("takings")),
+        chain_days=_chain_days(lines, tables),
     )
     days = materialize(_article_days(**stored))
 
     elasticity = _price_response(days.where("promotions = 0"))
     days = days.withColumn("exposure", F.col("bills") * F.exp(F.col("log_price") * elasticity))
     rates = days.where("promotions = 0").groupBy("material").agg(F.expr("sum(units) / sum(exposure) AS rate"))
+
+    def over_span(daily_extra: str) -> Column:
+        """A span's first and last day have a sale by definition, so only the days between are evidence."""
+        between = "FILTER (WHERE calday > first_day AND calday < last_day)"
+        return F.expr(f"sum({daily_extra}) {between} / sum(exposure) {between} * sum(exposure)")
+
+    extra_units = "(units - rate * exposure) / promotions"
     effects = materialize(
         _running_days(stored["spans"])
         .join(days, ["material", "calday"])
@@ -100,9 +134,10 @@ def promotion_effects(tables: SalesTables) -> DataFrame:
             F.sum("bills").alias("bills"),
             F.sum("units").alias("units"),
             F.expr("sum(rate * exposure) AS expected_units"),
-            F.expr("sum((units - rate * exposure) * price / promotions) AS extra_revenue"),
+            over_span(extra_units).alias("extra_units"),
+            over_span(f"{extra_units} * price").alias("extra_revenue"),
         )
     )
-    displaced = F.col("extra_revenue") * _displaced_share(effects, stored["chain_days"])
+    displaced = F.col("extra_units") * _displacement_per_unit(effects, stored["chain_days"])
     net = {"displaced_revenue": displaced, "incremental_revenue": F.col("extra_revenue") - displaced}
     return effects.drop("bills").withColumns(net)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.models.companions import tested_companions
+from tillhouse.models.companions import companions_with_hits
 from tillhouse.models.coupon_propensity import score_coupon_use
 from tillhouse.models.footfall_forecast import forecast_hourly_footfall
 from tillhouse.models.promo_effect import promotion_effects
@@ -47,7 +47,7 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_recommendations(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Five companions for every article, with the number of later baskets that hold both."""
-    return tested_companions(Dataset(spark, data_dir).read(BILLS_ITEM), first_test_day)
+    return companions_with_hits(Dataset(spark, data_dir).read(BILLS_ITEM), first_test_day)
 
 
 def promo_incremental_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Joining many rows to a table with one row per key."""
+"""Joining many rows to a table with one row per key, and narrowing a table before a join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,20 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     """Add a column, never null, that tells whether the row's key occurs in ``others``."""
     found = others.select(*keys).distinct().withColumn(flag, F.lit(True))
     return attach(rows, found, keys, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def range_filter(rows: DataFrame, column: str) -> Callable[[str], Column]:
+    """A test of whether a column lies between the least and greatest ``column`` of ``rows``.
+
+    Bill numbers and message ids rise with time, so this lets a join with recent rows skip the files
+    of a long history. It never removes a row that could match, however the values lie.
+    """
+    kind = rows.schema[column].dataType
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(kind) for bound in bounds)
+    return lambda other: F.col(other).between(least, greatest)
+
+
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of ``stored`` that could match ``rows`` on a column that both have."""
+    return stored.where(range_filter(rows, column)(column))

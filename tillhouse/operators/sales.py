@@ -19,6 +19,11 @@ def keyed_by_billnum(coupons: DataFrame) -> DataFrame:
     return coupons.withColumnRenamed("bill", "billnum")
 
 
+def couponed_lines(bills_item: DataFrame, coupons: DataFrame) -> DataFrame:
+    """The few lines that have a coupon, each once."""
+    return matching(bills_item, keyed_by_billnum(coupons), PURCHASE)
+
+
 def bill_stores(stores: DataFrame, bills_head: DataFrame) -> DataFrame:
     """One ``plant`` per ``billnum``: the smallest listed store among the bill's headers."""
     listed = in_listed_stores(bills_head.where("billnum IS NOT NULL"), stores)

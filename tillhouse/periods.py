@@ -73,7 +73,7 @@ class Period:
         return months
 
     def contains(self, column: str) -> Column:
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} <= DATE '{self.end}'")
 
 
 # The chain's first report covers January and February 2021; the ready-made queries use this period.

@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.ordering import with_running_totals
 from tillhouse.schemas import BIGINT, BOOLEAN, LOG_CALLS, TEXT, TIMESTAMP, TableSpec
@@ -65,6 +64,11 @@ class AuditLog:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def runs(self) -> DataFrame:
+        """This log's entries as job runs."""
+        as_calls = {"log_id": "call_id", "log_timestamp": "called_at", "log_msg": "log_message"}
+        return job_runs(self.read().withColumnsRenamed(as_calls))
+
     def write(self, log_type: str, location: str | None, *messages: str | None) -> None:
         """Log messages of the running job, stamped with the time and the Spark user."""
         level = (log_type or "").upper()
@@ -108,18 +112,20 @@ class AuditLog:
 
     def _append(self, entries: DataFrame) -> int:
         with _numbering:
-            last_id = self.read().agg(or_zero(F.max("log_id"))).scalar()
             stored_as = {
-                "log_id": F.col("entry_no") + last_id,
+                "log_id": F.col("entry_no") + self._last_id(),
                 "log_timestamp": F.col("called_at"),
                 "log_msg": F.coalesce("log_message", F.lit(NO_MESSAGE)),
             }
             return self._table.append(entries.withColumns(stored_as))
 
-    def runs(self) -> DataFrame:
-        """This log's entries as job runs."""
-        as_calls = {"log_id": "call_id", "log_timestamp": "called_at", "log_msg": "log_message"}
-        return job_runs(self.read().withColumnsRenamed(as_calls))
+    def _last_id(self) -> int:
+        """The highest number so far, read from the newest append that stored anything."""
+        for load in reversed(self._table.current_loads()):
+            last = self._table.read_load(load).select("log_id").orderBy(F.desc("log_id")).first()
+            if last:
+                return last.log_id
+        return 0
 
 
 def job_runs(calls: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def serving_copy(spark: SparkSession, data_dir: str, period: Period = FIRST_PERI
 def mart_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store report of every valid report request."""
     data = Dataset(spark, data_dir)
-    return backfill_reports(Warehouse.scratch(spark), data.raw(REPORT_REQUESTS), SalesTables.of(data)).reports
+    return backfill_reports(Warehouse.scratch(spark), data.read(REPORT_REQUESTS), SalesTables.of(data)).reports
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, last_month: date = LAST_CUMULATIVE_MONTH) -> DataFrame:
@@ -85,13 +85,13 @@ def coupons_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coupon table after merging the next delivery into it."""
     warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
     warehouse.table(COUPONS).replace(data.read(COUPONS))
-    return merge_coupons(warehouse, data.raw(COUPON_FILE_LINES))
+    return merge_coupons(warehouse, data.read(COUPON_FILE_LINES))
 
 
 def promo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each promotion's terms, with the dates between which it held."""
     warehouse = Warehouse.scratch(spark)
-    build_promo_history(warehouse, Dataset(spark, data_dir).raw(LOOKUP_FILE_LINES))
+    build_promo_history(warehouse, Dataset(spark, data_dir).read(LOOKUP_FILE_LINES))
     return warehouse.read(PROMO_HISTORY)
 
 
@@ -105,10 +105,10 @@ def bills_colocated_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after appending the jobs' log calls."""
     log = AuditLog(Warehouse.scratch(spark))
-    log.append_calls(Dataset(spark, data_dir).raw(LOG_CALLS))
+    log.append_calls(Dataset(spark, data_dir).read(LOG_CALLS))
     return log.read()
 
 
 def job_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged job run with its duration, rows inserted, errors and status."""
-    return job_runs(Dataset(spark, data_dir).raw(LOG_CALLS))
+    return job_runs(Dataset(spark, data_dir).read(LOG_CALLS))

@@ -1,17 +1,25 @@
-"""Judge bill lines and footfall rows, and split them into a clean table and a quarantine."""
+"""Judge bill lines and footfall rows, and split them into a clean table and a quarantine.
 
+Faults that depend on other rows are rare. They are found first and stored as small tables, so the
+rows themselves can usually be judged without another shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions.amounts import gross
 from tillhouse.functions.dates import at_clock_time
-from tillhouse.operators.footfall import COUNTER_HOUR, valid_counts
+from tillhouse.operators.footfall import COUNTER_HOUR
 from tillhouse.operators.joins import attach, flag_matches
 from tillhouse.schemas import BIGINT, BILLS_ITEM, TEXT, TIMESTAMP, TRAFFIC, TableSpec
 from tillhouse.session import run_together
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_all
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -20,7 +28,7 @@ class CleaningTables(NamedTuple):
     quarantine: TableSpec
 
     @classmethod
-    def beside(cls, spec: TableSpec, **more_columns) -> "CleaningTables":
+    def beside(cls, spec: TableSpec, **more_columns: DataType) -> CleaningTables:
         columns = {**more_columns, "copies": BIGINT, "verdict": TEXT}
         return cls(spec.companion("clean", **columns), spec.companion("quarantine", **columns))
 
@@ -30,25 +38,29 @@ TRAFFIC_TABLES = CleaningTables.beside(TRAFFIC, reading_at=TIMESTAMP)
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
 
 
-def _any_null(columns) -> str:
-    return " OR ".join(f"{name} IS NULL" for name in columns)
+def _any_null(columns: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
 def judge_bill_lines(bills_item: DataFrame, bills_head: DataFrame) -> DataFrame:
     """Each distinct line with its ``copies`` and the first ``verdict`` that applies. Returns are fine."""
     position = ["billnum", "billitem"]
     lines = _with_copies(bills_item)
-    contested = lines.groupBy(*position).agg(F.count("copies").alias("contents")).where("contents > 1")
-    checked = flag_matches(attach(lines, contested, position, "left"), bills_head, ["billnum"], "has_header")
+    headerless = bills_item.select("billnum").distinct().join(bills_head.select("billnum").distinct(), "billnum", "anti")
+    faults = materialize_all(
+        contested=lines.groupBy(*position).agg(F.expr("count(*) > 1 AS is_contested")).where("is_contested"),
+        headerless=headerless.withColumn("is_headerless", F.lit(True)),
+    )
+    checked = attach(attach(lines, faults["contested"], position, "left"), faults["headerless"], ["billnum"], "left")
     verdict = (
-        F.when(F.expr(_any_null(name for name in BILLS_ITEM.columns if name != "rpa_sat")), "missing_value")
+        F.when(_any_null(name for name in BILLS_ITEM.columns if name != "rpa_sat"), "missing_value")
         .when(F.col("qty") == 0, "zero_quantity")
         .when(F.signum("qty") * F.signum(gross()) < 0, "sign_mismatch")
-        .when(~F.col("has_header"), "no_header")
-        .when(F.isnotnull("contents"), "position_conflict")
+        .when(F.col("is_headerless"), "no_header")
+        .when(F.col("is_contested"), "position_conflict")
         .otherwise("ok")
     )
     return checked.select(*lines.columns, verdict.alias("verdict"))
@@ -60,26 +72,25 @@ def judge_traffic(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     Of a counter's valid rows in one hour, the largest count and then the earliest time is 'ok' and
     the others are 'superseded'.
     """
+    rows = _with_copies(traffic.withColumn("reading_at", at_clock_time(F.col("traffic_date"), "traffic_time")))
+    timed = rows.withColumn("hour_of_day", F.hour("reading_at"))
     # One number that orders by count and then against the six-digit time.
     precedence = F.expr("quantity * 1000000L - try_cast(traffic_time AS INT)")
-    winners = valid_counts(traffic, stores).groupBy(*COUNTER_HOUR).agg(F.max(precedence).alias("winning"))
-    timed = _with_copies(traffic).withColumn("reading_at", at_clock_time(F.col("traffic_date"), "traffic_time"))
-    listed = flag_matches(timed, stores, ["plant"], "is_listed").withColumn("hour_of_day", F.hour("reading_at"))
+    hours = timed.groupBy(*COUNTER_HOUR).agg(F.max(precedence).alias("winning"), F.count("*").alias("rivals"))
+    checked = attach(timed, materialize(hours.where("rivals > 1")), COUNTER_HOUR, "left")
     verdict = (
-        F.when(F.expr(_any_null(TRAFFIC.columns)), "missing_value")
+        F.when(_any_null(TRAFFIC.columns), "missing_value")
         .when(~F.col("is_listed"), "unknown_store")
         .when(F.isnull("reading_at"), "bad_time")
         .when(F.col("quantity") < 0, "negative_count")
         .when(precedence < F.col("winning"), "superseded")
         .otherwise("ok")
     )
-    judged = attach(listed, winners, COUNTER_HOUR, "left")
-    return judged.select(*TRAFFIC.columns, "reading_at", "copies", verdict.alias("verdict"))
+    return flag_matches(checked, stores, ["plant"], "is_listed").select(*rows.columns, verdict.alias("verdict"))
 
 
 def store_by_verdict(warehouse: Warehouse, judged: DataFrame, tables: CleaningTables) -> DataFrame:
     """Write the 'ok' rows to the clean table and the rest to the quarantine; return both as stored."""
-    judged = materialize(judged)
     clean, quarantine = map(warehouse.table, tables)
     run_together(
         warehouse.spark,

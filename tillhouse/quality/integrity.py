@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, money_total, or_zero, total
 from tillhouse.functions.dates import COMPACT, DOTTED, ISO, month_start, strict_date
 from tillhouse.operators.joins import attach, flag_matches, matching
-from tillhouse.operators.sales import PURCHASE, keyed_by_billnum
+from tillhouse.operators.sales import PURCHASE, couponed_lines, keyed_by_billnum
 from tillhouse.operators.stacking import stacked
 from tillhouse.schemas import MONEY
 from tillhouse.storage.scratch import materialize
@@ -59,12 +59,12 @@ def header_conflicts(bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     # Few bills are affected, so storing them first usually spares the lines their shuffle.
     repeated = materialize(repeated.where("header_rows > 1 AND billnum IS NOT NULL"))
     headers = (
-        bills_head.join(repeated, "billnum")
+        attach(bills_head, repeated, ["billnum"])
         .groupBy("billnum", "header_rows")
         .agg(F.count_distinct("plant").alias("plants"), F.count_distinct("calday").alias("days"))
     )
     lines = (
-        bills_item.join(repeated, "billnum", "left_semi")
+        attach(bills_item, repeated, ["billnum"], "left_semi")
         .groupBy("billnum")
         .agg(F.count("*").alias("line_rows"), F.sum(gross()).alias("gross"))
     )
@@ -79,6 +79,7 @@ def header_conflicts(bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
 
 def redemption_checks(coupons: DataFrame, bills_head: DataFrame, bills_item: DataFrame, promos: DataFrame) -> DataFrame:
     """Every coupon row with seven independent flags, each naming one way in which it doesn't fit its sale."""
+    lines = couponed_lines(bills_item, coupons)
     coupons = keyed_by_billnum(coupons)
     headers = materialize(matching(bills_head, coupons, ["billnum"]).withColumnRenamed("calday", "used_on"))
     checked = coupons.withColumn("used_on", strict_date("coupon_day", COMPACT, ISO, DOTTED))
@@ -88,7 +89,7 @@ def redemption_checks(coupons: DataFrame, bills_head: DataFrame, bills_item: Dat
         ("has_bill", headers, ["billnum"]),
         ("fits_store", headers, ["billnum", "plant"]),
         ("fits_day", headers, ["billnum", "used_on"]),
-        ("has_line", bills_item, PURCHASE),
+        ("has_line", lines, PURCHASE),
     ):
         checked = flag_matches(checked, others, key, flag)
     reused = coupons.groupBy("coupon_num").agg(F.expr("min(billnum) < max(billnum) AS reused")).where("reused")

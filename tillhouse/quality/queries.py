@@ -104,9 +104,9 @@ def traffic_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered coupon file's line counts, and whether it stays under the reject limit."""
-    return coupon_file_summary(Dataset(spark, data_dir).raw(COUPON_FILE_LINES))
+    return coupon_file_summary(Dataset(spark, data_dir).read(COUPON_FILE_LINES))
 
 
 def coupon_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the delivered coupon files, for the sender to repair."""
-    return malformed_coupon_lines(Dataset(spark, data_dir).raw(COUPON_FILE_LINES))
+    return malformed_coupon_lines(Dataset(spark, data_dir).read(COUPON_FILE_LINES))

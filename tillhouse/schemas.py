@@ -27,13 +27,15 @@ class TableSpec:
 
     ``CharType(n)`` declares text of at most n characters; it is stored as a plain string without
     padding. ``date_column`` dates the rows for window loads, and ``by_day`` stores one folder per
-    date so that a query on a period opens no other files.
+    date so that a query on a period opens no other files. ``free_text`` marks a source whose text
+    isn't padded, so that its trailing blanks count.
     """
 
     name: str
     columns: Mapping[str, T.DataType]
     date_column: str | None = None
     by_day: bool = False
+    free_text: bool = False
 
     @property
     def widths(self) -> dict[str, int]:
@@ -109,9 +111,10 @@ PROMOS = TableSpec(
 )
 PROMO_TYPES = TableSpec("promo_types", {"promo_type": INT, "promo_txt": T.CharType(50)})
 
-COUPON_FILE_LINES = TableSpec("coupon_file_lines", {"file_name": TEXT, "line_no": INT, "line_text": TEXT})
+_FILE_LINE = {"line_no": INT, "line_text": TEXT}
+COUPON_FILE_LINES = TableSpec("coupon_file_lines", {"file_name": TEXT, **_FILE_LINE}, free_text=True)
 LOOKUP_FILE_LINES = TableSpec(
-    "lookup_file_lines", {"target_table": TEXT, "delivered_on": DATE, "line_no": INT, "line_text": TEXT}
+    "lookup_file_lines", {"target_table": TEXT, "delivered_on": DATE, **_FILE_LINE}, free_text=True
 )
 TRAFFIC_FEED = TableSpec(
     "traffic_feed",
@@ -135,9 +138,10 @@ LOG_CALLS = TableSpec(
         "log_location": TEXT,
         "log_user": TEXT,
     },
+    free_text=True,
 )
 REPORT_REQUESTS = TableSpec(
-    "report_requests", {"request_id": BIGINT, "run_date": DATE, "start_text": TEXT, "end_text": TEXT}
+    "report_requests", {"request_id": BIGINT, "run_date": DATE, "start_text": TEXT, "end_text": TEXT}, free_text=True
 )
 
 FACTS = (TRAFFIC, BILLS_HEAD, BILLS_ITEM)

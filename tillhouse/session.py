@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A year of day folders is listed faster directly than by a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # A job has more generated stages than the default cache holds, and repeats them every run or micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,6 +26,10 @@ class FactSource(Protocol):
     def read_window(self, spec: TableSpec, window: Period) -> DataFrame: ...
 
 
+def _unpadded(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows if spec.free_text else unpad(rows)
+
+
 class Dataset:
     """Reads source tables with their declared schemas."""
 
@@ -38,7 +42,7 @@ class Dataset:
         return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return unpad(self.raw(spec))
+        return _unpadded(self.raw(spec), spec)
 
     def read_all(self, *specs: TableSpec) -> list[DataFrame]:
         return [self.read(spec) for spec in specs]
@@ -50,4 +54,4 @@ class Dataset:
         """The table as a stream that also picks up files added to its folder later."""
         reader = self.spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
         # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
-        return unpad(reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}"))
+        return _unpadded(reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}"), spec)

@@ -24,8 +24,13 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     )
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _folder_value(key: str) -> Column:
-    return F.nullif(F.regexp_extract("piece", f".*/{key}=([^/]+)/", 1), F.lit(""))
+    """The value of a ``key=value`` folder, which is percent-escaped in its name and again in the piece's URI."""
+    return _unescaped(_unescaped(F.nullif(F.regexp_extract("piece", f".*/{key}=([^/]+)/", 1), F.lit(""))))
 
 
 def _number_lines(scanned: DataFrame, **file_key: Column) -> DataFrame:
@@ -47,8 +52,7 @@ def _number_lines(scanned: DataFrame, **file_key: Column) -> DataFrame:
 
 def number_coupon_lines(scanned: DataFrame) -> DataFrame:
     """Turn scanned coupon files into ``file_name``, ``line_no`` and ``line_text``."""
-    in_path = F.coalesce(_folder_value("file_name"), F.substring_index("piece", "/", -1))
-    file_name = F.url_decode(F.replace(in_path, F.lit("+"), F.lit("%2B")))
+    file_name = F.coalesce(_folder_value("file_name"), _unescaped(F.substring_index("piece", "/", -1)))
     return _number_lines(scanned, file_name=file_name)
 
 

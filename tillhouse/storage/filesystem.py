@@ -1,5 +1,7 @@
 """The few file system calls that the DataFrame API lacks, on any storage that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,11 +17,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(resolved) or [])
 
 
-def make_session_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder that goes away when the application ends. An existing one is refused."""
-    path = f"{parent.rstrip('/')}/{name}"
-    filesystem, resolved = _resolve(spark, path)
-    if filesystem.exists(resolved) or not filesystem.mkdirs(resolved):
-        raise FileExistsError(f"cannot make a new folder at {path}")
-    filesystem.deleteOnExit(resolved)
-    return path
+class OwnFolder:
+    """A new, uniquely named folder that goes away when discarded, or else when the application ends.
+
+    These folders are the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+        self._filesystem, self._resolved = _resolve(spark, self.path)
+        if self._filesystem.exists(self._resolved) or not self._filesystem.mkdirs(self._resolved):
+            raise FileExistsError(f"cannot make a new folder at {self.path}")
+        self._filesystem.deleteOnExit(self._resolved)
+
+    def discard(self) -> None:
+        self._filesystem.cancelDeleteOnExit(self._resolved)
+        self._filesystem.delete(self._resolved, True)

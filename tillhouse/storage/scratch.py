@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -12,11 +15,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.session import run_together
-from tillhouse.storage.filesystem import make_session_folder
+from tillhouse.storage.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: WeakKeyDictionary = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary = WeakKeyDictionary()
+_block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 _lock = threading.Lock()
 
 
@@ -32,13 +36,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own scratch folder, which lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> OwnFolder:
     with _lock:
-        if spark.sparkContext not in _own_folders:
-            name = f"tillhouse-{uuid.uuid4().hex}"
-            _own_folders[spark.sparkContext] = make_session_folder(spark, shared_folder(spark), name)
-        return f"{_own_folders[spark.sparkContext]}/{purpose}-{uuid.uuid4().hex}"
+        if spark.sparkContext not in _application_folders:
+            _application_folders[spark.sparkContext] = OwnFolder(spark, shared_folder(spark))
+        return _application_folders[spark.sparkContext]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application ends, or the ``short_lived_scratch`` block around it."""
+    folder = _block_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used in the block, so that a long-running stream doesn't pile it up."""
+    folder = OwnFolder(spark, shared_folder(spark))
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,10 @@ class Table:
                 rows = rows.where(~in_window | (F.col("load") >= load.name))
         return rows.select(*self.spec.columns)
 
+    def read_load(self, load: Load) -> DataFrame:
+        """The rows that one load stored."""
+        return self._scan([load]).select(*self.spec.columns)
+
     def append(self, rows: DataFrame, label: str = "") -> int:
         return self._write(rows, _APPEND, label)
 
@@ -109,9 +113,9 @@ class Table:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_' and '-'")
         loads = self.current_loads()
-        repeated = [load for load in loads if label and load.label == label]
-        if repeated:
-            return self._scan(repeated).count()
+        for load in loads:
+            if label and load.label == label:
+                return self.read_load(load).count()
 
         number = int(loads[-1].number) + 1 if loads else 1
         load = Load(f"{number:010d}", scope, label, uuid.uuid4().hex[:8])

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, judge_messages, latest_messages, usable_messages
+from tillhouse.operators.joins import within_range_of
 from tillhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label, within_range_of
+from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
 
 _COUNTER_COLUMNS = dict.fromkeys(COUNTER, TEXT)
 _HOUR_COLUMNS = {"traffic_date": DATE, "hour_of_day": INT}
@@ -77,6 +78,7 @@ class HourlyTraffic(StreamJob):
     """Keep each store's hourly footfall current; a counter's latest message for an hour replaces its earlier ones."""
 
     name = "hourly_traffic"
+    has_state = True
     _STORE_HOUR = ("plant", *_HOUR_COLUMNS)
 
     def __init__(self, warehouse: Warehouse, feed: DataFrame):

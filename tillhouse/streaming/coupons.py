@@ -91,6 +91,7 @@ class CouponReuse(StreamJob):
     """Raise and update an alert for every coupon number seen on more than one bill, however far apart."""
 
     name = "coupon_reuse"
+    has_state = True
 
     def __init__(self, warehouse: Warehouse, coupons: DataFrame):
         super().__init__(warehouse)

@@ -18,6 +18,7 @@ class ErrorBursts(StreamJob):
     """Report each hour, starting at any quarter hour, in which a job logs ``min_errors`` or more errors."""
 
     name = "error_bursts"
+    has_state = True
 
     def __init__(self, warehouse: Warehouse, calls: DataFrame, min_errors: int = 3):
         super().__init__(warehouse)

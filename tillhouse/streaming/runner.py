@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import BIGINT, TableSpec
+from tillhouse.storage.scratch import materialize, short_lived_scratch
 from tillhouse.storage.warehouse import Warehouse
 
 STATE_STORE_SETTINGS = {
@@ -38,16 +39,11 @@ def batch_label(batch_id: int) -> str:
     return f"batch_{batch_id}"
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the batch's least and greatest value, as a filter that skips other files."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(least), F.lit(greatest)))
-
-
 class StreamJob(ABC):
     """A stream whose progress and results are kept in a warehouse, so that it resumes where it stopped."""
 
     name: str
+    has_state = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -91,13 +87,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stateful steps commit only when their batch is read to the end, so it is read exactly once,
-        # even if a replay finds every write already done.
-        batch.persist().count()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with short_lived_scratch(self.warehouse.spark):
+            # State is committed by reading a batch to its end. That must happen exactly once, also on a
+            # replay that finds every write already done.
+            self.store(materialize(batch) if self.has_state else batch, batch_id)
 
 
 class RunningTable:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, ratio, total
+from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.sales import in_listed_stores, store_bill_days
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label, within_range_of
+from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
 
 DAILY_REVENUE = TableSpec(
     "store_daily_revenue",
