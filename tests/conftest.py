@@ -55,6 +55,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def in_process_database(spark, tmp_path_factory) -> str:
+    """The address of an in-memory Derby database inside Spark's own process."""
+    log_file = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log_file))
+    return "jdbc:derby:memory:tests;create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -114,7 +114,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     bad_coupons = [*_BROKEN_LINES, "a;b;c;d;1.5;2", 'a;b;c;d;"";2', f"a;b;c;d;1;{2**63}", "K1234567890;b;c;d;1;2"]
     restated = [(pick(_PLANTS), *row[1:]) for row in coupons[:30]] + coupons[20:60]
     coupon_lines = file_of(("only header.csv",), [], [])
-    for name, faults in {"a.csv": 0, "b+c%20.csv": 0, "d=1.csv": 1, "e.csv": 9, "f.csv": 10, "g.csv": 12}.items():
+    for name, faults in {"a.csv": 0, "b+c%20.csv": 0, "d=1.csv": 1, "купоны.csv": 9, "f.csv": 10, "g.csv": 12}.items():
         good = chance.sample(restated, 25) + rows(16, *coupon_domains[:4], ["+007", " 3 ", -1], _BILLS)
         coupon_lines += file_of((name,), good, chance.sample(bad_coupons, faults))
 

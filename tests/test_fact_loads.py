@@ -1,6 +1,5 @@
 from collections import Counter
 from datetime import date
-from uuid import uuid4
 
 import pytest
 
@@ -8,7 +7,7 @@ from tests.made_up import Tables, frame
 from tillhouse.periods import Period
 from tillhouse.plans.fact_loads import append_window, reconcile, refused_table, reload_window
 from tillhouse.schemas import BILLS_HEAD
-from tillhouse.sources.database import SETTING_PREFIX, Database
+from tillhouse.sources.database import SOURCE_SETTINGS, Database
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
 HEADERS = [
@@ -48,13 +47,10 @@ def test_a_shared_day_is_doubled_by_appending_found_by_reconciling_and_repaired_
 
 
 @pytest.fixture(scope="module")
-def database_url(spark, tmp_path_factory) -> str:
-    """The headers in an in-memory Derby database inside Spark's own process."""
-    log_file = tmp_path_factory.mktemp("derby") / "derby.log"
-    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log_file))
-    url = f"jdbc:derby:memory:{uuid4().hex}"
-    frame(spark, BILLS_HEAD, HEADERS).toDF("BILLNUM", "PLANT", "CALDAY").write.jdbc(f"{url};create=true", "bills_head")
-    return url
+def database_url(spark, in_process_database) -> str:
+    headers = frame(spark, BILLS_HEAD, HEADERS).toDF("BILLNUM", "PLANT", "CALDAY")
+    headers.write.jdbc(in_process_database, "bills_head")
+    return in_process_database
 
 
 @pytest.mark.parametrize("slices", [1, 2, 7, 40])
@@ -67,7 +63,7 @@ def test_slices_read_each_database_row_of_the_window_once(spark, database_url, s
 def test_address_and_credentials_come_from_settings_and_are_not_shown(spark, warehouse, settings, database_url, caplog):
     # The password is made up for the test.
     given = {"url": database_url, "user": "app", "password": "made-up-secret"}
-    settings({SETTING_PREFIX + name: value for name, value in given.items()})
+    settings({SOURCE_SETTINGS + name: value for name, value in given.items()})
     database = Database.from_settings(spark)
     with caplog.at_level("INFO", "tillhouse"):
         assert append_window(warehouse, database, BILLS_HEAD, FEBRUARY, FEBRUARY) == (2, 1, 0)

@@ -13,6 +13,7 @@ from tillhouse.plans.backfill import PERIOD_REPORTS, backfill_reports
 from tillhouse.plans.cumulative import CUMULATIVE_REPORT, refresh_cumulative_report
 from tillhouse.plans.reporting import SERVING, build_report, publish_report
 from tillhouse.schemas import REPORT_REQUESTS
+from tillhouse.sources.database import Database
 
 IN_FEBRUARY = date(2021, 2, 3)
 
@@ -33,6 +34,14 @@ def test_a_report_replaces_the_earlier_one_is_logged_and_is_published_in_store_o
     assert messages == ["Start job", "1 rows inserted", "End job", "Start job", "2 rows inserted", "End job"]
 
 
+def test_publishing_to_a_database_replaces_its_table(spark, warehouse, in_process_database):
+    database = Database(spark, in_process_database)
+    build_report(warehouse, "20210101", "20210228", sales(spark, [line()]))
+    for _ in range(2):
+        assert publish_report(warehouse, "20210101", "20210228", database) == 1
+    assert database.scan(SERVING).collect() == warehouse.read(SERVING).collect()
+
+
 def test_invalid_dates_and_unbuilt_reports_are_refused(warehouse):
     with pytest.raises(ValueError):
         build_report(warehouse, "20210101", "20210230")

@@ -12,6 +12,7 @@ from tillhouse.operators.footfall import (
     has_hour,
     hourly_readings,
     hours_mask,
+    is_opening_hour,
     opening_hours,
     valid_counts,
 )
@@ -123,7 +124,7 @@ def estimate_missing_hours(traffic: DataFrame, stores: DataFrame, passes: int =
     hour_columns = {f"at_{hour}": hour for hour in OPENING_HOURS}
     days = materialize(
         hourly_readings(traffic, stores)
-        .where(F.col("hour_of_day").between(OPENING_HOURS[0], OPENING_HOURS[-1]))
+        .where(is_opening_hour())
         .groupBy(*COUNTER_DAY)
         .agg(
             hours_mask().alias("hours"),

@@ -20,7 +20,7 @@ from tillhouse.plans.reporting import build_report, publish_report
 from tillhouse.plans.views import register_deliveries, register_warehouse
 from tillhouse.schemas import FACTS, LOOKUPS
 from tillhouse.session import build_session
-from tillhouse.sources.database import SETTING_PREFIX, Database
+from tillhouse.sources.database import SERVING_SETTINGS, SOURCE_SETTINGS, Database
 from tillhouse.sources.dataset import Dataset, FactSource
 from tillhouse.sources.delimited import STRICT
 from tillhouse.storage.warehouse import Warehouse
@@ -89,7 +89,8 @@ def _report(spark: SparkSession, args: Namespace) -> int:
 
 def _publish(spark: SparkSession, args: Namespace) -> int:
     """Copy a built report to the serving table."""
-    return publish_report(Warehouse(spark, args.warehouse), args.start, args.end)
+    database = Database.from_settings(spark, SERVING_SETTINGS) if args.to_database else None
+    return publish_report(Warehouse(spark, args.warehouse), args.start, args.end, database)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> int:
@@ -126,7 +127,7 @@ _COMMANDS = {
     "load-lookup": (_load_lookup, "lookup --warehouse --deliveries --reject-limit"),
     "load-facts": (_load_facts, "table --warehouse --facts --start --end --append"),
     "report": (_report, "--warehouse --start --end"),
-    "publish": (_publish, "--warehouse --start --end"),
+    "publish": (_publish, "--warehouse --start --end --to-database"),
     "daily": (_daily, "--warehouse --start --end"),
     "cumulative": (_cumulative, "--warehouse --date"),
     "sql": (_sql, "statement --warehouse --output --rows"),
@@ -145,12 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "the warehouse's folder"},
         "--data": {"required": True, "help": "folder of <table>.parquet sources"},
         "--deliveries": {"required": True, "help": "folder with lookups/ and coupons/"},
-        "--reject-limit": {"type": int, "default": STRICT, "help": "malformed lines at which a coupon file is refused"},
-        "--facts": {"help": f"folder of <table>.parquet facts; without it, the database at {SETTING_PREFIX}url"},
+        "--reject-limit": {"type": int, "default": STRICT, "help": "malformed lines at which a file is refused"},
+        "--facts": {"help": f"folder of <table>.parquet facts; without it, the database at {SOURCE_SETTINGS}url"},
         "--start": day,
         "--end": day,
         "--date": day,
         "--append": {"action": "store_true", "help": "add the window's rows instead of replacing its days"},
+        "--to-database": {"action": "store_true", "help": f"also copy it to the database at {SERVING_SETTINGS}url"},
         "--run-id": {"help": "a new id redoes a date that has already run"},
         "--retry-delay": {"type": float, "default": 300, "help": "seconds before a failed step is tried again"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},

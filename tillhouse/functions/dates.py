@@ -38,6 +38,9 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """Seconds, with fractions, between two zoneless timestamps."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / 1e6
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds, with fractions, between two zoneless timestamps.
+
+    ``timestampdiff`` would read them in the session's time zone and be an hour off around clock changes.
+    """
+    return (later - earlier).cast("interval second").cast("decimal(18,6)").cast("double")

@@ -1,10 +1,12 @@
-"""Store figures by day and over a moving week."""
+"""Store figures by day, over a moving week, and over the days with a full visitor count."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, money_total, ratio, total
+from tillhouse.functions.dates import month_start
 from tillhouse.marts.store_report import SalesTables
+from tillhouse.operators.footfall import COUNTER, COUNTER_DAY, OPENING_HOURS, hourly_readings, is_opening_hour
 from tillhouse.operators.sales import (
     PURCHASE,
     couponed_lines,
@@ -85,6 +87,44 @@ def build_daily_report(warehouse: Warehouse, tables: SalesTables | None = None,
     return stored.replace_window(daily_report(of_days), days)
 
 
+def counted_conversion(stores: DataFrame, bills_head: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each store's monthly conversion over only the days on which its visitors were fully counted.
+
+    A day is fully counted if every counter in service, from its first reading to its last, reported
+    all opening hours. Other days have all their bills but only some of their visitors, and so
+    overstate conversion.
+    """
+    counter_days = (
+        hourly_readings(traffic, stores)
+        .groupBy(*COUNTER_DAY)
+        .agg(F.sum("quantity").alias("visitors"), F.count_if(is_opening_hour()).alias("hours"))
+    )
+    service = Window.partitionBy(*COUNTER).orderBy("traffic_date")
+    changes = {
+        "starts": F.isnull(F.lag("traffic_date").over(service)),
+        "ends": F.isnull(F.lead("traffic_date").over(service)),
+    }
+    store_days = (
+        counter_days.withColumns(changes)
+        .groupBy("plant", F.col("traffic_date").alias("calday"))
+        .agg(
+            F.sum("visitors").alias("visitors"),
+            F.count_if(F.col("hours") == len(OPENING_HOURS)).alias("complete"),
+            *(F.count_if(change).alias(change) for change in changes),
+        )
+    )
+    in_service = F.sum(F.expr("starts - ends")).over(Window.partitionBy("plant").orderBy("calday")) + F.col("ends")
+    bills = bills_head.groupBy("plant", "calday").agg(F.count_distinct("billnum").alias("bills"))
+    months = (
+        store_days.withColumn("in_service", in_service)
+        .where("complete = in_service")
+        .join(bills, ["plant", "calday"], "left")
+        .groupBy("plant", month_start("calday").alias("sale_month"))
+        .agg(F.count("*").alias("counted_days"), total("bills").alias("bills_num"), F.sum("visitors").alias("traffic"))
+    )
+    return months.withColumn("conversion", ratio("bills_num", "traffic"))
+
+
 def moving_week(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame, traffic: DataFrame) -> DataFrame:
     """Each store's figures over the seven days up to each day from its first sale to its last.
 

@@ -1,4 +1,4 @@
-"""Sales by store and month: the dashboard cube, the store ranking and the best-selling articles."""
+"""Sales by store and month: the dashboard cube, the store ranking, growth and the best-selling articles."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +97,48 @@ def store_ranking(stores: DataFrame, bills_head: DataFrame, bills_item: DataFram
     )
 
 
+def like_for_like(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
+    """The chain's change in revenue from the month before, split into comparable stores, openings and closings.
+
+    A store is comparable if it has lines in both months. Their growth is split further into more
+    bills and larger bills. There is one row per month with lines.
+    """
+    months = (
+        bills_item.where("calday IS NOT NULL")
+        .groupBy("billnum", _sale_month())
+        .agg(F.sum(gross()).alias("revenue"))
+        .join(bill_stores(stores, bills_head), "billnum")
+        .groupBy("plant", "sale_month")
+        .agg(money_total("revenue").alias("revenue"), F.count("*").alias("bills"))
+    )
+    before = months.selectExpr(
+        "plant", "add_months(sale_month, 1) AS sale_month", "revenue AS revenue_before", "bills AS bills_before"
+    )
+    opened, closed = F.isnull("bills_before"), F.isnull("bills")
+    comparable = ~opened & ~closed
+
+    def summed(column: str, of_stores: Column = comparable) -> Column:
+        return total(F.when(of_stores, F.col(column)))
+
+    bill_value = ratio(summed("revenue"), summed("bills"))
+    bill_value_before = ratio(summed("revenue_before"), summed("bills_before"))
+    return (
+        months.join(before, ["plant", "sale_month"], "full")
+        .groupBy("sale_month")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            money_total("revenue_before").alias("previous_revenue"),
+            summed("revenue", opened).alias("opened_revenue"),
+            summed("revenue_before", closed).alias("closed_revenue"),
+            F.count_if(comparable).alias("comparable_stores"),
+            (ratio(summed("revenue"), summed("revenue_before")) - 1).alias("like_for_like_growth"),
+            (ratio(summed("bills"), summed("bills_before")) - 1).alias("bills_growth"),
+            (ratio(bill_value, bill_value_before) - 1).alias("avg_bill_growth"),
+        )
+        .where("revenue IS NOT NULL")
+    )
+
+
 def best_sellers(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame, count: int = 10) -> DataFrame:
     """The articles with the most revenue in each store and month; ties go to the smaller article."""
     lines = bills_item.dropna(subset=["calday", "material", "netval", "tax"]).withColumn("gross", gross())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.bills import bill_records
-from tillhouse.marts.daily import DAILY_REPORT, build_daily_report, moving_week
-from tillhouse.marts.monthly_sales import SALES_CUBE, best_sellers, sales_cube, store_ranking
+from tillhouse.marts.daily import DAILY_REPORT, build_daily_report, counted_conversion, moving_week
+from tillhouse.marts.monthly_sales import SALES_CUBE, best_sellers, like_for_like, sales_cube, store_ranking
 from tillhouse.marts.report_detail import REPORT_LINES, corrected_report, report_lines, revenue_bridge
 from tillhouse.marts.requests import request_periods
 from tillhouse.marts.store_report import SalesTables
@@ -65,3 +65,13 @@ def store_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_materials_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles with the most revenue in each store and month."""
     return best_sellers(*Dataset(spark, data_dir).read_all(STORES, BILLS_HEAD, BILLS_ITEM))
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's monthly growth in comparable stores, apart from openings and closings."""
+    return like_for_like(*Dataset(spark, data_dir).read_all(STORES, BILLS_HEAD, BILLS_ITEM))
+
+
+def counted_days_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's monthly conversion over the days on which no counter missed an hour."""
+    return counted_conversion(*Dataset(spark, data_dir).read_all(STORES, BILLS_HEAD, TRAFFIC))

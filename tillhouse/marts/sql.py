@@ -169,3 +169,40 @@ FROM (SELECT plant, date_trunc('month', calday)::DATE AS sale_month, material, s
              coalesce(sum(qty), 0)::BIGINT AS goods_sold, count(DISTINCT billnum) AS bills_num
       FROM store_lines WHERE calday IS NOT NULL AND material IS NOT NULL AND gross IS NOT NULL GROUP BY ALL)
 QUALIFY place <= 10"""
+
+LIKE_FOR_LIKE_GROWTH_SQL = f"""{WITH_TABLES},
+months AS (
+    SELECT plant, date_trunc('month', calday)::DATE AS sale_month, coalesce(sum(gross), 0) AS revenue,
+           count(DISTINCT billnum) AS bills
+    FROM store_lines WHERE calday IS NOT NULL GROUP BY ALL),
+previous AS (SELECT * REPLACE ((sale_month + INTERVAL 1 MONTH)::DATE AS sale_month) FROM months),
+opened AS (FROM months ANTI JOIN previous USING (plant, sale_month)),
+closed AS (FROM previous ANTI JOIN months USING (plant, sale_month)),
+comparable AS (
+    SELECT sale_month, count(*) AS stores, sum(m.revenue) AS revenue_now, sum(p.revenue) AS revenue_then,
+           sum(m.bills) AS bills_now, sum(p.bills) AS bills_then
+    FROM months m JOIN previous p USING (plant, sale_month) GROUP BY sale_month)
+SELECT sale_month, revenue,
+       (SELECT coalesce(sum(revenue), 0) FROM previous WHERE sale_month = m.sale_month) AS previous_revenue,
+       (SELECT coalesce(sum(revenue), 0) FROM opened WHERE sale_month = m.sale_month) AS opened_revenue,
+       (SELECT coalesce(sum(revenue), 0) FROM closed WHERE sale_month = m.sale_month) AS closed_revenue,
+       coalesce(stores, 0) AS comparable_stores,
+       {ratio_sql("revenue_now", "revenue_then")} - 1 AS like_for_like_growth,
+       bills_now / bills_then - 1 AS bills_growth,
+       {ratio_sql("revenue_now::DOUBLE / bills_now", "revenue_then::DOUBLE / bills_then")} - 1 AS avg_bill_growth
+FROM (SELECT sale_month, sum(revenue) AS revenue FROM months GROUP BY sale_month) m
+LEFT JOIN comparable USING (sale_month)"""
+
+COUNTED_DAYS_CONVERSION_SQL = f"""{WITH_TABLES},
+counters AS (SELECT plant, min(traffic_date) AS since, max(traffic_date) AS until FROM readings GROUP BY plant, frame_id),
+days AS (
+    SELECT plant, traffic_date AS calday, sum(quantity) AS visitors,
+           count(*) FILTER (hour_of_day BETWEEN 9 AND 21) AS hours
+    FROM readings GROUP BY ALL)
+SELECT plant, date_trunc('month', calday)::DATE AS sale_month, count(*) AS counted_days,
+       coalesce(sum(bills), 0)::BIGINT AS bills_num, sum(visitors)::BIGINT AS traffic,
+       {ratio_sql("coalesce(sum(bills), 0)", "sum(visitors)")} AS conversion
+FROM days d
+LEFT JOIN (SELECT plant, calday, count(DISTINCT billnum) AS bills FROM t_bills_head GROUP BY ALL) USING (plant, calday)
+WHERE hours = 13 * (SELECT count(*) FROM counters WHERE plant = d.plant AND d.calday BETWEEN since AND until)
+GROUP BY plant, sale_month"""

@@ -20,6 +20,10 @@ def opening_hours() -> Column:
     return F.sequence(F.lit(OPENING_HOURS[0]), F.lit(OPENING_HOURS[-1]))
 
 
+def is_opening_hour() -> Column:
+    return F.col("hour_of_day").between(OPENING_HOURS[0], OPENING_HOURS[-1])
+
+
 def hours_mask() -> Column:
     """Aggregate the ``hour_of_day`` values of a group into one integer, bit h standing for hour h."""
     return F.expr("bit_or(shiftleft(1, hour_of_day))")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.schemas import BIGINT, BOOLEAN, COUPONS, DATE, TEXT, TableSpec
 from tillhouse.session import run_together
@@ -26,7 +27,7 @@ class FileLoad(NamedTuple):
     refused_files: DataFrame
 
 
-def _file_column(spec: TableSpec) -> dict:
+def _file_column(spec: TableSpec) -> dict[str, DataType]:
     """What tells a table's files apart: coupon files have names, monthly lists have dates."""
     return {"file_name": TEXT} if spec.name == COUPONS.name else {"delivered_on": DATE}
 
@@ -85,19 +86,21 @@ def load_coupons(warehouse: Warehouse, lines: DataFrame, reject_limit: int = STR
     return checked.outcome(rows)
 
 
-def load_monthly_list(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, up_to: date | None = None) -> FileLoad:
-    """Replace stores, promotions or promotion types with their newest flawless delivery.
+def load_monthly_list(
+    warehouse: Warehouse, lines: DataFrame, spec: TableSpec, up_to: date | None = None, reject_limit: int = STRICT
+) -> FileLoad:
+    """Replace stores, promotions or promotion types with their newest delivery that stays under the limit.
 
-    Every delivery is a full list, so this equals loading them in date order and skipping the bad
-    ones. Without a flawless one the table keeps its rows. Deliveries after ``up_to`` are ignored.
+    Every delivery is a full list, so this equals loading them in date order and skipping the refused
+    ones. If all are refused the table keeps its rows. Deliveries after ``up_to`` are ignored.
     """
     lines = lines.where(F.col("target_table") == spec.name)
     if up_to is not None:
         lines = lines.where(F.col("delivered_on") <= up_to)
-    checked = check_files(warehouse, lines, spec, STRICT)
+    checked = check_files(warehouse, lines, spec, reject_limit)
     newest = checked.files.where("readable").agg(F.max("delivered_on")).first()[0]
     if newest is None:
-        logger.warning("no flawless delivery of %s; the table keeps its rows", spec.name)
+        logger.warning("no readable delivery of %s; the table keeps its rows", spec.name)
         return checked.outcome(0)
     rows = warehouse.table(with_origin(spec)).replace(checked.good_lines.where(F.col("delivered_on") == newest))
     logger.info("loaded %d rows into %s from the delivery of %s", rows, spec.name, newest)

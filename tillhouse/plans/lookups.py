@@ -28,21 +28,21 @@ class DeliveredLookups:
 
     lookup_lines: DataFrame
     coupon_lines: DataFrame
-    coupon_reject_limit: int = STRICT
+    reject_limit: int = STRICT
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, coupon_reject_limit: int = STRICT) -> DeliveredLookups:
+    def in_folder(cls, spark: SparkSession, folder: str, reject_limit: int = STRICT) -> DeliveredLookups:
         """Read the files under ``<folder>/lookups`` and ``<folder>/coupons``."""
         readers = {
             "lookup_lines": lambda: read_lookup_files(spark, f"{folder}/lookups"),
             "coupon_lines": lambda: read_coupon_files(spark, f"{folder}/coupons"),
         }
-        return cls(**run_together(spark, readers), coupon_reject_limit=coupon_reject_limit)
+        return cls(**run_together(spark, readers), reject_limit=reject_limit)
 
     def reload(self, warehouse: Warehouse, spec: TableSpec, up_to: date | None) -> int:
         if spec.name == COUPONS.name:
-            return load_coupons(warehouse, self.coupon_lines, self.coupon_reject_limit).rows
-        return load_monthly_list(warehouse, self.lookup_lines, spec, up_to).rows
+            return load_coupons(warehouse, self.coupon_lines, self.reject_limit).rows
+        return load_monthly_list(warehouse, self.lookup_lines, spec, up_to, self.reject_limit).rows
 
 
 @dataclass(frozen=True)

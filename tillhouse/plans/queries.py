@@ -31,7 +31,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
-from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.scratch import materialize, scratch_path
 from tillhouse.storage.warehouse import Warehouse
 
 LAST_CUMULATIVE_MONTH = date(2021, 5, 1)
@@ -99,7 +99,12 @@ def bills_colocated_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per header store and day, from copies of the bill tables bucketed by bill number."""
     data = Dataset(spark, data_dir)
     folder, prefix = scratch_path(spark, "bills"), f"scratch_{uuid4().hex}_"
-    return header_day_totals(colocate_bills(data.raw(BILLS_HEAD), data.raw(BILLS_ITEM), folder, prefix))
+    bills = colocate_bills(data.raw(BILLS_HEAD), data.raw(BILLS_ITEM), folder, prefix)
+    try:
+        return materialize(header_day_totals(bills))
+    finally:
+        for table in bills:
+            table.unregister()
 
 
 def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from tillhouse.marts.store_report import REPORT, SalesTables, report_table, stor
 from tillhouse.periods import Period
 from tillhouse.plans.audit_log import AuditLog
 from tillhouse.schemas import BIGINT, DOUBLE, INT, MONEY, TableSpec
+from tillhouse.sources.database import Database
 from tillhouse.storage.warehouse import Warehouse
 
 REPORT_JOB = "Store report build"
@@ -30,16 +31,20 @@ def build_report(warehouse: Warehouse, start: date | str, end: date | str, table
     return AuditLog(warehouse).logged(REPORT_JOB, write_report)
 
 
-def publish_report(warehouse: Warehouse, start: date | str, end: date | str) -> int:
+def publish_report(warehouse: Warehouse, start: date | str, end: date | str, database: Database | None = None) -> int:
     """Copy a stored report to the serving table, ordered by store, and check that no row is lost.
 
-    A count that doesn't fit 32 bits fails the copy and leaves the serving table as it was.
+    A count that doesn't fit 32 bits fails the copy and leaves the serving table as it was. With a
+    ``database``, the serving table is copied on to a table of the same name there.
     """
     stored = warehouse.table(report_table(Period.of(start, end)))
     if not stored.loads():
         raise LookupError(f"table {stored.spec.name} has not been built")
     report = stored.read()
     served = warehouse.table(SERVING).replace(report.orderBy("plant", "plant_txt"))
+    if database:
+        database.replace(SERVING, warehouse.read(SERVING))
+        served = database.scan(SERVING).count()
     expected = report.count()
     if served != expected:
         raise RuntimeError(f"the serving table has {served} rows, but {stored.spec.name} has {expected}")

@@ -1,12 +1,13 @@
-"""Look into delivered coupon files without loading them."""
+"""Look into delivered files without loading them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import or_zero, total
 from tillhouse.operators.joins import attach
-from tillhouse.schemas import COUPONS
-from tillhouse.sources.delimited import REJECT_LIMIT, file_verdicts, parse_lines
-from tillhouse.sources.files import COUPON_FILE_KEY
+from tillhouse.schemas import COUPONS, TableSpec
+from tillhouse.sources.delimited import REJECT_LIMIT, STRICT, file_verdicts, parse_lines
+from tillhouse.sources.files import COUPON_FILE_KEY, LOOKUP_FILE_KEY
 from tillhouse.storage.scratch import materialize
 
 
@@ -28,3 +29,34 @@ def malformed_coupon_lines(lines: DataFrame, reject_limit: int = REJECT_LIMIT) -
     rejects = materialize(parse_lines(lines, COUPONS).where("reason IS NOT NULL").select(*lines.columns, "reason"))
     files = rejects.groupBy(*COUPON_FILE_KEY).agg((F.count("*") >= reject_limit).alias("file_refused"))
     return attach(rejects, files, COUPON_FILE_KEY)
+
+
+def list_changes(lookup_lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per delivery of a monthly list: its line counts, and the rows that loading it adds and removes.
+
+    A reload replaces the whole table, so a file that was cut short would silently drop stores or
+    promotions; it shows here as many removed rows. Rows compare as multisets against the last
+    flawless delivery. A refused delivery changes nothing.
+    """
+    parsed = parse_lines(lookup_lines.where(F.col("target_table") == spec.name), spec)
+    loads = Window.partitionBy("target_table", "readable").orderBy("delivered_on")
+    deliveries = file_verdicts(parsed, LOOKUP_FILE_KEY, STRICT).withColumns(
+        {"replaces": F.lag("delivered_on").over(loads), "rows_before": F.lag("good_lines", 1, 0).over(loads)}
+    )
+    listings = parsed.where("well_formed").groupBy("delivered_on", *spec.columns).agg(F.count("*").alias("copies"))
+    same_row = Window.partitionBy(*spec.columns).orderBy("delivered_on")
+    was_listed = F.lag("delivered_on").over(same_row) == F.col("replaces")
+    kept = (
+        listings.join(deliveries.where("readable"), "delivered_on")
+        .withColumn("kept", F.when(was_listed, F.least("copies", F.lag("copies").over(same_row))))
+        .groupBy("delivered_on")
+        .agg(total("kept").alias("kept"))
+    )
+    return deliveries.join(kept, "delivered_on", "left").select(
+        *LOOKUP_FILE_KEY,
+        "good_lines",
+        "malformed_lines",
+        "readable",
+        or_zero(F.expr("good_lines - kept")).alias("added_rows"),
+        or_zero(F.expr("rows_before - kept")).alias("removed_rows"),
+    )

@@ -1,4 +1,4 @@
-"""Row counts and column profiles of whole tables."""
+"""Previews, row counts and column profiles of whole tables."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,6 +9,11 @@ from tillhouse.functions.amounts import total
 from tillhouse.functions.text import text_columns
 
 
+def preview(rows: DataFrame, count: int = 10) -> DataFrame:
+    """Any ``count`` rows. They are fetched at once, because a limit inside a larger plan would open every file."""
+    return rows.sparkSession.createDataFrame(rows.limit(count).toArrow(), rows.schema)
+
+
 def repeat_counts(rows: DataFrame) -> DataFrame:
     """One row: how many rows there are, how many differ, and how many are exact repeats."""
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.stacking import per_table
+from tillhouse.operators.stacking import per_table, stacked
 from tillhouse.quality.cleaning import (
     BILL_LINE_TABLES,
     TRAFFIC_TABLES,
@@ -10,9 +10,9 @@ from tillhouse.quality.cleaning import (
     judge_traffic,
     store_by_verdict,
 )
-from tillhouse.quality.deliveries import coupon_file_summary, malformed_coupon_lines
+from tillhouse.quality.deliveries import coupon_file_summary, list_changes, malformed_coupon_lines
 from tillhouse.quality.integrity import header_conflicts, link_report, posting_lags, redemption_checks
-from tillhouse.quality.profiling import profile_columns, repeat_counts
+from tillhouse.quality.profiling import preview, profile_columns, repeat_counts
 from tillhouse.quality.skew import CANDIDATE_KEYS, key_skew, segment_counts, segment_skew
 from tillhouse.schemas import (
     BILLS_HEAD,
@@ -20,7 +20,9 @@ from tillhouse.schemas import (
     COUPON_FILE_LINES,
     COUPONS,
     FACTS,
+    LOOKUP_FILE_LINES,
     LOOKUPS,
+    MONTHLY_LISTS,
     PROMOS,
     STORES,
     TRAFFIC,
@@ -29,8 +31,6 @@ from tillhouse.schemas import (
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.warehouse import Warehouse
 
-PREVIEW_ROWS = 10
-
 
 def _by_name(spark: SparkSession, data_dir: str, *specs: TableSpec) -> dict[str, DataFrame]:
     return {spec.name: Dataset(spark, data_dir).read(spec) for spec in specs}
@@ -39,7 +39,7 @@ def _by_name(spark: SparkSession, data_dir: str, *specs: TableSpec) -> dict[str,
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten untouched rows of each fact source, to check access and columns before a load."""
     data = Dataset(spark, data_dir)
-    return per_table({spec.name: data.raw(spec).limit(PREVIEW_ROWS) for spec in (TRAFFIC, BILLS_ITEM, BILLS_HEAD)})
+    return per_table({spec.name: preview(data.raw(spec)) for spec in (TRAFFIC, BILLS_ITEM, BILLS_HEAD)})
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +110,9 @@ def coupon_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the delivered coupon files, for the sender to repair."""
     return malformed_coupon_lines(Dataset(spark, data_dir).read(COUPON_FILE_LINES))
+
+
+def lookup_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered list of stores, promotions or their types, with the rows that loading it adds and removes."""
+    lines = Dataset(spark, data_dir).read(LOOKUP_FILE_LINES)
+    return stacked(list_changes(lines, spec) for spec in MONTHLY_LISTS)

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 
 from tillhouse.functions.sql import clock_time_sql, ratio_sql, strict_date_sql
 from tillhouse.operators.sql import WITH_TABLES
-from tillhouse.schemas import COUPONS, FACTS, LOOKUPS, TEXT
-from tillhouse.sources.sql import COUPON_LINES
+from tillhouse.schemas import COUPONS, FACTS, LOOKUPS, MONTHLY_LISTS, TEXT, TableSpec
+from tillhouse.sources.sql import COUPON_LINES, flawless_deliveries_sql
 
 
 def _all_of(selects: Iterable[str]) -> str:
@@ -163,3 +163,26 @@ COUPON_FILE_REJECTS_SQL = f"""
 WITH {COUPON_LINES}
 SELECT file_name, line_no, line_text, reason, file_faults >= 10 AS file_refused
 FROM coupon_lines WHERE reason IS NOT NULL"""
+
+
+def _list_changes(spec: TableSpec) -> str:
+    columns = ", ".join(spec.columns)
+    return f"""(
+    WITH {flawless_deliveries_sql(spec)},
+    new_rows AS (SELECT delivered_on, {columns} FROM {spec.name}_lines JOIN {spec.name}_dates USING (delivered_on)),
+    old_rows AS (
+        SELECT (SELECT min(delivered_on) FROM {spec.name}_dates WHERE delivered_on > r.delivered_on) AS delivered_on,
+               {columns}
+        FROM new_rows r),
+    added AS (FROM new_rows EXCEPT ALL FROM old_rows),
+    removed AS (FROM old_rows EXCEPT ALL FROM new_rows)
+    SELECT d.*, malformed_lines = 0 AS readable,
+           (SELECT count(*) FROM added WHERE delivered_on = d.delivered_on) AS added_rows,
+           (SELECT count(*) FROM removed WHERE delivered_on = d.delivered_on) AS removed_rows
+    FROM (SELECT target_table, delivered_on, count(line_no) - count(reason) AS good_lines,
+                 count(reason) AS malformed_lines
+          FROM (SELECT DISTINCT target_table, delivered_on FROM lookup_file_lines WHERE target_table = '{spec.name}')
+          LEFT JOIN {spec.name}_lines USING (target_table, delivered_on) GROUP BY ALL) d)"""
+
+
+LOOKUP_DELIVERY_CHANGES_SQL = " UNION ALL ".join(map(_list_changes, MONTHLY_LISTS))

@@ -1,4 +1,4 @@
-"""Date windows of fact tables from a relational database, read over several connections at once."""
+"""Relational databases: the source of the fact tables, and the one that dashboards query."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from tillhouse.periods import Period
 from tillhouse.schemas import TableSpec
 from tillhouse.storage.scratch import materialize
 
-SETTING_PREFIX = "spark.tillhouse.source."
+SOURCE_SETTINGS = "spark.tillhouse.source."
+SERVING_SETTINGS = "spark.tillhouse.serving."
 DEFAULT_SLICES = 8
 
 
@@ -41,7 +42,7 @@ def slice_conditions(spec: TableSpec, window: Period, slices: int) -> list[str]:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC source whose tables or views are named like the warehouse's fact tables.
+    """A JDBC database whose tables or views are named like the warehouse's.
 
     The address and the credentials stay out of ``repr``, so they can't slip into a log.
     """
@@ -53,23 +54,23 @@ class Database:
     slices: int = DEFAULT_SLICES
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """Use ``spark.tillhouse.source.url`` and, if set, its siblings user, password, driver, schema and slices."""
+    def from_settings(cls, spark: SparkSession, prefix: str = SOURCE_SETTINGS) -> Database:
+        """Use the setting ``<prefix>url`` and, if set, its siblings user, password, driver, schema and slices."""
 
         def setting(name: str) -> str | None:
-            return spark.conf.get(SETTING_PREFIX + name, None)
+            return spark.conf.get(prefix + name, None)
 
         url = setting("url")
         if not url:
-            raise ValueError(f"set {SETTING_PREFIX}url to the JDBC address of the source database")
+            raise ValueError(f"set {prefix}url to the database's JDBC address")
         properties = {name: value for name in ("user", "password", "driver") if (value := setting(name))}
         return cls(spark, url, properties, setting("schema"), int(setting("slices") or DEFAULT_SLICES))
 
     def scan(self, spec: TableSpec, window: Period | None = None) -> DataFrame:
-        """The remote table, or only the window's rows of it; every action queries the database."""
+        """The remote table, or the window's rows over several connections; every action queries the database."""
         rows = self.spark.read.jdbc(
             self.url,
-            f"{self.schema}.{spec.name}" if self.schema else spec.name,
+            self._table_name(spec),
             predicates=slice_conditions(spec, window, self.slices) if window else None,
             properties={"fetchsize": "10000", **self.properties},
         )
@@ -78,3 +79,11 @@ class Database:
     def read_window(self, spec: TableSpec, window: Period) -> DataFrame:
         """Fetch the window once into scratch space, so that later steps put no load on the database."""
         return materialize(self.scan(spec, window))
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace a remote table's rows. An existing table keeps its definition; a missing one is created."""
+        writer = spec.conform(rows).write.options(truncate=True, numPartitions=self.slices)
+        writer.jdbc(self.url, self._table_name(spec), "overwrite", dict(self.properties))
+
+    def _table_name(self, spec: TableSpec) -> str:
+        return f"{self.schema}.{spec.name}" if self.schema else spec.name

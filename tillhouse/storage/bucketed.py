@@ -41,6 +41,10 @@ class BucketedTable:
         writer = gathered.drop("bucket").write.format("parquet").options(path=self.path, **WRITE_OPTIONS)
         writer.partitionBy("is_heavy").bucketBy(buckets, key).sortBy(key).saveAsTable(self.name)
 
+    def unregister(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name})
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop("is_heavy")
 

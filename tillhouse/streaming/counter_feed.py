@@ -38,7 +38,7 @@ SIGNS_OF_LIFE = TableSpec(
 SESSIONS = TableSpec(
     "counter_sessions", {**_COUNTER_COLUMNS, "first_sent_at": TIMESTAMP, "last_sent_at": TIMESTAMP, "messages": BIGINT}
 )
-SESSION_GAP_MINUTES = 90
+SESSION_GAP_SECONDS = 90 * 60
 
 
 def _first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ class FeedIngest(StreamJob):
         self._feed = feed
 
     def updates(self) -> DataFrame:
-        whole_second = F.expr("sent_at - make_dt_interval(0, 0, 0, extract(SECOND FROM sent_at) % 1)")
-        delay = F.timestamp_diff("SECOND", F.expr("reading_at + INTERVAL 1 HOUR"), whole_second)
+        delay = F.floor(seconds_between(F.expr("reading_at + INTERVAL 1 HOUR"), F.col("sent_at")))
         return judge_messages(self._feed).withColumn("delay_seconds", delay).select(*FEED_MESSAGES.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,11 +116,11 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     Spans that start in the same gap-long slot of the clock always belong together. Joining those
     first leaves at most 16 rows per counter and day, however much a counter sends.
     """
-    minutes = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', first_sent_at)"
-    slots = _joined_spans(spans.withColumn("slot", F.expr(f"{minutes} div {SESSION_GAP_MINUTES}")), "slot")
+    clock = seconds_between(F.expr("TIMESTAMP_NTZ '2000-01-01'"), F.col("first_sent_at"))
+    slots = _joined_spans(spans.withColumn("slot", F.floor(clock / SESSION_GAP_SECONDS)), "slot")
     in_order = Window.partitionBy(*COUNTER).orderBy("first_sent_at")
     heard_last = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_silence = seconds_between(heard_last, "first_sent_at") > SESSION_GAP_MINUTES * 60
+    after_silence = seconds_between(heard_last, F.col("first_sent_at")) > SESSION_GAP_SECONDS
     numbered = slots.withColumn("is_new", after_silence).withColumn("session_no", F.count_if("is_new").over(in_order))
     return _joined_spans(numbered, "session_no").drop("session_no")
 
@@ -149,4 +148,5 @@ class CounterSessions(StreamJob):
 
     def result(self) -> DataFrame:
         previous_end = F.lag("last_sent_at").over(Window.partitionBy(*COUNTER).orderBy("first_sent_at"))
-        return self._sessions.read().withColumn("silence_seconds", seconds_between(previous_end, "first_sent_at"))
+        silence = seconds_between(previous_end, F.col("first_sent_at"))
+        return self._sessions.read().withColumn("silence_seconds", silence)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, matching
+from tillhouse.operators.stacking import stacked
 from tillhouse.plans.file_loads import rejects_table, with_origin
 from tillhouse.schemas import BIGINT, COUPONS, TEXT, TableSpec
 from tillhouse.sources.delimited import REJECT_LIMIT, parse_lines
@@ -33,6 +34,26 @@ REUSE_ALERTS = TableSpec(
 _SALTS = 64
 
 
+def _added_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What new coupons add to each promotion's counts; numbers and bills that it already had add nothing."""
+
+    def unseen(column: str) -> DataFrame:
+        values = new.select("coupon_promo", column).where(F.isnotnull(column))
+        return values.subtract(matching(earlier, values, [column]).select(*values.columns))
+
+    files = new.groupBy("coupon_promo", "file_name").agg(F.count("*").alias("coupon_rows"))
+    return (
+        stacked([files, unseen("coupon_num"), unseen("bill")])
+        .groupBy("coupon_promo")
+        .agg(
+            F.sum("coupon_rows").alias("coupon_rows"),
+            F.count("coupon_num").alias("coupon_numbers"),
+            F.count("bill").alias("bills"),
+            F.count("file_name").alias("files"),
+        )
+    )
+
+
 class CouponFileIngest(StreamJob):
     """Load each coupon file that lands in a folder exactly once, and keep counts per promotion.
 
@@ -45,7 +66,7 @@ class CouponFileIngest(StreamJob):
         super().__init__(warehouse)
         self._folder = folder
         self._reject_limit = reject_limit
-        self._counts = RunningTable.of_latest(warehouse, PROMO_COUNTS, ["coupon_promo"])
+        self._counts = RunningTable.of_sums(warehouse, PROMO_COUNTS, ["coupon_promo"])
 
     def updates(self) -> DataFrame:
         return stream_coupon_files(self.warehouse.spark, self._folder)
@@ -59,19 +80,8 @@ class CouponFileIngest(StreamJob):
         accepted = attach(parsed.where("well_formed"), refused, ["file_name"], "left_anti")
         coupons.append(accepted.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
 
-        stored = coupons.read()
-        codes = stored.where(F.col("batch_id") == batch_id).selectExpr("coupon_promo AS code").distinct()
-        counts = (
-            stored.join(codes, F.expr("coupon_promo <=> code"), "left_semi")
-            .groupBy("coupon_promo")
-            .agg(
-                F.count("*").alias("coupon_rows"),
-                F.count_distinct("coupon_num").alias("coupon_numbers"),
-                F.count_distinct("bill").alias("bills"),
-                F.count_distinct("file_name").alias("files"),
-            )
-        )
-        self._counts.update(counts, batch_id)
+        stored, stamp = coupons.read(), F.col("batch_id")
+        self._counts.update(_added_counts(stored.where(stamp == batch_id), stored.where(stamp < batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, ratio, total
-from tillhouse.operators.joins import within_range_of
+from tillhouse.operators.joins import attach, range_filter, within_range_of
 from tillhouse.operators.sales import in_listed_stores, store_bill_days
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -26,8 +26,8 @@ _LINE = {"billnum": BIGINT, "billitem": BIGINT, "material": BIGINT, "line_day":
 _HEADER = {"billnum": BIGINT, "plant": TEXT, "head_day": DATE}
 ARRIVED_LINES = TableSpec("arrived_lines", {**_LINE, "batch_id": BIGINT})
 ARRIVED_HEADERS = TableSpec("arrived_headers", _HEADER)
-MATCHED_LINES = TableSpec("matched_lines", {**_LINE, **_HEADER})
-WAITING_LINES = TableSpec("waiting_lines", _LINE)
+LINES_ON_ARRIVAL = TableSpec("lines_on_arrival", {**_LINE, **_HEADER})
+LATE_MATCHES = TableSpec("late_matches", {**_LINE, **_HEADER})
 
 # A line belongs to a header if it is posted from one day before to seven days after it.
 EARLIEST_LAG_DAYS = -1
@@ -78,7 +78,8 @@ class BillMatching(StreamJob):
     """Pair streaming lines with their streaming headers, whichever comes first, and list the lines still waiting.
 
     Spark's own outer join of two streams needs a watermark and would drop late rows. Here each
-    micro-batch adds the pairs of its lines with all headers, and of its headers with earlier lines.
+    micro-batch appends its lines with the headers known so far, and its headers' matches among
+    earlier lines. A line waits if it arrived to no header and has had no late match since.
     """
 
     name = "bill_matching"
@@ -95,24 +96,22 @@ class BillMatching(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        lines, headers, matched, waiting = map(
-            self.warehouse.table, (ARRIVED_LINES, ARRIVED_HEADERS, MATCHED_LINES, WAITING_LINES)
-        )
+        lines, headers = self.warehouse.table(ARRIVED_LINES), self.warehouse.table(ARRIVED_HEADERS)
         new_lines = batch.where("line_day IS NOT NULL").select(*_LINE)
         new_headers = batch.where("head_day IS NOT NULL").select(*_HEADER)
         lines.append(new_lines.withColumn("batch_id", F.lit(batch_id)), label)
         headers.append(new_headers, label)
 
-        all_headers = within_range_of(headers.read(), batch, "billnum")
-        earlier_lines = within_range_of(lines.read().where(F.col("batch_id") < batch_id), new_headers, "billnum")
-        pairs = _match(new_lines, all_headers).unionByName(_match(earlier_lines.drop("batch_id"), new_headers))
-        matched.append(pairs, label)
-        header_days = all_headers.drop("plant").distinct()
-        waiting.replace(_match(waiting.read().unionByName(new_lines), header_days, "left_anti"), label)
+        in_reach = range_filter(batch, "billnum")("billnum")
+        earlier_lines = lines.read().where(in_reach & (F.col("batch_id") < batch_id))
+        self.warehouse.table(LATE_MATCHES).append(_match(earlier_lines, new_headers), label)
+        self.warehouse.table(LINES_ON_ARRIVAL).append(_match(new_lines, headers.read().where(in_reach), "left"), label)
 
     def result(self) -> DataFrame:
-        waiting = self.warehouse.read(WAITING_LINES)
-        return self.warehouse.read(MATCHED_LINES).unionByName(waiting, allowMissingColumns=True)
+        on_arrival, late = self.warehouse.read(LINES_ON_ARRIVAL), self.warehouse.read(LATE_MATCHES)
+        key = ["billnum", "line_day"]
+        waiting = attach(on_arrival.where("head_day IS NULL"), late.select(*key).distinct(), key, "left_anti")
+        return on_arrival.where("head_day IS NOT NULL").unionByName(late).unionByName(waiting)
 
 
 class LiveConversion(StreamJob):
