@@ -71,87 +71,104 @@ _DAYS = [
     *(date(2021, month, 1) + timedelta(days=shift) for month in range(1, 7) for shift in (-1, 0, 6, 7, 14)),
     *(date(2021, 5, day) for day in (17, 18)),
 ]
-_TIMES = [*(f"{hour:02}0000" for hour in (0, 8, 9, 9, 10, 10, 11, 15, 21, 22)), "093000", "235959", "240000", "9:00", ""]
+_FULL_HOURS = [f"{hour:02}0000" for hour in (0, 8, 9, 9, 10, 10, 11, 15, 21, 22)]
+_TIMES = [*_FULL_HOURS, "093000", "235959", "240000", "9:00", ""]
 _DATE_TEXTS = [
     *("20210101", "2021-02-28", "20210201", "2021-05-31", "00010101", "9999-12-31", "15.01.2021", "15821010"),
     *("20210230", "00000101", "20210101 ", "20210101\n", "2021-1-1", "２０２１０１０１", "", "31.04.2021"),
 ]
-_BROKEN_LINES = ["", ";", '"open', 'a"b', '"a"b;c', ' "a";b', '"' + 'x""' * 3000 + '"', ";" * 4000]
+# Three quarters of an hour apart, some a microsecond late, across the night on which European clocks change.
+_MOMENTS = [
+    datetime(2021, 3, 27, 22) + timedelta(minutes=45 * step, microseconds=late)
+    for step in range(40)
+    for late in (0, 0, 1)
+]
+_AMOUNTS = [Decimal(text) for text in ("0", "0.01", "-0.05", "1", "10.05", "99.99", "-40", "1234567890.12")]
+_NAMES = ["Hall", "Hall  ", 'The "Old"; Mill', "Лавка", ""]
+_COUNTERS = ["F1", "F1 ", "F2", ""]
+_COUPON = (_PLANTS, _DATE_TEXTS[:8], _NUMBERS, _CODES, _MATERIALS, _BILLS)
+_LISTS = {
+    "stores": (_PLANTS, _NAMES),
+    "promos": (_CODES, _NAMES[:2], [1, 2, 2, 7], _MATERIALS, [-250, -20, 0, 20, 99, 100, 230]),
+    "promo_types": ([1, 2], _NAMES),
+}
+_BROKEN_COUPON_LINES = [
+    *("", ";", '"open', 'a"b', '"a"b;c', ' "a";b', '"' + 'x""' * 3000 + '"', ";" * 4000),
+    *("a;b;c;d;1.5;2", 'a;b;c;d;"";2', f"a;b;c;d;1;{2**63}", "K1234567890;b;c;d;1;2"),
+]
+
+
+class _Mess(random.Random):
+    """Draws rows from so few values that nulls, repeats, ties and boundaries meet often."""
+
+    def pick(self, values):
+        return None if self.random() < 0.06 else self.choice(values)
+
+    def rows(self, count: int, *domains) -> list[tuple]:
+        drawn = [tuple(map(self.pick, domains)) for _ in range(count)]
+        return drawn + self.choices(drawn, k=count // 8)
+
+    def events(self, moments: list[datetime], *domains) -> list[tuple]:
+        return [(3 * number, self.choice(moments), *map(self.pick, domains)) for number in self.sample(range(260), 260)]
+
+    def field(self, value) -> str:
+        if value is None:
+            return ""
+        text = str(value)
+        must_quote = text == "" or ";" in text or '"' in text
+        return '"' + text.replace('"', '""') + '"' if must_quote or self.random() < 0.2 else text
+
+    def file(self, key: tuple, good: list[tuple], bad: list[str]) -> list[tuple]:
+        texts = [*(";".join(map(self.field, row)) for row in good), *bad]
+        self.shuffle(texts)
+        return [(*key, number, text) for number, text in enumerate(['\ufeffany;"header', *texts], 1)]
+
+    def coupon_files(self, coupons: list[tuple]) -> list[tuple]:
+        restated = [(self.pick(_PLANTS), *row[1:]) for row in coupons[:30]] + coupons[20:60]
+        lines = self.file(("only header.csv",), [], [])
+        for name, faults in {"a.csv": 0, "b+c%20.csv": 0, "d=1.csv": 1, "e.csv": 9, "f.csv": 10, "g.csv": 12}.items():
+            good = self.sample(restated, 25) + self.rows(16, *_COUPON[:4], ["+007", " 3 ", -1], _BILLS)
+            lines += self.file((name,), good, self.sample(_BROKEN_COUPON_LINES, faults))
+        return lines
+
+    def list_files(self) -> list[tuple]:
+        lines = self.file(("other", DAY), [("x",)], [])
+        for target, domains in _LISTS.items():
+            steady = self.rows(8, *domains)
+            for month in range(1, 7):
+                good = self.sample(steady, 7) + self.rows(1, *domains)
+                lines += self.file((target, date(2021, month, 1)), good, ['a"b'] if self.random() < 0.3 else [])
+        return lines
 
 
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
-    """All source tables, drawn from so few values that nulls, repeats, ties and boundaries meet often."""
-    chance = random.Random(seed)
-
-    def pick(values):
-        return None if chance.random() < 0.06 else chance.choice(values)
-
-    def rows(count: int, *domains) -> list[tuple]:
-        drawn = [tuple(map(pick, domains)) for _ in range(count)]
-        return drawn + chance.choices(drawn, k=count // 8)
-
-    def as_line(row: tuple) -> str:
-        def field(value) -> str:
-            text = str(value)
-            must_quote = text == "" or ";" in text or '"' in text
-            quoted = '"' + text.replace('"', '""') + '"'
-            return "" if value is None else quoted if must_quote or chance.random() < 0.2 else text
-
-        return ";".join(map(field, row))
-
-    def file_of(key: tuple, good: list[tuple], bad: list[str]) -> list[tuple]:
-        texts = chance.sample([*map(as_line, good), *bad], len(good) + len(bad))
-        return [(*key, number, text) for number, text in enumerate(['﻿any;"header', *texts], 1)]
-
-    amounts = [Decimal(text) for text in ("0", "0.01", "-0.05", "1", "10.05", "99.99", "-40", "1234567890.12")]
-    names = ["Hall", "Hall  ", 'The "Old"; Mill', "Лавка", ""]
-    counters = ["F1", "F1 ", "F2", ""]
-    coupon_domains = (_PLANTS, _DATE_TEXTS[:8], _NUMBERS, _CODES, _MATERIALS, _BILLS)
-    promo_domains = (_CODES, names[:2], [1, 2, 2, 7], _MATERIALS, [-250, -20, 0, 20, 99, 100, 230])
-    list_domains = {"stores": (_PLANTS, names), "promos": promo_domains, "promo_types": ([1, 2], names)}
-
-    coupons = rows(130, *coupon_domains) + rows(20, _PLANTS, _DATE_TEXTS, *coupon_domains[2:])
-    bad_coupons = [*_BROKEN_LINES, "a;b;c;d;1.5;2", 'a;b;c;d;"";2', f"a;b;c;d;1;{2**63}", "K1234567890;b;c;d;1;2"]
-    restated = [(pick(_PLANTS), *row[1:]) for row in coupons[:30]] + coupons[20:60]
-    coupon_lines = file_of(("only header.csv",), [], [])
-    for name, faults in {"a.csv": 0, "b+c%20.csv": 0, "d=1.csv": 1, "купоны.csv": 9, "f.csv": 10, "g.csv": 12}.items():
-        good = chance.sample(restated, 25) + rows(16, *coupon_domains[:4], ["+007", " 3 ", -1], _BILLS)
-        coupon_lines += file_of((name,), good, chance.sample(bad_coupons, faults))
-
-    lookup_lines = file_of(("other", DAY), [("x",)], [])
-    for target, domains in list_domains.items():
-        steady = rows(8, *domains)
-        for month in range(1, 7):
-            good = chance.sample(steady, 7) + rows(1, *domains)
-            lookup_lines += file_of((target, date(2021, month, 1)), good, ['a"b'] if chance.random() < 0.3 else [])
-
-    start = datetime(2021, 3, 27, 22)
-    moments = [start + timedelta(minutes=45 * step, microseconds=late) for step in range(40) for late in (0, 0, 1)]
-    feed_days = [*(day.isoformat() for day in _DAYS[:5]), "2021-07-01", "2021-02-30", "20210101", ""]
-    feed = [
-        (number, chance.choice(moments), *map(pick, (_PLANTS[:4], feed_days, _TIMES, counters, [-1, 0, 3, 8])))
-        for number in range(260)
+    """All source tables, small and full of odd rows."""
+    mess = _Mess(seed)
+    stores = [("K1  ", "Hall"), ("K1", "Hall"), ("K2", None), ("K2", ""), ("K1-WEB", "Web")]
+    coupons = mess.rows(130, *_COUPON) + mess.rows(20, _PLANTS, _DATE_TEXTS, *_COUPON[2:])
+    whole_days = [
+        ("K2", day, f"{hour:02}0000", counter, hour)
+        for day in _DAYS[10:16]
+        for counter in mess.sample(["F1", "F2", "F3", ""], 3)
+        for hour in range(9, 22)
     ]
+    feed_days = [*(day.isoformat() for day in _DAYS[:5]), "2021-07-01", "2021-02-30", "20210101", ""]
+    feed = mess.events(_MOMENTS, _PLANTS[:4], feed_days, _TIMES, _COUNTERS, [-1, 0, 3, 8])
     log_types = ["INFO", "INFO", "info", "ERROR", "Error", "warn", "INFO "]
     messages = ["Start job", "start job", "End job", "5 rows inserted", "007 rows inserted", "5 rows inserted\n", ""]
-    calls = [
-        (3 * number, chance.choice(moments[:20]), *map(pick, (log_types, messages, ["Job", "JOB", "Отчёт"], "ab")))
-        for number in range(260)
-    ]
+    request_texts = [None, *_DATE_TEXTS[:6], *_DATE_TEXTS]
+    requests = mess.rows(55, [*_DAYS, date(2024, 2, 1)], request_texts, request_texts)
     return {
-        "stores": [("K1  ", "Hall"), ("K1", "Hall"), ("K2", None), ("K2", ""), ("K1-WEB", "Web")] + rows(5, _PLANTS, names),
-        "promos": rows(16, *promo_domains),
-        "promo_types": rows(4, [1, 2], names),
+        "stores": stores + mess.rows(5, *_LISTS["stores"]),
+        "promos": mess.rows(16, *_LISTS["promos"]),
+        "promo_types": mess.rows(4, *_LISTS["promo_types"]),
         "coupons": coupons,
-        "bills_head": rows(120, _BILLS, _PLANTS, _DAYS),
-        "bills_item": rows(700, _BILLS, range(30), _MATERIALS, [-2, 0, 1, 1, 2, 3], amounts, amounts, amounts, _DAYS),
-        "traffic": rows(900, _PLANTS, _DAYS[:12], _TIMES, counters, [-1, 0, 0, 3, 4, 5, 6, 400]),
-        "coupon_file_lines": coupon_lines,
-        "lookup_file_lines": lookup_lines,
-        "traffic_feed": chance.sample(feed + feed[:40], 300),
-        "log_calls": chance.sample(calls, len(calls)),
-        "report_requests": [
-            (number, pick([*_DAYS, date(2024, 2, 1)]), *(pick([None, *_DATE_TEXTS[:6], *_DATE_TEXTS]) for _ in "ab"))
-            for number in range(60)
-        ],
+        "bills_head": mess.rows(120, _BILLS, _PLANTS, _DAYS),
+        "bills_item": mess.rows(700, _BILLS, range(30), _MATERIALS, [-2, 0, 1, 1, 2, 3], *[_AMOUNTS] * 3, _DAYS),
+        "traffic": whole_days + mess.rows(900, _PLANTS, _DAYS[:12], _TIMES, _COUNTERS, [-1, 0, 0, 3, 4, 5, 6, 400]),
+        "coupon_file_lines": mess.coupon_files(coupons),
+        "lookup_file_lines": mess.list_files(),
+        "traffic_feed": feed + feed[:40],
+        "log_calls": mess.events(_MOMENTS[:20], log_types, messages, ["Job", "JOB", "Отчёт"], "ab"),
+        "report_requests": [(number, *request) for number, request in enumerate(requests)],
     }

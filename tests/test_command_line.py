@@ -27,7 +27,9 @@ def test_building_a_warehouse_twice_gives_the_same_tables_for_sql(spark, warehou
         output = str(tmp_path / attempt)
         main(["init", *place, *period, "--deliveries", deliveries, "--facts", facts, "--output", output])
         totals = {row.table_name: tuple(row)[1:] for row in spark.read.parquet(output).collect()}
-        assert (totals["report"], totals["bills_item"], totals["logs"]) == ((1, 120, 4), (1, 120, None), (3, None, None))
+        assert totals["report"] == (1, 120, 4)
+        assert totals["bills_item"] == (1, 120, None)
+        assert totals["logs"] == (3, None, None)
 
     main(["sql", "SELECT revenue_no_discounts FROM report_20210101_to_20210228 JOIN stores USING (plant)", *place])
     assert "70.00" in capsys.readouterr().out

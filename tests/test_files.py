@@ -45,7 +45,8 @@ def test_each_line_gets_its_values_or_its_first_fault(spark):
     texts = ['a "header', *WELL_FORMED, *MALFORMED]
     lines = frame(spark, COUPON_FILE_LINES, [("f", number, text) for number, text in enumerate(texts, 1)])
     parsed = parse_lines(lines, PROMOS).collect()
-    assert {row.line_text: tuple(row[name] for name in PROMOS.columns) for row in parsed if row.well_formed} == WELL_FORMED
+    values = {row.line_text: tuple(row[name] for name in PROMOS.columns) for row in parsed if row.well_formed}
+    assert values == WELL_FORMED
     assert {row.line_text: row.reason for row in parsed if row.reason} == MALFORMED
 
 
@@ -74,7 +75,8 @@ def test_a_coupon_file_is_refused_at_the_limit(spark, warehouse, tmp_path, limit
     assert (load.rows, load.rejected_lines) == (rows, 20)
     assert sorted(file.file_name for file in load.refused_files.collect()) == refused
     assert warehouse.read(COUPONS).collect() == [("K1", "20210101", "C1", "P1", 7, 1)] * rows
-    assert warehouse.read(rejects_table(COUPONS)).where("file_name = '1'").collect() == [("1", 3, '"unclosed', "quoting")]
+    rejects = warehouse.read(rejects_table(COUPONS)).where("file_name = '1'")
+    assert rejects.collect() == [("1", 3, '"unclosed', "quoting")]
 
 
 def test_a_list_is_replaced_by_its_newest_flawless_delivery(spark, warehouse, tmp_path):

@@ -1,6 +1,7 @@
 """Each model beats its baseline on held-out data, never sees that data, and copes with odd rows."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -105,7 +106,7 @@ def test_companions_are_distinct_counted_exactly_and_beat_the_best_sellers(spark
     articles = set().union(*training)
     holding = {article: {no for no, basket in enumerate(test) if article in basket} for article in articles}
     rows = queries.basket_recommendations(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(article, place) for article in sorted(articles) for place in range(1, 6)]
+    assert sorted(row[:2] for row in rows) == sorted(product(articles, range(1, 6)))
     assert len({(row.material, row.recommended) for row in rows if row.material != row.recommended}) == len(rows)
     assert all(row.test_baskets == len(holding[row.material] & holding[row.recommended]) for row in rows)
     if data_dir == sample_dir:
@@ -171,5 +172,6 @@ def test_a_planted_effect_is_told_from_season_price_and_displacement(spark, disp
 
 
 def test_promotion_effects_cover_the_promotions_that_were_redeemed(spark, data_dir):
-    spans = queries.promo_incremental_effect(spark, data_dir).select("coupon_promo", "material", "first_day", "last_day")
+    effects = queries.promo_incremental_effect(spark, data_dir)
+    spans = effects.select("coupon_promo", "material", "first_day", "last_day")
     assert_matches_sql(spans, data_dir, sql.PROMOTION_SPANS_SQL)

@@ -77,9 +77,9 @@ def subset_counts(basket_sets, sizes, minimum: int) -> dict:
 
 @pytest.mark.parametrize("minimum", [1, 4])
 def test_pair_counts_are_exact(baskets, basket_sets, minimum):
-    pairs = shared_baskets(baskets, minimum).collect()
+    found = [(pair[:2], pair.baskets_both) for pair in shared_baskets(baskets, minimum).collect()]
     assert baskets.count == len(basket_sets)
-    assert sorted((pair[:2], pair.baskets_both) for pair in pairs) == sorted(subset_counts(basket_sets, [2], minimum).items())
+    assert sorted(found) == sorted(subset_counts(basket_sets, [2], minimum).items())
 
 
 def test_frequent_sets_are_exact(baskets, basket_sets):

@@ -29,7 +29,8 @@ def test_a_report_replaces_the_earlier_one_is_logged_and_is_published_in_store_o
     assert publish_report(warehouse, "20210101", "20210228") == publish_report(warehouse, "20210101", "20210228") == 2
 
     assert warehouse.table_names() == ["logs", "report_20210101_to_20210228", "serving"]
-    assert warehouse.read(SERVING).select("plant", "revenue", "discount").collect() == [("K1", 21, None), ("K2", 120, None)]
+    served = warehouse.read(SERVING).select("plant", "revenue", "discount")
+    assert served.collect() == [("K1", 21, None), ("K2", 120, None)]
     messages = [entry.log_msg for entry in sorted(warehouse.read(LOGS).collect())]
     assert messages == ["Start job", "1 rows inserted", "End job", "Start job", "2 rows inserted", "End job"]
 
@@ -85,4 +86,5 @@ def test_rebuilding_a_day_replaces_only_that_day(spark, warehouse):
     build_daily_report(warehouse, sales(spark, [line(), line(2), line(calday=IN_FEBRUARY)]))
     changed = sales(spark, [line(netval=1), line(netval=1, calday=IN_FEBRUARY)])
     assert build_daily_report(warehouse, changed, Period(DAY, DAY)) == 1
-    assert sorted(warehouse.read(DAILY_REPORT).select("report_day", "revenue").collect()) == [(DAY, 21), (IN_FEBRUARY, 120)]
+    days = warehouse.read(DAILY_REPORT).select("report_day", "revenue")
+    assert sorted(days.collect()) == [(DAY, 21), (IN_FEBRUARY, 120)]

@@ -12,6 +12,7 @@ from tillhouse.analytics.footfall import estimate_missing_hours
 from tillhouse.marts.store_report import SalesTables, store_report
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import attach
+from tillhouse.operators.partitioning import gathered_by
 from tillhouse.periods import FIRST_PERIOD
 from tillhouse.plans.colocation import colocate_bills, header_day_totals
 from tillhouse.schemas import BILLS_ITEM, STORES
@@ -43,9 +44,16 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, as_a
     assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize(("billnum", "shuffles"), [("id div 3", 1), ("if(id % 3 = 0, 0, id)", 2)], ids=["even", "hot"])
+def test_bills_are_gathered_in_one_shuffle_only_if_none_is_hot(spark, billnum, shuffles):
+    lines = gathered_by(generated_lines(spark, 3000, billnum, "id % 997"), "billnum")
+    assert final_plan(lines.groupBy("billnum").agg(F.count_distinct("material"))).count("Exchange") == shuffles
+
+
 def test_the_report_reads_only_the_periods_days_and_bills(spark, warehouse, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    warehouse.table(BILLS_ITEM).append(frame(spark, BILLS_ITEM, [line(41), line(42), line(43, calday=date(2021, 3, 1))]))
+    lines = [line(41), line(42), line(43, calday=date(2021, 3, 1))]
+    warehouse.table(BILLS_ITEM).append(frame(spark, BILLS_ITEM, lines))
     tables = SalesTables.of(Dataset(spark, sample_dir))._replace(bills_item=warehouse.read(BILLS_ITEM))
     plan = store_report(tables, FIRST_PERIOD)._jdf.queryExecution().sparkPlan().toString()
     line_scans = [step for step in plan.splitlines() if "FileScan" in step and "netval" in step]
@@ -75,7 +83,8 @@ def test_colocated_bills_join_without_a_shuffle_and_keep_a_hot_bill_out_of_the_b
 
     assert bills.bills_item.read().count() == 3000
     assert dict(bills.bills_item.heavy_rows().groupBy("billnum").count().collect()) == {0: 1000, None: 2}
-    assert "Exchange" not in final_plan(bills.bills_head.regular_rows().join(bills.bills_item.regular_rows(), "billnum"))
+    regular = bills.bills_head.regular_rows().join(bills.bills_item.regular_rows(), "billnum")
+    assert "Exchange" not in final_plan(regular)
     assert header_day_totals(bills).collect() == [("K1", DAY, 2998, 1999, 2998, 2998)]
 
 

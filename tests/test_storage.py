@@ -39,7 +39,7 @@ def test_replacing_a_window_empties_days_without_new_rows_and_touches_no_file(sp
     table.append(frame(spark, BILLS_HEAD, [(5, "A", DAYS[2])]))
     assert bills(table) == [1, 4, 5, 9]
     assert all(path.stat().st_mtime_ns == changed for path, changed in files.items())
-    assert pq.read_metadata(max(files, key=lambda path: path.stat().st_size)).row_group(0).column(0).compression == "ZSTD"
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):

@@ -14,12 +14,13 @@ from tillhouse.operators.footfall import (
     hours_mask,
     is_opening_hour,
     opening_hours,
+    readings_by_counter,
     valid_counts,
 )
 from tillhouse.operators.joins import attach
 from tillhouse.storage.scratch import materialize
 
-# An hour is judged once it has this many readings; a count this many spreads from the usual is flagged.
+# An hour is assessed once it has this many readings; a count this many spreads from the usual is flagged.
 MIN_READINGS = 4
 ANOMALY_SCORE = 6
 
@@ -52,7 +53,7 @@ def unusual_counts(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     """
     same_hour = Window.partitionBy(*COUNTER, "hour_of_day")
     return (
-        hourly_readings(traffic, stores)
+        readings_by_counter(traffic, stores)
         .withColumns({"readings": F.count("*").over(same_hour), "usual": F.median("quantity").over(same_hour)})
         .where(F.col("readings") >= MIN_READINGS)
         .withColumn("spread", F.median(F.expr("abs(quantity - usual)")).over(same_hour))
@@ -123,7 +124,7 @@ def estimate_missing_hours(traffic: DataFrame, stores: DataFrame, passes: int =
     """
     hour_columns = {f"at_{hour}": hour for hour in OPENING_HOURS}
     days = materialize(
-        hourly_readings(traffic, stores)
+        readings_by_counter(traffic, stores)
         .where(is_opening_hour())
         .groupBy(*COUNTER_DAY)
         .agg(

@@ -82,7 +82,7 @@ def coupon_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct bills and articles by store and month, from stored daily sketches."""
     daily = sketches.daily_sketches(*Dataset(spark, data_dir).read_all(STORES, BILLS_HEAD, BILLS_ITEM))
-    return sketches.distinct_rollup(Warehouse.scratch(spark).publish(sketches.DAILY_SKETCHES, daily))
+    return sketches.distinct_rollup(Warehouse.scratch(spark).store(sketches.DAILY_SKETCHES, daily))
 
 
 def approx_bill_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

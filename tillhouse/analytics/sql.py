@@ -37,7 +37,8 @@ fits AS (
     FROM (SELECT material, date_trunc('week', calday), sum(qty) AS units, sum(gross)::DOUBLE / sum(qty) AS price
           FROM {_PRICED_LINES} GROUP BY ALL)
     GROUP BY material HAVING count(*) >= 8 AND max(price) / min(price) >= 1.05 - 1e-14)
-SELECT material, weeks, if(abs(slope) < 1e-9, 0, slope) AS elasticity, if(abs(crossing) < 1e-9, 0, crossing) AS intercept
+SELECT material, weeks, if(abs(slope) < 1e-9, 0, slope) AS elasticity,
+       if(abs(crossing) < 1e-9, 0, crossing) AS intercept
 FROM fits"""
 
 PROMO_PERFORMANCE_SQL = f"""{WITH_TABLES},
@@ -53,7 +54,8 @@ sales AS (
     FROM codes
     JOIN (SELECT DISTINCT coupon_promo, bill AS billnum, material FROM t_coupons) USING (coupon_promo)
     JOIN lines USING (billnum, material) GROUP BY coupon_promo)
-SELECT coupon_promo, promo_type, (SELECT min(promo_txt) FROM t_promo_types WHERE promo_type = k.promo_type) AS promo_txt,
+SELECT coupon_promo, promo_type,
+       (SELECT min(promo_txt) FROM t_promo_types WHERE promo_type = k.promo_type) AS promo_txt,
        discount, (SELECT count(DISTINCT coupon_num) FROM t_coupons WHERE coupon_promo = k.coupon_promo) AS coupons_used,
        coalesce(bills, 0) AS bills, revenue, report_cost, exact_cost
 FROM codes k LEFT JOIN sales USING (coupon_promo)"""

@@ -68,7 +68,7 @@ def _monthly(spark: SparkSession, args: Namespace) -> dict[str, int]:
         _fact_loader(args),
         retry_delay_seconds=args.retry_delay,
     )
-    return job.run(args.date, args.run_id)
+    return job.run(args.date, args.redo)
 
 
 def _load_lookup(spark: SparkSession, args: Namespace) -> int:
@@ -123,7 +123,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 _SOURCES = "--deliveries --reject-limit --facts"
 _COMMANDS = {
     "init": (_init, f"--warehouse {_SOURCES} --start --end --output --rows"),
-    "monthly": (_monthly, f"--warehouse {_SOURCES} --date --append --run-id --retry-delay"),
+    "monthly": (_monthly, f"--warehouse {_SOURCES} --date --append --redo --retry-delay"),
     "load-lookup": (_load_lookup, "lookup --warehouse --deliveries --reject-limit"),
     "load-facts": (_load_facts, "table --warehouse --facts --start --end --append"),
     "report": (_report, "--warehouse --start --end"),
@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         "--date": day,
         "--append": {"action": "store_true", "help": "add the window's rows instead of replacing its days"},
         "--to-database": {"action": "store_true", "help": f"also copy it to the database at {SERVING_SETTINGS}url"},
-        "--run-id": {"help": "a new id redoes a date that has already run"},
+        "--redo": {"default": "", "metavar": "NAME", "help": "run a finished date anew, under this name"},
         "--retry-delay": {"type": float, "default": 300, "help": "seconds before a failed step is tried again"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
         "--rows": {"type": int, "default": 50, "help": "how many rows to show"},

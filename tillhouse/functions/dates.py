@@ -7,20 +7,23 @@ COMPACT = "yyyyMMdd"
 ISO = "yyyy-MM-dd"
 DOTTED = "dd.MM.yyyy"
 
-# Per format: the shape of the whole text, and how its parts are arranged into yyyy-MM-dd.
+# Per format: the shape of the whole text, and where in it the year, the month and the day start.
 _SHAPES = {
-    COMPACT: (r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3"),
-    ISO: (r"\A(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$1-$2-$3"),
-    DOTTED: (r"\A([0-9]{2})\.([0-9]{2})\.(?!0000)([0-9]{4})\z", "$3-$2-$1"),
+    COMPACT: (r"\A(?!0000)[0-9]{8}\z", (1, 5, 7)),
+    ISO: (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", (1, 6, 9)),
+    DOTTED: (r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z", (7, 4, 1)),
 }
 _CLOCK_TIME = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 
 
 def strict_date(column: str, *formats: str) -> Column:
     """The text's date if it is a real one, from year 1 on, in one of the formats."""
-    shapes = [_SHAPES[name] for name in formats]
-    readings = [F.when(F.col(column).rlike(shape), F.regexp_replace(column, shape, iso)) for shape, iso in shapes]
-    return F.coalesce(*readings).try_cast("date")
+
+    def as_iso(shape: str, starts: tuple[int, int, int]) -> Column:
+        parts = [F.substring(column, start, digits) for start, digits in zip(starts, (4, 2, 2))]
+        return F.when(F.col(column).rlike(shape), F.concat_ws("-", *parts))
+
+    return F.coalesce(*(as_iso(*_SHAPES[name]) for name in formats)).try_cast("date")
 
 
 def clock_hour(column: str) -> Column:

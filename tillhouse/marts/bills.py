@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, or_zero
+from tillhouse.operators.partitioning import gathered_by
 from tillhouse.operators.sales import keyed_by_billnum
 from tillhouse.schemas import MONEY
 
@@ -17,7 +18,7 @@ def bill_records(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFram
         .agg(F.min("plant").alias("plant"), F.min("calday").alias("sale_day"))
     )
     lines = (
-        bills_item.where(numbered)
+        gathered_by(bills_item.where(numbered), "billnum")
         .groupBy("billnum")
         .agg(
             F.count("*").alias("line_rows"),

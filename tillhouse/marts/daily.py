@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, money_total, ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.operators.footfall import COUNTER, COUNTER_DAY, OPENING_HOURS, hourly_readings, is_opening_hour
+from tillhouse.operators.footfall import COUNTER, COUNTER_DAY, OPENING_HOURS, is_opening_hour, readings_by_counter
 from tillhouse.operators.sales import (
     PURCHASE,
     couponed_lines,
@@ -95,7 +95,7 @@ def counted_conversion(stores: DataFrame, bills_head: DataFrame, traffic: DataFr
     overstate conversion.
     """
     counter_days = (
-        hourly_readings(traffic, stores)
+        readings_by_counter(traffic, stores)
         .groupBy(*COUNTER_DAY)
         .agg(F.sum("quantity").alias("visitors"), F.count_if(is_opening_hour()).alias("hours"))
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, money_total, ratio, total
 from tillhouse.functions.dates import month_start
-from tillhouse.operators.joins import flag_matches
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.sales import PURCHASE, bill_stores, keyed_by_billnum, store_bill_days, with_store
+from tillhouse.operators.partitioning import gathered_by
+from tillhouse.operators.sales import PURCHASE, bill_stores, couponed_lines, store_bill_days
 from tillhouse.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, MONEY, TEXT, TableSpec
 
 SALES_CUBE = TableSpec(
@@ -28,31 +28,51 @@ def _sale_month() -> Column:
     return month_start("calday").alias("sale_month")
 
 
-def sales_cube(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Sales by store, month and coupon use, with every subtotal; a dimension left out is null.
+def _bill_cells(lines: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Each bill's sums per month and coupon use, marking its first cell overall, per month and per coupon use.
 
-    Distinct bills are exact at every level without copying the lines eight times. A bill has one
-    store and at most two cells a month, so one cell per level is marked as the one that counts it,
-    and the cube is then taken over a few sums per store and month.
+    All lines are booked as without coupon, and the few couponed ones are then moved over. That way
+    the bulk of the lines is summed per bill before any shuffle.
     """
-    lines = flag_matches(bills_item.where("calday IS NOT NULL"), keyed_by_billnum(coupons), PURCHASE, "with_coupon")
-    bill_cells = (
-        lines.groupBy("billnum", _sale_month(), "with_coupon")
-        .agg(F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold"))
-        .join(bill_stores(stores, bills_head), "billnum")
+
+    def booked(rows: DataFrame, *entries: str) -> DataFrame:
+        postings = F.expr(f"inline(array({', '.join(entries)}))").alias("with_coupon", "sign")
+        return rows.select("billnum", _sale_month(), gross().alias("gross"), "qty", postings)
+
+    cells = (
+        booked(lines, "(false, 1)")
+        .unionByName(booked(couponed_lines(lines, coupons), "(false, -1)", "(true, 1)"))
+        .groupBy("billnum", "sale_month", "with_coupon")
+        .agg(
+            F.expr("sum(sign * gross) AS revenue"),
+            F.expr("sum(sign * qty) AS goods_sold"),
+            F.expr("sum(sign) AS lines"),
+        )
+        .where("lines > 0")
+    )
+    in_order = Window.partitionBy("billnum").orderBy("sale_month", "with_coupon")
+    place, couponed = F.row_number().over(in_order), F.count_if("with_coupon").over(in_order)
+    return cells.withColumns(
+        {
+            "first_of_all": place == 1,
+            "first_in_month": ~F.lag("sale_month").over(in_order).eqNullSafe(F.col("sale_month")),
+            "first_by_coupon_use": F.when(F.col("with_coupon"), couponed).otherwise(place - couponed) == 1,
+        }
     )
 
-    def first_of_bill(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy("billnum", *within).orderBy("sale_month", "with_coupon")) == 1
 
-    marks = {
-        "first_in_month": first_of_bill("sale_month"),
-        "first_by_coupon_use": first_of_bill("with_coupon"),
-        "first_of_all": first_of_bill(),
-    }
+def sales_cube(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Sales by store, month and coupon use, with every subtotal; a dimension left out is null.
+
+    Distinct bills are exact at every level without copying the lines eight times. A bill has one
+    store and at most two cells a month, so for each level one cell is marked as the one that counts
+    it, and the cube is then taken over a few sums per store and month.
+    """
     dimensions = ["plant", "sale_month", "with_coupon"]
+    marks = ("first_in_month", "first_by_coupon_use", "first_of_all")
     cells = (
-        bill_cells.withColumns(marks)
+        _bill_cells(bills_item.where("calday IS NOT NULL"), coupons)
+        .join(bill_stores(stores, bills_head), "billnum")
         .groupBy(*dimensions)
         .agg(
             F.sum("revenue").alias("revenue"),
@@ -141,15 +161,14 @@ def like_for_like(stores: DataFrame, bills_head: DataFrame, bills_item: DataFram
 
 def best_sellers(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame, count: int = 10) -> DataFrame:
     """The articles with the most revenue in each store and month; ties go to the smaller article."""
-    lines = bills_item.dropna(subset=["calday", "material", "netval", "tax"]).withColumn("gross", gross())
+    lines = bills_item.dropna(subset=["billnum", "calday", "material"]).where(gross().isNotNull())
     articles = (
-        with_store(lines, stores, bills_head)
-        .groupBy("plant", _sale_month(), "material")
-        .agg(
-            money_total("gross").alias("revenue"),
-            total("qty").alias("goods_sold"),
-            F.count_distinct("billnum").alias("bills_num"),
-        )
+        gathered_by(lines, "billnum")
+        .groupBy(*PURCHASE, _sale_month())
+        .agg(F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
+        .join(bill_stores(stores, bills_head), "billnum")
+        .groupBy("plant", "sale_month", "material")
+        .agg(money_total("gross").alias("revenue"), total("qty").alias("goods_sold"), F.count("*").alias("bills_num"))
     )
     best = top_per_group(articles, ["plant", "sale_month"], [F.desc("revenue"), "material"], count)
     return best.select("plant", "sale_month", "place", "material", "revenue", "goods_sold", "bills_num")

@@ -21,7 +21,7 @@ def report_request_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines behind the store report, with store, coupon, promotion and discount."""
-    return Warehouse.scratch(spark).publish(REPORT_LINES, report_lines(SalesTables.of(Dataset(spark, data_dir))))
+    return Warehouse.scratch(spark).store(REPORT_LINES, report_lines(SalesTables.of(Dataset(spark, data_dir))))
 
 
 def store_sales_mart_corrected(spark: SparkSession, data_dir: str, period: Period = FIRST_PERIOD) -> DataFrame:
@@ -54,7 +54,7 @@ def bill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by store, month and coupon use, with every subtotal."""
     cube = sales_cube(*Dataset(spark, data_dir).read_all(STORES, BILLS_HEAD, BILLS_ITEM, COUPONS))
-    return Warehouse.scratch(spark).publish(SALES_CUBE, cube)
+    return Warehouse.scratch(spark).store(SALES_CUBE, cube)
 
 
 def store_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

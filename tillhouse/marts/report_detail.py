@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, is_fixed_sum, or_zero, percent_of, ratio, total, whole_hundreds
 from tillhouse.marts.store_report import SalesTables, coupon_terms
 from tillhouse.operators.joins import attach
+from tillhouse.operators.partitioning import gathered_by
 from tillhouse.operators.sales import PURCHASE, bill_stores, keyed_by_billnum
 from tillhouse.periods import Period
 from tillhouse.schemas import BIGINT, DATE, EXACT_MONEY, INT, MONEY, TEXT, TableSpec
@@ -28,6 +29,7 @@ REPORT_LINES = TableSpec(
         "line_discount": MONEY,
     },
     date_column="line_day",
+    by_day=True,
 )
 
 
@@ -92,22 +94,17 @@ def revenue_bridge(tables: SalesTables, period: Period) -> DataFrame:
     return counted.agg(F.array(*figures).alias("stages")).select(F.inline("stages"))
 
 
-def corrected_report(tables: SalesTables, period: Period) -> DataFrame:
-    """The store report without its distortions.
-
-    Identical rows count once, a bill belongs to one store, a line gets only its best offer with
-    percentages taken exactly, and footfall is that of the period.
-    """
-    tables = tables.posted_in(period)
+def _best_offers(lines: DataFrame, coupons: DataFrame, promos: DataFrame) -> DataFrame:
+    """Per bill with an offer, the ``discount`` from giving each distinct line the largest offer of its coupons."""
     percentage = F.when(~is_fixed_sum(), F.col("discount"))
     # On a return the smallest percentage is the largest offer, so both extremes are kept.
-    codes = tables.promos.groupBy("coupon_promo").agg(
+    codes = promos.groupBy("coupon_promo").agg(
         F.max(F.when(is_fixed_sum(), F.col("discount"))).alias("top_sum"),
         F.max(percentage).alias("top_percent"),
         F.min(percentage).alias("low_percent"),
     )
     offers = (
-        attach(keyed_by_billnum(tables.coupons), codes, ["coupon_promo"])
+        attach(keyed_by_billnum(coupons), codes, ["coupon_promo"])
         .groupBy(*PURCHASE)
         .agg(
             F.max("top_sum").alias("top_sum"),
@@ -116,11 +113,23 @@ def corrected_report(tables: SalesTables, period: Period) -> DataFrame:
         )
     )
     best_offer = F.greatest("top_sum", percent_of("top_percent", gross()), percent_of("low_percent", gross()))
-    lines = tables.bills_item.where(gross().isNotNull()).distinct()
+    return attach(lines, offers, PURCHASE).distinct().groupBy("billnum").agg(F.sum(best_offer).alias("discount"))
+
+
+def corrected_report(tables: SalesTables, period: Period) -> DataFrame:
+    """The store report without its distortions.
+
+    Identical rows count once, a bill belongs to one store, a line gets only its best offer with
+    percentages taken exactly, and footfall is that of the period.
+    """
+    tables = tables.posted_in(period)
+    lines = tables.bills_item.where(F.isnotnull("billnum") & gross().isNotNull())
     bills = (
-        attach(lines, offers, PURCHASE, "left")
+        gathered_by(lines, "billnum")
+        .distinct()
         .groupBy("billnum")
-        .agg(F.sum(gross()).alias("revenue"), F.sum(best_offer).alias("discount"), F.sum("qty").alias("goods_sold"))
+        .agg(F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold"))
+        .join(_best_offers(lines, tables.coupons, tables.promos), "billnum", "left")
     )
     sales = (
         bills.join(bill_stores(tables.stores, tables.bills_head), "billnum")

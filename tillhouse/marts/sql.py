@@ -53,7 +53,8 @@ FROM (SELECT request_id,
 
 STORE_SALES_MART_CORRECTED_SQL = f"""{WITH_TABLES},
 priced AS (
-    SELECT i.*, (SELECT max(if(p.promo_type = 1, p.discount::DECIMAL(38, 4), i.gross::DECIMAL(24, 2) * p.discount * 0.01))
+    SELECT i.*, (SELECT max(if(p.promo_type = 1, p.discount::DECIMAL(38, 4),
+                               i.gross::DECIMAL(24, 2) * p.discount * 0.01))
                  FROM t_coupons c JOIN t_promos p USING (coupon_promo)
                  WHERE c.bill = i.billnum AND c.material = i.material) AS offer
     FROM (SELECT DISTINCT * FROM store_lines
@@ -155,7 +156,8 @@ STORE_MONTH_RANKING_SQL = f"""{WITH_TABLES},
 months AS (
     SELECT plant, date_trunc('month', calday)::DATE AS sale_month, coalesce(sum(gross), 0) AS revenue
     FROM store_lines WHERE calday IS NOT NULL GROUP BY ALL)
-SELECT m.*, (1 + (SELECT count(*) FROM months WHERE sale_month = m.sale_month AND revenue > m.revenue))::INT AS month_rank,
+SELECT m.*,
+       (1 + (SELECT count(*) FROM months WHERE sale_month = m.sale_month AND revenue > m.revenue))::INT AS month_rank,
        {ratio_sql("m.revenue", "(SELECT sum(revenue) FROM months WHERE sale_month = m.sale_month)")} AS chain_share,
        p.revenue AS previous_revenue, {ratio_sql("m.revenue - p.revenue", "p.revenue")} AS growth,
        (SELECT sum(revenue) FROM months
@@ -163,7 +165,8 @@ SELECT m.*, (1 + (SELECT count(*) FROM months WHERE sale_month = m.sale_month AN
 FROM months m LEFT JOIN months p ON p.plant = m.plant AND p.sale_month = m.sale_month - INTERVAL 1 MONTH"""
 
 TOP_MATERIALS_BY_STORE_SQL = f"""{WITH_TABLES}
-SELECT plant, sale_month, row_number() OVER (PARTITION BY plant, sale_month ORDER BY revenue DESC, material)::INT AS place,
+SELECT plant, sale_month,
+       row_number() OVER (PARTITION BY plant, sale_month ORDER BY revenue DESC, material)::INT AS place,
        material, revenue, goods_sold, bills_num
 FROM (SELECT plant, date_trunc('month', calday)::DATE AS sale_month, material, sum(gross) AS revenue,
              coalesce(sum(qty), 0)::BIGINT AS goods_sold, count(DISTINCT billnum) AS bills_num
@@ -194,7 +197,8 @@ FROM (SELECT sale_month, sum(revenue) AS revenue FROM months GROUP BY sale_month
 LEFT JOIN comparable USING (sale_month)"""
 
 COUNTED_DAYS_CONVERSION_SQL = f"""{WITH_TABLES},
-counters AS (SELECT plant, min(traffic_date) AS since, max(traffic_date) AS until FROM readings GROUP BY plant, frame_id),
+counters AS (
+    SELECT plant, min(traffic_date) AS since, max(traffic_date) AS until FROM readings GROUP BY plant, frame_id),
 days AS (
     SELECT plant, traffic_date AS calday, sum(quantity) AS visitors,
            count(*) FILTER (hour_of_day BETWEEN 9 AND 21) AS hours

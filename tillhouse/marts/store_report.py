@@ -92,7 +92,8 @@ def summed(*more: str) -> list[Column]:
 
 
 def _multiplied(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"{name} * copies") for name in SUMMED}).drop("copies")
+    figures = {name: F.expr(f"{name} * copies") for name in rows.columns if name in SUMMED}
+    return rows.withColumns(figures).drop("copies")
 
 
 def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
@@ -115,8 +116,20 @@ def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     )
 
 
-def _coupon_contributions(tables: SalesTables, by: Sequence[str]) -> DataFrame:
-    """What coupons add to a bill: further copies of lines, discounts, and their own numbers."""
+def _per_header(bills: DataFrame, bills_head: DataFrame) -> DataFrame:
+    """Give each row to every ``plant`` that its bill's headers name, multiplied by the number of those headers."""
+    headers = bills_head.where("plant IS NOT NULL").groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
+    return _multiplied(bills.join(headers, "billnum"))
+
+
+def bill_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
+    """Revenue and goods before coupons: one row per ``plant``, ``billnum`` and the bill line columns in ``by``."""
+    sums = F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold")
+    return _per_header(tables.bills_item.groupBy("billnum", *by).agg(*sums), tables.bills_head)
+
+
+def coupon_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
+    """What coupons add to ``bill_figures``. A row has extra copies of lines and discounts, or a ``coupon_num``."""
     numbers = keyed_by_billnum(tables.coupons).select(*PURCHASE, "coupon_num").dropna().distinct()
     effects = coupon_terms(tables.coupons, tables.promos).unionByName(numbers, allowMissingColumns=True)
     purchases = (
@@ -124,29 +137,20 @@ def _coupon_contributions(tables: SalesTables, by: Sequence[str]) -> DataFrame:
         .groupBy(*PURCHASE, *by)
         .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
     )
-    return effects.join(purchases, PURCHASE).select(
+    added = effects.join(purchases, PURCHASE).select(
         "billnum",
         *by,
         "coupon_num",
         F.expr("gross * (promo_rows - 1)").alias("revenue"),
         add_known(F.col("fixed_sum").cast(MONEY) * F.col("lines"), F.expr("gross * gross_share")).alias("discount"),
         F.expr("qty * (promo_rows - 1)").alias("goods_sold"),
-        F.lit(0).alias("bills_num"),
     )
+    return _per_header(added, tables.bills_head).drop("billnum")
 
 
-def contributions(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
-    """Rows that add up to each ``plant``'s figures, kept apart by the bill line columns in ``by``.
-
-    Each bill has one row per plant with ``bills_num`` 1 and its plain sums. Rows with ``bills_num``
-    0 carry what its coupons add, or name one ``coupon_num`` used on it.
-    """
-    bills = tables.bills_item.groupBy("billnum", *by).agg(
-        F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold"), F.lit(1).alias("bills_num")
-    )
-    parts = bills.unionByName(_coupon_contributions(tables, by), allowMissingColumns=True)
-    headers = tables.bills_head.groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
-    return _multiplied(parts.join(headers.where("plant IS NOT NULL"), "billnum"))
+def store_figures(tables: SalesTables) -> DataFrame:
+    """Rows that add up to each ``plant``'s figures; each of its bills is named in exactly one of them."""
+    return bill_figures(tables).unionByName(coupon_figures(tables), allowMissingColumns=True)
 
 
 def finish_report(totals: DataFrame, stores: DataFrame, traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -183,9 +187,6 @@ def store_report(tables: SalesTables, period: Period) -> DataFrame:
     in whole hundreds, ``discount`` is null for a store without any promotion, and ``traffic``
     covers all stored dates. ``corrected_report`` does without them.
     """
-    totals = (
-        contributions(tables.posted_in(period))
-        .groupBy("plant")
-        .agg(*summed("bills_num"), F.count_distinct("coupon_num").alias("goods_with_promo"))
-    )
+    counts = F.count("billnum").alias("bills_num"), F.count_distinct("coupon_num").alias("goods_with_promo")
+    totals = store_figures(tables.posted_in(period)).groupBy("plant").agg(*summed(), *counts)
     return finish_report(totals, tables.stores, tables.traffic)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
-from tillhouse.operators.cooccurrence import Baskets, shared_baskets
-from tillhouse.operators.joins import attach
+from tillhouse.operators.cooccurrence import Baskets, basket_lines, shared_baskets
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.sales import PURCHASE
 from tillhouse.storage.scratch import materialize
@@ -44,9 +43,10 @@ def recommend(baskets: Baskets, count: int) -> DataFrame:
 
 def companions_with_hits(bills_item: DataFrame, first_test_day: date, count: int = 5) -> DataFrame:
     """Learn companions from the baskets before ``first_test_day``, and count the later baskets that bear them out."""
-    bought = bills_item.where("qty > 0 AND material IS NOT NULL")
-    basket_days = bought.groupBy("billnum").agg((F.min("calday") >= first_test_day).alias("is_test"))
-    contents = materialize(attach(bought, basket_days, ["billnum"]).select(*PURCHASE, "is_test").distinct())
+    bought = basket_lines(bills_item).select(*PURCHASE).distinct()
+    is_test = (F.min("calday") >= first_test_day).alias("is_test")
+    split = bills_item.where("qty > 0 AND material IS NOT NULL").groupBy("billnum").agg(is_test)
+    contents = materialize(bought.join(split, "billnum"))
     companions = materialize(recommend(Baskets.from_stored(contents.where("NOT is_test").drop("is_test")), count))
 
     test = contents.where("is_test").drop("is_test")

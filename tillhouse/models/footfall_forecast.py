@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero, ratio
-from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, hourly_readings
+from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, readings_by_counter
 from tillhouse.storage.scratch import materialize, materialize_all
 
 HELD_OUT_DATES = 2
@@ -43,7 +43,7 @@ def forecast_hourly_footfall(traffic: DataFrame, stores: DataFrame) -> DataFrame
         return F.when(~F.col("held_out"), value)
 
     readings = materialize(
-        hourly_readings(traffic, stores)
+        readings_by_counter(traffic, stores)
         .withColumns({"date_rank": date_rank, "weekday": F.weekday("traffic_date")})
         .withColumns({"dates": F.max("date_rank").over(counter), "held_out": F.col("date_rank") <= HELD_OUT_DATES})
         .where(F.col("dates") >= MIN_DATES)

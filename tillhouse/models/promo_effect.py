@@ -18,7 +18,7 @@ from tillhouse.operators.sales import in_listed_stores
 from tillhouse.storage.scratch import materialize, materialize_all
 
 _NEWTON_STEPS = 3
-# In judging basket sizes, a bill counts as at most this many units, so that bulk orders don't drown the signal.
+# In comparing basket sizes, a bill counts as at most this many units, so that bulk orders don't drown the signal.
 _LARGE_BASKET_UNITS = 30
 # The displaced share is pulled toward 0 unless its estimate is much more precise than this variance.
 _DISPLACEMENT_PRIOR_VARIANCE = 0.25

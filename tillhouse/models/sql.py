@@ -36,7 +36,8 @@ SPLIT_BASKETS_SQL = """
 SELECT min(calday) >= '2021-05-01' AS is_test, list(DISTINCT material) AS articles
 FROM bills_item WHERE qty > 0 AND billnum IS NOT NULL AND material IS NOT NULL GROUP BY billnum"""
 
-STORE_HOUR_VISITORS_SQL = f"{WITH_TABLES} SELECT plant, hour_of_day, sum(quantity) AS visitors FROM readings GROUP BY ALL"
+STORE_HOUR_VISITORS_SQL = f"""{WITH_TABLES}
+SELECT plant, hour_of_day, sum(quantity) AS visitors FROM readings GROUP BY ALL"""
 
 PROMOTION_SPANS_SQL = f"""{WITH_TABLES}
 SELECT coupon_promo, material, min(calday) AS first_day, max(calday) AS last_day

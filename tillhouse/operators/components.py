@@ -17,14 +17,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's smallest neighbour, if it has a smaller one."""
-    parents = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")).toDF("low", "parent")
+    parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
     return attach(edges, parents, ["low"], "left").selectExpr("high", "coalesce(parent, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-    return attach(edges, parents, ["high"]).selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct()
+    moved = attach(edges, parents, ["high"]).selectExpr("if(low = parent, high, low) AS high", "parent AS low")
+    return moved.distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:

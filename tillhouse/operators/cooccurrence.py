@@ -7,12 +7,13 @@ ones are counted another way that is just as exact.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.partitioning import gathered_by, shuffle_partitions
 from tillhouse.operators.sales import PURCHASE
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize, materialize_measured
@@ -23,8 +24,17 @@ PAIR = ["material_a", "material_b"]
 BLOCK_SIZE = 256
 
 
-class Baskets(NamedTuple):
-    """The distinct articles of each bill, with the counts that every basket analysis needs."""
+def basket_lines(bills_item: DataFrame) -> DataFrame:
+    """The lines that put an article in a basket: no returns, and none without a bill or an article."""
+    return gathered_by(bills_item.where("qty > 0 AND billnum IS NOT NULL AND material IS NOT NULL"), "billnum")
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """The distinct articles of each bill, with the counts that every basket analysis needs.
+
+    ``wide`` lists the bills with more than ``block_size`` articles, or is None if there are none.
+    """
 
     contents: DataFrame
     article_baskets: DataFrame
@@ -34,9 +44,8 @@ class Baskets(NamedTuple):
 
     @classmethod
     def of(cls, bills_item: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
-        """From bill lines; returns and lines without a bill or an article don't count."""
-        contents = bills_item.where("qty > 0").select(*PURCHASE).dropna().distinct()
-        return cls.from_stored(materialize(contents), block_size)
+        """From bill lines."""
+        return cls.from_stored(materialize(basket_lines(bills_item).select(*PURCHASE).distinct()), block_size)
 
     @classmethod
     def from_stored(cls, contents: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
@@ -74,9 +83,8 @@ def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
     blocks = contents.groupBy("billnum", block).agg(_sorted_articles())
     later = blocks.toDF("billnum", "later_block", "others")
     tiles = blocks.join(later, "billnum").where("block < later_block")
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
-        tiles.repartition(tasks, "billnum", "block", "later_block")
+        tiles.repartition(shuffle_partitions(contents.sparkSession), "billnum", "block", "later_block")
         .selectExpr("explode(articles) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("least(one, other) AS material_a", "greatest(one, other) AS material_b")
@@ -137,6 +145,13 @@ def _extensions(sets: DataFrame) -> DataFrame:
     return materialize(sets.groupBy(prefix).agg(F.collect_list(F.element_at("members", -1)).alias("completions")))
 
 
+def _step(paths: DataFrame) -> DataFrame:
+    """Extend each ``prefix`` by each of its remaining ``articles``, keeping the articles after that one."""
+    return paths.select("*", F.posexplode("articles").alias("place", "article")).selectExpr(
+        "array_append(prefix, article) AS prefix", "slice(articles, place + 2, size(articles)) AS articles", "baskets"
+    )
+
+
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """Every set of 2 to ``max_size`` articles in at least ``min_baskets`` baskets: sorted ``members`` and ``baskets``.
 
@@ -151,17 +166,13 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     alike = trimmed.where("size(articles) > 2").groupBy("articles").agg(F.count("*").alias("baskets"))
     paths = materialize(alike).selectExpr("CAST(array() AS ARRAY<BIGINT>) AS prefix", "articles", "baskets")
 
-    def step(shorter: DataFrame) -> DataFrame:
-        """Extend each prefix by each of its remaining articles, keeping the articles after that one."""
-        return shorter.select("*", F.posexplode("articles").alias("place", "article")).selectExpr(
-            "array_append(prefix, article) AS prefix", "slice(articles, place + 2, size(articles)) AS articles", "baskets"
-        )
-
     found = level
     for _ in range(2, max_size):
-        followed = step(paths).where("size(articles) > 1").join(_extensions(level), "prefix")
-        paths = followed.selectExpr("prefix", "sort_array(array_intersect(completions, articles)) AS articles", "baskets")
-        candidates = step(step(paths)).groupBy(F.col("prefix").alias("members")).agg(F.sum("baskets").alias("baskets"))
+        followed = _step(paths).where("size(articles) > 1").join(_extensions(level), "prefix")
+        viable = F.sort_array(F.array_intersect("completions", "articles")).alias("articles")
+        paths = followed.select("prefix", viable, "baskets")
+        candidates = _step(_step(paths)).groupBy(F.col("prefix").alias("members"))
+        candidates = candidates.agg(F.sum("baskets").alias("baskets"))
         level, measured = materialize_measured(candidates.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
         if not measured["sets"]:
             break

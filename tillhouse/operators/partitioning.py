@@ -1,0 +1,24 @@
+"""One shuffle for a chain of steps, where the data allows it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Rows count as evenly spread while no partition would hold more than this multiple of the mean.
+TOLERATED_SKEW = 2
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def gathered_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` so that later groupings that include it need no shuffle, unless the key is skewed.
+
+    The rows that each partition would get are counted first, from the key columns alone. If one
+    would be overloaded, the rows are returned as they are: each later step then shuffles by its own
+    finer key after combining on the map side, which costs more but spreads a hot key.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.pmod(F.hash(*key), F.lit(partitions))).count()
+    is_even = sizes.agg(F.max("count") * partitions <= F.sum("count") * TOLERATED_SKEW).first()[0]
+    return rows.repartition(*key) if is_even else rows

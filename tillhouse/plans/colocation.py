@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross
 from tillhouse.functions.text import unpad
+from tillhouse.operators.partitioning import shuffle_partitions
 from tillhouse.schemas import MONEY
 from tillhouse.session import run_together
 from tillhouse.storage.bucketed import BucketedTable, heavy_keys
@@ -26,7 +27,7 @@ def colocate_bills(
     ``buckets`` defaults to the session's number of shuffle partitions.
     """
     spark = bills_head.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(spark)
     sources = {"bills_head": bills_head, "bills_item": bills_item}
     found = run_together(spark, {name: partial(heavy_keys, rows, "billnum", buckets) for name, rows in sources.items()})
     heavy = set().union(*found.values())

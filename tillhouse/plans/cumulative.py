@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, contributions, finish_report, summed
+from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, finish_report, store_figures, summed
 from tillhouse.periods import REPORTING_START, Period
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -25,9 +25,7 @@ def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
 
     What coupons add to the sums belongs to no counted member and forms one more row per store.
     """
-    current = contributions(month_sales).withColumns(
-        {"billnum": F.when(F.col("bills_num") == 1, F.col("billnum")), "is_current": F.lit(True)}
-    )
+    current = store_figures(month_sales).withColumn("is_current", F.lit(True))
     known = earlier.select(*_MEMBER, F.lit(False).alias("is_current"))
     members = (
         current.unionByName(known, allowMissingColumns=True)

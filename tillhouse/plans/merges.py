@@ -7,12 +7,13 @@ write, so a failure at any point leaves the table as it was.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.footfall import COUNTER_DAY, judge_messages, latest_messages, usable_messages
+from tillhouse.operators.footfall import COUNTER_DAY, assess_messages, latest_messages, usable_messages
 from tillhouse.operators.merge import apply_changes, classify_changes, with_origins
 from tillhouse.periods import Period
 from tillhouse.plans.file_loads import check_files
 from tillhouse.schemas import BIGINT, COUPONS, TEXT, TRAFFIC, TRAFFIC_FEED
 from tillhouse.sources.delimited import REJECT_LIMIT
+from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.warehouse import Warehouse
 
 READING_KEY = [*COUNTER_DAY, "traffic_time"]
@@ -31,15 +32,16 @@ def merge_traffic(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     if it is the same, since the counter has confirmed it.
     """
     table, changed = warehouse.table(TRAFFIC), warehouse.table(TRAFFIC_CHANGES)
-    warehouse.table(UNUSABLE_MESSAGES).replace(judge_messages(feed).where("verdict != 'ok'"))
-    messages = usable_messages(feed)
-    first_day, last_day = messages.agg(F.min("traffic_date"), F.max("traffic_date")).first()
-    if first_day is None:
+    warehouse.table(UNUSABLE_MESSAGES).replace(assess_messages(feed).where("verdict != 'ok'"))
+    winners, days = materialize_measured(
+        latest_messages(usable_messages(feed), READING_KEY), start=F.min("traffic_date"), end=F.max("traffic_date")
+    )
+    if days["start"] is None:
         changed.recreate()
     else:
-        window = Period(first_day, last_day)
+        window = Period(**days)
         stored = table.read().where(window.contains("traffic_date"))
-        changes = classify_changes(stored, latest_messages(messages, READING_KEY), READING_KEY)
+        changes = classify_changes(stored, winners, READING_KEY)
         changed.replace(changes.replace("unchanged", "updated", "origin"))
         table.replace_window(apply_changes(stored, changed.read(), READING_KEY), window)
     return with_origins(table.read(), changed.read(), READING_KEY)

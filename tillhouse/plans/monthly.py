@@ -42,15 +42,15 @@ class MonthlyJob:
     fact_tables: Sequence[TableSpec] = FACTS
     retry_delay_seconds: float = 0
 
-    def run(self, run_date: date | str, run_id: str | None = None) -> dict[str, int]:
+    def run(self, run_date: date | str, redo: str = "") -> dict[str, int]:
         """Do the run's unfinished steps and return the row count of every step.
 
         Finished steps are recorded in the warehouse, so calling this again resumes a stopped run
-        and changes nothing after a complete one. Pass a new ``run_id`` to redo a date on purpose.
-        A failed step is logged and tried once more; a second failure stops the run.
+        and changes nothing after a complete one. To run a date anew on purpose, name that repeat in
+        ``redo``. A failed step is logged and tried once more; a second failure stops the run.
         """
         day = parse_day(run_date)
-        run_id = run_id or f"run_{compact_day(day)}"
+        run_id = f"run_{compact_day(day)}_{redo}".rstrip("_")
         counts = self._finished_steps(run_id)
         for stage in self._stages(day, run_id):
             pending = {

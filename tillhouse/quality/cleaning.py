@@ -1,7 +1,7 @@
-"""Judge bill lines and footfall rows, and split them into a clean table and a quarantine.
+"""Assess bill lines and footfall rows, and split them into a clean table and a quarantine.
 
 Faults that depend on other rows are rare. They are found first and stored as small tables, so the
-rows themselves can usually be judged without another shuffle.
+rows themselves can usually be assessed without another shuffle.
 """
 
 from __future__ import annotations
@@ -45,14 +45,14 @@ def _any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
-def judge_bill_lines(bills_item: DataFrame, bills_head: DataFrame) -> DataFrame:
+def assess_bill_lines(bills_item: DataFrame, bills_head: DataFrame) -> DataFrame:
     """Each distinct line with its ``copies`` and the first ``verdict`` that applies. Returns are fine."""
     position = ["billnum", "billitem"]
     lines = _with_copies(bills_item)
-    headerless = bills_item.select("billnum").distinct().join(bills_head.select("billnum").distinct(), "billnum", "anti")
+    line_bills, header_bills = (rows.select("billnum").distinct() for rows in (bills_item, bills_head))
     faults = materialize_all(
         contested=lines.groupBy(*position).agg(F.expr("count(*) > 1 AS is_contested")).where("is_contested"),
-        headerless=headerless.withColumn("is_headerless", F.lit(True)),
+        headerless=line_bills.join(header_bills, "billnum", "left_anti").withColumn("is_headerless", F.lit(True)),
     )
     checked = attach(attach(lines, faults["contested"], position, "left"), faults["headerless"], ["billnum"], "left")
     verdict = (
@@ -66,7 +66,7 @@ def judge_bill_lines(bills_item: DataFrame, bills_head: DataFrame) -> DataFrame:
     return checked.select(*lines.columns, verdict.alias("verdict"))
 
 
-def judge_traffic(traffic: DataFrame, stores: DataFrame) -> DataFrame:
+def assess_traffic(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     """Each distinct footfall row with ``reading_at``, ``copies`` and the first ``verdict`` that applies.
 
     Of a counter's valid rows in one hour, the largest count and then the earliest time is 'ok' and
@@ -89,14 +89,14 @@ def judge_traffic(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     return flag_matches(checked, stores, ["plant"], "is_listed").select(*rows.columns, verdict.alias("verdict"))
 
 
-def store_by_verdict(warehouse: Warehouse, judged: DataFrame, tables: CleaningTables) -> DataFrame:
+def store_by_verdict(warehouse: Warehouse, assessed: DataFrame, tables: CleaningTables) -> DataFrame:
     """Write the 'ok' rows to the clean table and the rest to the quarantine; return both as stored."""
     clean, quarantine = map(warehouse.table, tables)
     run_together(
         warehouse.spark,
         {
-            "clean": lambda: clean.replace(judged.where("verdict = 'ok'")),
-            "quarantine": lambda: quarantine.replace(judged.where("verdict != 'ok'")),
+            "clean": lambda: clean.replace(assessed.where("verdict = 'ok'")),
+            "quarantine": lambda: quarantine.replace(assessed.where("verdict != 'ok'")),
         },
     )
     return clean.read().unionByName(quarantine.read())

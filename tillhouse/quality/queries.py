@@ -6,8 +6,8 @@ from tillhouse.operators.stacking import per_table, stacked
 from tillhouse.quality.cleaning import (
     BILL_LINE_TABLES,
     TRAFFIC_TABLES,
-    judge_bill_lines,
-    judge_traffic,
+    assess_bill_lines,
+    assess_traffic,
     store_by_verdict,
 )
 from tillhouse.quality.deliveries import coupon_file_summary, list_changes, malformed_coupon_lines
@@ -92,14 +92,14 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct bill lines with their verdicts, as stored in the clean table and the quarantine."""
-    judged = judge_bill_lines(*Dataset(spark, data_dir).read_all(BILLS_ITEM, BILLS_HEAD))
-    return store_by_verdict(Warehouse.scratch(spark), judged, BILL_LINE_TABLES)
+    assessed = assess_bill_lines(*Dataset(spark, data_dir).read_all(BILLS_ITEM, BILLS_HEAD))
+    return store_by_verdict(Warehouse.scratch(spark), assessed, BILL_LINE_TABLES)
 
 
 def traffic_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct footfall rows with their verdicts, as stored in the clean table and the quarantine."""
-    judged = judge_traffic(*Dataset(spark, data_dir).read_all(TRAFFIC, STORES))
-    return store_by_verdict(Warehouse.scratch(spark), judged, TRAFFIC_TABLES)
+    assessed = assess_traffic(*Dataset(spark, data_dir).read_all(TRAFFIC, STORES))
+    return store_by_verdict(Warehouse.scratch(spark), assessed, TRAFFIC_TABLES)
 
 
 def coupon_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def _column_profile(table: str, column: str, is_text: bool) -> str:
 
 
 COLUMN_PROFILE_SQL = _all_of(
-    _column_profile(spec.name, field.name, field.dataType == TEXT) for spec in (*FACTS, COUPONS) for field in spec.schema
+    _column_profile(spec.name, field.name, field.dataType == TEXT)
+    for spec in (*FACTS, COUPONS)
+    for field in spec.schema
 )
 
 KEY_SKEW_REPORT_SQL = _all_of(

@@ -59,12 +59,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned frame."""
-        loads = self.current_loads()
+        loads, day = self.current_loads(), self.spec.date_column
         rows = self._scan(loads)
-        for load in loads[1:]:
-            if load.scope != _APPEND:
-                in_window = Period.from_label(load.scope).contains(self.spec.date_column).eqNullSafe(True)
-                rows = rows.where(~in_window | (F.col("load") >= load.name))
+        newest_first = [load for load in reversed(loads[1:]) if load.scope != _APPEND]
+        if newest_first:
+            # A row counts unless its day was replaced by a later load than its own.
+            last_replacement = F.coalesce(
+                *(F.when(Period.from_label(load.scope).contains(day), load.name) for load in newest_first), F.lit("")
+            )
+            rows = rows.where(F.col("load") >= last_replacement)
         return rows.select(*self.spec.columns)
 
     def read_load(self, load: Load) -> DataFrame:
@@ -148,7 +151,7 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and return them as stored."""
         self.table(spec).replace(rows)
         return self.read(spec)

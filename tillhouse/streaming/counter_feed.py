@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import seconds_between
-from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, judge_messages, latest_messages, usable_messages
+from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, assess_messages, latest_messages, usable_messages
 from tillhouse.operators.joins import within_range_of
 from tillhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -62,7 +62,7 @@ class FeedIngest(StreamJob):
 
     def updates(self) -> DataFrame:
         delay = F.floor(seconds_between(F.expr("reading_at + INTERVAL 1 HOUR"), F.col("sent_at")))
-        return judge_messages(self._feed).withColumn("delay_seconds", delay).select(*FEED_MESSAGES.columns)
+        return assess_messages(self._feed).withColumn("delay_seconds", delay).select(*FEED_MESSAGES.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = _first_deliveries(batch, self.result())

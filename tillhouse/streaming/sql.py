@@ -26,7 +26,8 @@ gaps AS (
     WINDOW in_order AS (PARTITION BY plant, frame_id ORDER BY sent_at, message_id))
 SELECT plant, frame_id, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, count(*) AS messages,
        max(gap) FILTER (gap > 5400) AS silence_seconds
-FROM (SELECT *, count(*) FILTER (gap > 5400) OVER (PARTITION BY plant, frame_id ORDER BY sent_at) AS session_no FROM gaps)
+FROM (SELECT *, count(*) FILTER (gap > 5400) OVER (PARTITION BY plant, frame_id ORDER BY sent_at) AS session_no
+      FROM gaps)
 GROUP BY plant, frame_id, session_no"""
 
 STORE_DAILY_REVENUE_SQL = f"""{WITH_TABLES}
