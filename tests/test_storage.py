@@ -49,6 +49,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert bills(table) == [1, 2, 3, 4]
     table.replace(table.read().where("billnum > 2"))
     assert bills(table) == [3, 4]
+    assert [table.spark.read.parquet(folder).count() for folder in table.superseded_folders()] == [4]
 
 
 def test_a_labelled_write_happens_once_until_the_table_is_recreated(spark, table):

@@ -45,8 +45,8 @@ def _facts(spark: SparkSession, args: Namespace) -> FactSource:
     return Dataset(spark, args.facts) if args.facts else Database.from_settings(spark)
 
 
-def _deliveries(spark: SparkSession, args: Namespace) -> DeliveredLookups:
-    return DeliveredLookups.in_folder(spark, args.deliveries, args.reject_limit)
+def _deliveries(args: Namespace) -> DeliveredLookups:
+    return DeliveredLookups(args.deliveries, args.reject_limit)
 
 
 def _fact_loader(args: Namespace) -> Callable[..., WindowLoad]:
@@ -56,14 +56,14 @@ def _fact_loader(args: Namespace) -> Callable[..., WindowLoad]:
 def _init(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a warehouse from nothing, up to the published report."""
     warehouse = Warehouse(spark, args.warehouse)
-    return build_warehouse(warehouse, _deliveries(spark, args), _facts(spark, args), args.start, args.end)
+    return build_warehouse(warehouse, _deliveries(args), _facts(spark, args), args.start, args.end)
 
 
 def _monthly(spark: SparkSession, args: Namespace) -> dict[str, int]:
     """Run or resume the monthly job of a date."""
     job = MonthlyJob(
         Warehouse(spark, args.warehouse),
-        _deliveries(spark, args),
+        _deliveries(args),
         _facts(spark, args),
         _fact_loader(args),
         retry_delay_seconds=args.retry_delay,
@@ -73,7 +73,7 @@ def _monthly(spark: SparkSession, args: Namespace) -> dict[str, int]:
 
 def _load_lookup(spark: SparkSession, args: Namespace) -> int:
     """Replace one lookup table from the delivered files."""
-    return _deliveries(spark, args).reload(Warehouse(spark, args.warehouse), _LOOKUPS[args.lookup], None)
+    return _deliveries(args).reload(Warehouse(spark, args.warehouse), _LOOKUPS[args.lookup], None)
 
 
 def _load_facts(spark: SparkSession, args: Namespace) -> WindowLoad:
@@ -111,7 +111,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL on delivered files, as coupons_ext, stores_ext, promos_ext and promo_types_ext."""
-    register_deliveries(DeliveredLookups.in_folder(spark, args.deliveries))
+    register_deliveries(spark, DeliveredLookups(args.deliveries))
     return spark.sql(args.statement)
 
 

@@ -42,8 +42,8 @@ def month_start(day: Column | str) -> Column:
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
-    """Seconds, with fractions, between two zoneless timestamps.
+    """Seconds between two zoneless timestamps, as an exact decimal.
 
     ``timestampdiff`` would read them in the session's time zone and be an hour off around clock changes.
     """
-    return (later - earlier).cast("interval second").cast("decimal(18,6)").cast("double")
+    return (later - earlier).cast("interval second").cast("decimal(18,6)")

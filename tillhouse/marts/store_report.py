@@ -137,7 +137,7 @@ def coupon_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*PURCHASE, *by)
         .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
     )
-    added = effects.join(purchases, PURCHASE).select(
+    added = attach(effects, purchases, PURCHASE).select(
         "billnum",
         *by,
         "coupon_num",

@@ -30,14 +30,14 @@ def _running_days(spans: DataFrame) -> DataFrame:
 
 def _article_days(sales: DataFrame, chain_days: DataFrame, spans: DataFrame) -> DataFrame:
     """Each promoted article on each trading day, sold or not, with its last known price and running promotions."""
-    first_day, last_day = chain_days.agg(F.min("calday"), F.max("calday")).first()
-    calendar = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    trading_days = chain_days.agg(F.collect_list("calday")).scalar()
     articles = matching(sales, spans, ["material"]).groupBy("material")
     articles = articles.agg(ratio(F.sum("revenue"), F.sum("units")).alias("mean_price"))
     running = _running_days(spans).groupBy("material", "calday").agg(F.count("*").alias("promotions"))
     last_price = F.last(ratio("revenue", "units"), True).over(Window.partitionBy("material").orderBy("calday"))
     return (
-        articles.withColumn("calday", F.explode(calendar))
+        articles.withColumn("trading_days", trading_days)
+        .select(*articles.columns, F.explode("trading_days").alias("calday"))
         .join(chain_days.select("calday", "bills"), "calday")
         .join(sales, ["material", "calday"], "left")
         .join(running, ["material", "calday"], "left")

@@ -22,8 +22,10 @@ LEVEL_HALF_LIFE = 42
 # The chain's weekday pattern weighs as much as this many of the store's own bills.
 WEEKDAY_PRIOR_BILLS = 400
 
-# An article's recent rate weighs as much as its long-run rate when it sells this many units a horizon.
+# An article's long-run rate covers a year; in its recent rate a day's weight halves every two weeks.
+LONG_RUN_DAYS = 364
 RECENT_HALF_LIFE = 14
+# The two rates weigh the same for an article that sells this many units in two weeks.
 CREDIBLE_UNITS = 40
 
 
@@ -45,6 +47,12 @@ def _aged(youngest: int, oldest: int, value: Column | str) -> Column:
     return total(F.when(F.col("age").between(youngest, oldest), F.col(value) if isinstance(value, str) else value))
 
 
+def _chain_weekday_shares(days: DataFrame) -> Column:
+    """The chain's share of bills on each of the seven weekdays, as a literal array from Monday on."""
+    bills = dict(days.groupBy("weekday").sum("bills").collect())
+    return F.lit([(bills.get(weekday, 0) + 1) / (sum(bills.values()) + 7) for weekday in range(7)])
+
+
 def forecast_store_revenue(
     stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame, last_known: date
 ) -> DataFrame:
@@ -70,11 +78,9 @@ def forecast_store_revenue(
         F.sum("bills").alias("weekday_bills"),
         (_aged(0, BASELINE_DAYS - 1, "revenue").cast("double") / (BASELINE_DAYS // 7)).alias("baseline"),
     )
-    chain_bills = dict(known.groupBy("weekday").sum("bills").collect())
-    chain_shares = F.lit([(chain_bills.get(day, 0) + 1) / (sum(chain_bills.values()) + 7) for day in range(7)])
 
     horizon = F.sequence(F.lit(last_known + timedelta(days=1)), F.lit(last_known + timedelta(days=HORIZON_DAYS)))
-    prior_bills = chain_shares[F.col("weekday")] * WEEKDAY_PRIOR_BILLS
+    prior_bills = _chain_weekday_shares(known)[F.col("weekday")] * WEEKDAY_PRIOR_BILLS
     weekday_share = (or_zero("weekday_bills") + prior_bills) / (F.col("store_bills") + WEEKDAY_PRIOR_BILLS)
     return (
         levels.withColumn("calday", F.explode(horizon))
@@ -99,15 +105,17 @@ def forecast_article_demand(bills_item: DataFrame, last_known: date) -> DataFram
     follow the long run. The baseline is half of the last four weeks.
     """
     lines = sold_lines(bills_item).select("material", "qty", _age(last_known))
-    history_days = (lines.agg(F.max("age")).first()[0] or 0) + 1
+    last_year = lines.where(F.col("age").between(0, LONG_RUN_DAYS - 1))
+    trading_days = F.lit(max(last_year.select("age").distinct().count(), 1))
     articles = lines.groupBy("material").agg(
+        F.max("age").alias("first_sold"),
         _aged(-HORIZON_DAYS, -1, "qty").alias("actual"),
         (_aged(0, BASELINE_DAYS - 1, "qty") * (HORIZON_DAYS / BASELINE_DAYS)).alias("baseline"),
-        _aged(0, history_days, "qty").alias("units"),
-        _aged(0, history_days, F.col("qty") * _decay(RECENT_HALF_LIFE)).alias("recent_units"),
+        _aged(0, LONG_RUN_DAYS - 1, "qty").alias("units"),
+        _aged(0, LONG_RUN_DAYS - 1, F.col("qty") * _decay(RECENT_HALF_LIFE)).alias("recent_units"),
     )
-    long_run = ratio("units", F.lit(history_days)) * HORIZON_DAYS
-    recent = ratio("recent_units", _summed_decay(F.lit(history_days), RECENT_HALF_LIFE)) * HORIZON_DAYS
+    long_run = ratio("units", trading_days) * HORIZON_DAYS
+    recent = ratio("recent_units", _summed_decay(trading_days, RECENT_HALF_LIFE)) * HORIZON_DAYS
     credibility = recent / (recent + CREDIBLE_UNITS)
     forecast = credibility * recent + (1 - credibility) * long_run
-    return articles.where("units > 0").select("material", "actual", "baseline", forecast.alias("forecast"))
+    return articles.where("first_sold >= 0").select("material", "actual", "baseline", forecast.alias("forecast"))

@@ -12,7 +12,7 @@ from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
 STARTS = 6
-_UNTIL_STABLE = {"tol": 0.0, "maxIter": 1000}
+_UNTIL_STABLE = {"tol": 1e-12, "maxIter": 1000}
 
 
 def daily_profiles(traffic: DataFrame, stores: DataFrame) -> DataFrame:
@@ -54,11 +54,11 @@ def segment_stores(traffic: DataFrame, stores: DataFrame, groups: int = 4) -> Da
     visits, so 1 holds the morning stores.
     """
     profiles = materialize(daily_profiles(traffic, stores))
-    centres = sorted(_centres(profiles, groups), key=lambda shares: sum(h * share for h, share in enumerate(shares)))
+    centres = _centres(profiles, groups)
+    by_mean_hour = sorted(centres, key=lambda centre: sum(hour * share for hour, share in enumerate(centre)))
+    numbers = F.lit([by_mean_hour.index(centre) + 1 for centre in centres]).cast("array<int>")
     distances = F.transform(F.lit(centres).cast("array<array<double>>"), _distance)
-    return profiles.withColumn("distances", distances).selectExpr(
-        "plant",
-        "visitors",
-        "int(array_position(distances, array_min(distances))) AS segment",
-        "array_min(distances) AS distance",
+    nearest = F.expr("int(array_position(distances, array_min(distances)))")
+    return profiles.withColumn("distances", distances).select(
+        "plant", "visitors", F.element_at(numbers, nearest).alias("segment"), F.array_min("distances").alias("distance")
     )

@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, and narrowing a table before a join."""
+"""Joining many rows to a lookup with few rows per key, and narrowing a table before a join."""
 
 from collections.abc import Callable, Sequence
 

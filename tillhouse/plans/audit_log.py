@@ -163,7 +163,7 @@ def job_runs(calls: DataFrame) -> DataFrame:
         *job,
         "started_at",
         "ended_at",
-        seconds_between(F.col("started_at"), F.col("ended_at")).alias("seconds"),
+        seconds_between(F.col("started_at"), F.col("ended_at")).cast("double").alias("seconds"),
         "rows_inserted",
         "errors",
         status.alias("status"),

@@ -1,16 +1,14 @@
 """The two ways in which a warehouse run can get its lookup tables."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans.file_loads import load_coupons, load_monthly_list
 from tillhouse.schemas import COUPONS, TableSpec
-from tillhouse.session import run_together
 from tillhouse.sources.dataset import TableReader
 from tillhouse.sources.delimited import STRICT
 from tillhouse.sources.files import read_coupon_files, read_lookup_files
@@ -24,25 +22,22 @@ class LookupSource(Protocol):
 
 @dataclass(frozen=True)
 class DeliveredLookups:
-    """Lookups that arrive as semicolon files, given as their numbered lines."""
+    """Lookups that arrive as semicolon files under ``<folder>/lookups`` and ``<folder>/coupons``."""
 
-    lookup_lines: DataFrame
-    coupon_lines: DataFrame
+    folder: str
     reject_limit: int = STRICT
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, reject_limit: int = STRICT) -> DeliveredLookups:
-        """Read the files under ``<folder>/lookups`` and ``<folder>/coupons``."""
-        readers = {
-            "lookup_lines": lambda: read_lookup_files(spark, f"{folder}/lookups"),
-            "coupon_lines": lambda: read_coupon_files(spark, f"{folder}/coupons"),
-        }
-        return cls(**run_together(spark, readers), reject_limit=reject_limit)
+    def lines(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        """The numbered lines of the files that have been delivered for a table so far."""
+        if spec.name == COUPONS.name:
+            return read_coupon_files(spark, f"{self.folder}/coupons")
+        return read_lookup_files(spark, f"{self.folder}/lookups").where(F.col("target_table") == spec.name)
 
     def reload(self, warehouse: Warehouse, spec: TableSpec, up_to: date | None) -> int:
+        lines = self.lines(warehouse.spark, spec)
         if spec.name == COUPONS.name:
-            return load_coupons(warehouse, self.coupon_lines, self.reject_limit).rows
-        return load_monthly_list(warehouse, self.lookup_lines, spec, up_to, self.reject_limit).rows
+            return load_coupons(warehouse, lines, self.reject_limit).rows
+        return load_monthly_list(warehouse, lines, spec, up_to, self.reject_limit).rows
 
 
 @dataclass(frozen=True)

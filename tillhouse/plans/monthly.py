@@ -17,6 +17,7 @@ from tillhouse.plans.reporting import build_report
 from tillhouse.schemas import BIGINT, FACTS, LOOKUPS, TEXT, TIMESTAMP, TableSpec
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import FactSource
+from tillhouse.storage.scratch import short_lived_scratch
 from tillhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -74,7 +75,8 @@ class MonthlyJob:
 
     def _run_step(self, run_id: str, step: str, work: Callable[[], int], retries: int = 1) -> int:
         try:
-            rows = work()
+            with short_lived_scratch(self.warehouse.spark):
+                rows = work()
         except Exception as error:
             AuditLog(self.warehouse).failure(MONTHLY_JOB, f"Step {step} of {run_id}", error)
             if not retries:

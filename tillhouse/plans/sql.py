@@ -24,7 +24,8 @@ FROM (SELECT last_day(make_date(2021, month, 1)) AS period_end FROM range(1, 6)
 
 FACT_WINDOW_LOAD_SQL = f"""{WITH_TABLES},
 facts AS (
-    SELECT 'traffic' AS table_name, traffic_date AS load_day, plant, quantity AS units, NULL::DECIMAL(18, 2) AS gross
+    SELECT 'traffic' AS table_name, traffic_date AS load_day, plant, quantity::BIGINT AS units,
+           NULL::DECIMAL(18, 2) AS gross
     FROM t_traffic
     UNION ALL SELECT 'bills_head', calday, plant, NULL, NULL FROM t_bills_head
     UNION ALL SELECT 'bills_item', calday, NULL, qty, gross FROM lines)

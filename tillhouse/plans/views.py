@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tillhouse.marts.daily import DAILY_REPORT
 from tillhouse.marts.store_report import report_table
@@ -16,7 +16,7 @@ from tillhouse.plans.lookups import DeliveredLookups
 from tillhouse.plans.monthly import FINISHED_STEPS
 from tillhouse.plans.promo_versions import PROMO_HISTORY
 from tillhouse.plans.reporting import SERVING
-from tillhouse.schemas import COUPONS, FACTS, LOOKUPS, MONTHLY_LISTS
+from tillhouse.schemas import FACTS, LOOKUPS
 from tillhouse.sources.delimited import external_table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -53,9 +53,7 @@ def register_warehouse(warehouse: Warehouse) -> list[str]:
     return registered
 
 
-def register_deliveries(deliveries: DeliveredLookups) -> None:
+def register_deliveries(spark: SparkSession, deliveries: DeliveredLookups) -> None:
     """Create typed views ``coupons_ext``, ``stores_ext`` and so on over the well-formed lines of delivered files."""
-    external_table(deliveries.coupon_lines, COUPONS).createOrReplaceTempView(f"{COUPONS.name}_ext")
-    for spec in MONTHLY_LISTS:
-        lines = deliveries.lookup_lines.where(F.col("target_table") == spec.name).drop("target_table")
-        external_table(lines, spec).createOrReplaceTempView(f"{spec.name}_ext")
+    for spec in LOOKUPS:
+        external_table(deliveries.lines(spark, spec), spec).createOrReplaceTempView(f"{spec.name}_ext")

@@ -51,7 +51,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give back the scratch space used in the block, so that a long-running stream doesn't pile it up."""
+    """Give back the scratch space used in the block, so that a long-running job doesn't pile it up."""
     folder = OwnFolder(spark, shared_folder(spark))
     outer = _block_folder.set(folder)
     try:

@@ -96,10 +96,16 @@ class Table:
         return [Load(*marker.split("/")[-2].removeprefix("load=").split(".")) for marker in markers]
 
     def current_loads(self) -> list[Load]:
-        """The last full load and all after it. Older folders serve only readers that started earlier."""
+        """The last full load and all after it."""
         loads = self.loads()
         return loads[max((index for index, load in enumerate(loads) if load.scope == _FULL), default=0) :]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that a retention job may remove once readers that started earlier are done."""
+        loads = self.loads()
+        current = set(self.current_loads())
+        return [self._folder(load) for load in loads if load not in current]
+
     def has_load(self, label: str) -> bool:
         return any(load.label == label for load in self.current_loads())
 

@@ -148,5 +148,5 @@ class CounterSessions(StreamJob):
 
     def result(self) -> DataFrame:
         previous_end = F.lag("last_sent_at").over(Window.partitionBy(*COUNTER).orderBy("first_sent_at"))
-        silence = seconds_between(previous_end, F.col("first_sent_at"))
+        silence = seconds_between(previous_end, F.col("first_sent_at")).cast("double")
         return self._sessions.read().withColumn("silence_seconds", silence)
