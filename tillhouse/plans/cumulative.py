@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, finish_report, store_figures, summed
+from tillhouse.operators.joins import range_filter
 from tillhouse.periods import REPORTING_START, Period
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -26,7 +27,8 @@ def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
     What coupons add to the sums belongs to no counted member and forms one more row per store.
     """
     current = store_figures(month_sales).withColumn("is_current", F.lit(True))
-    known = earlier.select(*_MEMBER, F.lit(False).alias("is_current"))
+    may_recur = F.isnull("billnum") | range_filter(month_sales.bills_item, "billnum")("billnum")
+    known = earlier.where(may_recur).select(*_MEMBER, F.lit(False).alias("is_current"))
     members = (
         current.unionByName(known, allowMissingColumns=True)
         .groupBy(*_MEMBER)

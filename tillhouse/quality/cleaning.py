@@ -7,6 +7,7 @@ rows themselves can usually be assessed without another shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,16 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 class CleaningTables(NamedTuple):
+    """A fact table's clean copy, stored by day like the table itself, and its quarantine."""
+
     clean: TableSpec
     quarantine: TableSpec
 
     @classmethod
     def beside(cls, spec: TableSpec, **more_columns: DataType) -> CleaningTables:
         columns = {**more_columns, "copies": BIGINT, "verdict": TEXT}
-        return cls(spec.companion("clean", **columns), spec.companion("quarantine", **columns))
+        clean = replace(spec.companion("clean", **columns), by_day=True)
+        return cls(clean, spec.companion("quarantine", **columns))
 
 
 BILL_LINE_TABLES = CleaningTables.beside(BILLS_ITEM)
