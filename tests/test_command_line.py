@@ -1,7 +1,11 @@
+from datetime import datetime
+
 import pytest
 
 from tests.made_up import DAY, line, write_tables
 from tillhouse.cli import main, ready_made_queries
+from tillhouse.marts.daily import DAILY_REPORT
+from tillhouse.streaming.counter_feed import FEED_MESSAGES
 
 FILES = {
     "lookups/target_table=stores/delivered_on=2021-01-01/list.csv": "site;name\nK1;Hall",
@@ -35,6 +39,24 @@ def test_building_a_warehouse_twice_gives_the_same_tables_for_sql(spark, warehou
     assert "70.00" in capsys.readouterr().out
 
 
+def test_single_steps_keep_a_warehouse_up_to_date(spark, warehouse, deliveries, tmp_path):
+    feed = [(1, datetime(2021, 1, 15, 10), "K1", "2021-01-15", "090000", "F1", 4)]
+    data = write_tables(tmp_path, bills_head=[(1, "K1", DAY)], bills_item=[line()], traffic_feed=feed)
+    day = ["--start", "20210115", "--end", "20210115"]
+    for step in (
+        ["load-lookup", "stores", "--deliveries", deliveries],
+        ["merge-coupons", "--deliveries", deliveries],
+        ["load-facts", "bills_head", "--facts", data, *day],
+        ["load-facts", "bills_item", "--facts", data, *day, "--append"],
+        ["merge-traffic", "--data", data],
+        ["daily", *day],
+        ["stream", "feed_ingest", "--data", data],
+    ):
+        main([*step, "--warehouse", warehouse.root])
+    assert warehouse.read(DAILY_REPORT).select("revenue", "coupons_used", "conversion").collect() == [(120, 1, 0.25)]
+    assert warehouse.read(FEED_MESSAGES).count() == 1
+
+
 def test_delivered_files_can_be_queried_without_loading(spark, deliveries, capsys):
     statement = "SELECT sum(discount + bill) FROM coupons_ext JOIN promos_ext USING (coupon_promo)"
     main(["sql-files", statement, "--deliveries", deliveries])

@@ -75,7 +75,7 @@ def subset_counts(basket_sets, sizes, minimum: int) -> dict:
     return {subset: count for subset, count in counts.items() if count >= minimum}
 
 
-@pytest.mark.parametrize("minimum", [1, 4])
+@pytest.mark.parametrize("minimum", [1, 4, 7])
 def test_pair_counts_are_exact(baskets, basket_sets, minimum):
     found = [(pair[:2], pair.baskets_both) for pair in shared_baskets(baskets, minimum).collect()]
     assert baskets.count == len(basket_sets)

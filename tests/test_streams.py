@@ -10,28 +10,27 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_matches_sql
-from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, LOG_CALLS, STORES, TRAFFIC, TRAFFIC_FEED
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.warehouse import Table, Warehouse
 from tillhouse.streaming import runner, sql
 from tillhouse.streaming.counter_feed import CounterSessions, FeedIngest, HourlyTraffic
-from tillhouse.streaming.coupons import CouponFileIngest, CouponReuse
+from tillhouse.streaming.coupons import ARRIVED_REJECTS, CouponFileIngest, CouponReuse
 from tillhouse.streaming.run_log import ErrorBursts
 from tillhouse.streaming.sales import BillMatching, DailyRevenue, LiveConversion
 
 WAVES = 3
 
-# Per job: its streamed tables, its complete tables, and its result over all rows.
+# Each job's result over all rows.
 JOBS = {
-    FeedIngest: ([TRAFFIC_FEED], [], sql.FEED_MESSAGES_SQL),
-    HourlyTraffic: ([TRAFFIC_FEED], [], sql.HOURLY_TRAFFIC_SQL),
-    CounterSessions: ([TRAFFIC_FEED], [], sql.COUNTER_SESSIONS_SQL),
-    DailyRevenue: ([BILLS_ITEM], [BILLS_HEAD, STORES], sql.STORE_DAILY_REVENUE_SQL),
-    BillMatching: ([BILLS_ITEM, BILLS_HEAD], [], sql.MATCHED_BILL_LINES_SQL),
-    LiveConversion: ([BILLS_HEAD, TRAFFIC], [STORES], sql.DAILY_CONVERSION_SQL),
-    CouponReuse: ([COUPONS], [], sql.COUPON_REUSE_ALERTS_SQL),
-    ErrorBursts: ([LOG_CALLS], [], sql.ERROR_BURSTS_SQL),
-    CouponFileIngest: ([], [], sql.PROMO_COUPON_COUNTS_SQL),
+    FeedIngest: sql.FEED_MESSAGES_SQL,
+    HourlyTraffic: sql.HOURLY_TRAFFIC_SQL,
+    CounterSessions: sql.COUNTER_SESSIONS_SQL,
+    DailyRevenue: sql.STORE_DAILY_REVENUE_SQL,
+    BillMatching: sql.MATCHED_BILL_LINES_SQL,
+    LiveConversion: sql.DAILY_CONVERSION_SQL,
+    CouponReuse: sql.COUPON_REUSE_ALERTS_SQL,
+    ErrorBursts: sql.ERROR_BURSTS_SQL,
+    CouponFileIngest: sql.PROMO_COUPON_COUNTS_SQL,
 }
 
 
@@ -57,24 +56,24 @@ def land_wave(folder: Path, tables: dict, specs: list, wave: int) -> None:
         (folder / f"{spec.name}.parquet").mkdir(exist_ok=True)
         rows = made_up.arrow_table(spec, tables[spec.name][wave::WAVES])
         pq.write_table(rows, folder / f"{spec.name}.parquet" / f"wave-{wave}.parquet")
-    (folder / "files").mkdir(exist_ok=True)
+    (folder / "coupons").mkdir(exist_ok=True)
     for number, (name, lines) in enumerate(groupby(sorted(tables["coupon_file_lines"]), lambda line: line[0])):
         if number % WAVES == wave:
-            (folder / "files" / name).write_text("".join(f"{text}\n" for _, _, text in lines), encoding="utf-8")
+            (folder / "coupons" / name).write_text("".join(f"{text}\n" for _, _, text in lines), encoding="utf-8")
 
 
-def run_in_waves(spark, job_type, tables: dict, complete: Dataset, folder: Path) -> None:
+def run_in_waves(spark, job_type, tables: dict, whole_dir: str, folder: Path) -> None:
     """Restart the job for every wave; in the last one, crash it after each of its writes."""
-    streamed, static, statement = JOBS[job_type]
 
     def catch_up(warehouse_type):
-        inputs = [*map(Dataset(spark, folder).stream, streamed), *complete.read_all(*static)] or [str(folder / "files")]
-        return job_type(warehouse_type(spark, str(folder / "warehouse")), *inputs).catch_up()
+        return job_type.on(Dataset(spark, folder), warehouse_type(spark, str(folder / "warehouse"))).catch_up()
 
+    for spec in job_type.complete:
+        pq.write_table(made_up.arrow_table(spec, tables[spec.name]), folder / f"{spec.name}.parquet")
     for wave in range(WAVES - 1):
-        land_wave(folder, tables, streamed, wave)
+        land_wave(folder, tables, job_type.streamed, wave)
         catch_up(Warehouse)
-    land_wave(folder, tables, streamed, WAVES - 1)
+    land_wave(folder, tables, job_type.streamed, WAVES - 1)
     for crashes in range(10):
         try:
             result = catch_up(CrashingWarehouse)
@@ -82,7 +81,7 @@ def run_in_waves(spark, job_type, tables: dict, complete: Dataset, folder: Path)
         except Exception as error:
             assert "made-up crash" in str(error)
     assert 0 < crashes < 9
-    assert_matches_sql(result, complete.folder, statement)
+    assert_matches_sql(result, whole_dir, JOBS[job_type])
 
 
 @pytest.fixture(scope="module")
@@ -91,11 +90,11 @@ def outcomes(spark, tmp_path_factory):
     tables = made_up.messy_tables(seed=2)
     for rows in tables.values():
         random.Random(0).shuffle(rows)
-    complete = Dataset(spark, made_up.write_tables(tmp_path_factory.mktemp("complete"), **tables))
+    whole_dir = made_up.write_tables(tmp_path_factory.mktemp("whole"), **tables)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(JOBS)) as pool:
         patch.setattr(runner, "COMPACT_AFTER", WAVES - 1)
         yield {
-            job: pool.submit(run_in_waves, spark, job, tables, complete, tmp_path_factory.mktemp(job.name))
+            job: pool.submit(run_in_waves, spark, job, tables, whole_dir, tmp_path_factory.mktemp(job.name))
             for job in JOBS
         }
 
@@ -109,3 +108,19 @@ def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, outcomes):
     for outcome in outcomes.values():
         outcome.exception()
     assert [spark.conf.get(name, None) for name in runner.STATE_STORE_SETTINGS] == [None, None]
+
+
+def test_a_running_stream_picks_up_a_new_file_and_quarantines_its_bad_line(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = CouponFileIngest(warehouse, str(landing))
+    running = job.start(every="1 second")
+    try:
+        running.processAllAvailable()
+        (tmp_path / "new.csv").write_text("header\nK1;;C1;P1;7;1\ntoo;short\n")
+        (tmp_path / "new.csv").rename(landing / "new.csv")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.result().collect() == [("P1", 1, 1, 1, 1)]
+    assert warehouse.read(ARRIVED_REJECTS).collect() == [("new.csv", 3, "too;short", "field_count")]

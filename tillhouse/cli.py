@@ -15,19 +15,38 @@ from tillhouse.plans.cumulative import refresh_cumulative_report
 from tillhouse.plans.fact_loads import WindowLoad, append_window, reload_window
 from tillhouse.plans.initial_build import build_warehouse
 from tillhouse.plans.lookups import DeliveredLookups
+from tillhouse.plans.merges import merge_coupons, merge_traffic
 from tillhouse.plans.monthly import MonthlyJob
 from tillhouse.plans.reporting import build_report, publish_report
 from tillhouse.plans.views import register_deliveries, register_warehouse
-from tillhouse.schemas import FACTS, LOOKUPS
+from tillhouse.schemas import COUPONS, FACTS, LOOKUPS, TRAFFIC_FEED
 from tillhouse.session import build_session
 from tillhouse.sources.database import SERVING_SETTINGS, SOURCE_SETTINGS, Database
 from tillhouse.sources.dataset import Dataset, FactSource
 from tillhouse.sources.delimited import STRICT
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.counter_feed import CounterSessions, FeedIngest, HourlyTraffic
+from tillhouse.streaming.coupons import CouponFileIngest, CouponReuse
+from tillhouse.streaming.run_log import ErrorBursts
+from tillhouse.streaming.sales import BillMatching, DailyRevenue, LiveConversion
 
 _QUERY_PACKAGES = ("plans", "marts", "quality", "analytics", "models", "streaming")
 _FACTS = {spec.name: spec for spec in FACTS}
 _LOOKUPS = {spec.name: spec for spec in LOOKUPS}
+_STREAMS = {
+    job.name: job
+    for job in (
+        FeedIngest,
+        HourlyTraffic,
+        CounterSessions,
+        DailyRevenue,
+        BillMatching,
+        LiveConversion,
+        CouponFileIngest,
+        CouponReuse,
+        ErrorBursts,
+    )
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -103,6 +122,25 @@ def _cumulative(spark: SparkSession, args: Namespace) -> int:
     return refresh_cumulative_report(Warehouse(spark, args.warehouse), args.date)
 
 
+def _merge_traffic(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the counter feed into the footfall table, and count its rows by origin."""
+    feed = Dataset(spark, args.data).read(TRAFFIC_FEED)
+    return merge_traffic(Warehouse(spark, args.warehouse), feed).groupBy("origin").count()
+
+
+def _merge_coupons(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the delivered coupon files into the coupon table, and count its rows by origin."""
+    lines = DeliveredLookups(args.deliveries).lines(spark, COUPONS)
+    return merge_coupons(Warehouse(spark, args.warehouse), lines).groupBy("origin").count()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a stream."""
+    job = _STREAMS[args.stream].on(Dataset(spark, args.data), Warehouse(spark, args.warehouse))
+    job.start(args.every).awaitTermination()
+    return job.result()
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL on the warehouse's tables."""
     register_warehouse(Warehouse(spark, args.warehouse))
@@ -130,6 +168,9 @@ _COMMANDS = {
     "publish": (_publish, "--warehouse --start --end --to-database"),
     "daily": (_daily, "--warehouse --start --end"),
     "cumulative": (_cumulative, "--warehouse --date"),
+    "merge-traffic": (_merge_traffic, "--warehouse --data --output --rows"),
+    "merge-coupons": (_merge_coupons, "--warehouse --deliveries --output --rows"),
+    "stream": (_stream, "stream --warehouse --data --every --output --rows"),
     "sql": (_sql, "statement --warehouse --output --rows"),
     "sql-files": (_sql_files, "statement --deliveries --output --rows"),
     "query": (_query, "name --data --output --rows"),
@@ -142,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         "table": {"choices": _FACTS},
         "lookup": {"choices": _LOOKUPS},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of %(choices)s"},
+        "stream": {"choices": _STREAMS, "metavar": "stream", "help": "one of %(choices)s"},
         "statement": {},
         "--warehouse": {"required": True, "help": "the warehouse's folder"},
         "--data": {"required": True, "help": "folder of <table>.parquet sources"},
@@ -155,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         "--to-database": {"action": "store_true", "help": f"also copy it to the database at {SERVING_SETTINGS}url"},
         "--redo": {"default": "", "metavar": "NAME", "help": "run a finished date anew, under this name"},
         "--retry-delay": {"type": float, "default": 300, "help": "seconds before a failed step is tried again"},
+        "--every": {"help": "keep running at an interval such as '5 minutes' instead of stopping once caught up"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
         "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     }

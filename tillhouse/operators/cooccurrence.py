@@ -22,6 +22,8 @@ PAIR = ["material_a", "material_b"]
 
 # The most articles that are ever paired within one row.
 BLOCK_SIZE = 256
+# How many of an article's wide baskets are probed instead of paired. This affects only speed.
+HELD_BASKETS = 4
 
 
 def basket_lines(bills_item: DataFrame) -> DataFrame:
@@ -99,13 +101,16 @@ def _counted(pairs: DataFrame) -> DataFrame:
 def _counts_with_wide_baskets(narrow_pairs: DataFrame, wide: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
     """Add the wide baskets to the count by prefix filtering, as in set similarity joins.
 
-    Each article's ``min_baskets - 1`` widest baskets are held back from pairing. A pair that reaches
-    the minimum still meets in its narrowest shared basket, so the held baskets need only be probed
-    for pairs found elsewhere. A bill with the whole range on it thus costs no more than a lookup.
+    Each article's few widest baskets, always fewer than the minimum, are held back from pairing. A
+    pair that reaches the minimum still meets in its narrowest shared basket, so the held baskets
+    need only be probed for pairs found elsewhere. A bill with the whole range on it thus costs no
+    more than a lookup.
     """
-    held = materialize(top_per_group(wide, ["material"], [F.desc("size"), "billnum"], min_baskets - 1))
+    most_held = min(min_baskets - 1, HELD_BASKETS)
+    held = materialize(top_per_group(wide, ["material"], [F.desc("size"), "billnum"], most_held))
     paired = wide.join(held, PURCHASE, "left_anti")
-    found = materialize(_counted(narrow_pairs.unionByName(_pairs_by_blocks(paired, block_size))))
+    met = _counted(narrow_pairs.unionByName(_pairs_by_blocks(paired, block_size)))
+    found = materialize(met.where(F.col("baskets_both") + most_held >= min_baskets))
 
     def end(contents: DataFrame, name: str) -> DataFrame:
         return contents.select("billnum", F.col("material").alias(name))

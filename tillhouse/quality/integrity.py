@@ -9,7 +9,7 @@ from tillhouse.functions.amounts import gross, money_total, or_zero, total
 from tillhouse.functions.dates import COMPACT, DOTTED, ISO, month_start, strict_date
 from tillhouse.operators.joins import attach, flag_matches, matching
 from tillhouse.operators.sales import PURCHASE, couponed_lines, keyed_by_billnum
-from tillhouse.operators.stacking import stacked
+from tillhouse.operators.stacking import per_table, stacked
 from tillhouse.schemas import MONEY
 from tillhouse.storage.scratch import materialize
 
@@ -26,12 +26,18 @@ LINKS = (
 )
 
 
-def link_counts(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
+def _rows_per_key(tables: Mapping[str, DataFrame], names: list[str], key: list[str]) -> DataFrame:
+    """Per key, one column for each named table with its number of rows."""
+    sides = per_table({name: tables[name].select(*key) for name in names})
+    return sides.groupBy(*key).agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
+
+
+def link_counts(tables: Mapping[str, DataFrame], child: str, parent: str, key: list[str]) -> DataFrame:
     """One row that splits the child's rows by how many parent rows they match. Both sides are only counted."""
-    sides = child.selectExpr(*key, "1 AS children", "0 AS parents").union(parent.selectExpr(*key, "0", "1"))
-    keys = sides.groupBy(*key).agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+    # With the names sorted, a link and its reverse have the same plan and share one shuffle.
+    keys = _rows_per_key(tables, sorted([child, parent]), key).where(f"{child} > 0")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
-    partners = keys.where("children > 0").selectExpr("children", f"if({complete}, parents, NULL) AS partners")
+    partners = keys.selectExpr(f"{child} AS children", f"if({complete}, {parent}, NULL) AS partners")
     return partners.selectExpr(
         "coalesce(sum(children), 0) AS child_rows",
         "coalesce(sum(children) FILTER (WHERE partners IS NULL), 0) AS null_key_rows",
@@ -46,7 +52,7 @@ def link_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``link_counts`` for every link between the seven tables, given by name."""
     tables = {**tables, "coupons": keyed_by_billnum(tables["coupons"])}
     return stacked(
-        link_counts(tables[child], tables[parent], key).select(
+        link_counts(tables, child, parent, key).select(
             F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"), "*"
         )
         for child, parent, key in LINKS

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, assess_messages, latest_messages, usable_messages
 from tillhouse.operators.joins import within_range_of
-from tillhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec
+from tillhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TRAFFIC_FEED, TableSpec
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
 
@@ -55,6 +55,7 @@ class FeedIngest(StreamJob):
     """
 
     name = "feed_ingest"
+    streamed = (TRAFFIC_FEED,)
 
     def __init__(self, warehouse: Warehouse, feed: DataFrame):
         super().__init__(warehouse)
@@ -77,6 +78,7 @@ class HourlyTraffic(StreamJob):
     """Keep each store's hourly footfall current; a counter's latest message for an hour replaces its earlier ones."""
 
     name = "hourly_traffic"
+    streamed = (TRAFFIC_FEED,)
     has_state = True
     _STORE_HOUR = ("plant", *_HOUR_COLUMNS)
 
@@ -129,6 +131,7 @@ class CounterSessions(StreamJob):
     """Follow when each counter is online. Any message is a sign of life, and a late one may join two sessions."""
 
     name = "counter_sessions"
+    streamed = (TRAFFIC_FEED,)
 
     def __init__(self, warehouse: Warehouse, feed: DataFrame):
         super().__init__(warehouse)

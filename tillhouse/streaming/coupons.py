@@ -1,5 +1,7 @@
 """Streams over arriving coupon files and redeemed coupons."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillhouse.operators.joins import attach, matching
 from tillhouse.operators.stacking import stacked
 from tillhouse.plans.file_loads import rejects_table, with_origin
 from tillhouse.schemas import BIGINT, COUPONS, TEXT, TableSpec
+from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.delimited import REJECT_LIMIT, parse_lines
 from tillhouse.sources.files import number_coupon_lines, stream_coupon_files
 from tillhouse.storage.scratch import materialize
@@ -68,6 +71,11 @@ class CouponFileIngest(StreamJob):
         self._reject_limit = reject_limit
         self._counts = RunningTable.of_sums(warehouse, PROMO_COUNTS, ["coupon_promo"])
 
+    @classmethod
+    def on(cls, data: Dataset, warehouse: Warehouse | None = None) -> Self:
+        """The job on the files that land in the folder's ``coupons`` subfolder."""
+        return cls(warehouse or Warehouse.scratch(data.spark), f"{data.folder}/coupons")
+
     def updates(self) -> DataFrame:
         return stream_coupon_files(self.warehouse.spark, self._folder)
 
@@ -101,6 +109,7 @@ class CouponReuse(StreamJob):
     """Raise and update an alert for every coupon number seen on more than one bill, however far apart."""
 
     name = "coupon_reuse"
+    streamed = (COUPONS,)
     has_state = True
 
     def __init__(self, warehouse: Warehouse, coupons: DataFrame):

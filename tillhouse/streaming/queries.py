@@ -1,8 +1,10 @@
-"""Run each stream over a folder of source tables until it has caught up, and return its result."""
+"""Run each stream over a folder of source tables until it has caught up, and return its result.
+
+Called again with the same ``warehouse``, a stream resumes and reads only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, LOG_CALLS, STORES, TRAFFIC, TRAFFIC_FEED
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.counter_feed import CounterSessions, FeedIngest, HourlyTraffic
@@ -11,46 +13,41 @@ from tillhouse.streaming.run_log import ErrorBursts
 from tillhouse.streaming.sales import BillMatching, DailyRevenue, LiveConversion
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each counter message once, with its verdict and its delay."""
-    return FeedIngest(Warehouse.scratch(spark), Dataset(spark, data_dir).stream(TRAFFIC_FEED)).catch_up()
+    return FeedIngest.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_traffic(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each store's hourly footfall according to its counters' latest messages."""
-    return HourlyTraffic(Warehouse.scratch(spark), Dataset(spark, data_dir).stream(TRAFFIC_FEED)).catch_up()
+    return HourlyTraffic.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_counter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counter_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The spells in which each counter was online, with the silence before each."""
-    return CounterSessions(Warehouse.scratch(spark), Dataset(spark, data_dir).stream(TRAFFIC_FEED)).catch_up()
+    return CounterSessions.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_daily_revenue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each store's lines, revenue, units and returns per day."""
-    data = Dataset(spark, data_dir)
-    job = DailyRevenue(Warehouse.scratch(spark), data.stream(BILLS_ITEM), data.read(BILLS_HEAD), data.read(STORES))
-    return job.catch_up()
+    return DailyRevenue.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_bill_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bill_matching(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each dated line with every header that it met in time, or alone if it met none."""
-    data = Dataset(spark, data_dir)
-    return BillMatching(Warehouse.scratch(spark), data.stream(BILLS_ITEM), data.stream(BILLS_HEAD)).catch_up()
+    return BillMatching.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_live_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_conversion(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each store's bills, visitors and conversion per day."""
-    data = Dataset(spark, data_dir)
-    job = LiveConversion(Warehouse.scratch(spark), data.stream(BILLS_HEAD), data.stream(TRAFFIC), data.read(STORES))
-    return job.catch_up()
+    return LiveConversion.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_coupon_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coupon_reuse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The coupon numbers that turned up on more than one bill."""
-    return CouponReuse(Warehouse.scratch(spark), Dataset(spark, data_dir).stream(COUPONS)).catch_up()
+    return CouponReuse.on(Dataset(spark, data_dir), warehouse).catch_up()
 
 
-def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_bursts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The hours in which a job logged three or more errors."""
-    return ErrorBursts(Warehouse.scratch(spark), Dataset(spark, data_dir).stream(LOG_CALLS)).catch_up()
+    return ErrorBursts.on(Dataset(spark, data_dir), warehouse).catch_up()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.audit_log import accepted_calls
-from tillhouse.schemas import BIGINT, TEXT, TIMESTAMP, TableSpec
+from tillhouse.schemas import BIGINT, LOG_CALLS, TEXT, TIMESTAMP, TableSpec
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import RunningTable, StreamJob
 
@@ -18,6 +18,7 @@ class ErrorBursts(StreamJob):
     """Report each hour, starting at any quarter hour, in which a job logs ``min_errors`` or more errors."""
 
     name = "error_bursts"
+    streamed = (LOG_CALLS,)
     has_state = True
 
     def __init__(self, warehouse: Warehouse, calls: DataFrame, min_errors: int = 3):

@@ -13,12 +13,14 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import BIGINT, TableSpec
+from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.scratch import materialize, short_lived_scratch
 from tillhouse.storage.warehouse import Warehouse
 
@@ -40,14 +42,26 @@ def batch_label(batch_id: int) -> str:
 
 
 class StreamJob(ABC):
-    """A stream whose progress and results are kept in a warehouse, so that it resumes where it stopped."""
+    """A stream whose progress and results are kept in a warehouse, so that it resumes where it stopped.
+
+    After the warehouse, a job's constructor takes one frame for each of its ``streamed`` tables and
+    then one for each of its ``complete`` tables. The streams may come from any source.
+    """
 
     name: str
+    streamed: Sequence[TableSpec] = ()
+    complete: Sequence[TableSpec] = ()
     has_state = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    @classmethod
+    def on(cls, data: Dataset, warehouse: Warehouse | None = None) -> Self:
+        """The job on a folder of source tables. Without a lasting warehouse it starts from the beginning."""
+        inputs = *map(data.stream, cls.streamed), *data.read_all(*cls.complete)
+        return cls(warehouse or Warehouse.scratch(data.spark), *inputs)
+
     @abstractmethod
     def updates(self) -> DataFrame:
         """The streaming frame whose micro-batches are handed to ``store``."""

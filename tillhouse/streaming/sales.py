@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, ratio, total
 from tillhouse.operators.joins import attach, range_filter, within_range_of
 from tillhouse.operators.sales import in_listed_stores, store_bill_days
-from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
+from tillhouse.schemas import BIGINT, BILLS_HEAD, BILLS_ITEM, DATE, MONEY, STORES, TEXT, TRAFFIC, TableSpec
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
 
@@ -42,6 +42,8 @@ class DailyRevenue(StreamJob):
     """Keep each store's revenue per day current while lines stream in; a late line counts for its own day."""
 
     name = "daily_revenue"
+    streamed = (BILLS_ITEM,)
+    complete = (BILLS_HEAD, STORES)
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, bills_head: DataFrame, stores: DataFrame):
         super().__init__(warehouse)
@@ -83,6 +85,7 @@ class BillMatching(StreamJob):
     """
 
     name = "bill_matching"
+    streamed = (BILLS_ITEM, BILLS_HEAD)
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, headers: DataFrame):
         super().__init__(warehouse)
@@ -118,6 +121,8 @@ class LiveConversion(StreamJob):
     """Keep each listed store's bills per visitor current, day by day, from the streams of headers and counts."""
 
     name = "live_conversion"
+    streamed = (BILLS_HEAD, TRAFFIC)
+    complete = (STORES,)
 
     def __init__(self, warehouse: Warehouse, headers: DataFrame, traffic: DataFrame, stores: DataFrame):
         super().__init__(warehouse)
