@@ -60,6 +60,13 @@ def test_slices_read_each_database_row_of_the_window_once(spark, database_url, s
     assert Counter(map(tuple, rows.collect())) == Counter([(1, "K1", JANUARY), *HEADERS[1:6]])
 
 
+def test_a_source_with_other_names_is_mapped_by_a_setting(spark, settings, database_url):
+    renamed = "(SELECT 2 * billnum AS billnum, plant, calday FROM bills_head WHERE billnum > 0) receipts"
+    settings({SOURCE_SETTINGS + "url": database_url, SOURCE_SETTINGS + "table.bills_head": renamed})
+    rows = Database.from_settings(spark).read_window(BILLS_HEAD, Period(JANUARY, JANUARY))
+    assert rows.collect() == [(2, "K1", JANUARY)]
+
+
 def test_address_and_credentials_come_from_settings_and_are_not_shown(spark, warehouse, settings, database_url, caplog):
     # The password is made up for the test.
     given = {"url": database_url, "user": "app", "password": "made-up-secret"}

@@ -107,7 +107,7 @@ def test_nothing_is_lost_or_doubled(outcomes, job):
 def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, outcomes):
     for outcome in outcomes.values():
         outcome.exception()
-    assert [spark.conf.get(name, None) for name in runner.STATE_STORE_SETTINGS] == [None, None]
+    assert {spark.conf.get(name, None) for name in runner.STATE_STORE_SETTINGS} == {None}
 
 
 def test_a_running_stream_picks_up_a_new_file_and_quarantines_its_bad_line(spark, warehouse, tmp_path):

@@ -14,8 +14,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     Comparing null-safely gives the join a shuffle of its own; null keys still match nothing,
     because the lookup loses them first. A small lookup is broadcast as usual.
     """
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
     aliases = {key: f"lookup_{key}" for key in keys}
-    known = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(aliases)
+    known = lookup.where(has_key).withColumnsRenamed(aliases)
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(known, same_key, how).drop(*aliases.values())
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.text import unpad
 from tillhouse.periods import Period
-from tillhouse.schemas import TableSpec
+from tillhouse.schemas import FACTS, TableSpec
 from tillhouse.storage.scratch import materialize
 
 SOURCE_SETTINGS = "spark.tillhouse.source."
@@ -42,9 +42,10 @@ def slice_conditions(spec: TableSpec, window: Period, slices: int) -> list[str]:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database whose tables or views are named like the warehouse's.
+    """A JDBC database. Its tables are named like the warehouse's, except where ``tables`` says otherwise.
 
-    The address and the credentials stay out of ``repr``, so they can't slip into a log.
+    An entry of ``tables`` may also be a subquery in brackets that renames columns. The address and the
+    credentials stay out of ``repr``, so they can't slip into a log.
     """
 
     spark: SparkSession = field(repr=False)
@@ -52,10 +53,11 @@ class Database:
     properties: Mapping[str, str] = field(repr=False, default_factory=dict)
     schema: str | None = None
     slices: int = DEFAULT_SLICES
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, spark: SparkSession, prefix: str = SOURCE_SETTINGS) -> Database:
-        """Use the setting ``<prefix>url`` and, if set, its siblings user, password, driver, schema and slices."""
+        """Use ``<prefix>url`` and, if set, its siblings user, password, driver, schema, slices and table.<name>."""
 
         def setting(name: str) -> str | None:
             return spark.conf.get(prefix + name, None)
@@ -64,7 +66,8 @@ class Database:
         if not url:
             raise ValueError(f"set {prefix}url to the database's JDBC address")
         properties = {name: value for name in ("user", "password", "driver") if (value := setting(name))}
-        return cls(spark, url, properties, setting("schema"), int(setting("slices") or DEFAULT_SLICES))
+        tables = {spec.name: value for spec in FACTS if (value := setting(f"table.{spec.name}"))}
+        return cls(spark, url, properties, setting("schema"), int(setting("slices") or DEFAULT_SLICES), tables)
 
     def scan(self, spec: TableSpec, window: Period | None = None) -> DataFrame:
         """The remote table, or the window's rows over several connections; every action queries the database."""
@@ -86,4 +89,4 @@ class Database:
         writer.jdbc(self.url, self._table_name(spec), "overwrite", dict(self.properties))
 
     def _table_name(self, spec: TableSpec) -> str:
-        return f"{self.schema}.{spec.name}" if self.schema else spec.name
+        return self.tables.get(spec.name, f"{self.schema}.{spec.name}" if self.schema else spec.name)

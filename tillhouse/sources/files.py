@@ -1,8 +1,8 @@
 """Delivered UTF-8 files as tables of numbered lines.
 
 Coupon files lie directly in their folder. A very large one may instead come in pieces, cut at line
-ends, in a folder ``file_name=<name>``; its pieces count in name order. The monthly lists lie in
-``target_table=<table>/delivered_on=<yyyy-MM-dd>``.
+ends, in a folder ``file_name=<name>``; its pieces count in name order. Each monthly list has its
+own folder, ``target_table=<table>/delivered_on=<yyyy-MM-dd>``.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window

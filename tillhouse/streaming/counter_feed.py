@@ -7,6 +7,7 @@ from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, assess_messages, latest_messages, usable_messages
 from tillhouse.operators.joins import within_range_of
 from tillhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TRAFFIC_FEED, TableSpec
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
 
@@ -66,7 +67,7 @@ class FeedIngest(StreamJob):
         return assess_messages(self._feed).withColumn("delay_seconds", delay).select(*FEED_MESSAGES.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(batch, self.result())
+        fresh = materialize(_first_deliveries(batch, self.result()))
         self.warehouse.table(FEED_MESSAGES).append(fresh.where("verdict = 'ok'"), batch_label(batch_id))
         self.warehouse.table(FEED_QUARANTINE).append(fresh.where("verdict != 'ok'"), batch_label(batch_id))
 
