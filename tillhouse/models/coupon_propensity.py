@@ -14,6 +14,7 @@ from tillhouse.storage.scratch import materialize_all, materialize_measured
 
 # Time is cut into spells of four weeks, counted back from the first scored day; spell 0 is scored.
 SPELL_DAYS = 28
+LAST_DAYS = 10
 # Shares are pulled toward a prior share that weighs as much as this many purchases.
 PRIOR_PURCHASES = {"material": 3, "plant": 50}
 
@@ -29,8 +30,8 @@ def _purchases(
 
 
 def _spell_history(purchases: DataFrame, key: str) -> DataFrame:
-    """Per key and spell: purchases and coupon uses in all earlier spells, the last one, and its last ten days."""
-    late = F.col("day_in_spell") >= SPELL_DAYS - 10
+    """Per key and spell: purchases and coupon uses in all earlier spells, the last one, and its last days."""
+    late = F.col("day_in_spell") >= SPELL_DAYS - LAST_DAYS
     spells = purchases.groupBy(key, "spell").agg(
         F.count("*").alias("bought"),
         F.count_if("used_coupon").alias("used"),
@@ -59,9 +60,10 @@ def _log_odds(share: Column) -> Column:
 
 def _fit(examples: DataFrame) -> Column | None:
     """The fitted probability as an expression, or None unless the examples show both outcomes."""
+    cells = examples.groupBy(*_FEATURES, F.col("used_coupon").cast("double").alias("label")).count()
+    # Sorted, the same examples are added up in the same order and give the very same model.
     cells, seen = materialize_measured(
-        examples.groupBy(*_FEATURES, F.col("used_coupon").cast("double").alias("label")).count(),
-        both_outcomes=F.min("label") < F.max("label"),
+        cells.sortWithinPartitions(*cells.columns), both_outcomes=F.min("label") < F.max("label")
     )
     if not seen["both_outcomes"]:
         return None

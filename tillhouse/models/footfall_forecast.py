@@ -57,6 +57,6 @@ def forecast_hourly_footfall(traffic: DataFrame, stores: DataFrame) -> DataFrame
     shape = F.expr("hour_of_day_factor * weekday_factor")
     level = or_zero(ratio(F.sum("learnt"), F.sum(known(shape))))
     levels = readings.groupBy(*COUNTER).agg(level.alias("level"))
-    forecast = (F.col("level") * shape).alias("forecast")
+    forecast = F.round(F.col("level") * shape, 4).alias("forecast")
     tested = readings.where("held_out").join(levels, COUNTER)
     return tested.select(*COUNTER_HOUR, F.col("quantity").alias("actual"), "baseline", forecast)

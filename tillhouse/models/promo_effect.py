@@ -18,6 +18,7 @@ from tillhouse.operators.sales import in_listed_stores
 from tillhouse.storage.scratch import materialize, materialize_all
 
 _NEWTON_STEPS = 3
+_LONGEST_STEP = 2.0
 # In comparing basket sizes, a bill counts as at most this many units, so that bulk orders don't drown the signal.
 _LARGE_BASKET_UNITS = 30
 # The displaced share is pulled toward 0 unless its estimate is much more precise than this variance.
@@ -62,7 +63,8 @@ def _price_response(quiet_days: DataFrame) -> float:
             "sum(observed - units * mean)", "sum(units * (mean_square - mean * mean))"
         ).first()
         # A unit normal prior keeps the step finite where prices hardly moved.
-        elasticity += ((slope or 0) - elasticity) / ((curvature or 0) + 1)
+        step = ((slope or 0) - elasticity) / ((curvature or 0) + 1)
+        elasticity += min(max(step, -_LONGEST_STEP), _LONGEST_STEP)
     return elasticity
 
 

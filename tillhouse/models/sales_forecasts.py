@@ -1,6 +1,7 @@
 """Two-week forecasts of store revenue and article demand, reported beside what happened and a naive baseline.
 
-Both models are weighted sums, so one aggregation fits every store or article at once.
+Both models are weighted sums, so one aggregation fits every store or article at once. Forecasts are
+rounded, so that the order in which tasks add them up doesn't show.
 """
 
 from datetime import date, timedelta
@@ -92,7 +93,7 @@ def forecast_store_revenue(
             F.col("calday").alias("forecast_day"),
             or_zero("revenue").cast(MONEY).alias("actual"),
             or_zero("baseline").alias("baseline"),
-            (F.col("level") * 7 * weekday_share).alias("forecast"),
+            F.round(F.col("level") * 7 * weekday_share, 2).alias("forecast"),
         )
     )
 
@@ -117,5 +118,5 @@ def forecast_article_demand(bills_item: DataFrame, last_known: date) -> DataFram
     long_run = ratio("units", trading_days) * HORIZON_DAYS
     recent = ratio("recent_units", _summed_decay(trading_days, RECENT_HALF_LIFE)) * HORIZON_DAYS
     credibility = recent / (recent + CREDIBLE_UNITS)
-    forecast = credibility * recent + (1 - credibility) * long_run
+    forecast = F.round(credibility * recent + (1 - credibility) * long_run, 4)
     return articles.where("first_sold >= 0").select("material", "actual", "baseline", forecast.alias("forecast"))
