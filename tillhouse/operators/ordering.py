@@ -1,10 +1,7 @@
 """Running totals over a whole table, without sorting it in one task."""
 
-import decimal
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,21 +14,18 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **amount
 
     The rows are cut into ordered ranges and stored, which pins each row to its range even if tasks
     run again. Each range is then summed by itself, starting from the total of the ranges before it.
-    Only those totals, one row per shuffle partition, are collected. ``F.lit(1)`` numbers the rows.
+    Only those totals, one row per shuffle partition, are broadcast. ``F.lit(1)`` numbers the rows.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
     sums = ranged.groupBy("range_no").agg(*(total(amount).alias(name) for name, amount in amounts.items()))
-    ranges = sorted(sums.collect())
+    before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"earlier_{name}") for name in amounts)
     within_range = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = ranged.withColumns({name: F.sum(amount).over(within_range) for name, amount in amounts.items()})
-    if len(ranges) > 1:
-        with decimal.localcontext(prec=decimal.MAX_PREC):
-            earlier = {f"earlier_{name}": [0, *accumulate(row[name] for row in ranges[:-1])] for name in amounts}
-        offsets = rows.sparkSession.createDataFrame(pa.table({"range_no": [row.range_no for row in ranges], **earlier}))
-        running = running.join(offsets, "range_no").withColumns(
-            {name: F.expr(f"{name} + earlier_{name}").cast(running.schema[name].dataType) for name in amounts}
-        )
-    return running.select(*rows.columns, *amounts)
+    continued = running.join(F.broadcast(sums.select("range_no", *earlier)), "range_no").withColumns(
+        {name: F.expr(f"{name} + earlier_{name}").cast(running.schema[name].dataType) for name in amounts}
+    )
+    return continued.select(*rows.columns, *amounts)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

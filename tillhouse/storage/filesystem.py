@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to other libraries as the path does to Spark."""
+    filesystem, resolved = _resolve(spark, path)
+    return filesystem.makeQualified(resolved).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     filesystem, resolved = _resolve(spark, pattern)
