@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Lists, as_bytes, intersection_sizes
+from tillhouse.llm.arrays import Lists, as_bytes, distinct, intersection_sizes
 from tillhouse.llm.batches import chunks, map_chunks
 from tillhouse.llm.corpus import valid_text
 from tillhouse.operators.ordering import top_per_group
@@ -54,15 +54,14 @@ class KernelSettings:
 
 def _ngram_sets(texts: pa.Array, max_ngram: int) -> Lists:
     """The hash buckets of the n-grams that are present in each whole text."""
-    present, sets = np.zeros(2**_BUCKET_BITS, bool), []
+    sets = []
     for text in as_bytes(pc.utf8_lower(texts)):
-        data = np.frombuffer(b" " + b" ".join(text.translate(_LETTERS_ONLY).split()) + b" ", np.uint8)
-        hashes = np.ones(len(data) + 1, np.uint32)
+        data = np.frombuffer(b" " + text.translate(_LETTERS_ONLY) + b" ", np.uint8)
+        hashes, buckets = np.ones(len(data) + 1, np.uint32), []
         for length in range(max_ngram):
             hashes = (hashes[:-1] + data[length:]) * _MULTIPLIER
-            present[(hashes >> 32 - _BUCKET_BITS).astype(np.intp)] = True
-        sets.append(np.flatnonzero(present))
-        present[sets[-1]] = False
+            buckets.append(distinct(hashes >> 32 - _BUCKET_BITS))
+        sets.append(distinct(np.concatenate(buckets)).astype(np.int32))
     return Lists.of(sets)
 
 

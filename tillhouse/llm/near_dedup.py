@@ -12,6 +12,7 @@ are not compared again. Every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -128,6 +129,18 @@ def _exact_links(tile: pa.RecordBatch, width: int, min_percent: int) -> np.ndarr
     return np.stack([doc_id[is_probe][rows[first]], doc_id[~is_probe][columns[first]]])
 
 
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each document to the smallest one that a task's own links reach, which saves rounds of shuffling."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    doc_ids, links = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    root = np.arange(len(doc_ids))
+    while (root[links[0]] != root[links[1]]).any():
+        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch([doc_ids, doc_ids[root]], ["doc_id", "component"])
+
+
 class _Linker:
     """Connects the distinct sets that share leaves. ``components`` holds those that have a link so far."""
 
@@ -197,6 +210,7 @@ class _Linker:
         tiles = self.texts.join(id_lookup(tiled(sized, "block", share).select("tile", "doc_id", "is_probe")), "doc_id")
         search = partial(_exact_links, width=self.paths.shingle_words, min_percent=self.paths.min_percent)
         links = self.components.union(search_tiles(tiles, search, "component"))
+        links = links.hint("rebalance").mapInArrow(_local_stars, links.schema)
         self.components = connected_components(links, "doc_id", "component").toDF("doc_id", "component")
 
 

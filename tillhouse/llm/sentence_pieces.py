@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 
 # Larger chunks share more words and prefixes, and take more of a task's memory.
-_CHUNK_BYTES = 8 * 1024**2
-_MAX_REMEMBERED = 1_000_000
+_CHUNK_BYTES = 4 * 1024**2
+_MAX_REMEMBERED_STEPS = 1_000_000
+_MAX_REMEMBERED_WORD_BYTES = 12 * 1024**2
 
 # Blanks, a ligature, a rare character and long words: a model of another kind encodes this differently.
 _PROBE = "  The ﬁrst\tinternationalisation of   thermohydraulics,\n2048 \U00013000 "
@@ -65,9 +67,11 @@ class PieceModel:
                 self.ids[piece], self.scores[piece] = number, processor.get_score(number)
         self.surfaces = pa.array(surfaces, pa.binary())
         self.beginnings = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
-        # A word also ends after an ASCII character that is in no piece, such as a line break.
-        in_pieces = set("".join(self.ids))
-        self.ends_word = np.array([code < 128 and chr(code) not in in_pieces for code in range(256)])
+        # Words also end between any two characters that no piece joins, as before punctuation and line breaks.
+        self.parts_words = np.ones((256, 256), bool)
+        self.parts_words[:, 0x80:0xC0] = False
+        self.parts_words[tuple(zip(*{pair for piece in self.ids for pair in pairwise(piece.encode())}))] = False
+        self._words, self._word_ids = pa.array([], pa.large_string()), Lists.of([]).to_arrow()
         self._forget()
 
     @classmethod
@@ -113,7 +117,7 @@ class PieceModel:
         """The ids of each word. ``path`` holds the trie's nodes down to it: open end, forward score, last piece."""
         path, previous, ids, offsets = [("", 0.0, "")], "", [], [0]
         for word in sorted_words:
-            if self._remembered > _MAX_REMEMBERED:
+            if self._remembered > _MAX_REMEMBERED_STEPS:
                 self._forget()
             shared = min(len(word), len(previous))
             if not word.startswith(previous[:shared]):
@@ -153,19 +157,30 @@ class PieceModel:
                 best = open_end, forward + score, piece
         return best or (open_end, path[-1][1], character)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those of the first chunks, which hold all frequent ones, are remembered."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        rows[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._word_ids, self.segment(words.take(new).to_numpy(zero_copy_only=False)).to_arrow()])
+        if self._words.nbytes < _MAX_REMEMBERED_WORD_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), ids
+        return ids.take(rows)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = [text and b" " + text.replace(MARK.encode(), b" ") for text in as_bytes(texts)]
         text_starts, data = offsets_of([len(text) for text in marked]), np.frombuffer(b"".join(marked), np.uint8)
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) | self.ends_word[data[:-1]]
+        begins[1:-1] = self.parts_words[data[:-1], data[1:]]
         begins[text_starts] = True
         word_starts = np.flatnonzero(begins)
         words = pa.LargeStringArray.from_buffers(len(word_starts) - 1, pa.py_buffer(word_starts), pa.py_buffer(data))
 
         encoded = words.dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary).to_numpy()
-        segmented = self.segment(encoded.dictionary.take(order).to_numpy(zero_copy_only=False)).to_arrow()
-        by_word = segmented.take(np.argsort(order)).take(encoded.indices)
+        by_word = self._ids_of(encoded.dictionary).take(encoded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(word_starts, text_starts)), by_word.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -177,7 +192,9 @@ class PieceModel:
         return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
 
 
-def _encode_checked(texts: pa.Array, model: PieceModel) -> Columns:
+def _encode_checked(texts: pa.Array, model: PieceModel, per_worker: Broadcast) -> Columns:
+    # A Python worker keeps its first copy of the model, with the transitions that it has worked out, for later tasks.
+    model = per_worker.value.setdefault("model", model)
     token_ids = model.encode(texts)
     round_trip = pc.equal(model.decode(token_ids), texts.cast(pa.binary()))
     return {"n_tokens": token_ids.value_lengths(), "token_ids": token_ids, "round_trip": round_trip}
@@ -192,7 +209,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
     columns = "n_tokens long, token_ids array<int>, round_trip boolean"
-    return map_chunks(texts, partial(_encode_checked, model=model), columns, size=_CHUNK_BYTES)
+    encode = partial(_encode_checked, model=model, per_worker=docs.sparkSession.sparkContext.broadcast({}))
+    return map_chunks(texts, encode, columns, size=_CHUNK_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

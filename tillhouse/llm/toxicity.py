@@ -32,7 +32,7 @@ SEED_WORDS = {
 }
 
 _BUCKETS = 2**22
-_STEM_LENGTHS = (3, 5)
+_STEM_LENGTHS = (3, 4, 5)
 _PUNCTUATION_TO_BLANKS = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
 
