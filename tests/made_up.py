@@ -17,6 +17,7 @@ from tillhouse.schemas import TableSpec
 SOURCE_TABLES = (
     *schemas.FACTS,
     *schemas.LOOKUPS,
+    schemas.PROMO_PERIODS,
     schemas.COUPON_FILE_LINES,
     schemas.LOOKUP_FILE_LINES,
     schemas.TRAFFIC_FEED,
@@ -171,4 +172,5 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "traffic_feed": feed + feed[:40],
         "log_calls": mess.events(_MOMENTS[:20], log_types, messages, ["Job", "JOB", "Отчёт"], "ab"),
         "report_requests": [(number, *request) for number, request in enumerate(requests)],
+        "promo_periods": mess.rows(12, _CODES, _DAYS, _DAYS),
     }

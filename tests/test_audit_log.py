@@ -1,8 +1,10 @@
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
 
 from tests.made_up import frame
+from tillhouse.plans import audit_log
 from tillhouse.plans.audit_log import REFUSED_CALLS, AuditLog
 from tillhouse.schemas import LOG_CALLS
 
@@ -39,3 +41,17 @@ def test_a_failed_job_keeps_its_entries_and_reads_back_as_failed(warehouse):
         log.logged("job", lambda: 1 // 0)
     runs = sorted(log.runs().collect())
     assert [(run.status, run.rows_inserted) for run in runs] == [("finished", 7), ("failed", None)]
+
+
+def test_two_processes_that_claim_the_same_numbers_never_share_one(warehouse, monkeypatch):
+    log, touch = AuditLog(warehouse), audit_log.touch
+
+    def let_another_process_in_first(*arguments) -> None:
+        monkeypatch.setattr(audit_log, "touch", touch)
+        AuditLog(warehouse).write("info", "other", "one", "two")
+        touch(*arguments)
+
+    monkeypatch.setattr(audit_log, "_numbering", nullcontext())
+    monkeypatch.setattr(audit_log, "touch", let_another_process_in_first)
+    log.write("info", "own", "three")
+    assert sorted(log.read().select("log_id", "log_msg").collect()) == [(1, "one"), (2, "two"), (3, "three")]

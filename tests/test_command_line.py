@@ -37,6 +37,8 @@ def test_building_a_warehouse_twice_gives_the_same_tables_for_sql(spark, warehou
 
     main(["sql", "SELECT revenue_no_discounts FROM report_20210101_to_20210228 JOIN stores USING (plant)", *place])
     assert "70.00" in capsys.readouterr().out
+    main(["query", "segment_row_counts", "--data", f"warehouse:{warehouse.root}", "--output", str(tmp_path / "skew")])
+    assert spark.read.parquet(str(tmp_path / "skew")).where("row_count = 1").count() == 3
 
 
 def test_single_steps_keep_a_warehouse_up_to_date(spark, warehouse, deliveries, tmp_path):
@@ -49,6 +51,7 @@ def test_single_steps_keep_a_warehouse_up_to_date(spark, warehouse, deliveries,
         ["load-facts", "bills_head", "--facts", data, *day],
         ["load-facts", "bills_item", "--facts", data, *day, "--append"],
         ["merge-traffic", "--data", data],
+        ["maintain"],
         ["daily", *day],
         ["stream", "feed_ingest", "--data", data],
     ):
@@ -61,6 +64,8 @@ def test_delivered_files_can_be_queried_without_loading(spark, deliveries, capsy
     statement = "SELECT sum(discount + bill) FROM coupons_ext JOIN promos_ext USING (coupon_promo)"
     main(["sql-files", statement, "--deliveries", deliveries])
     assert "|51 " in capsys.readouterr().out
+    main(["preview", "stores", "--deliveries", deliveries])
+    assert "Hall" in capsys.readouterr().out
 
 
 def test_ready_made_queries_are_documented_and_run_by_name(spark, sample_dir, capsys):

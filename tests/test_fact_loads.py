@@ -6,8 +6,10 @@ import pytest
 from tests.made_up import Tables, frame
 from tillhouse.periods import Period
 from tillhouse.plans.fact_loads import append_window, reconcile, refused_table, reload_window
-from tillhouse.schemas import BILLS_HEAD
+from tillhouse.plans.maintenance import maintain_warehouse
+from tillhouse.schemas import BILLS_HEAD, DATE, TableSpec
 from tillhouse.sources.database import SOURCE_SETTINGS, Database
+from tillhouse.sources.external import ExternalTables
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
 HEADERS = [
@@ -76,3 +78,33 @@ def test_address_and_credentials_come_from_settings_and_are_not_shown(spark, war
         assert append_window(warehouse, database, BILLS_HEAD, FEBRUARY, FEBRUARY) == (2, 1, 0)
     shown = caplog.text + repr(database)
     assert "bills_head" in shown and given["password"] not in shown and database_url not in shown
+
+
+def test_a_fact_table_in_a_database_can_be_previewed_in_place(spark, database_url):
+    absent = "(SELECT {} FROM bills_head WHERE 1 = 0) absent"
+    others = {
+        "traffic": absent.format("plant, calday AS traffic_date, '' AS traffic_time, '' AS frame_id, 0 AS quantity"),
+        "bills_item": absent.format("billnum, 0 billitem, 0 material, 0 qty, 0 netval, 0 tax, 0 rpa_sat, calday"),
+    }
+    tables = ExternalTables(spark, "_remote")
+    tables.declare_facts(Database(spark, database_url, tables=others))
+    assert tables.preview(BILLS_HEAD).count() == len(HEADERS)
+
+
+def test_a_window_can_be_reloaded_by_another_date_column(spark, warehouse):
+    spec = TableSpec("returns", {"sold_on": DATE, "returned_on": DATE}, "sold_on", by_day=True)
+    warehouse.table(spec).append(frame(spark, spec, [(JANUARY, MARCH), (JANUARY, MARCH), (JANUARY, None)]))
+    source = Tables(spark, returns=[(FEBRUARY, MARCH), (MARCH, None)])
+    assert reload_window(warehouse, source, spec, MARCH, MARCH, date_column="returned_on") == (1, 0, 2)
+    assert sorted(warehouse.read(spec).collect()) == [(JANUARY, None), (FEBRUARY, MARCH)]
+
+
+def test_maintenance_compacts_once_and_lists_what_may_go(spark, warehouse):
+    source = Tables(spark, bills_head=HEADERS)
+    append_window(warehouse, source, BILLS_HEAD, JANUARY, FEBRUARY)
+    append_window(warehouse, source, BILLS_HEAD, FEBRUARY, MARCH)
+    rows = Counter(warehouse.read(BILLS_HEAD).collect())
+    first, second = (maintain_warehouse(warehouse).compactions[BILLS_HEAD.name] for _ in range(2))
+    assert (first.files_before, first.files_after, len(first.removable_folders)) == (5, 4, 2)
+    assert second == first._replace(files_before=4)
+    assert Counter(warehouse.read(BILLS_HEAD).collect()) == rows

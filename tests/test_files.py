@@ -6,8 +6,10 @@ import pytest
 
 from tests.made_up import frame
 from tillhouse.plans.file_loads import load_coupons, load_monthly_list, rejects_table
+from tillhouse.plans.lookups import DeliveredLookups
 from tillhouse.schemas import COUPON_FILE_LINES, COUPONS, PROMOS, STORES
 from tillhouse.sources.delimited import REJECT_LIMIT, parse_lines
+from tillhouse.sources.external import ExternalTables
 from tillhouse.sources.files import read_coupon_files, read_lookup_files
 
 WELL_FORMED = {
@@ -91,3 +93,27 @@ def test_a_list_is_replaced_by_its_newest_flawless_delivery(spark, warehouse, tm
     for month, expected in ((1, [("K0", "Old")]), (3, [("K1", "Лавка")] * 2), (4, [])):
         load_monthly_list(warehouse, lines, STORES, up_to=date(2021, month, 1))
         assert warehouse.read(STORES).collect() == expected
+
+
+def test_each_of_two_files_in_one_delivery_has_its_own_header(spark, warehouse, tmp_path):
+    deliver_stores(tmp_path / "lookups", "2021-01-01", "plant;TXT\nK1;Hall")
+    next(tmp_path.rglob("list.csv")).with_name("more.csv").write_text("plant;TXT\nK2;Mill")
+    DeliveredLookups(str(tmp_path)).reload(warehouse, STORES, None)
+    assert sorted(warehouse.read(STORES).collect()) == [("K1", "Hall"), ("K2", "Mill")]
+
+
+def test_external_tables_store_nothing_and_show_files_that_land_later(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.__init__", None)
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    deliver_stores(tmp_path / "lookups", "2021-01-01", "plant;TXT\r\nK1;Ha\rll\r\n\r\n")
+    pieces = tmp_path / "coupons" / "file_name=large.csv"
+    pieces.mkdir(parents=True)
+    tables = ExternalTables(spark, "_live")
+    tables.declare_files(str(tmp_path))
+    assert tables.preview(STORES).collect() == [("K1", "Ha\rll")]
+    assert tables.read(COUPONS).dtypes == frame(spark, COUPONS, []).dtypes and tables.read(COUPONS).isEmpty()
+
+    (pieces / "part-1").write_text("\n".join([COUPON] * 11))
+    (pieces / "part-2").write_text("\n".join([COUPON] * 10))
+    (tmp_path / "coupons" / "refused.csv").write_text("\n".join(["header", COUPON, *["bad"] * REJECT_LIMIT]))
+    assert spark.sql("SELECT count(*), sum(material) FROM coupons_live").collect() == [(20, 140)]

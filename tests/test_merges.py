@@ -45,3 +45,27 @@ def test_the_last_coupon_line_wins_and_keyless_lines_are_set_aside(spark, wareho
     for origin in ("updated", "unchanged"):
         assert merge_coupons(warehouse, lines).collect() == [("K1", None, "C1", "late", 7, 1, origin)]
     assert [row.coupon_promo for row in warehouse.read(KEYLESS_COUPONS).collect()] == ["keyless"]
+
+
+def test_an_old_message_in_a_later_merge_loses_again(spark, warehouse):
+    old, correction = (1, NOON, "K1", "2021-01-15", "090000", "F1", 99), FEED[0]
+    for messages in ([old, correction], [old]):
+        merged = merge_traffic(warehouse, frame(spark, TRAFFIC_FEED, messages))
+        assert [row.quantity for row in merged.collect()] == [20]
+
+
+def test_a_merge_rewrites_only_the_days_that_it_touches(spark, warehouse):
+    table = warehouse.table(TRAFFIC)
+    table.append(frame(spark, TRAFFIC, STORED))
+    years_late = (9, NOON, "K1", "2019-01-01", "090000", "F1", 7)
+    merged = merge_traffic(warehouse, frame(spark, TRAFFIC_FEED, [years_late, FEED[0]]))
+    assert sorted(row.quantity for row in merged.collect()) == [3, 7, 20]
+    assert sorted(row.quantity for row in table.read_load(table.loads()[-1]).collect()) == [7, 20]
+
+
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
+    table, bills = warehouse.table(COUPONS), [None, 1, 5_000_001, 5_000_002]
+    table.append(frame(spark, COUPONS, [("K1", None, "C1", "old", 7, bill) for bill in bills]))
+    merged = merge_coupons(warehouse, frame(spark, COUPON_FILE_LINES, [("a", 2, "K1;;C1;new;7;5000001")]))
+    assert sorted(row.coupon_promo for row in merged.collect()) == ["new", "old", "old", "old"]
+    assert sorted(row.bill for row in table.read_load(table.loads()[-1]).collect()) == bills[2:]

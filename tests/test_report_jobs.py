@@ -3,14 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import DAY, Tables, frame, line
 from tillhouse.marts.daily import DAILY_REPORT, build_daily_report
 from tillhouse.marts.store_report import SalesTables, report_table
 from tillhouse.periods import FIRST_PERIOD, Period
-from tillhouse.plans.audit_log import LOGS
-from tillhouse.plans.backfill import PERIOD_REPORTS, backfill_reports
+from tillhouse.plans.audit_log import LOGS, AuditLog
+from tillhouse.plans.backfill import PERIOD_REPORTS, backfill_reports, publish_backfill
 from tillhouse.plans.cumulative import CUMULATIVE_REPORT, refresh_cumulative_report
+from tillhouse.plans.initial_build import create_tables
 from tillhouse.plans.reporting import SERVING, build_report, publish_report
 from tillhouse.schemas import REPORT_REQUESTS
 from tillhouse.sources.database import Database
@@ -35,11 +37,13 @@ def test_a_report_replaces_the_earlier_one_is_logged_and_is_published_in_store_o
     assert messages == ["Start job", "1 rows inserted", "End job", "Start job", "2 rows inserted", "End job"]
 
 
-def test_publishing_to_a_database_replaces_its_table(spark, warehouse, in_process_database):
+def test_publishing_to_a_database_replaces_its_table_whole_or_not_at_all(spark, warehouse, in_process_database):
     database = Database(spark, in_process_database)
     build_report(warehouse, "20210101", "20210228", sales(spark, [line()]))
     for _ in range(2):
         assert publish_report(warehouse, "20210101", "20210228", database) == 1
+    with pytest.raises(Exception, match="made-up failure"):
+        database.replace(SERVING, warehouse.read(SERVING).withColumn("plant", F.raise_error("made-up failure")))
     assert database.scan(SERVING).collect() == warehouse.read(SERVING).collect()
 
 
@@ -88,3 +92,26 @@ def test_rebuilding_a_day_replaces_only_that_day(spark, warehouse):
     assert build_daily_report(warehouse, changed, Period(DAY, DAY)) == 1
     days = warehouse.read(DAILY_REPORT).select("report_day", "revenue")
     assert sorted(days.collect()) == [(DAY, 21), (IN_FEBRUARY, 120)]
+
+
+def test_creating_the_tables_again_forgets_what_was_derived_from_the_old_ones(spark, warehouse):
+    refresh_cumulative_report(warehouse, DAY, sales(spark, [line()]))
+    build_daily_report(warehouse, sales(spark, [line()]))
+    create_tables(warehouse)
+    refresh_cumulative_report(warehouse, DAY, sales(spark, [line(netval=500)]))
+    assert [row.revenue for row in warehouse.read(CUMULATIVE_REPORT).collect()] == [520]
+    assert warehouse.read(DAILY_REPORT).isEmpty()
+
+
+def test_a_published_backfill_gives_each_period_its_own_two_tables(spark, warehouse):
+    requests = [(1, DAY, None, None), (2, None, "2021-01-01", "20210131"), (3, None, "20210301", "20210301")]
+    listed = publish_backfill(warehouse, frame(spark, REPORT_REQUESTS, requests), sales(spark, [line(), line(2)]))
+    assert sorted(listed.drop("start_date", "end_date").collect()) == [
+        ("report_20210101_to_20210131", 2, 2, 2, 240, None, 2),
+        ("report_20210301_to_20210301", 1, 0, 0, None, None, None),
+    ]
+    assert {"serving_20210101_to_20210131", "serving_20210301_to_20210301"} <= set(warehouse.table_names())
+    assert sorted((run.rows_inserted, run.status) for run in AuditLog(warehouse).runs().collect()) == [
+        (0, "finished"),
+        (2, "finished"),
+    ]

@@ -9,14 +9,16 @@ from tests.made_up import DAY, Tables, frame, line
 from tillhouse.analytics.baskets import article_pairs, bundles
 from tillhouse.analytics.coupon_rings import sharing_rings
 from tillhouse.analytics.footfall import estimate_missing_hours
-from tillhouse.marts.store_report import SalesTables, store_report
+from tillhouse.marts.store_report import SalesTables, bill_figures, report_table, store_report
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import attach
-from tillhouse.operators.partitioning import gathered_by
-from tillhouse.periods import FIRST_PERIOD
-from tillhouse.plans.colocation import colocate_bills, header_day_totals
-from tillhouse.schemas import BILLS_ITEM, STORES
+from tillhouse.periods import FIRST_PERIOD, cumulative_period
+from tillhouse.plans.colocation import colocated_bill_figures, colocated_bills, header_day_totals
+from tillhouse.plans.lookups import CopiedLookups
+from tillhouse.plans.monthly import MonthlyJob
+from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, STORES
 from tillhouse.sources.dataset import Dataset
+from tillhouse.storage.warehouse import Warehouse
 
 
 def final_plan(rows) -> str:
@@ -44,10 +46,11 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, as_a
     assert "skew=true" in final_plan(joined)
 
 
-@pytest.mark.parametrize(("billnum", "shuffles"), [("id div 3", 1), ("if(id % 3 = 0, 0, id)", 2)], ids=["even", "hot"])
-def test_bills_are_gathered_in_one_shuffle_only_if_none_is_hot(spark, billnum, shuffles):
-    lines = gathered_by(generated_lines(spark, 3000, billnum, "id % 997"), "billnum")
-    assert final_plan(lines.groupBy("billnum").agg(F.count_distinct("material"))).count("Exchange") == shuffles
+def test_the_report_scans_lines_once_and_sums_them_before_any_shuffle(spark, sample_dir, as_at_scale):
+    steps = final_plan(bill_figures(SalesTables.of(Dataset(spark, sample_dir)).posted_in(FIRST_PERIOD))).splitlines()
+    (scan,) = [place for place, step in enumerate(steps) if "FileScan" in step and "netval" in step]
+    shuffle = max(place for place, step in enumerate(steps[:scan]) if "Exchange" in step)
+    assert "partial_sum" in steps[shuffle + 1]
 
 
 def test_the_report_reads_only_the_periods_days_and_bills(spark, warehouse, sample_dir, settings):
@@ -55,7 +58,8 @@ def test_the_report_reads_only_the_periods_days_and_bills(spark, warehouse, samp
     lines = [line(41), line(42), line(43, calday=date(2021, 3, 1))]
     warehouse.table(BILLS_ITEM).append(frame(spark, BILLS_ITEM, lines))
     tables = SalesTables.of(Dataset(spark, sample_dir))._replace(bills_item=warehouse.read(BILLS_ITEM))
-    plan = store_report(tables, FIRST_PERIOD)._jdf.queryExecution().sparkPlan().toString()
+    steps = bill_figures(tables.posted_in(FIRST_PERIOD)), store_report(tables, FIRST_PERIOD)
+    plan = "\n".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in steps)
     line_scans = [step for step in plan.splitlines() if "FileScan" in step and "netval" in step]
     assert line_scans and all("<= 2021-02-28" in scan.split("PartitionFilters")[1] for scan in line_scans)
     assert "LessThanOrEqual(billnum,42)" in plan and "LessThanOrEqual(bill,42)" in plan
@@ -76,16 +80,41 @@ def test_the_report_stays_linear_when_one_bill_repeats_in_every_table(spark, as_
     assert report.collect() == [(3 * copies**3, 6 * copies**3, 1, copies)]
 
 
-def test_colocated_bills_join_without_a_shuffle_and_keep_a_hot_bill_out_of_the_buckets(spark, as_at_scale, tmp_path):
+def test_colocated_bills_join_without_a_shuffle_and_keep_a_hot_bill_out_of_the_buckets(spark, as_at_scale, warehouse):
     lines = generated_lines(spark, 3000, "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 2 THEN id END", "7")
     headers = spark.range(3000).selectExpr("id AS billnum", "'K1' AS plant", f"DATE '{DAY}' AS calday")
-    bills = colocate_bills(headers, lines, str(tmp_path), "colocated_")
-
-    assert bills.bills_item.read().count() == 3000
-    assert dict(bills.bills_item.heavy_rows().groupBy("billnum").count().collect()) == {0: 1000, None: 2}
-    regular = bills.bills_head.regular_rows().join(bills.bills_item.regular_rows(), "billnum")
-    assert "Exchange" not in final_plan(regular)
-    assert header_day_totals(bills).collect() == [("K1", DAY, 2998, 1999, 2998, 2998)]
+    warehouse.colocate_bills(8)
+    warehouse.table(BILLS_HEAD).append(headers)
+    assert warehouse.table(BILLS_ITEM).append(lines.to(BILLS_ITEM.schema)) == 3000
+
+    with warehouse.table(BILLS_ITEM).bucketed_rows() as in_buckets:
+        assert in_buckets.count() == 3000 - 1002
+    with colocated_bills(warehouse) as (ordinary, heavy):
+        assert "Exchange" not in final_plan(ordinary.bills_head.join(ordinary.bills_item, "billnum"))
+        assert dict(heavy.bills_item.groupBy("billnum").count().collect()) == {0: 1000}
+    assert header_day_totals(warehouse).collect() == [("K1", DAY, 2998, 1999, 2998, 2998)]
+
+
+def test_the_monthly_job_keeps_bills_colocated_and_its_report_shuffles_none(spark, as_at_scale, warehouse):
+    february = date(2021, 2, 1)
+    # Bill 1 is heavy in the second month only, and the first of February is in both load windows.
+    lines = [line(bill, calday=day) for bill in range(20) for day in (DAY, february)]
+    lines += [line(1, calday=february.replace(day=9))] * 30
+    coupons = [(None, None, "C1", "P1", 7, 2), *((None, None, "C2", "P1", 8, bill) for bill in range(20))]
+    lookups = {"stores": [("K1", "Hall")], "promos": [("P1", None, 1, 7, 5)], "coupons": coupons}
+    source = Tables(spark, bills_head=[(bill, "K1", DAY) for bill in range(20)], bills_item=lines, **lookups)
+    warehouse.colocate_bills(4)
+    for run_date in (february, date(2021, 3, 1)):
+        MonthlyJob(Warehouse(spark, warehouse.root), CopiedLookups(source), source).run(run_date)
+    period = cumulative_period(run_date)
+    assert warehouse.read(report_table(period)).select("revenue", "discount", "bills_num").collect() == [(8400, 10, 20)]
+
+    with colocated_bill_figures(warehouse, period) as bills:
+        # The plan of the ordinary bills ends with the second bucketed scan.
+        above_lines, above_headers, _ = final_plan(bills).split("SelectedBucketsCount")
+    assert "Exchange" not in above_lines and "Exchange" not in above_headers.split("FileScan")[-2]
+    with pytest.raises(ValueError, match="chosen once"):
+        warehouse.colocate_bills(8)
 
 
 def test_a_bill_with_the_whole_range_is_never_paired_out(spark):

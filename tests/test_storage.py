@@ -49,7 +49,41 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert bills(table) == [1, 2, 3, 4]
     table.replace(table.read().where("billnum > 2"))
     assert bills(table) == [3, 4]
-    assert [table.spark.read.parquet(folder).count() for folder in table.superseded_folders()] == [4]
+    replaced, *failed = table.superseded_folders()
+    assert table.spark.read.parquet(replaced).count() == 4
+    assert failed == [str(load) for load in Path(table.path).iterdir() if not (load / "_SUCCESS").exists()]
+
+
+def assert_reads_nothing_superseded(table) -> None:
+    files = [Path(urlparse(file).path) for file in table.read().inputFiles()]
+    assert not any(file.is_relative_to(folder) for file in files for folder in table.superseded_folders())
+
+
+def test_reloads_release_the_loads_that_they_cover(spark, table):
+    for first, last in ((0, 1), (0, 1), (0, 0), (1, 1), (1, 1)):
+        table.replace_window(frame(spark, BILLS_HEAD, ROWS), Period(DAYS[first], DAYS[last]))
+    assert bills(table) == [1, 2, 3, 4]
+    assert [int(load.number) for load in table.current_loads()] == [1, 4, 6]
+    assert len(table.superseded_folders()) == (5 if table.spec.by_day else 3)
+    assert_reads_nothing_superseded(table)
+
+
+def test_a_day_that_a_reload_emptied_stays_empty_when_its_other_days_are_reloaded(spark, table):
+    table.replace_window(frame(spark, BILLS_HEAD, ROWS[:1]), Period(DAYS[0], DAYS[1]))
+    table.replace_window(frame(spark, BILLS_HEAD, ROWS[:1]), Period(DAYS[0], DAYS[0]))
+    assert bills(table) == [1, 3, 4] and len(table.current_loads()) == 3
+
+
+def test_compaction_keeps_loads_few_and_a_replay_after_it_doubles_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.table.COMPACT_AFTER", 3)
+    table = warehouse.table(BILLS_HEAD.companion("flat"))
+    for batch in [*range(10), 0, 9]:
+        table.compact_if_due()
+        table.append(frame(spark, BILLS_HEAD, [(batch, "A", None)]), f"batch_{batch}")
+        assert len(table.current_loads()) <= 3
+    assert bills(table) == list(range(10))
+    assert any(0 < load.first_number < int(load.number) for load in table.loads())
+    assert_reads_nothing_superseded(table)
 
 
 def test_a_labelled_write_happens_once_until_the_table_is_recreated(spark, table):

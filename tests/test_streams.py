@@ -10,13 +10,15 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_matches_sql
+from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, STORES, TableSpec
 from tillhouse.sources.dataset import Dataset
-from tillhouse.storage.warehouse import Table, Warehouse
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import runner, sql
 from tillhouse.streaming.counter_feed import CounterSessions, FeedIngest, HourlyTraffic
 from tillhouse.streaming.coupons import ARRIVED_REJECTS, CouponFileIngest, CouponReuse
 from tillhouse.streaming.run_log import ErrorBursts
-from tillhouse.streaming.sales import BillMatching, DailyRevenue, LiveConversion
+from tillhouse.streaming.sales import DAILY_REVENUE, BillMatching, DailyRevenue, LiveConversion
 
 WAVES = 3
 
@@ -82,6 +84,8 @@ def run_in_waves(spark, job_type, tables: dict, whole_dir: str, folder: Path) ->
             assert "made-up crash" in str(error)
     assert 0 < crashes < 9
     assert_matches_sql(result, whole_dir, JOBS[job_type])
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+    assert all(len(warehouse.table(TableSpec(name, {})).current_loads()) < WAVES for name in warehouse.table_names())
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +96,7 @@ def outcomes(spark, tmp_path_factory):
         random.Random(0).shuffle(rows)
     whole_dir = made_up.write_tables(tmp_path_factory.mktemp("whole"), **tables)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(JOBS)) as pool:
-        patch.setattr(runner, "COMPACT_AFTER", WAVES - 1)
+        patch.setattr("tillhouse.storage.table.COMPACT_AFTER", WAVES - 1)
         yield {
             job: pool.submit(run_in_waves, spark, job, tables, whole_dir, tmp_path_factory.mktemp(job.name))
             for job in JOBS
@@ -124,3 +128,24 @@ def test_a_running_stream_picks_up_a_new_file_and_quarantines_its_bad_line(spark
         running.stop()
     assert job.result().collect() == [("P1", 1, 1, 1, 1)]
     assert warehouse.read(ARRIVED_REJECTS).collect() == [("new.csv", 3, "too;short", "field_count")]
+
+
+def test_a_running_stream_counts_lines_whose_header_comes_with_them_or_later(spark, warehouse, tmp_path):
+    def land(spec, name: str, rows: list[tuple]) -> None:
+        (tmp_path / f"{spec.name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(made_up.arrow_table(spec, rows), tmp_path / "landing")
+        (tmp_path / "landing").rename(tmp_path / f"{spec.name}.parquet" / name)
+
+    for spec, rows in ((STORES, [("K1", "Hall")]), (BILLS_HEAD, []), (BILLS_ITEM, [made_up.line(1)])):
+        land(spec, "first", rows)
+    job = DailyRevenue.on(Dataset(spark, tmp_path), warehouse)
+    running = job.start(every="1 second")
+    try:
+        running.processAllAvailable()
+        land(BILLS_HEAD, "second", [(1, "K1", made_up.DAY), (2, "K1", made_up.DAY)])
+        assert [row.revenue for row in job.result().collect()] == [120]
+        land(BILLS_ITEM, "second", [made_up.line(2, netval=1)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.result().collect() == warehouse.read(DAILY_REVENUE).collect() == [("K1", made_up.DAY, 2, 141, 4, 0)]

@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.daily import build_daily_report
 from tillhouse.periods import Period, parse_day
+from tillhouse.plans.backfill import publish_backfill
 from tillhouse.plans.cumulative import refresh_cumulative_report
 from tillhouse.plans.fact_loads import WindowLoad, append_window, reload_window
 from tillhouse.plans.initial_build import build_warehouse
 from tillhouse.plans.lookups import DeliveredLookups
+from tillhouse.plans.maintenance import maintain_warehouse
 from tillhouse.plans.merges import merge_coupons, merge_traffic
 from tillhouse.plans.monthly import MonthlyJob
 from tillhouse.plans.reporting import build_report, publish_report
-from tillhouse.plans.views import register_deliveries, register_warehouse
-from tillhouse.schemas import COUPONS, FACTS, LOOKUPS, TRAFFIC_FEED
+from tillhouse.plans.views import register_warehouse
+from tillhouse.schemas import COUPONS, FACTS, LOOKUPS, REPORT_REQUESTS, TRAFFIC_FEED
 from tillhouse.session import build_session
 from tillhouse.sources.database import SERVING_SETTINGS, SOURCE_SETTINGS, Database
-from tillhouse.sources.dataset import Dataset, FactSource
+from tillhouse.sources.dataset import WAREHOUSE_PREFIX, Dataset
 from tillhouse.sources.delimited import STRICT
+from tillhouse.sources.external import ExternalTables
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.counter_feed import CounterSessions, FeedIngest, HourlyTraffic
 from tillhouse.streaming.coupons import CouponFileIngest, CouponReuse
@@ -60,10 +63,24 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _facts(spark: SparkSession, args: Namespace) -> FactSource:
+def _facts(spark: SparkSession, args: Namespace) -> Dataset | Database:
     return Dataset(spark, args.facts) if args.facts else Database.from_settings(spark)
 
 
+def _serving_database(spark: SparkSession, args: Namespace) -> Database | None:
+    return Database.from_settings(spark, SERVING_SETTINGS) if args.to_database else None
+
+
+def _external_tables(spark: SparkSession, args: Namespace) -> ExternalTables:
+    """Declare whichever sources the arguments and settings name."""
+    tables = ExternalTables(spark)
+    if args.deliveries:
+        tables.declare_files(args.deliveries)
+    if args.facts or spark.conf.get(SOURCE_SETTINGS + "url", None):
+        tables.declare_facts(_facts(spark, args))
+    return tables
+
+
 def _deliveries(args: Namespace) -> DeliveredLookups:
     return DeliveredLookups(args.deliveries, args.reject_limit)
 
@@ -75,6 +92,8 @@ def _fact_loader(args: Namespace) -> Callable[..., WindowLoad]:
 def _init(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a warehouse from nothing, up to the published report."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.bill_buckets:
+        warehouse.colocate_bills(args.bill_buckets)
     return build_warehouse(warehouse, _deliveries(args), _facts(spark, args), args.start, args.end)
 
 
@@ -97,8 +116,8 @@ def _load_lookup(spark: SparkSession, args: Namespace) -> int:
 
 def _load_facts(spark: SparkSession, args: Namespace) -> WindowLoad:
     """Load a date window of one fact table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return _fact_loader(args)(warehouse, _facts(spark, args), _FACTS[args.table], args.start, args.end)
+    warehouse, load = Warehouse(spark, args.warehouse), _fact_loader(args)
+    return load(warehouse, _facts(spark, args), _FACTS[args.table], args.start, args.end, date_column=args.date_column)
 
 
 def _report(spark: SparkSession, args: Namespace) -> int:
@@ -108,8 +127,18 @@ def _report(spark: SparkSession, args: Namespace) -> int:
 
 def _publish(spark: SparkSession, args: Namespace) -> int:
     """Copy a built report to the serving table."""
-    database = Database.from_settings(spark, SERVING_SETTINGS) if args.to_database else None
-    return publish_report(Warehouse(spark, args.warehouse), args.start, args.end, database)
+    return publish_report(Warehouse(spark, args.warehouse), args.start, args.end, _serving_database(spark, args))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build and publish the store report of every period in report_requests."""
+    requests = Dataset(spark, args.data).read(REPORT_REQUESTS)
+    return publish_backfill(Warehouse(spark, args.warehouse), requests, database=_serving_database(spark, args))
+
+
+def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compact the fact tables, log the folders that may be removed, and show the stored rows' skew."""
+    return maintain_warehouse(Warehouse(spark, args.warehouse)).segments
 
 
 def _daily(spark: SparkSession, args: Namespace) -> int:
@@ -148,31 +177,46 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run Spark SQL on delivered files, as coupons_ext, stores_ext, promos_ext and promo_types_ext."""
-    register_deliveries(spark, DeliveredLookups(args.deliveries))
+    """Run Spark SQL on the sources in place, as coupons_ext, bills_item_ext and so on."""
+    _external_tables(spark, args)
     return spark.sql(args.statement)
 
 
+def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show ten rows of a source, to check access to it before a load."""
+    return _external_tables(spark, args).preview((_FACTS | _LOOKUPS)[args.source])
+
+
+def _check_sources(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows, malformed lines and refused files of all seven sources in place."""
+    return _external_tables(spark, args).check()
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of source tables."""
+    """Run a ready-made query on a folder of source tables, or on a warehouse's tables."""
     return ready_made_queries()[args.name](spark, args.data)
 
 
 _SOURCES = "--deliveries --reject-limit --facts"
+# Each command's function and arguments; a question mark makes an otherwise required one optional.
 _COMMANDS = {
-    "init": (_init, f"--warehouse {_SOURCES} --start --end --output --rows"),
+    "init": (_init, f"--warehouse {_SOURCES} --start --end --bill-buckets --output --rows"),
     "monthly": (_monthly, f"--warehouse {_SOURCES} --date --append --redo --retry-delay"),
     "load-lookup": (_load_lookup, "lookup --warehouse --deliveries --reject-limit"),
-    "load-facts": (_load_facts, "table --warehouse --facts --start --end --append"),
+    "load-facts": (_load_facts, "table --warehouse --facts --start --end --append --date-column"),
     "report": (_report, "--warehouse --start --end"),
     "publish": (_publish, "--warehouse --start --end --to-database"),
+    "backfill": (_backfill, "--warehouse --data --to-database --output --rows"),
+    "maintain": (_maintain, "--warehouse --output --rows"),
     "daily": (_daily, "--warehouse --start --end"),
     "cumulative": (_cumulative, "--warehouse --date"),
     "merge-traffic": (_merge_traffic, "--warehouse --data --output --rows"),
     "merge-coupons": (_merge_coupons, "--warehouse --deliveries --output --rows"),
     "stream": (_stream, "stream --warehouse --data --every --output --rows"),
     "sql": (_sql, "statement --warehouse --output --rows"),
-    "sql-files": (_sql_files, "statement --deliveries --output --rows"),
+    "sql-files": (_sql_files, "statement --deliveries --facts --output --rows"),
+    "preview": (_preview, "source --deliveries? --facts --output --rows"),
+    "check-sources": (_check_sources, "--deliveries --facts --output --rows"),
     "query": (_query, "name --data --output --rows"),
 }
 
@@ -184,15 +228,18 @@ def _parser() -> argparse.ArgumentParser:
         "lookup": {"choices": _LOOKUPS},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "stream": {"choices": _STREAMS, "metavar": "stream", "help": "one of %(choices)s"},
+        "source": {"choices": _FACTS | _LOOKUPS},
         "statement": {},
         "--warehouse": {"required": True, "help": "the warehouse's folder"},
-        "--data": {"required": True, "help": "folder of <table>.parquet sources"},
+        "--data": {"required": True, "help": f"folder of <table>.parquet sources, or {WAREHOUSE_PREFIX}<folder>"},
         "--deliveries": {"required": True, "help": "folder with lookups/ and coupons/"},
         "--reject-limit": {"type": int, "default": STRICT, "help": "malformed lines at which a file is refused"},
         "--facts": {"help": f"folder of <table>.parquet facts; without it, the database at {SOURCE_SETTINGS}url"},
         "--start": day,
         "--end": day,
         "--date": day,
+        "--date-column": {"help": "the column that the window applies to, if not the table's own"},
+        "--bill-buckets": {"type": int, "help": "store bill headers and lines in this many buckets by bill number"},
         "--append": {"action": "store_true", "help": "add the window's rows instead of replacing its days"},
         "--to-database": {"action": "store_true", "help": f"also copy it to the database at {SERVING_SETTINGS}url"},
         "--redo": {"default": "", "metavar": "NAME", "help": "run a finished date anew, under this name"},
@@ -207,7 +254,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments.split():
-            command.add_argument(argument, **options[argument])
+            flag = argument.removesuffix("?")
+            command.add_argument(flag, **options[flag] | ({} if flag == argument else {"required": False}))
     return parser
 
 

@@ -12,3 +12,8 @@ def unpad(rows: DataFrame) -> DataFrame:
     """Strip the padding from every text column, so that codes of different widths compare equal."""
     padded = text_columns(rows)
     return rows.withColumns({name: F.rtrim(name) for name in padded}) if padded else rows
+
+
+def sql_string(text: str) -> str:
+    """The text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

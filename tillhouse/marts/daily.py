@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, money_total, ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.operators.footfall import COUNTER, COUNTER_DAY, OPENING_HOURS, is_opening_hour, readings_by_counter
+from tillhouse.operators.footfall import COUNTER, COUNTER_DAY, OPENING_HOURS, hourly_readings, is_opening_hour
 from tillhouse.operators.sales import (
     PURCHASE,
-    couponed_lines,
+    bill_stores,
+    couponed_articles,
     in_listed_stores,
     keyed_by_billnum,
     store_bill_days,
-    with_store,
+    totals_with_numbers,
 )
 from tillhouse.periods import Period
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, MONEY, TEXT, TableSpec
@@ -48,13 +49,16 @@ def _daily_visitors(traffic: DataFrame) -> DataFrame:
 def daily_report(tables: SalesTables) -> DataFrame:
     """Sales, coupons and footfall of each listed store on each day that it has lines or readings."""
     lines = tables.bills_item.where("calday IS NOT NULL")
-    bills = lines.groupBy("billnum", "calday").agg(
-        F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold"), F.lit(1).alias("bills_num")
+    purchases = lines.groupBy(*PURCHASE, "calday").agg(F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
+    redeemed = keyed_by_billnum(tables.coupons).groupBy(*PURCHASE).agg(F.count("*").alias("coupon_rows"))
+    bills = (
+        purchases.join(redeemed, PURCHASE, "left")
+        .groupBy("billnum", "calday")
+        .agg(F.sum("gross").alias("revenue"), F.sum("qty").alias("goods_sold"), couponed_articles())
+        .join(bill_stores(tables.stores, tables.bills_head), "billnum")
+        .withColumn("bills_num", F.lit(1))
     )
-    numbers = keyed_by_billnum(tables.coupons).select(*PURCHASE, "coupon_num").distinct()
-    purchase_days = couponed_lines(lines, tables.coupons).select(*PURCHASE, "calday").distinct()
-    redeemed = numbers.join(purchase_days, PURCHASE).drop("material")
-    sales = with_store(bills.unionByName(redeemed, allowMissingColumns=True), tables.stores, tables.bills_head)
+    sales = totals_with_numbers(bills, tables.coupons, ["plant", "calday"], ["revenue", "goods_sold", "bills_num"])
     visitors = in_listed_stores(_daily_visitors(tables.traffic), tables.stores)
     days = (
         sales.unionByName(visitors, allowMissingColumns=True)
@@ -83,8 +87,9 @@ def build_daily_report(warehouse: Warehouse, tables: SalesTables | None = None,
     stored = warehouse.table(DAILY_REPORT)
     if days is None:
         return stored.replace(daily_report(tables))
+    stored.compact_if_due()
     of_days = tables.posted_in(days)._replace(traffic=tables.traffic.where(days.contains("traffic_date")))
-    return stored.replace_window(daily_report(of_days), days)
+    return stored.replace_window(daily_report(of_days.narrowed_to_lines()), days)
 
 
 def counted_conversion(stores: DataFrame, bills_head: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def counted_conversion(stores: DataFrame, bills_head: DataFrame, traffic: DataFr
     overstate conversion.
     """
     counter_days = (
-        readings_by_counter(traffic, stores)
+        hourly_readings(traffic, stores)
         .groupBy(*COUNTER_DAY)
         .agg(F.sum("quantity").alias("visitors"), F.count_if(is_opening_hour()).alias("hours"))
     )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, money_total, ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.partitioning import gathered_by
-from tillhouse.operators.sales import PURCHASE, bill_stores, couponed_lines, store_bill_days
+from tillhouse.operators.sales import PURCHASE, bill_stores, couponed_lines, in_listed_stores, store_bill_days
 from tillhouse.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, MONEY, TEXT, TableSpec
 
 SALES_CUBE = TableSpec(
@@ -120,9 +119,21 @@ def store_ranking(stores: DataFrame, bills_head: DataFrame, bills_item: DataFram
 def like_for_like(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """The chain's change in revenue from the month before, split into comparable stores, openings and closings.
 
-    A store is comparable if it has lines in both months. Their growth is split further into more
-    bills and larger bills. There is one row per month with lines.
+    A store is comparable if it has lines in both months and was open through both: its headers begin no
+    later than the chain's in the earlier month, and end no earlier than the chain's in the later one.
+    Comparable growth is split further into more bills and larger bills. ``opened_revenue`` is what stores
+    that opened meanwhile added, and ``closed_revenue`` what the remaining ones lost, so the three parts
+    make up the whole change. There is one row per month with lines.
     """
+    headers = in_listed_stores(bills_head.where("calday IS NOT NULL"), stores)
+    spans = headers.groupBy("plant", _sale_month()).agg(F.min("calday").alias("since"), F.max("calday").alias("until"))
+    store, chain = Window.partitionBy("plant"), Window.partitionBy("sale_month")
+    open_months = spans.select(
+        "plant",
+        "sale_month",
+        (F.min("since").over(store) <= F.min("since").over(chain)).alias("open_at_start"),
+        (F.max("until").over(store) >= F.max("until").over(chain)).alias("open_at_end"),
+    )
     months = (
         bills_item.where("calday IS NOT NULL")
         .groupBy("billnum", _sale_month())
@@ -130,11 +141,15 @@ def like_for_like(stores: DataFrame, bills_head: DataFrame, bills_item: DataFram
         .join(bill_stores(stores, bills_head), "billnum")
         .groupBy("plant", "sale_month")
         .agg(money_total("revenue").alias("revenue"), F.count("*").alias("bills"))
+        .join(open_months, ["plant", "sale_month"], "left")
     )
     before = months.selectExpr(
-        "plant", "add_months(sale_month, 1) AS sale_month", "revenue AS revenue_before", "bills AS bills_before"
+        "plant",
+        "add_months(sale_month, 1) AS sale_month",
+        *(f"{column} AS {column}_before" for column in ("revenue", "bills", "open_at_start")),
     )
-    opened, closed = F.isnull("bills_before"), F.isnull("bills")
+    closed = ~F.col("open_at_end").eqNullSafe(True)
+    opened = ~closed & ~F.col("open_at_start_before").eqNullSafe(True)
     comparable = ~opened & ~closed
 
     def summed(column: str, of_stores: Column = comparable) -> Column:
@@ -148,8 +163,8 @@ def like_for_like(stores: DataFrame, bills_head: DataFrame, bills_item: DataFram
         .agg(
             F.sum("revenue").alias("revenue"),
             money_total("revenue_before").alias("previous_revenue"),
-            summed("revenue", opened).alias("opened_revenue"),
-            summed("revenue_before", closed).alias("closed_revenue"),
+            (summed("revenue", opened) - summed("revenue_before", opened)).alias("opened_revenue"),
+            (summed("revenue_before", closed) - summed("revenue", closed)).alias("closed_revenue"),
             F.count_if(comparable).alias("comparable_stores"),
             (ratio(summed("revenue"), summed("revenue_before")) - 1).alias("like_for_like_growth"),
             (ratio(summed("bills"), summed("bills_before")) - 1).alias("bills_growth"),
@@ -163,8 +178,7 @@ def best_sellers(stores: DataFrame, bills_head: DataFrame, bills_item: DataFrame
     """The articles with the most revenue in each store and month; ties go to the smaller article."""
     lines = bills_item.dropna(subset=["billnum", "calday", "material"]).where(gross().isNotNull())
     articles = (
-        gathered_by(lines, "billnum")
-        .groupBy(*PURCHASE, _sale_month())
+        lines.groupBy(*PURCHASE, _sale_month())
         .agg(F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
         .join(bill_stores(stores, bills_head), "billnum")
         .groupBy("plant", "sale_month", "material")

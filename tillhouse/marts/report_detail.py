@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import gross, is_fixed_sum, or_zero, percent_of, ratio, total, whole_hundreds
 from tillhouse.marts.store_report import SalesTables, coupon_terms
 from tillhouse.operators.joins import attach
-from tillhouse.operators.partitioning import gathered_by
 from tillhouse.operators.sales import PURCHASE, bill_stores, keyed_by_billnum
 from tillhouse.periods import Period
 from tillhouse.schemas import BIGINT, DATE, EXACT_MONEY, INT, MONEY, TEXT, TableSpec
@@ -125,8 +124,7 @@ def corrected_report(tables: SalesTables, period: Period) -> DataFrame:
     tables = tables.posted_in(period)
     lines = tables.bills_item.where(F.isnotnull("billnum") & gross().isNotNull())
     bills = (
-        gathered_by(lines, "billnum")
-        .distinct()
+        lines.distinct()
         .groupBy("billnum")
         .agg(F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold"))
         .join(_best_offers(lines, tables.coupons, tables.promos), "billnum", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.functions.dates import COMPACT, ISO, month_start, strict_date
-from tillhouse.marts.store_report import SalesTables, bill_figures, coupon_figures, finish_report, summed
+from tillhouse.marts.store_report import SalesTables, finish_report, member_figures, summed
 from tillhouse.periods import REPORTING_START
 
 PERIOD = ["start_date", "end_date"]
@@ -44,16 +44,12 @@ def reports_for_periods(tables: SalesTables, periods: DataFrame) -> DataFrame:
     a previous day before the start. That lets the sales shrink to one row per store, day and
     previous day before they meet the periods.
     """
-
-    def with_previous_day(days: DataFrame, member: str) -> DataFrame:
-        by_day = Window.partitionBy(member, "plant").orderBy("calday")
-        return days.withColumn("previous_day", F.lag("calday").over(by_day))
-
-    bill_days = bill_figures(tables, ["calday"])
-    number_days = coupon_figures(tables, ["calday"]).groupBy("plant", "coupon_num", "calday").agg(*summed())
+    member = ["plant", "billnum", "coupon_num"]
     store_days = (
-        with_previous_day(bill_days, "billnum")
-        .unionByName(with_previous_day(number_days, "coupon_num"), allowMissingColumns=True)
+        member_figures(tables, ["calday"])
+        .groupBy(*member, "calday")
+        .agg(*summed())
+        .withColumn("previous_day", F.lag("calday").over(Window.partitionBy(*member).orderBy("calday")))
         .groupBy("plant", "calday", "previous_day")
         .agg(*summed(), F.count("billnum").alias("bills"), F.count("coupon_num").alias("numbers"))
         .withColumn("month", month_start("calday"))

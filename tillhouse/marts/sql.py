@@ -179,16 +179,31 @@ months AS (
            count(DISTINCT billnum) AS bills
     FROM store_lines WHERE calday IS NOT NULL GROUP BY ALL),
 previous AS (SELECT * REPLACE ((sale_month + INTERVAL 1 MONTH)::DATE AS sale_month) FROM months),
-opened AS (FROM months ANTI JOIN previous USING (plant, sale_month)),
-closed AS (FROM previous ANTI JOIN months USING (plant, sale_month)),
+headers AS (SELECT plant, calday FROM t_bills_head SEMI JOIN t_stores USING (plant) WHERE calday IS NOT NULL),
+trading AS (
+    SELECT DISTINCT plant, date_trunc('month', calday)::DATE AS sale_month,
+           min(calday) OVER store <= min(calday) OVER chain AS from_start,
+           max(calday) OVER store >= max(calday) OVER chain AS to_end
+    FROM headers WINDOW store AS (PARTITION BY plant), chain AS (PARTITION BY date_trunc('month', calday))),
+changes AS (
+    SELECT *, coalesce(now, 0) - coalesce(before, 0) AS change,
+           CASE WHEN NOT EXISTS (FROM trading t WHERE t.plant = c.plant AND t.sale_month = c.sale_month AND to_end)
+                     OR bills IS NULL THEN 'closed'
+                WHEN NOT EXISTS (FROM trading t WHERE t.plant = c.plant AND from_start
+                                 AND t.sale_month = c.sale_month - INTERVAL 1 MONTH)
+                     OR bills_before IS NULL THEN 'opened' END AS kind
+    FROM (SELECT plant, sale_month, m.revenue AS now, p.revenue AS before, m.bills, p.bills AS bills_before
+          FROM months m FULL JOIN previous p USING (plant, sale_month)) c),
 comparable AS (
-    SELECT sale_month, count(*) AS stores, sum(m.revenue) AS revenue_now, sum(p.revenue) AS revenue_then,
-           sum(m.bills) AS bills_now, sum(p.bills) AS bills_then
-    FROM months m JOIN previous p USING (plant, sale_month) GROUP BY sale_month)
+    SELECT sale_month, count(*) AS stores, sum(now) AS revenue_now, sum(before) AS revenue_then,
+           sum(bills) AS bills_now, sum(bills_before) AS bills_then
+    FROM changes WHERE kind IS NULL GROUP BY sale_month)
 SELECT sale_month, revenue,
        (SELECT coalesce(sum(revenue), 0) FROM previous WHERE sale_month = m.sale_month) AS previous_revenue,
-       (SELECT coalesce(sum(revenue), 0) FROM opened WHERE sale_month = m.sale_month) AS opened_revenue,
-       (SELECT coalesce(sum(revenue), 0) FROM closed WHERE sale_month = m.sale_month) AS closed_revenue,
+       (SELECT coalesce(sum(change), 0) FROM changes WHERE sale_month = m.sale_month AND kind = 'opened')
+           AS opened_revenue,
+       (SELECT coalesce(-sum(change), 0) FROM changes WHERE sale_month = m.sale_month AND kind = 'closed')
+           AS closed_revenue,
        coalesce(stores, 0) AS comparable_stores,
        {ratio_sql("revenue_now", "revenue_then")} - 1 AS like_for_like_growth,
        bills_now / bills_then - 1 AS bills_growth,

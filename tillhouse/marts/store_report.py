@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import add_known, gross, is_fixed_sum, or_zero, ratio, whole_hundreds
 from tillhouse.operators.joins import attach, range_filter
-from tillhouse.operators.sales import PURCHASE, couponed_lines, keyed_by_billnum
+from tillhouse.operators.sales import PURCHASE, couponed_articles, keyed_by_billnum, totals_with_numbers
 from tillhouse.periods import Period
 from tillhouse.schemas import (
     BIGINT,
@@ -33,6 +33,7 @@ from tillhouse.schemas import (
     TableSpec,
 )
 from tillhouse.sources.dataset import TableReader
+from tillhouse.storage.scratch import materialize
 
 REPORT = TableSpec(
     "report",
@@ -82,6 +83,15 @@ class SalesTables(NamedTuple):
         headers, coupons = self.bills_head.where(may_match("billnum")), self.coupons.where(may_match("bill"))
         return self._replace(bills_item=lines, bills_head=headers, coupons=coupons)
 
+    def narrowed_to_lines(self) -> SalesTables:
+        """Only the headers and coupons of the lines' own bills.
+
+        This pays for a few days, whose late lines stretch their range of bill numbers over weeks.
+        """
+        bills = materialize(self.bills_item.select("billnum").distinct())
+        coupons = self.coupons.join(bills.toDF("bill"), "bill", "left_semi")
+        return self._replace(bills_head=self.bills_head.join(bills, "billnum", "left_semi"), coupons=coupons)
+
 
 def report_table(period: Period) -> TableSpec:
     return replace(REPORT, name=f"report_{period.label}")
@@ -116,41 +126,25 @@ def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     )
 
 
-def _per_header(bills: DataFrame, bills_head: DataFrame) -> DataFrame:
-    """Give each row to every ``plant`` that its bill's headers name, multiplied by the number of those headers."""
-    headers = bills_head.where("plant IS NOT NULL").groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
-    return _multiplied(bills.join(headers, "billnum"))
-
+def bill_figures(tables: SalesTables, by: Sequence[str] = (), terms: DataFrame | None = None) -> DataFrame:
+    """The summed figures and ``couponed`` articles per ``plant``, ``billnum`` and the bill line columns in ``by``.
 
-def bill_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
-    """Revenue and goods before coupons: one row per ``plant``, ``billnum`` and the bill line columns in ``by``."""
-    sums = F.sum(gross()).alias("revenue"), F.sum("qty").alias("goods_sold")
-    return _per_header(tables.bills_item.groupBy("billnum", *by).agg(*sums), tables.bills_head)
-
-
-def coupon_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
-    """What coupons add to ``bill_figures``. A row has extra copies of lines and discounts, or a ``coupon_num``."""
-    numbers = keyed_by_billnum(tables.coupons).select(*PURCHASE, "coupon_num").dropna().distinct()
-    effects = coupon_terms(tables.coupons, tables.promos).unionByName(numbers, allowMissingColumns=True)
-    purchases = (
-        couponed_lines(tables.bills_item, tables.coupons)
-        .groupBy(*PURCHASE, *by)
-        .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
+    Lines are read once and summed per bill and article. These sums meet the ``coupon_terms``, which have
+    one row per key too, and are summed per bill before they meet the headers.
+    """
+    purchases = tables.bills_item.groupBy(*PURCHASE, *by).agg(
+        F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty")
     )
-    added = attach(effects, purchases, PURCHASE).select(
-        "billnum",
-        *by,
-        "coupon_num",
-        F.expr("gross * (promo_rows - 1)").alias("revenue"),
-        add_known(F.col("fixed_sum").cast(MONEY) * F.col("lines"), F.expr("gross * gross_share")).alias("discount"),
-        F.expr("qty * (promo_rows - 1)").alias("goods_sold"),
+    priced = purchases.join(coupon_terms(tables.coupons, tables.promos) if terms is None else terms, PURCHASE, "left")
+    discount = add_known(F.col("fixed_sum").cast(MONEY) * F.col("lines"), F.expr("gross * gross_share"))
+    bills = priced.groupBy("billnum", *by).agg(
+        F.expr("sum(gross * coalesce(promo_rows, 1)) AS revenue"),
+        F.sum(discount).alias("discount"),
+        F.expr("sum(qty * coalesce(promo_rows, 1)) AS goods_sold"),
+        couponed_articles(),
     )
-    return _per_header(added, tables.bills_head).drop("billnum")
-
-
-def store_figures(tables: SalesTables) -> DataFrame:
-    """Rows that add up to each ``plant``'s figures; each of its bills is named in exactly one of them."""
-    return bill_figures(tables).unionByName(coupon_figures(tables), allowMissingColumns=True)
+    headers = tables.bills_head.where("plant IS NOT NULL").groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
+    return _multiplied(bills.join(headers, "billnum"))
 
 
 def finish_report(totals: DataFrame, stores: DataFrame, traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -180,6 +174,20 @@ def finish_report(totals: DataFrame, stores: DataFrame, traffic: DataFrame, by:
     )
 
 
+def report_of_bills(bills: DataFrame, tables: SalesTables) -> DataFrame:
+    """Roll ``bill_figures`` up to the report."""
+    counted = bills.withColumn("bills_num", F.lit(1))
+    stores = totals_with_numbers(counted, tables.coupons, ["plant"], [*SUMMED, "bills_num"]).groupBy("plant")
+    totals = stores.agg(*summed("bills_num"), F.count_distinct("coupon_num").alias("goods_with_promo"))
+    return finish_report(totals, tables.stores, tables.traffic)
+
+
+def member_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per ``plant`` and ``by`` that name either a ``billnum``, once and with its figures, or a ``coupon_num``."""
+    figures = totals_with_numbers(bill_figures(tables, by), tables.coupons, ["plant", "billnum", *by], SUMMED)
+    return figures.withColumn("billnum", F.when(F.isnull("coupon_num"), F.col("billnum")))
+
+
 def store_report(tables: SalesTables, period: Period) -> DataFrame:
     """One row per store and name with lines posted in the period.
 
@@ -187,6 +195,5 @@ def store_report(tables: SalesTables, period: Period) -> DataFrame:
     in whole hundreds, ``discount`` is null for a store without any promotion, and ``traffic``
     covers all stored dates. ``corrected_report`` does without them.
     """
-    counts = F.count("billnum").alias("bills_num"), F.count_distinct("coupon_num").alias("goods_with_promo")
-    totals = store_figures(tables.posted_in(period)).groupBy("plant").agg(*summed(), *counts)
-    return finish_report(totals, tables.stores, tables.traffic)
+    tables = tables.posted_in(period)
+    return report_of_bills(bill_figures(tables), tables)

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero, ratio
-from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, readings_by_counter
+from tillhouse.operators.footfall import COUNTER, COUNTER_HOUR, hourly_readings
 from tillhouse.storage.scratch import materialize, materialize_all
 
 HELD_OUT_DATES = 2
 MIN_DATES = 4
 
-# For learning, a count is cut off at this multiple of its counter's mean, so that spikes don't stick.
-SPIKE_MULTIPLE = 4
 # The chain's pattern weighs as much as this many of a store's own visitors.
 PRIOR_VISITORS = {"hour_of_day": 5, "weekday": 100}
 
@@ -43,12 +41,12 @@ def forecast_hourly_footfall(traffic: DataFrame, stores: DataFrame) -> DataFrame
         return F.when(~F.col("held_out"), value)
 
     readings = materialize(
-        readings_by_counter(traffic, stores)
+        hourly_readings(traffic, stores)
         .withColumns({"date_rank": date_rank, "weekday": F.weekday("traffic_date")})
         .withColumns({"dates": F.max("date_rank").over(counter), "held_out": F.col("date_rank") <= HELD_OUT_DATES})
         .where(F.col("dates") >= MIN_DATES)
         .withColumn("baseline", F.avg(known(F.col("quantity"))).over(counter))
-        .withColumn("learnt", known(F.least("quantity", F.col("baseline") * SPIKE_MULTIPLE)))
+        .withColumn("learnt", known(F.col("quantity")))
     )
     factors = materialize_all(**{season: _store_factors(readings, season) for season in PRIOR_VISITORS})
     for season, factor in factors.items():

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.partitioning import gathered_by, shuffle_partitions
 from tillhouse.operators.sales import PURCHASE
-from tillhouse.session import run_together
+from tillhouse.session import run_together, shuffle_partitions
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 PAIR = ["material_a", "material_b"]
@@ -28,7 +27,7 @@ HELD_BASKETS = 4
 
 def basket_lines(bills_item: DataFrame) -> DataFrame:
     """The lines that put an article in a basket: no returns, and none without a bill or an article."""
-    return gathered_by(bills_item.where("qty > 0 AND billnum IS NOT NULL AND material IS NOT NULL"), "billnum")
+    return bills_item.where("qty > 0 AND billnum IS NOT NULL AND material IS NOT NULL")
 
 
 @dataclass(frozen=True)

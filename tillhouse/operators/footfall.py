@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import ISO, at_clock_time, clock_hour, strict_date
-from tillhouse.operators.partitioning import gathered_by
 from tillhouse.operators.sales import in_listed_stores
 
 COUNTER = ["plant", "frame_id"]
@@ -45,11 +44,6 @@ def hourly_readings(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     return valid_counts(traffic, stores).groupBy(*COUNTER_HOUR).agg(F.max("quantity").alias("quantity"))
 
 
-def readings_by_counter(traffic: DataFrame, stores: DataFrame) -> DataFrame:
-    """``hourly_readings`` for work that goes on counter by counter, which then seldom needs another shuffle."""
-    return hourly_readings(gathered_by(traffic.dropna(subset=COUNTER), *COUNTER), stores)
-
-
 def assess_messages(feed: DataFrame) -> DataFrame:
     """Add ``reading_at`` and a ``verdict`` to feed messages: no_counter, bad_time, bad_quantity or ok."""
     dated = feed.withColumn("reading_day", strict_date("traffic_date", ISO))

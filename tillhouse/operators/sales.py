@@ -1,10 +1,13 @@
 """How bill lines find their store and their coupons without being multiplied."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross
 from tillhouse.operators.joins import attach, matching
+from tillhouse.storage.scratch import materialize
 
 # A coupon applies to the lines of one article on one bill.
 PURCHASE = ["billnum", "material"]
@@ -24,6 +27,27 @@ def couponed_lines(bills_item: DataFrame, coupons: DataFrame) -> DataFrame:
     return matching(bills_item, keyed_by_billnum(coupons), PURCHASE)
 
 
+def couponed_articles() -> Column:
+    """Aggregate a bill's purchases into the list of articles with ``coupon_rows``; the range of articles bounds it."""
+    return F.collect_list(F.when(F.isnotnull("coupon_rows"), F.col("material"))).alias("couponed")
+
+
+def totals_with_numbers(bills: DataFrame, coupons: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Sum bills' ``figures`` by ``keys``, and add rows that name each ``coupon_num`` of their ``couponed`` articles.
+
+    One pass over the bills stores the sums and the few couponed purchases. Only these meet the coupon
+    numbers, in a join that can be split even if one purchase has a great many.
+    """
+    marked = bills.withColumn("material", F.explode(F.array_prepend("couponed", F.lit(None).cast("bigint"))))
+    is_total = F.isnull("material")
+    sums = (F.sum(F.when(is_total, F.col(name))).alias(name) for name in figures)
+    bill = F.when(~is_total, F.col("billnum")).alias("bill")
+    stored = materialize(marked.groupBy(*keys, bill, "material").agg(*sums))
+    purchase = ["bill", "material"]
+    numbers = attach(coupons.select(*purchase, "coupon_num").dropna(), stored.select(*keys, *purchase), purchase)
+    return stored.where(is_total).unionByName(numbers, allowMissingColumns=True).drop(*purchase)
+
+
 def bill_stores(stores: DataFrame, bills_head: DataFrame) -> DataFrame:
     """One ``plant`` per ``billnum``: the smallest listed store among the bill's headers."""
     listed = in_listed_stores(bills_head.where("billnum IS NOT NULL"), stores)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -72,6 +73,14 @@ class Period:
             months.append(Period.month_of(months[-1].end + timedelta(days=1)))
         return months
 
+    def is_covered_by(self, periods: Iterable[Period]) -> bool:
+        """Whether each of its days lies in one of the periods."""
+        first_open = self.start.toordinal()
+        for start, end in sorted((period.start.toordinal(), period.end.toordinal()) for period in periods):
+            if start <= first_open <= end:
+                first_open = end + 1
+        return first_open > self.end.toordinal()
+
     def contains(self, column: str) -> Column:
         return F.expr(f"{column} >= DATE '{self.start}' AND {column} <= DATE '{self.end}'")
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import random
 import threading
+import time
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.ordering import with_running_totals
 from tillhouse.schemas import BIGINT, BOOLEAN, LOG_CALLS, TEXT, TIMESTAMP, TableSpec
+from tillhouse.storage.filesystem import matching_paths, touch
 from tillhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,7 +39,7 @@ REFUSED_CALLS = LOG_CALLS.companion("refused")
 LOG_TYPES = ("ERROR", "INFO")
 NO_MESSAGE = "empty"
 
-# Steps that run side by side take their log numbers one after the other.
+# Steps of one process take their log numbers one after the other, and so skip none.
 _numbering = threading.Lock()
 
 
@@ -85,7 +89,7 @@ class AuditLog:
             F.lit(level == "ERROR").alias("is_error"),
             F.current_user().alias("log_user"),
         )
-        self._append(entries)
+        self._append(entries, len(messages))
 
     def logged(self, location: str, job: Callable[[], int]) -> int:
         """Run a job that returns a row count, logging its start and then its count and end, or its failure."""
@@ -108,16 +112,35 @@ class AuditLog:
         if refused:
             logger.warning("%d log calls have an illegal type; see table %s", refused, REFUSED_CALLS.name)
         numbered = with_running_totals(accepted_calls(calls), ["call_id"], entry_no=F.lit(1))
-        return AppendedCalls(self._append(numbered), refused)
+        return AppendedCalls(self._append(numbered, accepted_calls(calls).count()), refused)
+
+    def _append(self, entries: DataFrame, count: int) -> int:
+        stored_as = {
+            "log_id": F.col("entry_no") + self._reserve(count),
+            "log_timestamp": F.col("called_at"),
+            "log_msg": F.coalesce("log_message", F.lit(NO_MESSAGE)),
+        }
+        return self._table.append(entries.withColumns(stored_as))
+
+    def _reserve(self, count: int) -> int:
+        """Claim the next ``count`` numbers and return the one before them.
+
+        A claim is an empty file named after its range. Of two processes whose claims overlap, at least
+        the later one sees the other's and claims again, so numbers may be skipped but never repeat.
+        """
+        folder = f"{self._table.path}/_claims/{self._table.generation()}"
+
+        def claims() -> list[tuple[int, int]]:
+            names = (path.rpartition("/")[2] for path in matching_paths(self._warehouse.spark, f"{folder}/[0-9]*"))
+            return [(int(before), int(last)) for before, last, _ in (name.split("-") for name in names)]
 
-    def _append(self, entries: DataFrame) -> int:
         with _numbering:
-            stored_as = {
-                "log_id": F.col("entry_no") + self._last_id(),
-                "log_timestamp": F.col("called_at"),
-                "log_msg": F.coalesce("log_message", F.lit(NO_MESSAGE)),
-            }
-            return self._table.append(entries.withColumns(stored_as))
+            while True:
+                before = max((last for _, last in claims()), default=0) or self._last_id()
+                touch(self._warehouse.spark, f"{folder}/{before}-{before + count}-{uuid.uuid4().hex}")
+                if sum(start < before + count and before < last for start, last in claims()) <= 1:
+                    return before
+                time.sleep(random.random())
 
     def _last_id(self) -> int:
         """The highest number so far, read from the newest append that stored anything."""

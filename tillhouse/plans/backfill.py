@@ -1,15 +1,21 @@
 """Build the store reports of many requested periods in one job."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.requests import PERIOD, reports_for_periods, request_periods
-from tillhouse.marts.store_report import REPORT, SalesTables
+from tillhouse.marts.store_report import REPORT, SalesTables, report_table
+from tillhouse.operators.stacking import stacked
 from tillhouse.periods import Period
-from tillhouse.schemas import BIGINT, DATE, TEXT, TableSpec
+from tillhouse.plans.audit_log import AuditLog
+from tillhouse.plans.reporting import REPORT_JOB, publish_report, serving_table, store_report_rows
+from tillhouse.schemas import BIGINT, BOOLEAN, DATE, INT, MONEY, TEXT, TableSpec
+from tillhouse.session import run_together
+from tillhouse.sources.database import Database
 from tillhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -18,6 +24,8 @@ PERIOD_REPORTS = TableSpec("period_reports", {"start_date": DATE, "end_date": DA
 REFUSED_REQUESTS = TableSpec(
     "report_requests_refused", {"request_id": BIGINT, "start_date": DATE, "end_date": DATE, "status": TEXT}
 )
+_TOTALLED = {"revenue": MONEY, "discount": MONEY, "bills_num": INT}
+_READ_BACK = TableSpec("published", {"table_name": TEXT, "in_report": BOOLEAN, "served": BOOLEAN, **_TOTALLED})
 
 
 class Backfill(NamedTuple):
@@ -45,3 +53,40 @@ def backfill_reports(warehouse: Warehouse, requests: DataFrame, tables: SalesTab
         other_periods = stored.read().join(periods, PERIOD, "left_anti")
         stored.replace(other_periods.unionByName(reports_for_periods(sales, periods)))
     return Backfill(accepted.join(stored.read(), PERIOD).select("request_id", *PERIOD_REPORTS.columns), refused)
+
+
+def _publish_period(warehouse: Warehouse, period: Period, database: Database | None) -> DataFrame:
+    """Write and publish one backfilled period's own tables, and return their rows as read back."""
+    is_own = f"string(start_date) = '{period.start}' AND string(end_date) = '{period.end}'"
+    rows = warehouse.read(PERIOD_REPORTS).where(is_own)
+    AuditLog(warehouse).logged(f"{REPORT_JOB} {period.label}", partial(store_report_rows, warehouse, period, rows))
+    publish_report(warehouse, period.start, period.end, database, serving_table(period))
+    report = warehouse.read(report_table(period)).selectExpr("true AS in_report", "revenue", "discount")
+    served = warehouse.read(serving_table(period)).selectExpr("true AS served", "bills_num")
+    return stacked([report, served]).withColumn("table_name", F.lit(report_table(period).name))
+
+
+def publish_backfill(
+    warehouse: Warehouse, requests: DataFrame, tables: SalesTables | None = None, database: Database | None = None
+) -> DataFrame:
+    """Backfill, give each period its own report and serving table, and list what these hold.
+
+    The sales are read once for all periods. A period without lines gets two empty tables, and running
+    again, for all requests or some, changes no table's rows.
+    """
+    backfill_reports(warehouse, requests, tables)
+    accepted = request_periods(requests).where("status = 'ok'")
+    requested = accepted.groupBy("table_name", *PERIOD).agg(F.count("*").alias("requests"))
+    periods = [Period.of(*row) for row in requested.select(*(F.col(day).cast(TEXT) for day in PERIOD)).collect()]
+    steps = {period.label: partial(_publish_period, warehouse, period, database) for period in periods}
+    nothing = warehouse.spark.range(0).to(_READ_BACK.schema)
+    read_back = stacked([nothing, *run_together(warehouse.spark, steps).values()])
+    return (
+        requested.join(read_back, "table_name", "left")
+        .groupBy(*requested.columns)
+        .agg(
+            F.count("in_report").alias("report_rows"),
+            F.count("served").alias("serving_rows"),
+            *(F.sum(name).alias(name) for name in _TOTALLED),
+        )
+    )

@@ -1,6 +1,7 @@
-"""Store bill headers and lines distributed alike by bill number, and total their join."""
+"""Work on the bill tables of a warehouse that distributes them alike by bill number."""
 
-from functools import partial
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,55 +9,72 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross
 from tillhouse.functions.text import unpad
-from tillhouse.operators.partitioning import shuffle_partitions
-from tillhouse.schemas import MONEY
-from tillhouse.session import run_together
-from tillhouse.storage.bucketed import BucketedTable, heavy_keys
+from tillhouse.marts.store_report import SalesTables, bill_figures, coupon_terms
+from tillhouse.operators.stacking import stacked
+from tillhouse.periods import Period
+from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, MONEY
+from tillhouse.session import settings_for_block
+from tillhouse.storage.bucketed import heavy_keys
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.warehouse import Warehouse
 
+# Lets a join on bill and article use a distribution by bill alone.
+_USE_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
-class ColocatedBills(NamedTuple):
-    bills_head: BucketedTable
-    bills_item: BucketedTable
 
+class Bills(NamedTuple):
+    bills_head: DataFrame
+    bills_item: DataFrame
 
-def colocate_bills(
-    bills_head: DataFrame, bills_item: DataFrame, folder: str, name_prefix: str, buckets: int | None = None
-) -> ColocatedBills:
-    """Write both tables, rows unchanged, as new catalog tables ``<name_prefix>bills_head`` and ``..._item``.
 
-    ``buckets`` defaults to the session's number of shuffle partitions.
+@contextmanager
+def colocated_bills(warehouse: Warehouse, also_heavy: Collection = ()) -> Iterator[list[Bills]]:
+    """The numbered bills in groups that share no bill: the ordinary ones, bucket by bucket, then any heavy ones.
+
+    A bill that is heavy in one load of one table counts as heavy everywhere, so it meets all its rows.
+    The frames can be used until the block ends.
     """
-    spark = bills_head.sparkSession
-    buckets = buckets or shuffle_partitions(spark)
-    sources = {"bills_head": bills_head, "bills_item": bills_item}
-    found = run_together(spark, {name: partial(heavy_keys, rows, "billnum", buckets) for name, rows in sources.items()})
-    heavy = set().union(*found.values())
-    tables = {name: BucketedTable(spark, f"{name_prefix}{name}", f"{folder}/{name}") for name in sources}
-    run_together(
-        spark, {name: partial(table.write, sources[name], "billnum", buckets, heavy) for name, table in tables.items()}
-    )
-    return ColocatedBills(**tables)
+    headers, lines = map(warehouse.table, (BILLS_HEAD, BILLS_ITEM))
+    heavy = {*headers.heavy_keys(), *lines.heavy_keys(), *also_heavy}
+    is_heavy = F.col("billnum").isin(*heavy)
+    with (
+        headers.bucketed_rows() as header_rows,
+        lines.bucketed_rows() as line_rows,
+        settings_for_block(warehouse.spark, _USE_BUCKETS),
+    ):
+        groups = [Bills(header_rows.where(~is_heavy), line_rows.where(~is_heavy))]
+        if heavy:
+            groups.append(Bills(headers.read().where(is_heavy), lines.read().where(is_heavy)))
+        yield groups
+
 
+@contextmanager
+def colocated_bill_figures(warehouse: Warehouse, period: Period) -> Iterator[DataFrame]:
+    """The report's ``bill_figures`` without moving ordinary headers or lines: coupon terms come to their buckets."""
+    tables, buckets = SalesTables.of(warehouse), warehouse.bill_buckets()
+    with colocated_bills(warehouse, heavy_keys(tables.coupons, "bill", buckets)) as groups:
+        ordinary, *heavy = (tables._replace(**bills._asdict()).posted_in(period) for bills in groups)
+        terms = coupon_terms(ordinary.coupons, ordinary.promos).repartition(buckets, "billnum")
+        yield stacked([bill_figures(ordinary, terms=terms), *map(bill_figures, heavy)])
 
-def _joined_bills(bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
-    headers = unpad(bills_head).groupBy("billnum", "plant", "calday").agg(F.count("*").alias("copies"))
-    lines = bills_item.groupBy("billnum").agg(
+
+def _joined_bills(bills: Bills) -> DataFrame:
+    headers = unpad(bills.bills_head).groupBy("billnum", "plant", "calday").agg(F.count("*").alias("copies"))
+    lines = bills.bills_item.groupBy("billnum").agg(
         F.count("*").alias("lines"), F.sum("qty").alias("qty"), F.sum(gross()).alias("gross")
     )
     return headers.join(lines, "billnum")
 
 
-def header_day_totals(bills: ColocatedBills) -> DataFrame:
+def header_day_totals(warehouse: Warehouse) -> DataFrame:
     """Matched header and line pairs per header store and day. Ordinary bills meet without a shuffle."""
-    regular = _joined_bills(*(table.regular_rows() for table in bills))
-    heavy = _joined_bills(*(table.heavy_rows() for table in bills))
-    return (
-        regular.unionByName(heavy)
-        .groupBy("plant", "calday")
-        .agg(
-            F.sum(F.expr("copies * lines")).alias("joined_rows"),
-            F.count("*").alias("bills"),
-            F.sum(F.expr("copies * qty")).alias("goods_sold"),
-            F.sum(F.expr("copies * gross")).cast(MONEY).alias("revenue"),
+    with colocated_bills(warehouse) as groups:
+        days = stacked(map(_joined_bills, groups)).groupBy("plant", "calday")
+        return materialize(
+            days.agg(
+                F.sum(F.expr("copies * lines")).alias("joined_rows"),
+                F.count("*").alias("bills"),
+                F.sum(F.expr("copies * qty")).alias("goods_sold"),
+                F.sum(F.expr("copies * gross")).cast(MONEY).alias("revenue"),
+            )
         )
-    )

@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, finish_report, store_figures, summed
-from tillhouse.operators.joins import range_filter
+from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, finish_report, member_figures, summed
+from tillhouse.operators.joins import within_range_of
+from tillhouse.operators.stacking import stacked
 from tillhouse.periods import REPORTING_START, Period
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 _COUNTED = ("bills_num", "goods_with_promo")
@@ -18,17 +20,19 @@ _MEMBER = {"plant": TEXT, "billnum": BIGINT, "coupon_num": TEXT}
 # The state: what each bill and coupon number added in each month, and each store's totals so far.
 MONTH_MEMBERS = TableSpec("cumulative_members", {"period_end": DATE, **_MEMBER, **_FIGURES})
 RUNNING_TOTALS = TableSpec("cumulative_totals", {"period_end": DATE, "plant": TEXT, **_FIGURES})
+VISITORS_SO_FAR = TableSpec("cumulative_visitors", {"period_end": DATE, "plant": TEXT, "quantity": BIGINT})
 CUMULATIVE_REPORT = TableSpec("cumulative_report", {"period_end": DATE, **REPORT.columns})
 
 
 def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
     """The month's sums per store and bill or coupon number, counting only those not seen earlier.
 
-    What coupons add to the sums belongs to no counted member and forms one more row per store.
+    Of the earlier members, only the month's range of bills and the month's own numbers are looked at.
     """
-    current = store_figures(month_sales).withColumn("is_current", F.lit(True))
-    may_recur = F.isnull("billnum") | range_filter(month_sales.bills_item, "billnum")("billnum")
-    known = earlier.where(may_recur).select(*_MEMBER, F.lit(False).alias("is_current"))
+    current = member_figures(month_sales).withColumn("is_current", F.lit(True))
+    numbers = materialize(current.select("coupon_num").dropna().distinct())
+    may_recur = within_range_of(earlier, current, "billnum").unionByName(earlier.join(numbers, "coupon_num", "semi"))
+    known = may_recur.select(*_MEMBER, F.lit(False).alias("is_current"))
     members = (
         current.unionByName(known, allowMissingColumns=True)
         .groupBy(*_MEMBER)
@@ -42,11 +46,21 @@ def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _all_visitors(warehouse: Warehouse, traffic: DataFrame, month: Period) -> DataFrame:
+    """Rows that add up to each store's footfall of all dates, of which the months before are read as stored totals."""
+    stored, day, period_end = warehouse.table(VISITORS_SO_FAR), F.col("traffic_date"), F.col("period_end")
+    added = traffic.where(day <= month.end if month.start == REPORTING_START else month.contains("traffic_date"))
+    so_far = stacked([stored.read().where(period_end == month.start - timedelta(days=1)), added]).groupBy("plant")
+    stored.append(so_far.agg(F.sum("quantity").alias("quantity"), F.lit(month.end).alias("period_end")), month.label)
+    return stacked([stored.read().where(period_end == month.end), traffic.where(day.isNull() | (day > month.end))])
+
+
 def refresh_cumulative_report(warehouse: Warehouse, day: date | str, tables: SalesTables | None = None) -> int:
     """Add the month of ``day`` to the cumulative report and return the rows of its new state.
 
     Months must come in order from the start of reporting. Applying one again changes nothing, and
-    a refresh that stopped half way is completed by calling it again.
+    a refresh that stopped half way is completed by calling it again. A month's lines and footfall
+    count as they were when it was applied.
     """
     month = Period.month_of(day)
     members, totals, report = map(warehouse.table, (MONTH_MEMBERS, RUNNING_TOTALS, CUMULATIVE_REPORT))
@@ -64,4 +78,5 @@ def refresh_cumulative_report(warehouse: Warehouse, day: date | str, tables: Sal
     totals.append(so_far.withColumn("period_end", F.lit(month.end)), month.label)
 
     state = totals.read().where(period_end == month.end)
-    return report.append(finish_report(state, tables.stores, tables.traffic, ["period_end"]), month.label)
+    visitors = _all_visitors(warehouse, tables.traffic, month)
+    return report.append(finish_report(state, tables.stores, visitors, ["period_end"]), month.label)

@@ -5,6 +5,7 @@ readable, and ``<table>_rejects``, which holds the malformed lines unchanged.
 """
 
 import logging
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -34,7 +35,7 @@ def _file_column(spec: TableSpec) -> dict[str, DataType]:
 
 def with_origin(spec: TableSpec) -> TableSpec:
     """The stored lookup table including the column that says which file each row came from."""
-    return TableSpec(spec.name, {**_file_column(spec), **spec.columns})
+    return replace(spec, columns={**_file_column(spec), **spec.columns})
 
 
 def files_table(spec: TableSpec) -> TableSpec:

@@ -10,10 +10,10 @@ from tillhouse.functions.amounts import gross
 from tillhouse.marts.store_report import REPORT, report_table
 from tillhouse.periods import Period
 from tillhouse.plans.audit_log import LOGS
-from tillhouse.plans.fact_loads import append_window, refused_table
+from tillhouse.plans.fact_loads import append_window
 from tillhouse.plans.lookups import LookupSource
-from tillhouse.plans.monthly import FINISHED_STEPS
 from tillhouse.plans.reporting import SERVING, build_report, publish_report
+from tillhouse.plans.views import stored_tables
 from tillhouse.schemas import BIGINT, BILLS_ITEM, FACTS, LOOKUPS, MONEY, TRAFFIC
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import FactSource
@@ -21,10 +21,8 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Start the seven tables and the log afresh, and forget what earlier loads recorded about them."""
-    existing = warehouse.table_names()
-    stale = [spec for spec in (FINISHED_STEPS, *map(refused_table, FACTS)) if spec.name in existing]
-    tables = [warehouse.table(spec) for spec in (*FACTS, *LOOKUPS, LOGS, *stale)]
+    """Start the seven tables and the log afresh, and empty all that earlier jobs derived from them."""
+    tables = [warehouse.table(spec) for spec in (*FACTS, *LOOKUPS, LOGS, *stored_tables(warehouse))]
     run_together(warehouse.spark, {table.spec.name: table.recreate for table in tables})
 
 

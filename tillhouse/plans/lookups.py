@@ -5,7 +5,6 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.plans.file_loads import load_coupons, load_monthly_list
 from tillhouse.schemas import COUPONS, TableSpec
@@ -31,7 +30,7 @@ class DeliveredLookups:
         """The numbered lines of the files that have been delivered for a table so far."""
         if spec.name == COUPONS.name:
             return read_coupon_files(spark, f"{self.folder}/coupons")
-        return read_lookup_files(spark, f"{self.folder}/lookups").where(F.col("target_table") == spec.name)
+        return read_lookup_files(spark, f"{self.folder}/lookups", spec.name)
 
     def reload(self, warehouse: Warehouse, spec: TableSpec, up_to: date | None) -> int:
         lines = self.lines(warehouse.spark, spec)

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.footfall import COUNTER_DAY, assess_messages, latest_messages, usable_messages
 from tillhouse.operators.merge import apply_changes, classify_changes, with_origins
-from tillhouse.periods import Period
 from tillhouse.plans.file_loads import check_files
-from tillhouse.schemas import BIGINT, COUPONS, TEXT, TRAFFIC, TRAFFIC_FEED
+from tillhouse.schemas import BIGINT, COUPONS, TEXT, TIMESTAMP, TRAFFIC, TRAFFIC_FEED
 from tillhouse.sources.delimited import REJECT_LIMIT
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 READING_KEY = [*COUNTER_DAY, "traffic_time"]
 COUPON_KEY = ["coupon_num", "bill", "material"]
 
 TRAFFIC_CHANGES = TRAFFIC.companion("changes", origin=TEXT)
+WINNING_MESSAGES = TRAFFIC.companion("winners", sent_at=TIMESTAMP, message_id=BIGINT)
 UNUSABLE_MESSAGES = TRAFFIC_FEED.companion("unusable", verdict=TEXT)
 COUPON_CHANGES = COUPONS.companion("changes", origin=TEXT)
 KEYLESS_COUPONS = COUPONS.companion("keyless", file_name=TEXT, line_no=BIGINT)
@@ -28,22 +28,21 @@ KEYLESS_COUPONS = COUPONS.companion("keyless", file_name=TEXT, line_no=BIGINT)
 def merge_traffic(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Apply the latest usable message of each reading, and return the table with each row's origin.
 
-    Only the span of days that the feed speaks of is rewritten. A restated count is 'updated' even
-    if it is the same, since the counter has confirmed it.
+    Winning messages are remembered, so an old one that turns up in a later feed loses again. Only the
+    days that the feed speaks of are rewritten. A restated count is 'updated' even if it is the same,
+    since the counter has confirmed it.
     """
-    table, changed = warehouse.table(TRAFFIC), warehouse.table(TRAFFIC_CHANGES)
+    table, changed, remembered = map(warehouse.table, (TRAFFIC, TRAFFIC_CHANGES, WINNING_MESSAGES))
     warehouse.table(UNUSABLE_MESSAGES).replace(assess_messages(feed).where("verdict != 'ok'"))
-    winners, days = materialize_measured(
-        latest_messages(usable_messages(feed), READING_KEY), start=F.min("traffic_date"), end=F.max("traffic_date")
-    )
-    if days["start"] is None:
-        changed.recreate()
-    else:
-        window = Period(**days)
-        stored = table.read().where(window.contains("traffic_date"))
-        changes = classify_changes(stored, winners, READING_KEY)
-        changed.replace(changes.replace("unchanged", "updated", "origin"))
-        table.replace_window(apply_changes(stored, changed.read(), READING_KEY), window)
+    fresh = materialize(latest_messages(usable_messages(feed), READING_KEY))
+    days = table.partitions_of(fresh)
+    rivals = remembered.read().where(F.col("traffic_date").isin(days)).join(fresh, READING_KEY, "left_semi")
+    stored = table.read(days)
+    changes = classify_changes(stored, latest_messages(fresh.unionByName(rivals), READING_KEY), READING_KEY)
+    if changed.replace(changes.replace("unchanged", "updated", "origin")):
+        remembered.compact_if_due()
+        remembered.append(fresh.subtract(rivals.select(*fresh.columns)))
+        table.replace_partitions(apply_changes(stored, changed.read(), READING_KEY))
     return with_origins(table.read(), changed.read(), READING_KEY)
 
 
@@ -51,7 +50,7 @@ def merge_coupons(warehouse: Warehouse, lines: DataFrame, reject_limit: int = RE
     """Apply a coupon delivery, and return the table with each row's origin.
 
     Per number, bill and article, the last line of the last file by name wins. Lines that lack part
-    of that key are set aside, as are malformed ones.
+    of that key are set aside, as are malformed ones. Only the buckets of the winners' bills are rewritten.
     """
     table, changed = warehouse.table(COUPONS), warehouse.table(COUPON_CHANGES)
     delivered = check_files(warehouse, lines, COUPONS, reject_limit).readable_lines()
@@ -61,7 +60,7 @@ def merge_coupons(warehouse: Warehouse, lines: DataFrame, reject_limit: int = RE
     values = [name for name in COUPONS.columns if name not in COUPON_KEY]
     last_line = F.max(F.struct("file_name", "line_no", *values)).alias("last_line")
     winners = delivered.where(~keyless).groupBy(*COUPON_KEY).agg(last_line).select(*COUPON_KEY, "last_line.*")
-    stored = table.read()
-    changed.replace(classify_changes(stored, winners, COUPON_KEY))
-    table.replace(apply_changes(stored, changed.read(), COUPON_KEY))
+    changed.replace(classify_changes(table.read(table.partitions_of(delivered)), winners, COUPON_KEY))
+    if buckets := table.partitions_of(changed.read()):
+        table.replace_partitions(apply_changes(table.read(buckets), changed.read(), COUPON_KEY))
     return with_origins(table.read(), changed.read(), COUPON_KEY)

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -40,7 +40,6 @@ class MonthlyJob:
     lookups: LookupSource
     facts: FactSource
     load_facts: Callable[..., WindowLoad] = reload_window
-    fact_tables: Sequence[TableSpec] = FACTS
     retry_delay_seconds: float = 0
 
     def run(self, run_date: date | str, redo: str = "") -> dict[str, int]:
@@ -69,7 +68,7 @@ class MonthlyJob:
 
         return [
             {spec.name: partial(self.lookups.reload, self.warehouse, spec, day) for spec in LOOKUPS},
-            {spec.name: partial(load_fact, spec) for spec in self.fact_tables},
+            {spec.name: partial(load_fact, spec) for spec in FACTS},
             {"report": partial(build_report, self.warehouse, period.start, period.end)},
         ]
 

@@ -1,8 +1,8 @@
 """Run warehouse jobs on a folder of source tables, in a scratch warehouse, and return what they stored."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +10,16 @@ from tillhouse.marts.store_report import SalesTables, report_table
 from tillhouse.operators.stacking import stacked
 from tillhouse.periods import FIRST_PERIOD, REPORTING_START, Period
 from tillhouse.plans.audit_log import AuditLog, job_runs
-from tillhouse.plans.backfill import backfill_reports
-from tillhouse.plans.colocation import colocate_bills, header_day_totals
+from tillhouse.plans.backfill import backfill_reports, publish_backfill
+from tillhouse.plans.colocation import header_day_totals
 from tillhouse.plans.cumulative import CUMULATIVE_REPORT, refresh_cumulative_report
-from tillhouse.plans.fact_loads import append_window, loaded_days
+from tillhouse.plans.fact_loads import append_window, loaded_days, reload_window
+from tillhouse.plans.lookups import CopiedLookups
+from tillhouse.plans.maintenance import maintain_warehouse
 from tillhouse.plans.merges import merge_coupons, merge_traffic
-from tillhouse.plans.promo_versions import PROMO_HISTORY, build_promo_history
+from tillhouse.plans.promo_versions import PROMO_HISTORY, build_promo_history, promo_versions
 from tillhouse.plans.reporting import SERVING, build_report, publish_report
+from tillhouse.plans.restatement import restated_discounts
 from tillhouse.schemas import (
     BILLS_HEAD,
     BILLS_ITEM,
@@ -25,16 +28,21 @@ from tillhouse.schemas import (
     FACTS,
     LOG_CALLS,
     LOOKUP_FILE_LINES,
+    PROMOS,
     REPORT_REQUESTS,
+    STORES,
     TRAFFIC,
     TRAFFIC_FEED,
+    TableSpec,
 )
-from tillhouse.session import run_together
+from tillhouse.session import run_together, shuffle_partitions
 from tillhouse.sources.dataset import Dataset
-from tillhouse.storage.scratch import materialize, scratch_path
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 LAST_CUMULATIVE_MONTH = date(2021, 5, 1)
+FIRST_HALF_YEAR = Period.of("2020-12-01", "2021-05-31")
+MIDWINTER = Period.of("2021-01-15", "2021-02-15")
 
 
 def store_sales_mart(spark: SparkSession, data_dir: str, period: Period = FIRST_PERIOD) -> DataFrame:
@@ -97,14 +105,54 @@ def promo_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bills_colocated_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per header store and day, from copies of the bill tables bucketed by bill number."""
+    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
+    warehouse.colocate_bills(shuffle_partitions(spark))
+    copies = {spec.name: partial(warehouse.table(spec).append, data.raw(spec)) for spec in (BILLS_HEAD, BILLS_ITEM)}
+    run_together(spark, copies)
+    return header_day_totals(warehouse)
+
+
+def _append_by_month(warehouse: Warehouse, data: Dataset, loaded: Period) -> None:
+    def append_months(spec: TableSpec) -> None:
+        for month in loaded.months():
+            append_window(warehouse, data, spec, month.start, month.end, date_column=spec.date_column)
+
+    run_together(warehouse.spark, {spec.name: partial(append_months, spec) for spec in FACTS})
+
+
+def colocated_warehouse_report(spark: SparkSession, data_dir: str, loaded: Period = FIRST_HALF_YEAR) -> DataFrame:
+    """The cumulative store report, from bill tables that grew month by month distributed alike by bill number."""
+    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
+    warehouse.colocate_bills(shuffle_partitions(spark))
+    reload = CopiedLookups(data).reload
+    run_together(spark, {spec.name: partial(reload, warehouse, spec, None) for spec in (STORES, COUPONS, PROMOS)})
+    _append_by_month(warehouse, data, loaded)
+    build_report(warehouse, REPORTING_START, loaded.end)
+    return warehouse.read(report_table(Period(REPORTING_START, loaded.end)))
+
+
+def warehouse_maintenance(
+    spark: SparkSession, data_dir: str, loaded: Period = FIRST_HALF_YEAR, reloads: Sequence[Period] = (MIDWINTER,) * 2
+) -> DataFrame:
+    """The rows, units and skew of each fact table's segments, after monthly loads, reloads and a compaction."""
+    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
+    _append_by_month(warehouse, data, loaded)
+    for window in reloads:
+        loads = {spec.name: partial(reload_window, warehouse, data, spec, window.start, window.end) for spec in FACTS}
+        run_together(spark, loads)
+    return maintain_warehouse(warehouse).segments
+
+
+def backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report and serving table published for each validly requested period, with their rows and totals."""
     data = Dataset(spark, data_dir)
-    folder, prefix = scratch_path(spark, "bills"), f"scratch_{uuid4().hex}_"
-    bills = colocate_bills(data.raw(BILLS_HEAD), data.raw(BILLS_ITEM), folder, prefix)
-    try:
-        return materialize(header_day_totals(bills))
-    finally:
-        for table in bills:
-            table.unregister()
+    return publish_backfill(Warehouse.scratch(spark), data.read(REPORT_REQUESTS), SalesTables.of(data))
+
+
+def discount_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each promotion's monthly discounts by the terms in force at the time, against those by today's terms."""
+    lookup_lines, *sales = Dataset(spark, data_dir).read_all(LOOKUP_FILE_LINES, COUPONS, BILLS_ITEM)
+    return restated_discounts(materialize(promo_versions(lookup_lines)), *sales)
 
 
 def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Build the store report of a period as a table, and publish it for dashboards."""
 
+from dataclasses import replace
 from datetime import date
 
-from tillhouse.marts.store_report import REPORT, SalesTables, report_table, store_report
+from pyspark.sql import DataFrame
+
+from tillhouse.marts.store_report import REPORT, SalesTables, report_of_bills, report_table, store_report
 from tillhouse.periods import Period
 from tillhouse.plans.audit_log import AuditLog
+from tillhouse.plans.colocation import colocated_bill_figures
 from tillhouse.schemas import BIGINT, DOUBLE, INT, MONEY, TableSpec
 from tillhouse.sources.database import Database
 from tillhouse.storage.warehouse import Warehouse
@@ -16,6 +20,15 @@ _SERVING_TYPES = {MONEY: DOUBLE, BIGINT: INT}
 SERVING = TableSpec("serving", {name: _SERVING_TYPES.get(kind, kind) for name, kind in REPORT.columns.items()})
 
 
+def serving_table(period: Period) -> TableSpec:
+    """A serving table for one period alone, as backfills publish them."""
+    return replace(SERVING, name=f"{SERVING.name}_{period.label}")
+
+
+def store_report_rows(warehouse: Warehouse, period: Period, report: DataFrame) -> int:
+    return warehouse.table(report_table(period)).replace(report.sortWithinPartitions("plant", "plant_txt"))
+
+
 def build_report(warehouse: Warehouse, start: date | str, end: date | str, tables: SalesTables | None = None) -> int:
     """Write ``report_<start>_to_<end>``, replacing an earlier one, and return its number of rows.
 
@@ -25,13 +38,17 @@ def build_report(warehouse: Warehouse, start: date | str, end: date | str, table
     period = Period.of(start, end)
 
     def write_report() -> int:
-        report = store_report(tables or SalesTables.of(warehouse), period)
-        return warehouse.table(report_table(period)).replace(report.sortWithinPartitions("plant", "plant_txt"))
+        if tables or not warehouse.bill_buckets():
+            return store_report_rows(warehouse, period, store_report(tables or SalesTables.of(warehouse), period))
+        with colocated_bill_figures(warehouse, period) as bills:
+            return store_report_rows(warehouse, period, report_of_bills(bills, SalesTables.of(warehouse)))
 
     return AuditLog(warehouse).logged(REPORT_JOB, write_report)
 
 
-def publish_report(warehouse: Warehouse, start: date | str, end: date | str, database: Database | None = None) -> int:
+def publish_report(
+    warehouse: Warehouse, start: date | str, end: date | str, database: Database | None = None, to: TableSpec = SERVING
+) -> int:
     """Copy a stored report to the serving table, ordered by store, and check that no row is lost.
 
     A count that doesn't fit 32 bits fails the copy and leaves the serving table as it was. With a
@@ -41,10 +58,10 @@ def publish_report(warehouse: Warehouse, start: date | str, end: date | str, dat
     if not stored.loads():
         raise LookupError(f"table {stored.spec.name} has not been built")
     report = stored.read()
-    served = warehouse.table(SERVING).replace(report.orderBy("plant", "plant_txt"))
+    served = warehouse.table(to).replace(report.orderBy("plant", "plant_txt"))
     if database:
-        database.replace(SERVING, warehouse.read(SERVING))
-        served = database.scan(SERVING).count()
+        database.replace(to, warehouse.read(to))
+        served = database.scan(to).count()
     expected = report.count()
     if served != expected:
         raise RuntimeError(f"the serving table has {served} rows, but {stored.spec.name} has {expected}")

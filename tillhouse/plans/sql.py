@@ -107,3 +107,51 @@ SELECT start_call_id, log_user, log_location, started_at, ended_at,
        split_part(inserted, ' ', 1)::BIGINT AS rows_inserted, errors,
        CASE WHEN errors > 0 THEN 'failed' WHEN ended_at IS NOT NULL THEN 'finished' ELSE 'open' END AS status
 FROM runs"""
+
+_LOADED_HALF_YEAR = """
+w_traffic AS (FROM t_traffic WHERE coalesce(length(plant), 0) <= 4
+                              AND traffic_date BETWEEN '2020-12-01' AND '2021-05-31'),
+w_bills_head AS (FROM t_bills_head WHERE coalesce(length(plant), 0) <= 4
+                                    AND calday BETWEEN '2020-12-01' AND '2021-05-31'),
+w_bills_item AS (FROM bills_item WHERE calday BETWEEN '2020-12-01' AND '2021-05-31')"""
+
+COLOCATED_WAREHOUSE_REPORT_SQL = f"""{WITH_TABLES}, {_LOADED_HALF_YEAR},
+w_stores AS (FROM t_stores), w_coupons AS (FROM t_coupons), w_promos AS (FROM t_promos)
+{store_report_sql("'2021-01-01'", "'2021-05-31'", "w_", "w_bills_item")}"""
+
+WAREHOUSE_MAINTENANCE_SQL = f"""{WITH_TABLES}, {_LOADED_HALF_YEAR},
+placed AS (
+    SELECT table_name, coalesce((k % 8 + 8) % 8, 0) AS segment, units, true AS is_row
+    FROM (SELECT 'traffic' AS table_name, traffic_date - DATE '1970-01-01' AS k, quantity AS units FROM w_traffic
+          UNION ALL SELECT 'bills_head', billnum, NULL FROM w_bills_head
+          UNION ALL SELECT 'bills_item', billnum, qty FROM w_bills_item)),
+totals AS (
+    SELECT table_name, segment::INT AS segment, count(is_row) AS row_count, sum(units)::BIGINT AS units
+    FROM (FROM (VALUES ('traffic'), ('bills_head'), ('bills_item')) names(table_name), range(8) every(segment))
+    LEFT JOIN placed USING (table_name, segment) GROUP BY ALL)
+SELECT *, 100 * stddev_samp(row_count) OVER whole / nullif(avg(row_count) OVER whole, 0) AS skew_coefficient
+FROM totals WINDOW whole AS (PARTITION BY table_name)"""
+
+BACKFILL_PUBLISH_SQL = f"""
+SELECT table_name, p.start_date, p.end_date, requests,
+       count(bills_num) AS report_rows, count(bills_num) AS serving_rows,
+       sum(revenue) AS revenue, sum(discount) AS discount, sum(bills_num)::BIGINT AS bills_num
+FROM (SELECT table_name, start_date, end_date, count(*) AS requests, min(request_id) AS request_id
+      FROM ({REPORT_REQUEST_PERIODS_SQL}) WHERE status = 'ok' GROUP BY ALL) p
+LEFT JOIN ({MART_FOR_REQUESTS_SQL}) USING (request_id) GROUP BY ALL"""
+
+DISCOUNT_RESTATEMENT_SQL = f"""{WITH_TABLES},
+history AS MATERIALIZED ({PROMO_HISTORY_SQL})
+SELECT date_trunc('month', calday)::DATE AS sale_month, c.coupon_promo, count(*) AS redemptions,
+       count(*) - count(old.version_no) AS unlisted_then, count(*) - count(new.version_no) AS unlisted_now,
+       coalesce(sum(if(old.promo_type = 1, old.discount, (old.discount // 100) * gross)), 0)::DECIMAL(38, 2)
+           AS discount_then,
+       coalesce(sum(if(new.promo_type = 1, new.discount, (new.discount // 100) * gross)), 0)::DECIMAL(38, 2)
+           AS discount_now,
+       (discount_now - discount_then)::DECIMAL(38, 2) AS restated
+FROM lines
+JOIN (SELECT DISTINCT bill AS billnum, material, coupon_promo FROM t_coupons) c USING (billnum, material)
+LEFT JOIN history old ON old.coupon_promo = c.coupon_promo AND calday >= old.valid_from
+                     AND calday < coalesce(old.valid_to, 'infinity')
+LEFT JOIN (FROM history WHERE valid_to IS NULL) new ON new.coupon_promo = c.coupon_promo
+WHERE calday IS NOT NULL AND gross IS NOT NULL AND c.coupon_promo IS NOT NULL GROUP BY 1, 2"""

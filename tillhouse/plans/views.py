@@ -1,23 +1,20 @@
-"""Make stored tables and delivered files available to Spark SQL under their names."""
+"""Find the stored tables, and make them available to Spark SQL under their names."""
 
 import re
 
-from pyspark.sql import SparkSession
-
 from tillhouse.marts.daily import DAILY_REPORT
 from tillhouse.marts.store_report import report_table
 from tillhouse.periods import Period
 from tillhouse.plans.audit_log import LOGS
 from tillhouse.plans.backfill import PERIOD_REPORTS, REFUSED_REQUESTS
-from tillhouse.plans.cumulative import CUMULATIVE_REPORT
+from tillhouse.plans.cumulative import CUMULATIVE_REPORT, MONTH_MEMBERS, RUNNING_TOTALS, VISITORS_SO_FAR
 from tillhouse.plans.fact_loads import refused_table
 from tillhouse.plans.file_loads import files_table, rejects_table
-from tillhouse.plans.lookups import DeliveredLookups
+from tillhouse.plans.merges import COUPON_CHANGES, KEYLESS_COUPONS, TRAFFIC_CHANGES, UNUSABLE_MESSAGES, WINNING_MESSAGES
 from tillhouse.plans.monthly import FINISHED_STEPS
 from tillhouse.plans.promo_versions import PROMO_HISTORY
-from tillhouse.plans.reporting import SERVING
-from tillhouse.schemas import FACTS, LOOKUPS
-from tillhouse.sources.delimited import external_table
+from tillhouse.plans.reporting import SERVING, serving_table
+from tillhouse.schemas import FACTS, LOOKUPS, TableSpec
 from tillhouse.storage.warehouse import Warehouse
 
 _TABLES = {
@@ -31,29 +28,32 @@ _TABLES = {
         SERVING,
         PERIOD_REPORTS,
         REFUSED_REQUESTS,
-        CUMULATIVE_REPORT,
+        *(CUMULATIVE_REPORT, MONTH_MEMBERS, RUNNING_TOTALS, VISITORS_SO_FAR),
+        *(TRAFFIC_CHANGES, WINNING_MESSAGES, UNUSABLE_MESSAGES, COUPON_CHANGES, KEYLESS_COUPONS),
         DAILY_REPORT,
         PROMO_HISTORY,
         LOGS,
         FINISHED_STEPS,
     )
 }
-_REPORT_NAME = re.compile(r"report_([0-9]{8}_to_[0-9]{8})")
+_PERIOD_TABLES = {"report": report_table, "serving": serving_table}
+_PERIOD_NAME = re.compile(r"(report|serving)_([0-9]{8}_to_[0-9]{8})")
 
 
-def register_warehouse(warehouse: Warehouse) -> list[str]:
-    """Create a temporary view of each table that the loads and report jobs have written; return their names."""
-    registered = []
+def stored_tables(warehouse: Warehouse) -> list[TableSpec]:
+    """The tables that the loads, merges and report jobs have written. Streams keep their own."""
+    specs = []
     for name in warehouse.table_names():
-        report = _REPORT_NAME.fullmatch(name)
-        spec = report_table(Period.from_label(report[1])) if report else _TABLES.get(name)
-        if spec:
-            warehouse.read(spec).createOrReplaceTempView(name)
-            registered.append(name)
-    return registered
+        if of_period := _PERIOD_NAME.fullmatch(name):
+            specs.append(_PERIOD_TABLES[of_period[1]](Period.from_label(of_period[2])))
+        elif name in _TABLES:
+            specs.append(_TABLES[name])
+    return specs
 
 
-def register_deliveries(spark: SparkSession, deliveries: DeliveredLookups) -> None:
-    """Create typed views ``coupons_ext``, ``stores_ext`` and so on over the well-formed lines of delivered files."""
-    for spec in LOOKUPS:
-        external_table(deliveries.lines(spark, spec), spec).createOrReplaceTempView(f"{spec.name}_ext")
+def register_warehouse(warehouse: Warehouse) -> list[str]:
+    """Create a temporary view of each of the ``stored_tables``; return their names."""
+    specs = stored_tables(warehouse)
+    for spec in specs:
+        warehouse.read(spec).createOrReplaceTempView(spec.name)
+    return [spec.name for spec in specs]

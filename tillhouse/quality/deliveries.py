@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import or_zero, total
+from tillhouse.functions.amounts import total
 from tillhouse.operators.joins import attach
 from tillhouse.schemas import COUPONS, TableSpec
 from tillhouse.sources.delimited import REJECT_LIMIT, STRICT, file_verdicts, parse_lines
@@ -11,11 +11,11 @@ from tillhouse.sources.files import COUPON_FILE_KEY, LOOKUP_FILE_KEY
 from tillhouse.storage.scratch import materialize
 
 
-def coupon_file_summary(lines: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
-    """Per file: its lines, whether a tolerant load would take it, and its distinct promotions and bills."""
+def coupon_file_summary(parsed: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
+    """Per file of parsed lines: their number, whether a tolerant load would take it, and its promotions and bills."""
     well_formed = F.col("well_formed")
     files = file_verdicts(
-        parse_lines(lines, COUPONS),
+        parsed,
         COUPON_FILE_KEY,
         reject_limit,
         F.count_distinct(F.when(well_formed, F.col("coupon_promo"))).alias("promos_seen"),
@@ -57,6 +57,6 @@ def list_changes(lookup_lines: DataFrame, spec: TableSpec) -> DataFrame:
         "good_lines",
         "malformed_lines",
         "readable",
-        or_zero(F.expr("good_lines - kept")).alias("added_rows"),
-        or_zero(F.expr("rows_before - kept")).alias("removed_rows"),
+        F.expr("if(readable, good_lines - coalesce(kept, 0), 0) AS added_rows"),
+        F.expr("if(readable, rows_before - coalesce(kept, 0), 0) AS removed_rows"),
     )

@@ -29,6 +29,7 @@ from tillhouse.schemas import (
     TableSpec,
 )
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.external import declare_file_table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -103,8 +104,13 @@ def traffic_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered coupon file's line counts, and whether it stays under the reject limit."""
-    return coupon_file_summary(Dataset(spark, data_dir).read(COUPON_FILE_LINES))
+    """Each delivered coupon file's line counts, and whether it stays under the reject limit.
+
+    The files stay on offer to Spark SQL, unloaded, as the typed view ``delivered_coupons``.
+    """
+    Dataset(spark, data_dir).read(COUPON_FILE_LINES).createOrReplaceTempView("delivered_coupon_text")
+    declare_file_table(spark, "delivered_coupons", "delivered_coupon_text", COUPONS)
+    return coupon_file_summary(spark.table("delivered_coupons_lines"))
 
 
 def coupon_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,19 +26,39 @@ def _skew_coefficient(rows: str) -> str:
     return f"try_divide(100 * stddev_samp({rows}), avg({rows})) AS skew_coefficient"
 
 
-def _placed(tables: Mapping[str, DataFrame], keys: Mapping[str, str], segments: int) -> DataFrame:
-    """Each row's ``key`` and ``segment``, plus one placeholder per segment so that empty ones show.
+def _placed(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, str], segments: int, units: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Each row's ``key``, ``segment`` and ``units``, plus one placeholder per segment so that empty ones show.
 
     The segment is the key's remainder, 0 for null; a date counts its days from 1970-01-01.
     """
 
-    def place(rows: DataFrame, column: str) -> DataFrame:
+    def place(rows: DataFrame, column: str, amount: str) -> DataFrame:
         key = F.unix_date(column) if rows.schema[column].dataType == DATE else F.col(column)
         segment = or_zero(F.pmod(key, F.lit(segments))).cast("int")
-        placed = rows.select(segment.alias("segment"), key.cast("bigint").alias("key"), F.lit(True).alias("is_row"))
-        return placed.union(rows.sparkSession.range(segments, numPartitions=1).selectExpr("int(id)", "NULL", "false"))
+        placed = rows.select(segment, key.cast("bigint"), F.expr(f"bigint({amount})"), F.lit(True))
+        empty = rows.sparkSession.range(segments, numPartitions=1).selectExpr("int(id)", "NULL", "NULL", "false")
+        return placed.union(empty).toDF("segment", "key", "units", "is_row")
+
+    return per_table({name: place(rows, keys[name], (units or {}).get(name, "NULL")) for name, rows in tables.items()})
 
-    return per_table({name: place(rows, keys[name]) for name, rows in tables.items()})
+
+def segment_totals(
+    tables: Mapping[str, DataFrame],
+    units: Mapping[str, str],
+    keys: Mapping[str, str] = DISTRIBUTION_KEYS,
+    segments: int = CLUSTER_SIZES[0],
+) -> DataFrame:
+    """Per table and segment: its rows, the sum of the table's ``units`` column if any, and the table's skew."""
+    totals = (
+        _placed(tables, keys, segments, units)
+        .groupBy("table_name", "segment")
+        .agg(F.count_if("is_row").alias("row_count"), F.sum("units").alias("units"))
+    )
+    table = Window.partitionBy("table_name")
+    skew = ratio(100 * F.stddev_samp("row_count").over(table), F.avg("row_count").over(table))
+    return totals.withColumn("skew_coefficient", skew)
 
 
 def segment_counts(

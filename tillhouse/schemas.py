@@ -20,6 +20,8 @@ AMOUNT = T.DecimalType(17, 2)
 MONEY = T.DecimalType(38, 2)
 EXACT_MONEY = T.DecimalType(38, 4)
 
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -27,16 +29,22 @@ class TableSpec:
 
     ``CharType(n)`` declares text of at most n characters; it is stored as a plain string without
     padding. ``date_column`` dates the rows for window loads, and ``by_day`` stores one folder per
-    date so that a query on a period opens no other files. ``free_text`` marks a source whose text
-    isn't padded, so that its trailing blanks count.
+    date so that a query on a period opens no other files. ``bucket`` is instead a SQL expression that
+    gives each row's folder. ``free_text`` marks a source whose text isn't padded, so that its trailing
+    blanks count.
     """
 
     name: str
     columns: Mapping[str, T.DataType]
     date_column: str | None = None
     by_day: bool = False
+    bucket: str | None = None
     free_text: bool = False
 
+    @property
+    def partition_column(self) -> str | None:
+        return self.date_column if self.by_day else self.bucket and BUCKET
+
     @property
     def widths(self) -> dict[str, int]:
         return {name: kind.length for name, kind in self.columns.items() if isinstance(kind, T.CharType)}
@@ -98,6 +106,8 @@ COUPONS = TableSpec(
         "material": BIGINT,
         "bill": BIGINT,
     },
+    # Bill numbers rise with time, so a delivery of recent coupons touches few runs of a million bills.
+    bucket="pmod(bill div 1000000, 4096)",
 )
 PROMOS = TableSpec(
     "promos",
@@ -110,6 +120,7 @@ PROMOS = TableSpec(
     },
 )
 PROMO_TYPES = TableSpec("promo_types", {"promo_type": INT, "promo_txt": T.CharType(50)})
+PROMO_PERIODS = TableSpec("promo_periods", {"coupon_promo": T.CharType(40), "first_day": DATE, "last_day": DATE})
 
 _FILE_LINE = {"line_no": INT, "line_text": TEXT}
 COUPON_FILE_LINES = TableSpec("coupon_file_lines", {"file_name": TEXT, **_FILE_LINE}, free_text=True)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_ACTIONS_AT_ONCE = 12
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,12 +36,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings_for_block(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run a few independent actions at once; wait for all, then raise the first failure if any."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    """Run independent actions, a few at once; wait for all, then raise the first failure if any."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: outcome.result() for name, outcome in running.items()}

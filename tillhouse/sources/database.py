@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
@@ -23,13 +25,13 @@ DEFAULT_SLICES = 8
 def slice_conditions(spec: TableSpec, window: Period, slices: int) -> list[str]:
     """At most ``slices`` SQL conditions that together select each row of the window exactly once.
 
-    The window is cut into runs of days. So that a peak day isn't left to one connection, each run
-    is shared out further by the remainder of the table's first integer column.
+    The window is cut into runs of days. Only if there are more slices than days is each day shared
+    out further, by the remainder of the table's first integer column; the database then reads it repeatedly.
     """
     if slices < 1:
         raise ValueError("at least one slice is needed")
     key = next((name for name, kind in spec.columns.items() if isinstance(kind, IntegralType)), None)
-    runs = min(window.days, int(slices**0.5) if key else slices)
+    runs = min(window.days, slices)
     cuts = [window.start + timedelta(days=window.days * run // runs) for run in range(runs + 1)]
     day = spec.date_column
     by_day = [f"{day} >= {{d '{first}'}} AND {day} < {{d '{after}'}}" for first, after in pairwise(cuts)]
@@ -84,9 +86,37 @@ class Database:
         return materialize(self.scan(spec, window))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a remote table's rows. An existing table keeps its definition; a missing one is created."""
-        writer = spec.conform(rows).write.options(truncate=True, numPartitions=self.slices)
-        writer.jdbc(self.url, self._table_name(spec), "overwrite", dict(self.properties))
+        """Replace a remote table's rows. An existing table keeps its definition; a missing one is created.
+
+        Tasks fill a staging table, and one transaction then moves its rows over. Readers see the old
+        rows or the new ones, and a failure leaves the old.
+        """
+        target, properties, rows = self._table_name(spec), dict(self.properties), spec.conform(rows)
+        staging = f"{target}_{uuid4().hex[:8]}"
+        nothing = self.spark.range(0).to(rows.schema)
+        nothing.write.jdbc(self.url, target, "ignore", properties)
+        spelt = {name.lower(): name for name in self.spark.read.jdbc(self.url, target, properties=properties).columns}
+        nothing.write.jdbc(self.url, staging, "error", properties)
+        with closing(self._connect()) as connection:
+            quote, statement = connection.getMetaData().getIdentifierQuoteString(), connection.createStatement()
+            columns = ", ".join(f"{quote}{spelt[name]}{quote}" for name in spec.columns)
+            connection.setAutoCommit(False)
+            try:
+                rows.write.options(numPartitions=self.slices).jdbc(self.url, staging, "append", properties)
+                statement.executeUpdate(f"DELETE FROM {target}")
+                statement.executeUpdate(f"INSERT INTO {target} ({columns}) SELECT * FROM {staging}")
+                connection.commit()
+            finally:
+                connection.rollback()
+                statement.executeUpdate(f"DROP TABLE {staging}")
+                connection.commit()
+
+    def _connect(self):
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
 
     def _table_name(self, spec: TableSpec) -> str:
         return self.tables.get(spec.name, f"{self.schema}.{spec.name}" if self.schema else spec.name)

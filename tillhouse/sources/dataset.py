@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import unpad
 from tillhouse.periods import Period
 from tillhouse.schemas import TableSpec
+from tillhouse.storage.warehouse import Warehouse
+
+WAREHOUSE_PREFIX = "warehouse:"
 
 # A stream works off a backlog in micro-batches of about this size.
 BYTES_PER_TRIGGER = 64 * 1024**3
@@ -31,15 +34,23 @@ def _unpadded(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 class Dataset:
-    """Reads source tables with their declared schemas."""
+    """Reads source tables with their declared schemas. The folder ``warehouse:<path>`` gives a warehouse's tables."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, spec: TableSpec) -> str:
+        return f"{self.folder}/{spec.name}.parquet"
+
     def raw(self, spec: TableSpec) -> DataFrame:
         """The table exactly as stored, padding included."""
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
+        if self.folder.startswith(WAREHOUSE_PREFIX):
+            table = Warehouse(self.spark, self.folder.removeprefix(WAREHOUSE_PREFIX)).table(spec)
+            if not table.loads():
+                raise LookupError(f"the warehouse has no table {spec.name}")
+            return table.read()
+        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return _unpadded(self.raw(spec), spec)

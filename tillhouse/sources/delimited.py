@@ -10,7 +10,6 @@ so the lines are read as text and checked with column expressions instead.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +26,45 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^;"]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
-
-def _split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(line.rlike(_WELL_QUOTED), quoted_fields)
-
-
-def _field_text(field: Column) -> Column:
-    inside_quotes = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.rtrim(F.when(field.startswith('"'), inside_quotes).when(field != "", field))
-
-
-def _any(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+# The line's fields with their quotes still on, or null if its quoting is broken.
+_FIELDS = f"""CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ';')
+    WHEN line_text RLIKE r'{_WELL_QUOTED}' THEN regexp_extract_all(line_text || ';', r'({_FIELD});', 1) END"""
+
+
+def _field_text(field: str) -> str:
+    inside_quotes = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""rtrim(CASE WHEN startswith({field}, '"') THEN {inside_quotes} WHEN {field} != '' THEN {field} END)"""
+
+
+def _parsing_steps(spec: TableSpec) -> list[list[str]]:
+    """Select lists to apply in turn. They are SQL so that views can be declared with them too."""
+    texts = {name: f"{name}_text" for name in spec.columns}
+    numbers = {
+        name: f"if({texts[name]} RLIKE r'{_INTEGER}', try_cast({texts[name]} AS {kind.simpleString()}), NULL)"
+        for name, kind in spec.columns.items()
+        if isinstance(kind, IntegralType)
+    }
+    bad_numbers = [f"{texts[name]} IS NOT NULL AND {number} IS NULL" for name, number in numbers.items()]
+    too_wide = [f"length({texts[name]}) > {width}" for name, width in spec.widths.items()]
+    reason = f"""CASE WHEN line_no = 1 THEN NULL
+        WHEN fields IS NULL THEN 'quoting'
+        WHEN size(fields) != {len(texts)} THEN 'field_count'
+        WHEN {" OR ".join(["false", *bad_numbers])} THEN 'integer'
+        WHEN {" OR ".join(["false", *too_wide])} THEN 'width' END"""
+    typed = [f"{numbers.get(name, text)} AS {name}" for name, text in texts.items()]
+    return [
+        # Splitting in a generator stops later filters from repeating the regular expressions per column.
+        ["*", f"explode(array({_FIELDS})) AS fields"],
+        ["*", *(f"{_field_text(f'get(fields, {place})')} AS {text}" for place, text in enumerate(texts.values()))],
+        [f"* EXCEPT (fields, {', '.join(texts.values())})", *typed, f"{reason} AS reason"],
+        ["*", "line_no != 1 AND reason IS NULL AS well_formed"],
+    ]
+
+
+def parsing_query(lines: str, spec: TableSpec) -> str:
+    """``parse_lines`` as a SQL query on a relation."""
+    source = f"SELECT * FROM {lines}"
+    return reduce(lambda inner, step: f"SELECT {', '.join(step)} FROM ({inner})", _parsing_steps(spec), source)
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -50,21 +74,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     ``well_formed`` is true for the data lines without one. Headers are kept, with neither, so that
     a file without data lines is still seen.
     """
-    integers = {name: kind for name, kind in spec.columns.items() if isinstance(kind, IntegralType)}
-    # Splitting in a generator stops later filters from repeating the regular expressions per column.
-    split = lines.select("*", F.explode(F.array(_split_fields(F.col("line_text")))).alias("fields"))
-    texts = split.withColumns({name: _field_text(F.get("fields", place)) for place, name in enumerate(spec.columns)})
-
-    numbers = {name: F.when(F.col(name).rlike(_INTEGER), F.col(name).try_cast(kind)) for name, kind in integers.items()}
-    fault = (
-        F.when(F.isnull("fields"), "quoting")
-        .when(F.size("fields") != len(spec.columns), "field_count")
-        .when(_any([F.isnotnull(name) & F.isnull(number) for name, number in numbers.items()]), "integer")
-        .when(_any([F.length(name) > width for name, width in spec.widths.items()]), "width")
-    )
-    is_data = F.col("line_no") != 1
-    typed = texts.withColumns({"reason": F.when(is_data, fault), **numbers})
-    return typed.withColumn("well_formed", is_data & F.isnull("reason")).drop("fields")
+    return reduce(lambda rows, step: rows.selectExpr(*step), _parsing_steps(spec), lines)
 
 
 def file_verdicts(parsed: DataFrame, file_key: Sequence[str], reject_limit: int, *figures: Column) -> DataFrame:
@@ -75,8 +85,3 @@ def file_verdicts(parsed: DataFrame, file_key: Sequence[str], reject_limit: int,
         (F.count("reason") < reject_limit).alias("readable"),
         *figures,
     )
-
-
-def external_table(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """The well-formed lines as a typed table, to query delivered files without loading them."""
-    return parse_lines(lines, spec).where("well_formed").drop("line_text", "reason", "well_formed")

@@ -1,8 +1,9 @@
 """Delivered UTF-8 files as tables of numbered lines.
 
-Coupon files lie directly in their folder. A very large one may instead come in pieces, cut at line
-ends, in a folder ``file_name=<name>``; its pieces count in name order. Each monthly list has its
-own folder, ``target_table=<table>/delivered_on=<yyyy-MM-dd>``.
+Coupon files lie directly in their folder. Each monthly list has its own folder,
+``target_table=<table>/delivered_on=<yyyy-MM-dd>``, with one file or several. Every file starts with a
+header. A very large one may instead come in pieces, cut at line ends, in a folder ``file_name=<name>``;
+its pieces count in name order and only the first has a header.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -37,17 +38,25 @@ def _number_lines(scanned: DataFrame, **file_key: Column) -> DataFrame:
     """Number each file's lines from 1 without gathering a file in one task.
 
     Lines keep their order within a split, so a line's number is its place there plus the lines of
-    the file's earlier splits. The scan is stored first, which fixes those places and makes
+    the file's earlier splits. Files that share a key are numbered on, but each header is line 1.
+
+    The scan is stored first, which fixes those places and makes
     validation and loading see the same bytes even if a sender replaces a file meanwhile.
     """
     lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
     splits = lines.groupBy("piece", "split").agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy(*file_key).orderBy("piece", "split"))
+    source_file = F.regexp_replace("piece", r"(/file_name=[^/]+)/[^/]+\z", "$1")
+    starts_file = F.row_number().over(Window.partitionBy(*file_key, source_file).orderBy("piece", "split")) == 1
     shifts = splits.withColumns(file_key).select(
-        "piece", "split", *file_key, (lines_so_far - F.col("last_place")).alias("shift")
+        "piece",
+        "split",
+        *file_key,
+        (lines_so_far - F.col("last_place")).alias("shift"),
+        F.when(starts_file, F.expr("last_place - lines + 1")).alias("header_place"),
     )
     numbered = lines.join(materialize(shifts), ["piece", "split"])
-    return numbered.select(*file_key, F.expr("place + shift").alias("line_no"), "line_text")
+    return numbered.selectExpr(*file_key, "if(place = header_place, 1, place + shift) AS line_no", "line_text")
 
 
 def number_coupon_lines(scanned: DataFrame) -> DataFrame:
@@ -66,10 +75,11 @@ def stream_coupon_files(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark.readStream, folder)
 
 
-def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all monthly lists: ``target_table``, ``delivered_on``, ``line_no``, ``line_text``."""
+def read_lookup_files(spark: SparkSession, folder: str, target_table: str | None = None) -> DataFrame:
+    """The monthly lists of one table or all, as ``target_table``, ``delivered_on``, ``line_no``, ``line_text``."""
+    scanned = _scan(spark.read, folder)
     return _number_lines(
-        _scan(spark.read, folder),
+        scanned.where(F.col("piece").contains(f"/target_table={target_table}/")) if target_table else scanned,
         target_table=_folder_value("target_table"),
         delivered_on=_folder_value("delivered_on").cast("date"),
     )

@@ -1,19 +1,23 @@
 """Tables bucketed alike on one key, so that their recurring join needs no shuffle.
 
 A bucket is read by one task, so a key with a large share of the rows would stall every such join.
-The rows of such keys, and those without a key, are therefore stored in a partition of their own
-that is read as ordinary, splittable files.
+Each load therefore stores the rows of its heavy keys, and those without a key, in a folder of their
+own that is read as ordinary, splittable files.
 """
 
-from __future__ import annotations
-
-from collections.abc import Collection
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.storage.warehouse import WRITE_OPTIONS
+from tillhouse.functions.text import sql_string
+from tillhouse.schemas import TableSpec
+from tillhouse.storage.filesystem import matching_paths, qualified_uri
+from tillhouse.storage.table import WRITE_OPTIONS, Load, Table
 
 _SKETCH_SIZE = 100_000
 
@@ -25,34 +29,54 @@ def heavy_keys(rows: DataFrame, key: str, buckets: int) -> set:
     return {value for value, copies in candidates if copies * buckets > row_count}
 
 
-@dataclass(frozen=True)
-class BucketedTable:
-    """A bucketed Parquet table in the session's catalog."""
-
-    spark: SparkSession
-    name: str
-    path: str
-
-    def write(self, rows: DataFrame, key: str, buckets: int, heavy: Collection) -> None:
-        """Create the table. Tables that are to be joined need the same ``buckets`` and ``heavy`` keys."""
-        marked = rows.withColumn("is_heavy", (F.isnull(key) | F.col(key).isin(*heavy)).cast("int"))
+class BucketedTable(Table):
+    """A table whose loads are all split into the same buckets by the hash of ``key``, instead of by day."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, key: str, buckets: int):
+        super().__init__(spark, path, replace(spec, by_day=False))
+        self.key = key
+        self.buckets = buckets
+
+    def heavy_keys(self) -> set:
+        """The keys that some current load found too heavy for a bucket."""
+        patterns = [f"{self._folder(load)}/is_heavy=1" for load in self.current_loads()]
+        rows = self._scan([folder for pattern in patterns for folder in matching_paths(self.spark, pattern)])
+        return {row[0] for row in rows.select(self.key).dropna().distinct().collect()}
+
+    @contextmanager
+    def bucketed_rows(self) -> Iterator[DataFrame]:
+        """For the length of the block, the rows in the buckets, which Spark knows to be distributed by the key."""
+        loads = self.current_loads()
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.spec.schema.toDDL()}, load STRING, is_heavy INT) USING parquet"
+                f" PARTITIONED BY (load, is_heavy) CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS"
+                f" LOCATION {sql_string(self._location(self.path))}"
+            )
+            if loads:
+                self.spark.catalog.recoverPartitions(name)
+            rows = self.spark.table(name).where(F.expr("is_heavy = 0") & F.col("load").isin([x.name for x in loads]))
+            yield self._without_replaced_days(rows, loads).select(*self.spec.columns)
+
+    def _location(self, path: str) -> str:
+        """The catalog would take a relative path to lie in its own folder."""
+        return unquote(qualified_uri(self.spark, path))
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. Dropping an entry that has a location leaves its files."""
+        name = f"{self.spec.name}_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _store(self, rows: DataFrame, load: Load) -> int:
+        is_heavy = F.isnull(self.key) | F.col(self.key).isin(*heavy_keys(rows, self.key, self.buckets))
+        marked = rows.withColumns({"is_heavy": is_heavy.cast("int"), "slot": F.pmod(F.hash(self.key), self.buckets)})
         # Gathering each bucket first gives it few files; rebalancing still splits an oversized one.
-        gathered = marked.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "bucket")
-        writer = gathered.drop("bucket").write.format("parquet").options(path=self.path, **WRITE_OPTIONS)
-        writer.partitionBy("is_heavy").bucketBy(buckets, key).sortBy(key).saveAsTable(self.name)
-
-    def unregister(self) -> None:
-        """Take the table out of the catalog. Its files stay."""
-        self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name})
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop("is_heavy")
-
-    def regular_rows(self) -> DataFrame:
-        """The rows of ordinary keys, which Spark knows to be distributed by the key."""
-        return self.spark.table(self.name).where("is_heavy = 0").drop("is_heavy")
-
-    def heavy_rows(self) -> DataFrame:
-        """The rows of heavy and null keys, read by path so that many tasks share them."""
-        files = self.spark.read.schema(self.spark.table(self.name).schema).parquet(self.path)
-        return files.where("is_heavy = 1").drop("is_heavy")
+        writer = marked.hint("rebalance", "slot").drop("slot").write.format("parquet")
+        writer = writer.options(path=self._location(self._folder(load)), **WRITE_OPTIONS).partitionBy("is_heavy")
+        with self._catalog_entry() as name:
+            writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(name)
+        return self.read_load(load).count()

@@ -23,6 +23,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(resolved) or [])
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty file, unless there is one, whose name is all that it has to say."""
+    filesystem, resolved = _resolve(spark, path)
+    filesystem.createNewFile(resolved)
+
+
 class OwnFolder:
     """A new, uniquely named folder that goes away when discarded, or else when the application ends.
 

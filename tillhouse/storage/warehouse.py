@@ -1,146 +1,20 @@
-"""Warehouse tables as plain Parquet, one folder per load.
-
-Every write goes to a new folder, ``<table>/load=<number>.<scope>.<label>.<attempt>``, and counts
-once Spark has put its ``_SUCCESS`` marker there. The scope says which earlier rows the load
-replaces: none, all, or those of a date window. Stored files are never changed or removed, so a
-failed write leaves the table as it was and a job may read the table that it replaces. Appends may
-run side by side; a replacement must be the table's only writer.
-"""
+"""The tables under one folder of shared storage."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.periods import Period
-from tillhouse.schemas import TEXT, TableSpec
-from tillhouse.storage.filesystem import matching_paths
+from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, TableSpec
+from tillhouse.storage.bucketed import BucketedTable
+from tillhouse.storage.filesystem import matching_paths, touch
 from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.table import Table
 
-WRITE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
-
-_APPEND = "append"
-_FULL = "full"
-_LABEL = re.compile(r"[A-Za-z0-9_-]*")
-
-
-class Load(NamedTuple):
-    """The parts of a load folder's name."""
-
-    number: str
-    scope: str
-    label: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
-
-
-class Table:
-    """A stored table. Each write returns the number of rows that it stored.
-
-    A write with a ``label`` happens once: repeating it stores nothing and returns the first
-    write's count, which makes retried steps and replayed micro-batches harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes don't change the returned frame."""
-        loads, day = self.current_loads(), self.spec.date_column
-        rows = self._scan(loads)
-        newest_first = [load for load in reversed(loads[1:]) if load.scope != _APPEND]
-        if newest_first:
-            # A row counts unless its day was replaced by a later load than its own.
-            last_replacement = F.coalesce(
-                *(F.when(Period.from_label(load.scope).contains(day), load.name) for load in newest_first), F.lit("")
-            )
-            rows = rows.where(F.col("load") >= last_replacement)
-        return rows.select(*self.spec.columns)
-
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows that one load stored."""
-        return self._scan([load]).select(*self.spec.columns)
-
-    def append(self, rows: DataFrame, label: str = "") -> int:
-        return self._write(rows, _APPEND, label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> int:
-        return self._write(rows, _FULL, label)
-
-    def replace_window(self, rows: DataFrame, window: Period, label: str = "") -> int:
-        """Replace the window's days, also those without new rows; rows of other days are ignored."""
-        if self.spec.date_column is None:
-            raise ValueError(f"table {self.spec.name} has no date column")
-        return self._write(rows.where(window.contains(self.spec.date_column)), window.label, label)
-
-    def recreate(self) -> None:
-        """Start the table afresh: empty, with its declared schema."""
-        self.replace(self._scan([]))
-
-    def loads(self) -> list[Load]:
-        """All finished loads, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/load=*/_SUCCESS")
-        return [Load(*marker.split("/")[-2].removeprefix("load=").split(".")) for marker in markers]
-
-    def current_loads(self) -> list[Load]:
-        """The last full load and all after it."""
-        loads = self.loads()
-        return loads[max((index for index, load in enumerate(loads) if load.scope == _FULL), default=0) :]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that a retention job may remove once readers that started earlier are done."""
-        loads = self.loads()
-        current = set(self.current_loads())
-        return [self._folder(load) for load in loads if load not in current]
-
-    def has_load(self, label: str) -> bool:
-        return any(load.label == label for load in self.current_loads())
-
-    def _folder(self, load: Load) -> str:
-        return f"{self.path}/load={load.name}"
-
-    def _scan(self, loads: list[Load]) -> DataFrame:
-        schema = self.spec.schema.add("load", TEXT)
-        if not loads:
-            return self.spark.range(0).to(schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, loads))
-
-    def _write(self, rows: DataFrame, scope: str, label: str) -> int:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"label {label!r} may hold only letters, digits, '_' and '-'")
-        loads = self.current_loads()
-        for load in loads:
-            if label and load.label == label:
-                return self.read_load(load).count()
-
-        number = int(loads[-1].number) + 1 if loads else 1
-        load = Load(f"{number:010d}", scope, label, uuid.uuid4().hex[:8])
-        days = [self.spec.date_column] if self.spec.by_day else []
-        rows = self.spec.conform(rows)
-        if days:
-            # Rebalancing merges quiet days into few tasks and splits a busy day over many.
-            rows = rows.hint("rebalance", *days)
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**WRITE_OPTIONS).partitionBy(*days).parquet(self._folder(load))
-        return written.get["rows"]
+_BILL_TABLES = {BILLS_HEAD.name, BILLS_ITEM.name}
 
 
 class Warehouse:
-    """The tables under one folder of shared storage."""
+    """Hands out tables by their declared layout. It keeps no state of its own, so any session can open it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -151,8 +25,26 @@ class Warehouse:
         """An empty warehouse that lasts as long as the application, for trials and one-off queries."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def colocate_bills(self, buckets: int) -> None:
+        """Have every load, in any session, distribute bill headers and lines alike by bill number.
+
+        This must be chosen before either table is first written. Choosing the same again does nothing.
+        """
+        chosen = self.bill_buckets()
+        if buckets < 1 or chosen != buckets and (chosen or _BILL_TABLES & set(self.table_names())):
+            raise ValueError(f"the bill tables can't be stored in {buckets} buckets; their layout is chosen once")
+        touch(self.spark, f"{self.root}/_bill_buckets={buckets}")
+
+    def bill_buckets(self) -> int:
+        """The number of buckets of the bill tables, or 0 if they are stored by day."""
+        markers = matching_paths(self.spark, f"{self.root}/_bill_buckets=*")
+        return int(markers[0].rpartition("=")[2]) if markers else 0
+
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        path = f"{self.root}/{spec.name}"
+        if spec.name in _BILL_TABLES and (buckets := self.bill_buckets()):
+            return BucketedTable(self.spark, path, spec, "billnum", buckets)
+        return Table(self.spark, path, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import within_range_of
 from tillhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TRAFFIC_FEED, TableSpec
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
+from tillhouse.streaming.runner import RunningTable, StreamJob
 
 _COUNTER_COLUMNS = dict.fromkeys(COUNTER, TEXT)
 _HOUR_COLUMNS = {"traffic_date": DATE, "hour_of_day": INT}
@@ -68,8 +68,8 @@ class FeedIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(_first_deliveries(batch, self.result()))
-        self.warehouse.table(FEED_MESSAGES).append(fresh.where("verdict = 'ok'"), batch_label(batch_id))
-        self.warehouse.table(FEED_QUARANTINE).append(fresh.where("verdict != 'ok'"), batch_label(batch_id))
+        self.append(FEED_MESSAGES, fresh.where("verdict = 'ok'"), batch_id)
+        self.append(FEED_QUARANTINE, fresh.where("verdict != 'ok'"), batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(FEED_MESSAGES).unionByName(self.warehouse.read(FEED_QUARANTINE))
@@ -144,8 +144,7 @@ class CounterSessions(StreamJob):
         return self._feed.dropna(subset=COUNTER).select("message_id", *COUNTER, "sent_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(batch, self._signs.read())
-        self._signs.append(fresh.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
+        self.append(SIGNS_OF_LIFE, _first_deliveries(batch, self._signs.read()), batch_id)
         signs = self._signs.read().where(F.col("batch_id") == batch_id)
         spans = signs.selectExpr(*COUNTER, "sent_at AS first_sent_at", "sent_at AS last_sent_at", "1 AS messages")
         self._sessions.update(merge_sessions(spans), batch_id)

@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach, matching
+from tillhouse.operators.joins import attach, range_filter
 from tillhouse.operators.stacking import stacked
 from tillhouse.plans.file_loads import rejects_table, with_origin
 from tillhouse.schemas import BIGINT, COUPONS, TEXT, TableSpec
@@ -14,10 +14,11 @@ from tillhouse.sources.delimited import REJECT_LIMIT, parse_lines
 from tillhouse.sources.files import number_coupon_lines, stream_coupon_files
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
+from tillhouse.streaming.runner import RunningTable, StreamJob
 
 ARRIVED_COUPONS = TableSpec("arrived_coupons", {**with_origin(COUPONS).columns, "batch_id": BIGINT})
 ARRIVED_REJECTS = TableSpec("arrived_coupons_rejects", rejects_table(COUPONS).columns)
+SEEN_KEYS = TableSpec("promo_seen_keys", {"coupon_promo": TEXT, "coupon_num": TEXT, "bill": BIGINT, "batch_id": BIGINT})
 PROMO_COUNTS = TableSpec(
     "promo_coupon_counts",
     {"coupon_promo": TEXT, "coupon_rows": BIGINT, "coupon_numbers": BIGINT, "bills": BIGINT, "files": BIGINT},
@@ -37,16 +38,19 @@ REUSE_ALERTS = TableSpec(
 _SALTS = 64
 
 
-def _added_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What new coupons add to each promotion's counts; numbers and bills that it already had add nothing."""
+def _unseen_keys(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The coupon numbers and bills, each in a row of its own, that are new to their promotion."""
+    keys = new.selectExpr("coupon_promo", "stack(2, coupon_num, NULL, NULL, bill) AS (coupon_num, bill)")
+    keys = materialize(keys.dropna(how="all", subset=["coupon_num", "bill"]).distinct())
+    in_reach = range_filter(keys, "coupon_num")("coupon_num") | range_filter(keys, "bill")("bill")
+    return keys.subtract(seen.where(in_reach).select(*keys.columns).intersect(keys))
 
-    def unseen(column: str) -> DataFrame:
-        values = new.select("coupon_promo", column).where(F.isnotnull(column))
-        return values.subtract(matching(earlier, values, [column]).select(*values.columns))
 
+def _added_counts(new: DataFrame, unseen_keys: DataFrame) -> DataFrame:
+    """What new coupons add to each promotion's counts; numbers and bills that it already had add nothing."""
     files = new.groupBy("coupon_promo", "file_name").agg(F.count("*").alias("coupon_rows"))
     return (
-        stacked([files, unseen("coupon_num"), unseen("bill")])
+        stacked([files, unseen_keys])
         .groupBy("coupon_promo")
         .agg(
             F.sum("coupon_rows").alias("coupon_rows"),
@@ -80,16 +84,16 @@ class CouponFileIngest(StreamJob):
         return stream_coupon_files(self.warehouse.spark, self._folder)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        coupons = self.warehouse.table(ARRIVED_COUPONS)
         parsed = materialize(parse_lines(number_coupon_lines(batch), COUPONS))
         malformed = parsed.where("reason IS NOT NULL")
-        self.warehouse.table(ARRIVED_REJECTS).append(malformed, batch_label(batch_id))
+        self.append(ARRIVED_REJECTS, malformed, batch_id)
         refused = malformed.groupBy("file_name").count().where(F.col("count") >= self._reject_limit)
         accepted = attach(parsed.where("well_formed"), refused, ["file_name"], "left_anti")
-        coupons.append(accepted.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
+        self.append(ARRIVED_COUPONS, accepted, batch_id)
 
-        stored, stamp = coupons.read(), F.col("batch_id")
-        self._counts.update(_added_counts(stored.where(stamp == batch_id), stored.where(stamp < batch_id)), batch_id)
+        self.append(SEEN_KEYS, _unseen_keys(accepted, self.warehouse.read(SEEN_KEYS)), batch_id)
+        first_seen = self.warehouse.read(SEEN_KEYS).where(F.col("batch_id") == batch_id)
+        self._counts.update(_added_counts(accepted, first_seen), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -5,7 +5,7 @@ Spark's state store holds only what grows with the calendar or needs lookups by
 grows with the rows lives in Parquet, where a micro-batch reads just the range that it touches.
 
 Every write is labelled with its micro-batch, so a batch that is replayed after a failure is not
-stored twice.
+stored twice. Tables are compacted as they go, so a batch reads a bounded number of loads.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import BIGINT, TableSpec
+from tillhouse.session import settings_for_block
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.scratch import materialize, short_lived_scratch
 from tillhouse.storage.warehouse import Warehouse
@@ -33,9 +34,6 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A running table folds its micro-batches into one load once it has this many.
-COMPACT_AFTER = 32
-
 _starting = threading.Lock()
 
 
@@ -47,7 +45,8 @@ class StreamJob(ABC):
     """A stream whose progress and results are kept in a warehouse, so that it resumes where it stopped.
 
     After the warehouse, a job's constructor takes one frame for each of its ``streamed`` tables and
-    then one for each of its ``complete`` tables. The streams may come from any source.
+    then, if it has ``complete`` tables, a reader from which it takes them anew for every micro-batch.
+    The streams may come from any source.
     """
 
     name: str
@@ -61,7 +60,7 @@ class StreamJob(ABC):
     @classmethod
     def on(cls, data: Dataset, warehouse: Warehouse | None = None) -> Self:
         """The job on a folder of source tables. Without a lasting warehouse it starts from the beginning."""
-        inputs = *map(data.stream, cls.streamed), *data.read_all(*cls.complete)
+        inputs = *map(data.stream, cls.streamed), *([data] if cls.complete else [])
         return cls(warehouse or Warehouse.scratch(data.spark), *inputs)
 
     @abstractmethod
@@ -86,22 +85,22 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         # A stream copies the session's settings as it starts, so they need to hold only that long.
-        settings = self.warehouse.spark.conf
-        with _starting:
-            unset = [name for name in STATE_STORE_SETTINGS if settings.get(name, None) is None]
-            try:
-                for name in unset:
-                    settings.set(name, STATE_STORE_SETTINGS[name])
-                return writer.start()
-            finally:
-                for name in unset:
-                    settings.unset(name)
+        with _starting, settings_for_block(self.warehouse.spark, STATE_STORE_SETTINGS):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start().awaitTermination()
         return self.result()
 
+    def append(self, spec: TableSpec, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows to a table, once, with their ``batch_id`` if the table has that column."""
+        table, label = self.warehouse.table(spec), batch_label(batch_id)
+        # Only batches that can't be replayed any more are compacted.
+        if not table.has_load(label):
+            table.compact_if_due()
+            table.append(rows.withColumn("batch_id", F.lit(batch_id)), label)
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(self.warehouse.spark):
             # State is committed by reading a batch to its end. That must happen exactly once, also on a
@@ -135,9 +134,13 @@ class RunningTable:
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        if len(self._table.current_loads()) >= COMPACT_AFTER and not self._table.has_load(label):
+        if self._table.is_due_for_compaction() and not self._table.has_load(label):
             self._table.replace(self.read().withColumn("batch_id", F.lit(batch_id - 1)))
         self._table.append(rows.withColumn("batch_id", F.lit(batch_id)), label)
 
+    def rows_of_batch(self, batch_id: int) -> DataFrame:
+        """What the latest micro-batch stored, unfolded."""
+        return self._spec.conform(self._table.read().where(F.col("batch_id") == batch_id))
+
     def read(self) -> DataFrame:
         return self._spec.conform(self._fold(self._table.read()))

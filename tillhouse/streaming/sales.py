@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, ratio, total
-from tillhouse.operators.joins import attach, range_filter, within_range_of
-from tillhouse.operators.sales import in_listed_stores, store_bill_days
+from tillhouse.operators.joins import attach, matching, range_filter, within_range_of
+from tillhouse.operators.sales import bill_stores, in_listed_stores
+from tillhouse.operators.stacking import stacked
 from tillhouse.schemas import BIGINT, BILLS_HEAD, BILLS_ITEM, DATE, MONEY, STORES, TEXT, TRAFFIC, TableSpec
+from tillhouse.sources.dataset import TableReader
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import RunningTable, StreamJob, batch_label
+from tillhouse.streaming.runner import RunningTable, StreamJob
 
 DAILY_REVENUE = TableSpec(
     "store_daily_revenue",
@@ -21,12 +24,15 @@ DAILY_REVENUE = TableSpec(
         "returned_revenue": MONEY,
     },
 )
+REVENUE_LEDGER = DAILY_REVENUE.companion("ledger", billnum=BIGINT)
+_REVENUE_SUMS = ("line_rows", "revenue", "goods_sold", "returned_revenue")
 
 _LINE = {"billnum": BIGINT, "billitem": BIGINT, "material": BIGINT, "line_day": DATE, "gross": MONEY}
 _HEADER = {"billnum": BIGINT, "plant": TEXT, "head_day": DATE}
-ARRIVED_LINES = TableSpec("arrived_lines", {**_LINE, "batch_id": BIGINT})
+# Tells equal lines apart from the rows that one line got for several headers.
+_LINE_ID = {"batch_id": BIGINT, "line_no": BIGINT}
 ARRIVED_HEADERS = TableSpec("arrived_headers", _HEADER)
-LINES_ON_ARRIVAL = TableSpec("lines_on_arrival", {**_LINE, **_HEADER})
+LINES_ON_ARRIVAL = TableSpec("lines_on_arrival", {**_LINE, **_HEADER, **_LINE_ID})
 LATE_MATCHES = TableSpec("late_matches", {**_LINE, **_HEADER})
 
 # A line belongs to a header if it is posted from one day before to seven days after it.
@@ -38,36 +44,55 @@ COUNTED_BILLS = TableSpec("conversion_bills", {**_STORE_DAY, "billnum": BIGINT,
 DAILY_CONVERSION = TableSpec("daily_conversion", {**_STORE_DAY, "bills_num": BIGINT, "traffic": BIGINT})
 
 
+def _day_sums(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key, "calday").agg(*(total(name).alias(name) for name in _REVENUE_SUMS))
+
+
+def _still_waiting(entries: DataFrame) -> DataFrame:
+    return _day_sums(entries.where("plant IS NULL"), "plant", "billnum").where("line_rows > 0")
+
+
 class DailyRevenue(StreamJob):
-    """Keep each store's revenue per day current while lines stream in; a late line counts for its own day."""
+    """Keep each store's revenue per day current while lines stream in; a late line counts for its own day.
+
+    Lines whose bill has no listed store yet wait, summed per bill and day, and count once it has one.
+    Each micro-batch first makes one write to a ledger: what it books to stores, what starts to wait, and
+    the negative of what stops waiting. So a replay agrees with it even if more headers have come.
+    """
 
     name = "daily_revenue"
     streamed = (BILLS_ITEM,)
     complete = (BILLS_HEAD, STORES)
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, bills_head: DataFrame, stores: DataFrame):
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, tables: TableReader):
         super().__init__(warehouse)
         self._lines = lines
-        self._bills_head = bills_head
-        self._stores = stores
+        self._tables = tables
+        self._ledger = RunningTable(warehouse, REVENUE_LEDGER, _still_waiting)
         self._days = RunningTable.of_sums(warehouse, DAILY_REVENUE, ["plant", "calday"])
 
     def updates(self) -> DataFrame:
-        return self._lines.select("billnum", "calday", "qty", "netval", "tax")
+        lines = self._lines.dropna(subset=["billnum", "calday"]).withColumn("revenue", gross())
+        figures = "1 AS line_rows", "revenue", "qty AS goods_sold", "if(qty < 0, revenue, NULL) AS returned_revenue"
+        return lines.selectExpr("billnum", "calday", *figures)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        bills = store_bill_days(
-            self._stores,
-            within_range_of(self._bills_head, batch, "billnum"),
-            batch,
-            F.count("*").alias("line_rows"),
-            F.sum(F.when(F.col("qty") < 0, gross())).alias("returned_revenue"),
-        )
-        sums = [total(name).alias(name) for name in ("line_rows", "revenue", "goods_sold", "returned_revenue")]
-        self._days.update(bills.groupBy("plant", "calday").agg(*sums), batch_id)
+        headers = within_range_of(self._tables.read(BILLS_HEAD), batch, "billnum")
+        arrived = _day_sums(batch, "billnum").join(bill_stores(self._tables.read(STORES), headers), "billnum", "left")
+        found = self._found_since()
+        released = found.selectExpr("billnum", "calday", *(f"-{name} AS {name}" for name in _REVENUE_SUMS))
+        entries = stacked([arrived, found, released]).withColumn("billnum", F.expr("if(plant IS NULL, billnum, NULL)"))
+        self._ledger.update(_day_sums(entries, "plant", "billnum"), batch_id)
+        self._days.update(self._ledger.rows_of_batch(batch_id).where("plant IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        return _day_sums(stacked([self._days.read(), self._found_since()]), "plant")
+
+    def _found_since(self) -> DataFrame:
+        """The waiting bills that have a store by now."""
+        waiting = materialize(self._ledger.read().drop("plant"))
+        headers = within_range_of(self._tables.read(BILLS_HEAD), waiting, "billnum").join(waiting, "billnum", "semi")
+        return materialize(waiting.join(bill_stores(self._tables.read(STORES), headers), "billnum"))
 
 
 def _match(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
@@ -98,20 +123,19 @@ class BillMatching(StreamJob):
         return lines.unionByName(headers, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        lines, headers = self.warehouse.table(ARRIVED_LINES), self.warehouse.table(ARRIVED_HEADERS)
-        new_lines = batch.where("line_day IS NOT NULL").select(*_LINE)
+        new_lines = batch.where("line_day IS NOT NULL").select(*_LINE, F.monotonically_increasing_id().alias("line_no"))
         new_headers = batch.where("head_day IS NOT NULL").select(*_HEADER)
-        lines.append(new_lines.withColumn("batch_id", F.lit(batch_id)), label)
-        headers.append(new_headers, label)
+        self.append(ARRIVED_HEADERS, new_headers, batch_id)
 
         in_reach = range_filter(batch, "billnum")("billnum")
-        earlier_lines = lines.read().where(in_reach & (F.col("batch_id") < batch_id))
-        self.warehouse.table(LATE_MATCHES).append(_match(earlier_lines, new_headers), label)
-        self.warehouse.table(LINES_ON_ARRIVAL).append(_match(new_lines, headers.read().where(in_reach), "left"), label)
+        earlier = self.warehouse.read(LINES_ON_ARRIVAL).where(in_reach & (F.col("batch_id") < batch_id))
+        earlier_lines = matching(earlier, new_headers, ["billnum"]).select(*_LINE, *_LINE_ID).distinct()
+        self.append(LATE_MATCHES, _match(earlier_lines, new_headers), batch_id)
+        headers = self.warehouse.read(ARRIVED_HEADERS).where(in_reach)
+        self.append(LINES_ON_ARRIVAL, _match(new_lines, headers, "left"), batch_id)
 
     def result(self) -> DataFrame:
-        on_arrival, late = self.warehouse.read(LINES_ON_ARRIVAL), self.warehouse.read(LATE_MATCHES)
+        on_arrival, late = self.warehouse.read(LINES_ON_ARRIVAL).drop(*_LINE_ID), self.warehouse.read(LATE_MATCHES)
         key = ["billnum", "line_day"]
         waiting = attach(on_arrival.where("head_day IS NULL"), late.select(*key).distinct(), key, "left_anti")
         return on_arrival.where("head_day IS NOT NULL").unionByName(late).unionByName(waiting)
@@ -124,11 +148,11 @@ class LiveConversion(StreamJob):
     streamed = (BILLS_HEAD, TRAFFIC)
     complete = (STORES,)
 
-    def __init__(self, warehouse: Warehouse, headers: DataFrame, traffic: DataFrame, stores: DataFrame):
+    def __init__(self, warehouse: Warehouse, headers: DataFrame, traffic: DataFrame, tables: TableReader):
         super().__init__(warehouse)
         self._headers = headers
         self._traffic = traffic
-        self._stores = stores
+        self._tables = tables
         self._bills = warehouse.table(COUNTED_BILLS)
         self._days = RunningTable.of_sums(warehouse, DAILY_CONVERSION, list(_STORE_DAY))
 
@@ -139,10 +163,10 @@ class LiveConversion(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         key = [*_STORE_DAY, "billnum"]
-        listed = in_listed_stores(batch, self._stores)
+        listed = in_listed_stores(batch, self._tables.read(STORES))
         counted = within_range_of(self._bills.read(), batch, "report_day")
         fresh = listed.select(*key).dropna().distinct().join(counted, key, "left_anti")
-        self._bills.append(fresh.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
+        self.append(COUNTED_BILLS, fresh, batch_id)
 
         new_bills = self._bills.read().where(F.col("batch_id") == batch_id)
         changes = listed.drop("billnum").unionByName(new_bills, allowMissingColumns=True).groupBy(*_STORE_DAY)
