@@ -1,5 +1,7 @@
 """Each model beats its baseline on held-out data, never sees that data, and copes with odd rows."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
 
@@ -9,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
-from tests.made_up import Tables, line
+from tests.made_up import Tables, frame, line, write_tables
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.models import queries, sql
+from tillhouse.models import promo_effect, queries, sql
 from tillhouse.models.companions import companions_with_hits
 from tillhouse.models.coupon_propensity import score_coupon_use
 from tillhouse.models.footfall_forecast import forecast_hourly_footfall
@@ -19,7 +21,7 @@ from tillhouse.models.promo_effect import promotion_effects
 from tillhouse.models.queries import FIRST_TEST_DAY, LAST_KNOWN_DAY
 from tillhouse.models.sales_forecasts import forecast_article_demand, forecast_store_revenue
 from tillhouse.models.store_types import segment_stores
-from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, PROMOS, STORES, TRAFFIC
+from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, PROMO_PERIODS, PROMOS, STORES, TRAFFIC
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.scratch import materialize
 
@@ -165,13 +167,89 @@ def planted_promotions(spark, displacing: bool) -> SalesTables:
 
 @pytest.mark.parametrize(("displacing", "incremental"), [(False, 4000), (True, 0)])
 def test_a_planted_effect_is_told_from_season_price_and_displacement(spark, displacing, incremental):
-    effects = {row.coupon_promo: row for row in promotion_effects(planted_promotions(spark, displacing)).collect()}
+    periods = frame(spark, PROMO_PERIODS, [(code, date(2021, 1, 21), date(2021, 2, 9)) for code in ("REAL", "IDLE")])
+    effects = {row[0]: row for row in promotion_effects(planted_promotions(spark, displacing), periods).collect()}
     assert effects["REAL"].extra_revenue == pytest.approx(4000, abs=50)
     assert effects["REAL"].incremental_revenue == pytest.approx(incremental, abs=200)
     assert effects["IDLE"].extra_revenue == pytest.approx(0, abs=100)
 
 
-def test_promotion_effects_cover_the_promotions_that_were_redeemed(spark, data_dir):
-    effects = queries.promo_incremental_effect(spark, data_dir)
-    spans = effects.select("coupon_promo", "material", "first_day", "last_day")
-    assert_matches_sql(spans, data_dir, sql.PROMOTION_SPANS_SQL)
+def test_each_promotions_own_effect_is_found_through_noise_bulk_orders_and_changing_counters(spark, tmp_path):
+    """Made-up shoppers, half as many again from day 15 on; the promotions run on days 20 to 39.
+
+    ADDS and SWAPS each win a tenth of the shoppers for their article at 10, but SWAPS only in place of another
+    unit. LURE sells a basket of the usual size to visitors who would have bought nothing, so the number of
+    bills is no guide to the season. PLACEBO only meets a bulk order.
+    """
+    draw, tables, first = random.Random(1), defaultdict(list), date(2021, 1, 1)
+    for day_no in range(60):
+        day, running, visitors = first + timedelta(days=day_no), 20 <= day_no < 40, 1000 + 500 * (day_no >= 15)
+        tables["traffic"] += [("K1", day, "120000", str(door), visitors * door) for door in (1, 2 + day_no // 25)]
+        for visitor in range(visitors):
+            units = Counter()
+            if draw.random() < 0.5:
+                units.update({9: draw.randint(1, 3)})
+                units.update(article for article in (1, 2, 3, 4) if draw.random() < 0.1)
+                units.update({1: running and draw.random() < 0.1})
+                units.update({2: 1, 9: -1} if running and draw.random() < 0.1 else {})
+            elif running and draw.random() < 0.2:
+                units.update({4: 1, 9: 1 + (draw.random() < 0.3)})
+            units.update({3: 5000, 9: 20_000} if (day_no, visitor) == (30, 0) else {})
+            bill = day_no * 10_000 + visitor
+            tables["bills_head"].append((bill, "K1", day))
+            tables["bills_item"] += [line(bill, each, int(qty), 10 * qty, 0, day) for each, qty in (+units).items()]
+    articles = {"ADDS": 1, "SWAPS": 2, "PLACEBO": 3, "LURE": 4, "UNSOLD": 5, "ALWAYS": 9, "NEVER": 1}
+    tables["promos"] = [(code, None, 1, article, 1) for code, article in articles.items()]
+    tables["promo_periods"] = [(code, date(2021, 1, 21), date(2021, 2, 9)) for code in list(articles)[:5]]
+    tables["promo_periods"].append(("ALWAYS", first, None))
+    data_dir = write_tables(tmp_path, stores=[("K1", None)], **tables)
+
+    effects = {row.coupon_promo: row for row in queries.promo_incremental_effect(spark, data_dir).collect()}
+    for code, extra, incremental in (("ADDS", 15_000, 15_000), ("SWAPS", 15_000, 0), ("PLACEBO", 0, 0)):
+        assert effects[code].extra_revenue == pytest.approx(extra, abs=2250)
+        assert effects[code].incremental_revenue == pytest.approx(incremental, abs=3000)
+    assert effects["LURE"].extra_revenue == pytest.approx(30_000, abs=2250)
+    assert abs(effects["PLACEBO"].extra_revenue) < 2 * effects["PLACEBO"].standard_error
+    reasons = [effects[code].status for code in ("UNSOLD", "ALWAYS", "NEVER")]
+    assert reasons == ["not_sold", "always_on_offer", "never_on_offer"]
+
+
+def test_every_listed_offer_gets_an_estimate_or_a_reason(spark, data_dir):
+    effects = materialize(queries.promo_incremental_effect(spark, data_dir))
+    offered = effects.select("coupon_promo", "material", "first_day", "last_day", "units")
+    assert_matches_sql(offered, data_dir, sql.OFFERED_UNITS_SQL)
+    assert all((row.status == "ok") == (row.incremental_revenue is not None) for row in effects.collect())
+
+
+def test_a_steep_price_response_is_fitted_to_the_end_or_refused(spark, monkeypatch):
+    sales = "id / 2 AS log_price", "1e9 * exp(-4 * id) AS sold"
+    days = spark.range(2).selectExpr("1 AS material", "1D AS season", *sales)
+    assert promo_effect.price_response(days) == pytest.approx(-8, abs=1e-3)
+    monkeypatch.setattr(promo_effect, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        promo_effect.price_response(days)
+
+
+def test_sales_of_any_age_count_in_the_forecasts(spark):
+    long_ago = LAST_KNOWN_DAY - timedelta(days=400)
+    lines = [line(qty=10**6, netval=10**9, calday=long_ago)]
+    tables = Tables(spark, stores=[("K1", None)], bills_head=[(1, "K1", long_ago)], bills_item=lines)
+    assert forecast_store_revenue(*map(tables.read, (STORES, BILLS_HEAD, BILLS_ITEM)), LAST_KNOWN_DAY).first().forecast
+    assert forecast_article_demand(tables.read(BILLS_ITEM), LAST_KNOWN_DAY).first().forecast
+
+
+def test_a_spike_counts_in_full_in_the_footfall_forecast(spark):
+    mondays = [date(2021, 1, 4) + timedelta(weeks=week) for week in range(12)]
+    tables = Tables(spark, stores=[("K1", None)], traffic=[("K1", day, "090000", "F1", 0) for day in mondays[1:]])
+    tables.tables["traffic"].append(("K1", mondays[0], "090000", "F1", 1000))
+    assert forecast_hourly_footfall(tables.read(TRAFFIC), tables.read(STORES)).first().forecast == 100
+
+
+def test_the_coupon_model_learns_from_every_earlier_purchase(spark, monkeypatch):
+    days = [FIRST_TEST_DAY - timedelta(days=age) for age in (100, 50, 1, 0)]
+    lines, learnt = [line(bill, calday=day) for bill, day in enumerate(days)], []
+    lookups = {"stores": [("K1", None)], "promos": [("P1", None, 1, 7, 1)]}
+    tables = Tables(spark, bills_head=[(bill, "K1", None) for bill in range(4)], bills_item=lines, **lookups)
+    monkeypatch.setattr("tillhouse.models.coupon_propensity._fit", lambda examples: learnt.extend(examples.collect()))
+    score_coupon_use(*map(tables.read, (STORES, BILLS_HEAD, BILLS_ITEM, PROMOS, COUPONS)), FIRST_TEST_DAY)
+    assert sorted(row.billnum for row in learnt) == [0, 1, 2]

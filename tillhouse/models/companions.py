@@ -11,20 +11,20 @@ from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.sales import PURCHASE
 from tillhouse.storage.scratch import materialize
 
-# Fewer shared baskets than this are put down to chance.
+# By default, fewer shared baskets than this are put down to chance.
 MIN_SHARED_BASKETS = 3
 # A companion's general popularity weighs as much as this many of the article's own baskets.
 PRIOR_BASKETS = 60
 
 
-def recommend(baskets: Baskets, count: int) -> DataFrame:
+def recommend(baskets: Baskets, count: int, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
     """For every article, the ``count`` others most likely to be in its basket, with their ``place``.
 
     The likelihood is the share of the article's baskets that hold the other one, pulled toward the
     other one's popularity. Without shared baskets only popularity counts, so no article outside the
     most popular few could win a place that way.
     """
-    partners = shared_baskets(baskets, MIN_SHARED_BASKETS).selectExpr(
+    partners = shared_baskets(baskets, min_shared).selectExpr(
         "stack(2, material_a, material_b, baskets_b, material_b, material_a, baskets_a)"
         " AS (material, recommended, popularity)",
         "baskets_both",
@@ -41,13 +41,16 @@ def recommend(baskets: Baskets, count: int) -> DataFrame:
     return top_per_group(scored, ["material"], [F.desc("score"), "recommended"], count).drop("score")
 
 
-def companions_with_hits(bills_item: DataFrame, first_test_day: date, count: int = 5) -> DataFrame:
+def companions_with_hits(
+    bills_item: DataFrame, first_test_day: date, count: int = 5, min_shared: int = MIN_SHARED_BASKETS
+) -> DataFrame:
     """Learn companions from the baskets before ``first_test_day``, and count the later baskets that bear them out."""
     bought = basket_lines(bills_item).select(*PURCHASE).distinct()
     is_test = (F.min("calday") >= first_test_day).alias("is_test")
     split = bills_item.where("qty > 0 AND material IS NOT NULL").groupBy("billnum").agg(is_test)
     contents = materialize(bought.join(split, "billnum"))
-    companions = materialize(recommend(Baskets.from_stored(contents.where("NOT is_test").drop("is_test")), count))
+    training = Baskets.from_stored(contents.where("NOT is_test").drop("is_test"))
+    companions = materialize(recommend(training, count, min_shared))
 
     test = contents.where("is_test").drop("is_test")
     hits = (

@@ -18,7 +18,7 @@ LAST_DAYS = 10
 # Shares are pulled toward a prior share that weighs as much as this many purchases.
 PRIOR_PURCHASES = {"material": 3, "plant": 50}
 
-_FEATURES = ("article_ever", "article_last_spell", "article_last_days", "store_ever", "log_units")
+_FEATURES = ("article_ever", "article_last_spell", "article_last_days", "store_ever", "log_units", "no_history")
 
 
 def _purchases(
@@ -111,7 +111,9 @@ def score_coupon_use(
     for key, features in materialize_all(material=articles, plant=plants).items():
         purchases = purchases.join(features, [key, "spell"])
 
-    probability = _fit(purchases.where(F.col("spell").between(training["first_spell"] + 1, -1)))
+    # The first spell has no earlier ones to describe it, so the model gives it a level of its own.
+    purchases = purchases.withColumn("no_history", (F.col("spell") == training["first_spell"]).cast("double"))
+    probability = _fit(purchases.where("spell < 0"))
     probability = F.col("baseline") if probability is None else probability
     scored = purchases.where("spell = 0")
     return scored.select(*PURCHASE, "plant", "used_coupon", "baseline", probability.alias("probability"))

@@ -1,145 +1,236 @@
 """The revenue that each promotion caused, net of season, price changes and displaced sales.
 
 An article's expected units on a day are its own rate on days without a promotion, times the chain's
-bills that day (the season), times the response to that day's shelf price. What it sold beyond that
-while a promotion ran is the promotion's extra revenue. Extra units that don't show in the chain's
-units per bill were bought instead of other articles, and are charged at the chain's mean price.
+footfall that day (the season), times the response to that day's shelf price. What it sold beyond that
+while a promotion was on offer is the promotion's extra revenue. If the baskets that hold the article
+then carry fewer other units than usual, compared with the same days' other baskets, those units were
+displaced; they are charged at the chain's mean price. This supposes that nothing else changes the size
+of only those other baskets while the promotion runs.
+
+Every unit counts, but comparisons are made on a scale that is linear for ordinary purchases and
+logarithmic for bulk orders, so that one large bill can't swing an estimate.
 """
 
+from math import inf
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.articles import priced_lines
-from tillhouse.analytics.promotions import promotion_spans
 from tillhouse.functions.amounts import or_zero, ratio
 from tillhouse.marts.store_report import SalesTables
-from tillhouse.operators.joins import matching
-from tillhouse.operators.sales import in_listed_stores
-from tillhouse.storage.scratch import materialize, materialize_all
+from tillhouse.operators.footfall import COUNTER, hourly_readings
+from tillhouse.operators.joins import attach, matching
+from tillhouse.operators.sales import PURCHASE, in_listed_stores
+from tillhouse.storage.scratch import materialize, materialize_all, materialize_measured
+
+OFFER = ["coupon_promo", "material"]
+
+# The scale turns logarithmic at about this multiple of a typical bill's units.
+BULK_MULTIPLE = 10
+# The prior: a promotion displaces nothing, give or take this share of its extra revenue.
+DISPLACEMENT_SPREAD = 0.5
+
+_TOLERANCE = 1e-4
+_MAX_STEPS = 50
 
-_NEWTON_STEPS = 3
-_LONGEST_STEP = 2.0
-# In comparing basket sizes, a bill counts as at most this many units, so that bulk orders don't drown the signal.
-_LARGE_BASKET_UNITS = 30
-# The displaced share is pulled toward 0 unless its estimate is much more precise than this variance.
-_DISPLACEMENT_PRIOR_VARIANCE = 0.25
 
+def _damped(units: str, bulk: float) -> Column:
+    return F.asinh(F.expr(units) / bulk) * bulk
 
-def _running_days(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("calday", F.explode(F.sequence("first_day", "last_day")))
+
+def _season(bills_by_day: dict, tables: SalesTables) -> DataFrame:
+    """Each trading day's footfall as an index, ``season``.
+
+    Counters come and go, so days are compared only through the counters and hours that both have. Least
+    squares makes one index of these comparisons. The number of bills bridges the days that they don't reach.
+    """
+    earlier = Window.partitionBy(*COUNTER, "hour_of_day").orderBy("traffic_date")
+    comparisons = (
+        hourly_readings(tables.traffic, tables.stores)
+        .withColumns({"day_before": F.lag("traffic_date").over(earlier), "before": F.lag("quantity").over(earlier)})
+        .groupBy("traffic_date", "day_before")
+        .agg(F.sum("quantity"), F.sum("before"))
+    )
+    days = {day: place for place, day in enumerate(sorted(bills_by_day))}
+    normal = np.eye(len(days)) * 1e-4
+    moments = normal @ np.log([bills_by_day[day] for day in days])
+    for day, day_before, visitors, before in sorted(comparisons.dropna().collect()):
+        if visitors and before and day in days and day_before in days:
+            pair, weighted = [days[day], days[day_before]], np.array([1, -1]) / (1 / visitors + 1 / before)
+            normal[np.ix_(pair, pair)] += np.outer(weighted, [1, -1])
+            moments[pair] += weighted * np.log(visitors / before)
+    index = {"calday": pa.array(list(days), pa.date32()), "season": np.exp(np.linalg.solve(normal, moments))}
+    return tables.traffic.sparkSession.createDataFrame(pa.table(index))
+
+
+def _offer_days(offers: DataFrame, promo_periods: DataFrame, trading: tuple[Column, Column]) -> DataFrame:
+    """Each offer once on every day, from the first trading day to the last, that one of its periods covers."""
+    first, last = F.greatest("first_day", trading[0]), F.least("last_day", trading[1])
+    periods = promo_periods.where(F.isnotnull("first_day") & trading[0].isNotNull() & (first <= last))
+    days = periods.select("coupon_promo", F.explode(F.sequence(first, last)).alias("calday")).distinct()
+    return days.join(offers, "coupon_promo")
+
+
+def _article_sales(lines: DataFrame, bills: DataFrame, chain_days: DataFrame, bulk: float) -> DataFrame:
+    """Per article and day: its sales, and its baskets' ``gap`` in other units to the day's baskets without it."""
+    purchases = lines.groupBy(*PURCHASE, "calday").agg(F.sum("qty").alias("qty"), F.sum("gross").alias("gross"))
+    own, others = _damped("qty", bulk), _damped("bill_units - qty", bulk)
+    sales = (
+        attach(purchases, bills.drop("takings"), ["billnum", "calday"])
+        .groupBy("material", "calday")
+        .agg(
+            F.count("*").alias("baskets"),
+            F.sum("qty").alias("units"),
+            F.sum("gross").alias("revenue"),
+            F.sum(own).alias("sold"),
+            F.sum(own * own).alias("sold_squares"),
+            F.avg(others).alias("others"),
+            F.var_pop(others).alias("others_variance"),
+            F.sum(_damped("bill_units", bulk)).alias("basket_units"),
+        )
+    )
+    mean_gap = F.col("others") - ratio(F.expr("chain_units - basket_units"), F.expr("bills - baskets"))
+    mean_square = mean_gap**2 + F.col("others_variance")
+    gaps = {"gap": F.col("baskets") * mean_gap, "gap_squares": F.col("baskets") * mean_square}
+    return sales.join(chain_days, "calday").withColumns(gaps)
 
 
-def _article_days(sales: DataFrame, chain_days: DataFrame, spans: DataFrame) -> DataFrame:
+def _article_days(sales: DataFrame, season: DataFrame, offer_days: DataFrame, trading: tuple) -> DataFrame:
     """Each promoted article on each trading day, sold or not, with its last known price and running promotions."""
-    trading_days = chain_days.agg(F.collect_list("calday")).scalar()
-    articles = matching(sales, spans, ["material"]).groupBy("material")
-    articles = articles.agg(ratio(F.sum("revenue"), F.sum("units")).alias("mean_price"))
-    running = _running_days(spans).groupBy("material", "calday").agg(F.count("*").alias("promotions"))
+    articles = sales.groupBy("material").agg(ratio(F.sum("revenue"), F.sum("units")).alias("mean_price"))
+    running = offer_days.groupBy("material", "calday").agg(F.count("*").alias("promotions"))
     last_price = F.last(ratio("revenue", "units"), True).over(Window.partitionBy("material").orderBy("calday"))
     return (
-        articles.withColumn("trading_days", trading_days)
-        .select(*articles.columns, F.explode("trading_days").alias("calday"))
-        .join(chain_days.select("calday", "bills"), "calday")
+        articles.withColumn("calday", F.explode(F.sequence(*trading)))
+        .join(season, "calday")
         .join(sales, ["material", "calday"], "left")
         .join(running, ["material", "calday"], "left")
         .withColumn("price", F.coalesce(last_price, "mean_price"))
         .withColumn("log_price", F.expr("ln(price / mean_price)"))
-        .fillna(0, ["units", "promotions"])
+        .fillna(0, ["units", "sold", "sold_squares", "promotions"])
     )
 
 
-def _price_response(quiet_days: DataFrame) -> float:
-    """The price elasticity common to the articles: a Poisson fit with one rate per article, by Newton's method."""
-    elasticity = 0.0
-    for _ in range(_NEWTON_STEPS):
-        weight = f"bills * exp({elasticity}D * log_price)"
+def price_response(quiet_days: DataFrame) -> float:
+    """The price elasticity common to the articles: a Poisson fit with one rate per article and a unit normal prior.
+
+    Newton steps go on until they are tiny; one that leaves the interval known to hold the answer halves it instead.
+    """
+    elasticity, low, high = 0.0, -inf, inf
+    for _ in range(_MAX_STEPS):
+        weight = f"season * exp({elasticity}D * log_price)"
         articles = quiet_days.groupBy("material").agg(
-            F.expr("sum(units) AS units"),
-            F.expr("sum(units * log_price) AS observed"),
+            F.expr("sum(sold) AS sold"),
+            F.expr("sum(sold * log_price) AS observed"),
             F.expr(f"sum({weight} * log_price) / sum({weight}) AS mean"),
             F.expr(f"sum({weight} * log_price * log_price) / sum({weight}) AS mean_square"),
         )
-        slope, curvature = articles.selectExpr(
-            "sum(observed - units * mean)", "sum(units * (mean_square - mean * mean))"
-        ).first()
-        # A unit normal prior keeps the step finite where prices hardly moved.
+        sums = "sum(observed - sold * mean)", "sum(sold * (mean_square - mean * mean))"
+        slope, curvature = articles.selectExpr(*sums).first()
         step = ((slope or 0) - elasticity) / ((curvature or 0) + 1)
-        elasticity += min(max(step, -_LONGEST_STEP), _LONGEST_STEP)
-    return elasticity
-
-
-def _displacement_per_unit(effects: DataFrame, chain_days: DataFrame) -> float:
-    """The revenue that one extra unit takes from other articles, from how basket sizes follow the promotions."""
-    pressure = _running_days(effects).groupBy("calday").agg(F.sum(ratio("extra_units", "bills")).alias("extra"))
-    basket, extra = ratio("basket_units", "bills"), or_zero("extra")
-    unexplained = F.regr_syy(basket, extra) * (1 - F.regr_r2(basket, extra))
-    kept, variance, mean_price = (
-        chain_days.join(pressure, "calday", "left")
-        .agg(
-            F.regr_slope(basket, extra),
-            ratio(unexplained, F.regr_sxx(basket, extra) * (F.count("*") - 2)),
-            ratio(F.sum("takings"), F.sum("chain_units")),
-        )
-        .first()
+        if abs(step) < _TOLERANCE:
+            return elasticity + step
+        low, high = (elasticity, high) if step > 0 else (low, elasticity)
+        elasticity = elasticity + step if low < elasticity + step < high else (low + high) / 2
+    raise ArithmeticError(f"the price elasticity did not converge in {_MAX_STEPS} steps")
+
+
+def _evidence() -> Column:
+    """What a set of an article's days shows, as one struct."""
+    baskets = "sum(baskets) FILTER (WHERE gap IS NOT NULL)"
+    return F.struct(
+        F.expr("sum(exposure) AS exposure"),
+        F.expr("sum(sold) / sum(exposure) AS rate"),
+        F.expr("sum(sold_squares) / pow(sum(exposure), 2) AS rate_variance"),
+        F.expr(f"{baskets} AS baskets"),
+        F.expr(f"sum(gap) / {baskets} AS gap"),
+        F.expr(f"sum(gap_squares) - pow(sum(gap), 2) / {baskets} AS scatter"),
     )
-    if kept is None or variance is None:
-        return 0.0
-    trust = _DISPLACEMENT_PRIOR_VARIANCE / (_DISPLACEMENT_PRIOR_VARIANCE + variance)
-    return min(max((1 - kept) * trust, 0.0), 1.0) * mean_price
 
 
-def _chain_days(lines: DataFrame, tables: SalesTables) -> DataFrame:
-    bills = lines.groupBy("billnum", "calday").agg(F.sum("gross").alias("gross"), F.sum("qty").alias("qty"))
-    return (
-        matching(bills, in_listed_stores(tables.bills_head, tables.stores), ["billnum"])
-        .groupBy("calday")
-        .agg(
-            F.count("*").alias("bills"),
-            F.sum("gross").alias("takings"),
-            F.sum("qty").alias("chain_units"),
-            F.sum(F.least("qty", F.lit(_LARGE_BASKET_UNITS))).alias("basket_units"),
-        )
-    )
+def _displaced_revenue(mean_price: float, basket_variance: float) -> Column:
+    """The fall in other units per basket, as revenue, trusted as far as its own standard error allows."""
+    worth = F.expr("during.baskets * share") * mean_price
+    # The chain's variance counts as one more basket, so that a few equal baskets don't look certain.
+    pooled = (F.expr("quiet.scatter + during.scatter") + basket_variance) / F.expr("quiet.baskets + during.baskets - 1")
+    variance = worth**2 * pooled * F.expr("1 / quiet.baskets + 1 / during.baskets")
+    prior_variance = (F.col("extra_revenue") * DISPLACEMENT_SPREAD) ** 2
+    estimate = F.expr("quiet.gap - during.gap") * worth * ratio(prior_variance, prior_variance + variance)
+    return F.when(F.isnotnull("extra_revenue"), or_zero(estimate))
 
 
-def promotion_effects(tables: SalesTables) -> DataFrame:
-    """Per redeemed code and article: units sold and expected, and the extra, displaced and incremental revenue.
+def promotion_effects(tables: SalesTables, promo_periods: DataFrame) -> DataFrame:
+    """Per listed code and article: coupons and units, and the extra, displaced and incremental revenue.
 
-    Promotions that run at once on one article share its extra sales equally. The estimates are null
-    for a promotion of under three days, or if its article was never on sale without one.
+    Promotions on offer at once for one article share its extra sales equally. ``standard_error`` is that of
+    the extra revenue. Where nothing can be estimated, ``status`` says why: never_on_offer, not_sold or
+    always_on_offer.
     """
-    lines = priced_lines(tables.bills_item)
-    by_article_day = matching(lines, tables.promos, ["material"]).groupBy("material", "calday")
+    lines, offers = priced_lines(tables.bills_item), tables.promos.select(*OFFER).dropna().distinct()
+    bills = lines.groupBy("billnum", "calday").agg(F.sum("qty").alias("bill_units"), F.sum("gross").alias("takings"))
+    bills, chain = materialize_measured(
+        matching(bills, in_listed_stores(tables.bills_head, tables.stores), ["billnum"]),
+        typical_units=F.exp(F.avg(F.ln("bill_units"))),
+        mean_price=ratio(F.sum("takings"), F.sum("bill_units")),
+    )
+    bulk = BULK_MULTIPLE * (chain["typical_units"] or 1)
+    basket = _damped("bill_units", bulk)
+    figures = F.count("*").alias("bills"), F.sum(basket).alias("chain_units"), F.var_pop(basket).alias("variance")
+    chain_days, calendar = materialize_measured(bills.groupBy("calday").agg(*figures), variance=F.avg("variance"))
+    bills_by_day = dict(chain_days.select("calday", "bills").collect())
+    trading = tuple(F.lit(end(bills_by_day, default=None)).cast("date") for end in (min, max))
+
     stored = materialize_all(
-        spans=promotion_spans(tables.promos, tables.coupons, lines),
-        sales=by_article_day.agg(F.sum("qty").alias("units"), F.sum("gross").alias("revenue")),
-        chain_days=_chain_days(lines, tables),
+        offer_days=_offer_days(offers, promo_periods, trading),
+        sales=_article_sales(matching(lines, offers, ["material"]), bills, chain_days, bulk),
     )
-    days = materialize(_article_days(**stored))
-
-    elasticity = _price_response(days.where("promotions = 0"))
-    days = days.withColumn("exposure", F.col("bills") * F.exp(F.col("log_price") * elasticity))
-    rates = days.where("promotions = 0").groupBy("material").agg(F.expr("sum(units) / sum(exposure) AS rate"))
-
-    def over_span(daily_extra: str) -> Column:
-        """A span's first and last day have a sale by definition, so only the days between are evidence."""
-        between = "FILTER (WHERE calday > first_day AND calday < last_day)"
-        return F.expr(f"sum({daily_extra}) {between} / sum(exposure) {between} * sum(exposure)")
-
-    extra_units = "(units - rate * exposure) / promotions"
-    effects = materialize(
-        _running_days(stored["spans"])
-        .join(days, ["material", "calday"])
-        .join(rates, "material", "left")
-        .groupBy(*stored["spans"].columns)
+    days = materialize(_article_days(stored["sales"], _season(bills_by_day, tables), stored["offer_days"], trading))
+    elasticity = price_response(days.where("promotions = 0"))
+    days = days.withColumn("exposure", F.col("season") * F.exp(F.col("log_price") * elasticity))
+    quiet = days.where("promotions = 0").groupBy("material").agg(_evidence().alias("quiet"))
+
+    extra = "(sold - quiet.rate * exposure) / promotions"
+    effects = (
+        stored["offer_days"]
+        .join(days, ["material", "calday"], "left")
+        .join(quiet, "material", "left")
+        .groupBy(*OFFER, "quiet")
         .agg(
-            F.sum("bills").alias("bills"),
+            F.min("calday").alias("first_day"),
+            F.max("calday").alias("last_day"),
             F.sum("units").alias("units"),
-            F.expr("sum(rate * exposure) AS expected_units"),
-            over_span(extra_units).alias("extra_units"),
-            over_span(f"{extra_units} * price").alias("extra_revenue"),
+            F.expr("sum(quiet.rate * exposure) AS expected_units"),
+            F.expr(f"sum({extra}) AS extra_units"),
+            F.expr(f"sum({extra} * price) AS extra_revenue"),
+            F.expr("sum(exposure * price / promotions) AS revenue_per_rate"),
+            F.expr("sum(exposure / promotions) / sum(exposure) AS share"),
+            _evidence().alias("during"),
+        )
+        .withColumn("displaced_revenue", _displaced_revenue(chain["mean_price"] or 0.0, calendar["variance"] or 0.0))
+    )
+    status = (
+        F.when(F.isnull("first_day"), "never_on_offer")
+        .when(F.isnull("units"), "not_sold")
+        .when(F.isnull("quiet"), "always_on_offer")
+        .otherwise("ok")
+    )
+    redeemed = tables.coupons.groupBy(*OFFER).agg(F.count("*").alias("coupons"))
+    return (
+        offers.join(effects, OFFER, "left")
+        .join(redeemed, OFFER, "left")
+        .select(
+            *OFFER,
+            "first_day",
+            "last_day",
+            or_zero("coupons").alias("coupons"),
+            or_zero("units").alias("units"),
+            *("expected_units", "extra_units", "extra_revenue"),
+            F.expr("revenue_per_rate * sqrt(quiet.rate_variance + during.rate_variance) AS standard_error"),
+            "displaced_revenue",
+            F.expr("extra_revenue - displaced_revenue AS incremental_revenue"),
+            status.alias("status"),
         )
     )
-    displaced = F.col("extra_units") * _displacement_per_unit(effects, stored["chain_days"])
-    net = {"displaced_revenue": displaced, "incremental_revenue": F.col("extra_revenue") - displaced}
-    return effects.drop("bills").withColumns(net)

@@ -11,7 +11,7 @@ from tillhouse.models.footfall_forecast import forecast_hourly_footfall
 from tillhouse.models.promo_effect import promotion_effects
 from tillhouse.models.sales_forecasts import forecast_article_demand, forecast_store_revenue
 from tillhouse.models.store_types import segment_stores
-from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, PROMOS, STORES, TRAFFIC
+from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, PROMO_PERIODS, PROMOS, STORES, TRAFFIC
 from tillhouse.sources.dataset import Dataset
 
 # By default the forecasts are tested on the last two weeks of May 2021, and the scores on that whole month.
@@ -52,4 +52,5 @@ def basket_recommendations(spark: SparkSession, data_dir: str, first_test_day: d
 
 def promo_incremental_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each promotion caused, net of season, price changes and displaced sales."""
-    return promotion_effects(SalesTables.of(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return promotion_effects(SalesTables.of(data), data.read(PROMO_PERIODS))

@@ -17,14 +17,13 @@ from tillhouse.storage.scratch import materialize
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
 
-# A store's level follows its last twelve weeks, a day's weight halving every six.
-LEVEL_DAYS = 84
+# In a store's level, a day's weight halves every six weeks.
 LEVEL_HALF_LIFE = 42
 # The chain's weekday pattern weighs as much as this many of the store's own bills.
 WEEKDAY_PRIOR_BILLS = 400
 
-# An article's long-run rate covers a year; in its recent rate a day's weight halves every two weeks.
-LONG_RUN_DAYS = 364
+# A day's weight halves every year in an article's long-run rate, and every two weeks in its recent rate.
+LONG_RUN_HALF_LIFE = 364
 RECENT_HALF_LIFE = 14
 # The two rates weigh the same for an article that sells this many units in two weeks.
 CREDIBLE_UNITS = 40
@@ -44,8 +43,8 @@ def _summed_decay(days: Column, half_life: int) -> Column:
     return (1 - F.pow(0.5, days / half_life)) / (1 - 0.5 ** (1 / half_life))
 
 
-def _aged(youngest: int, oldest: int, value: Column | str) -> Column:
-    return total(F.when(F.col("age").between(youngest, oldest), F.col(value) if isinstance(value, str) else value))
+def _aged(youngest: int, oldest: int, column: str) -> Column:
+    return total(F.when(F.col("age").between(youngest, oldest), F.col(column)))
 
 
 def _chain_weekday_shares(days: DataFrame) -> Column:
@@ -70,11 +69,8 @@ def forecast_store_revenue(
         .select("*", _age(last_known), F.weekday("calday").alias("weekday"))
     )
     known = days.where("age >= 0")
-    days_open = F.least(F.max("age") + 1, F.lit(LEVEL_DAYS))
-    recent_revenue = _aged(0, LEVEL_DAYS - 1, F.col("revenue") * _decay(LEVEL_HALF_LIFE))
-    levels = known.groupBy("plant").agg(
-        (recent_revenue / _summed_decay(days_open, LEVEL_HALF_LIFE)).alias("level"), F.sum("bills").alias("store_bills")
-    )
+    level = F.sum(F.col("revenue") * _decay(LEVEL_HALF_LIFE)) / _summed_decay(F.max("age") + 1, LEVEL_HALF_LIFE)
+    levels = known.groupBy("plant").agg(level.alias("level"), F.sum("bills").alias("store_bills"))
     weekdays = known.groupBy("plant", "weekday").agg(
         F.sum("bills").alias("weekday_bills"),
         (_aged(0, BASELINE_DAYS - 1, "revenue").cast("double") / (BASELINE_DAYS // 7)).alias("baseline"),
@@ -106,17 +102,17 @@ def forecast_article_demand(bills_item: DataFrame, last_known: date) -> DataFram
     follow the long run. The baseline is half of the last four weeks.
     """
     lines = sold_lines(bills_item).select("material", "qty", _age(last_known))
-    last_year = lines.where(F.col("age").between(0, LONG_RUN_DAYS - 1))
-    trading_days = F.lit(max(last_year.select("age").distinct().count(), 1))
+    decays = {"long_run": _decay(LONG_RUN_HALF_LIFE), "recent": _decay(RECENT_HALF_LIFE)}
+    trading_days = lines.where("age >= 0").select("age").distinct()
+    day_weights = trading_days.agg(*(F.sum(decay).alias(rate) for rate, decay in decays.items())).first()
+    known_units = F.when(F.col("age") >= 0, F.col("qty"))
     articles = lines.groupBy("material").agg(
         F.max("age").alias("first_sold"),
         _aged(-HORIZON_DAYS, -1, "qty").alias("actual"),
         (_aged(0, BASELINE_DAYS - 1, "qty") * (HORIZON_DAYS / BASELINE_DAYS)).alias("baseline"),
-        _aged(0, LONG_RUN_DAYS - 1, "qty").alias("units"),
-        _aged(0, LONG_RUN_DAYS - 1, F.col("qty") * _decay(RECENT_HALF_LIFE)).alias("recent_units"),
+        *(total(known_units * decay).alias(rate) for rate, decay in decays.items()),
     )
-    long_run = ratio("units", trading_days) * HORIZON_DAYS
-    recent = ratio("recent_units", _summed_decay(trading_days, RECENT_HALF_LIFE)) * HORIZON_DAYS
+    long_run, recent = (or_zero(ratio(rate, F.lit(day_weights[rate]))) * HORIZON_DAYS for rate in decays)
     credibility = recent / (recent + CREDIBLE_UNITS)
     forecast = F.round(credibility * recent + (1 - credibility) * long_run, 4)
     return articles.where("first_sold >= 0").select("material", "actual", "baseline", forecast.alias("forecast"))

@@ -39,7 +39,13 @@ FROM bills_item WHERE qty > 0 AND billnum IS NOT NULL AND material IS NOT NULL G
 STORE_HOUR_VISITORS_SQL = f"""{WITH_TABLES}
 SELECT plant, hour_of_day, sum(quantity) AS visitors FROM readings GROUP BY ALL"""
 
-PROMOTION_SPANS_SQL = f"""{WITH_TABLES}
-SELECT coupon_promo, material, min(calday) AS first_day, max(calday) AS last_day
-FROM (SELECT coupon_promo, material, bill AS billnum FROM t_coupons JOIN t_promos USING (coupon_promo, material))
-JOIN lines USING (billnum, material) WHERE qty > 0 AND gross > 0 AND calday IS NOT NULL GROUP BY ALL"""
+OFFERED_UNITS_SQL = f"""{WITH_TABLES},
+sales AS (FROM store_lines WHERE qty > 0 AND gross > 0 AND calday IS NOT NULL AND material IS NOT NULL),
+offer_days AS (
+    SELECT DISTINCT rtrim(coupon_promo, ' ') AS coupon_promo, calday
+    FROM promo_periods,
+         (SELECT unnest(generate_series(min(calday), max(calday), INTERVAL 1 DAY))::DATE AS calday FROM sales)
+    WHERE calday >= first_day AND (last_day IS NULL OR calday <= last_day))
+SELECT coupon_promo, material, min(calday) AS first_day, max(calday) AS last_day, coalesce(sum(qty), 0)::BIGINT AS units
+FROM (SELECT DISTINCT coupon_promo, material FROM t_promos WHERE coupon_promo IS NOT NULL AND material IS NOT NULL)
+LEFT JOIN offer_days USING (coupon_promo) LEFT JOIN sales USING (material, calday) GROUP BY ALL"""
