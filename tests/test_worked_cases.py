@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.made_up import DAY, line, write_tables
+from tillhouse.analytics import queries as analytics
 from tillhouse.marts import queries as marts
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
@@ -67,3 +68,77 @@ def test_discounts_are_priced_by_the_terms_of_their_day_and_of_today(result):
         (FEBRUARY, "P1", 2, 0, 0, 10, 16, 6),
         (FEBRUARY, "P2", 2, 0, 2, 480, 0, -480),
     ]
+
+
+NEXT_DAY = date(2021, 1, 16)
+STORES = [("K1", "Hall"), ("K2", "Mill")]
+# Bill 1 has headers in both stores, a repeated line and a line that is posted in February. Bill 3 has no header.
+SALES = {
+    "stores": STORES,
+    "bills_head": [(1, "K2", DAY), (1, "K1 ", NEXT_DAY), (2, "K2", DAY), (2, "K2", DAY)],
+    "bills_item": [
+        line(1, 7, 2, 100, 20),
+        line(1, 7, 2, 100, 20),
+        line(1, 8, 1, 50, 10, FEBRUARY),
+        line(2, 7, 1, 70, 10, NEXT_DAY),
+        line(3, 9, 1, 20, 0),
+    ],
+    "coupons": [(None, None, "C1", "P1", 7, 1), (None, None, "C2", "P2", 7, 1), (None, None, "C2", "P2", 5, 2)],
+    "promos": [("P1", None, 1, 7, 15), ("P2", None, 2, 7, 25)],
+    "traffic": [("K1", DAY, time, "F1", count) for time, count in (("090000", 4), ("093000", 6), ("120000", 2))],
+}
+CASES = {
+    marts.bill_totals: (
+        "billnum line_rows materials gross coupons_used",
+        [(1, 3, 2, 300, 2), (2, 1, 1, 80, 1), (3, 1, 1, 20, 0)],
+    ),
+    marts.store_month_ranking: (
+        "plant sale_month revenue month_rank chain_share growth year_to_date",
+        [
+            ("K1", JANUARY, 240, 1, 0.75, None, 240),
+            ("K1", FEBRUARY, 60, 1, 1, -0.75, 300),
+            ("K2", JANUARY, 80, 2, 0.25, None, 80),
+        ],
+    ),
+    marts.top_materials_by_store: (
+        "plant sale_month place material revenue bills_num",
+        [("K1", JANUARY, 1, 7, 240, 1), ("K1", FEBRUARY, 1, 8, 60, 1), ("K2", JANUARY, 1, 7, 80, 1)],
+    ),
+    marts.store_sales_mart_corrected: (
+        "plant revenue discount goods_sold traffic",
+        [("K1", 180, 30, 3, 12), ("K2", 80, 0, 1, 0)],
+    ),
+    marts.daily_store_report: (
+        "plant report_day revenue bills_num coupons_used traffic",
+        [("K1", DAY, 240, 1, 2, 12), ("K1", FEBRUARY, 60, 1, 0, 0), ("K2", NEXT_DAY, 80, 1, 0, 0)],
+    ),
+    quality.bill_header_conflicts: ("billnum kind excess_revenue", [(1, "plant_conflict", 300), (2, "repeat", 80)]),
+    quality.late_line_report: (
+        "lag_days line_rows revenue other_month_revenue",
+        [(0, 2, 240, 0), (1, 1, 80, 0), (17, 1, 60, 60)],
+    ),
+    analytics.material_abc_classes: (
+        "material revenue cumulative_share abc_class",
+        [(7, 320, 0.8, "A"), (8, 60, 0.95, "B"), (9, 20, 1, "C")],
+    ),
+    analytics.price_change_history: (
+        "material first_day price units previous_price",
+        [(7, DAY, 60, 4, None), (7, NEXT_DAY, 80, 1, 60), (8, FEBRUARY, 60, 1, None), (9, DAY, 20, 1, None)],
+    ),
+    analytics.promo_performance: (
+        "coupon_promo coupons_used bills revenue report_cost exact_cost",
+        [("P1", 1, 1, 240, 30, 30), ("P2", 1, 1, 240, 0, 60)],
+    ),
+    analytics.traffic_heatmap: (
+        "weekday_no hour_of_day visitors share is_peak",
+        [(5, 9, 6, 0.75, True), (5, 12, 2, 0.25, False)],
+    ),
+    analytics.traffic_missing_hours: ("first_hour last_hour hours_missing", [(10, 11, 2), (13, 21, 9)]),
+    analytics.coupon_sharing_rings: ("bill ring_id ring_bills shared_numbers", [(1, 1, 2, 1), (2, 1, 2, 1)]),
+}
+
+
+@pytest.mark.parametrize("query", CASES)
+def test_three_bills(result, query):
+    columns, expected = CASES[query]
+    assert result(query, columns, **SALES) == expected
