@@ -31,14 +31,17 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
-def id_lookup(rows: DataFrame) -> DataFrame:
-    """Rows of a few integers, ready to be joined to texts.
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Counted rows of a few integers, ready to be joined to texts or signatures.
 
-    They are stored and counted first. Few enough are broadcast, which spares the texts a shuffle;
-    more are joined the ordinary way. The result is the same.
+    Few enough are broadcast, which spares the wide side a shuffle; more are joined the ordinary way.
+    The result is the same.
     """
-    stored, count = counted(rows)
-    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
+def id_lookup(rows: DataFrame) -> DataFrame:
+    return broadcast_if_few(*counted(rows))
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

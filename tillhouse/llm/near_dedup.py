@@ -20,12 +20,12 @@ from math import comb, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_bytes, intersection_sizes
 from tillhouse.llm.batches import map_chunks
-from tillhouse.llm.corpus import counted, id_lookup, identified, valid_text
+from tillhouse.llm.corpus import broadcast_if_few, counted, id_lookup, identified, valid_text
 from tillhouse.llm.shingles import SKETCH_COLUMNS, TOKEN_TYPE, exact_sets, sketch
 from tillhouse.llm.tiles import search_tiles, tiled
 from tillhouse.operators.components import connected_components
@@ -34,6 +34,10 @@ from tillhouse.storage.scratch import materialize, materialize_measured
 
 # About this much text, or one longer document, is on each side of a tile that compares full sets.
 SLICE_BYTES = 1024**2
+# One task merges the links of about this many sets before components are merged across tasks.
+SETS_PER_MERGE_TASK = 1_000_000
+# Another round of pivots is worth it only if some leaf's members would each go to more tiles than this.
+MAX_TILES_PER_MEMBER = 2
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,7 @@ def _branch(members: DataFrame, levels: int, paths: ChosenPaths) -> DataFrame:
 
 
 def _leaves(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The ``node`` and ``doc_id`` of every member of a leaf with two or more members, in all trees."""
+    """The ``doc_id`` of every member of a leaf, in all trees, with its ``node`` and that ``size`` of two or more."""
     trees = sets.select("doc_id", "signature", F.explode(F.sequence(F.lit(1), F.lit(paths.trees))).alias("tree"))
     members = _branch(trees.withColumn("node", F.xxhash64(F.lit(paths.seed), "tree")), paths.min_depth, paths)
     crowded, leaves = F.col("size") > paths.leaf_size, []
@@ -96,9 +100,9 @@ def _leaves(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members, measured = materialize_measured(attach(members, sizes, ["node"]), crowded=F.count_if(crowded))
         if depth == paths.max_depth or not measured["crowded"]:
-            return reduce(DataFrame.union, leaves, members).drop("size")
+            return reduce(DataFrame.union, leaves, members)
         leaves.append(members.where(~crowded))
-        members = _branch(members.where(crowded).join(sets, "doc_id"), 1, paths)
+        members = _branch(sets.join(broadcast_if_few(members.where(crowded), measured["crowded"]), "doc_id"), 1, paths)
 
 
 def _similar_blocks(tile: pa.RecordBatch, min_agreeing: int, min_percent: int) -> np.ndarray:
@@ -144,33 +148,38 @@ def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Linker:
     """Connects the distinct sets that share leaves. ``components`` holds those that have a link so far."""
 
-    def __init__(self, texts: DataFrame, sets: DataFrame, paths: ChosenPaths):
+    def __init__(self, texts: DataFrame, sets: DataFrame, set_count: int, paths: ChosenPaths):
         self.texts, self.sets, self.paths = texts, sets, paths
+        self.merge_tasks = 1 + set_count // SETS_PER_MERGE_TASK
         self.components = sets.limit(0).selectExpr("doc_id", "doc_id AS component")
 
     def link(self, leaves: DataFrame) -> DataFrame:
         """Try pivots for as long as that shrinks the work of a crowded leaf, then compare whatever is left."""
-        members, most_outside = leaves.withColumn("component", F.col("doc_id")), inf
-        for attempt in count():
-            self._try_pivots(members, attempt)
+        # A document that shares its leaves with the most others is likely the original that they resemble.
+        central = F.sum("size").over(Window.partitionBy("doc_id"))
+        self._try_pivots(leaves.withColumns({"component": F.col("doc_id"), "rank": central}))
+        members, most_outside = self._unsettled(leaves)
+        before, tolerable = inf, MAX_TILES_PER_MEMBER * self.paths.leaf_size
+        while tolerable < most_outside < 0.9 * before:
+            drawn = F.xxhash64("doc_id", F.lit(most_outside))
+            self._try_pivots(members.where(F.col("outside") > tolerable).withColumn("rank", drawn))
             before, (members, most_outside) = most_outside, self._unsettled(members)
-            if most_outside <= self.paths.leaf_size or most_outside > 0.9 * before:
-                break
         if most_outside:
-            self._compare_exhaustively(members)
+            self._compare_exhaustively(members.drop("outside"))
         return self.components
 
-    def _try_pivots(self, members: DataFrame, attempt: int) -> None:
-        """Draw a pivot in each leaf, and compare each document with the pivot that it meets in the most trees."""
-        draw = F.xxhash64("doc_id", F.lit(attempt))
+    def _try_pivots(self, members: DataFrame) -> None:
+        """Compare each document with the pivot that it meets most often. A leaf's pivot has its highest ``rank``."""
+        rank = F.struct("rank", "doc_id")
         pivots = members.groupBy("node").agg(
-            F.min_by("doc_id", draw).alias("block"), F.min_by("component", draw).alias("pivot_component")
+            F.max_by("doc_id", rank).alias("block"), F.max_by("component", rank).alias("pivot_component")
         )
-        strangers = attach(members, pivots, ["node"]).where("component != pivot_component")
+        strangers = attach(members.drop("rank"), pivots, ["node"]).where("component != pivot_component")
         expected = self.paths.trees * (self.paths.min_percent / 100) ** self.paths.max_depth
         meetings = strangers.groupBy("doc_id", "block").count().where(F.col("count") >= expected / 2)
-        probes = materialize(meetings.groupBy("doc_id").agg(F.expr("max_by(block, (count, block)) AS block")))
-        self._confirm(probes, probes.selectExpr("block AS doc_id", "block").distinct())
+        probes, found = counted(meetings.groupBy("doc_id").agg(F.expr("max_by(block, (count, block)) AS block")))
+        if found:
+            self._confirm(probes, probes.selectExpr("block AS doc_id", "block").distinct())
 
     def _unsettled(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of leaves that still hold several components, and the most outside a leaf's ``main`` one."""
@@ -182,7 +191,7 @@ class _Linker:
         )
         unsettled = attach(placed, mixed.where("outside > 0"), ["node"])
         unsettled, measured = materialize_measured(unsettled, most=F.max("outside"))
-        return unsettled.drop("outside"), measured["most"] or 0
+        return unsettled, measured["most"] or 0
 
     def _compare_exhaustively(self, members: DataFrame) -> None:
         """Compare the sketches of all members of a leaf that aren't connected, and confirm the similar ones.
@@ -193,9 +202,9 @@ class _Linker:
         documents = members.select("doc_id", "component").distinct()
         parts = documents.groupBy("component").agg(F.ceil(F.count("*") / self.paths.leaf_size).alias("parts"))
         block = "xxhash64(component, pmod(xxhash64(doc_id), parts)) AS block"
-        blocks = materialize(attach(documents, parts, ["component"]).selectExpr("doc_id", block))
+        blocks, rows = counted(attach(documents, parts, ["component"]).selectExpr("doc_id", block))
         sides = members.selectExpr("*", "explode(if(component = main, array(false), array(false, true))) AS is_probe")
-        sketches = blocks.join(self.sets.select("doc_id", "n_shingles", "signature"), "doc_id")
+        sketches = self.sets.select("doc_id", "n_shingles", "signature").join(broadcast_if_few(blocks, rows), "doc_id")
         tiles = tiled(sides, "node", F.lit(1 / self.paths.leaf_size)).drop("node").join(sketches, "doc_id")
         search = partial(_similar_blocks, min_agreeing=self.paths.min_agreeing, min_percent=self.paths.min_percent)
         probes, found = counted(search_tiles(tiles, search, "block").distinct())
@@ -210,7 +219,7 @@ class _Linker:
         tiles = self.texts.join(id_lookup(tiled(sized, "block", share).select("tile", "doc_id", "is_probe")), "doc_id")
         search = partial(_exact_links, width=self.paths.shingle_words, min_percent=self.paths.min_percent)
         links = self.components.union(search_tiles(tiles, search, "component"))
-        links = links.hint("rebalance").mapInArrow(_local_stars, links.schema)
+        links = links.repartition(self.merge_tasks).mapInArrow(_local_stars, links.schema)
         self.components = connected_components(links, "doc_id", "component").toDF("doc_id", "component")
 
 
@@ -220,9 +229,9 @@ def _components(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     sketcher = partial(sketch, width=paths.shingle_words, permutations=permutations)
     sketches = materialize(map_chunks(texts, sketcher, SKETCH_COLUMNS))
     equal_sets = sketches.where("n_shingles > 0").groupBy("set_digest", "n_shingles", "signature")
-    sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes")))
+    sets, set_count = counted(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes")))
 
-    linked = _Linker(texts, sets, paths).link(_leaves(sets, paths))
+    linked = _Linker(texts, sets, set_count, paths).link(_leaves(sets, paths))
     named = sets.join(linked, "doc_id", "left").selectExpr("set_digest", "coalesce(component, doc_id) AS component")
     placed = attach(sketches.select("doc_id", "n_shingles", "set_digest"), named, ["set_digest"], "left")
     placed = placed.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
