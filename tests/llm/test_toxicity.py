@@ -12,9 +12,9 @@ from tillhouse.llm.queries import toxicity_scores
 from tillhouse.llm.toxicity import (
     SEED_WORDS,
     ChainSettings,
+    Examples,
     fit_chain,
     labelled_examples,
-    out_of_fold,
     score_toxicity,
     with_seeded_categories,
 )
@@ -30,7 +30,8 @@ def chain(spark):
     rows = [(None, 0, 0, 0), ("unlabelled", None, None, None)]
     for number in range(300):
         insult, threat = int(number % 5 == 0), int(number % 7 == 0)
-        rows.append((f"{prose(number, 30, HARMLESS)} {INSULT * insult} {THREAT * threat}", insult, threat, insult | threat))
+        text = f"{prose(number, 30, HARMLESS)} {INSULT * insult} {THREAT * threat}"
+        rows.append((text, insult, threat, insult | threat))
     return fit_chain(table(spark, rows + rows[:10], LABELLED), CATEGORIES)
 
 
@@ -54,8 +55,9 @@ def test_later_links_use_the_earlier_probabilities(chain):
 def test_an_example_never_informs_its_own_fold():
     features = Lists.of([np.array([number % 4], np.int32) for number in range(120)])
     labels, folds, context = (np.arange(120) % 4 == 0) * 1.0, np.arange(120) % 3, np.ones((120, 1))
-    before = out_of_fold(features, context, labels, folds, ChainSettings())
-    after = out_of_fold(features, context, np.where(folds == 0, 1 - labels, labels), folds, ChainSettings())
+    examples = Examples(features, folds, ChainSettings())
+    before = examples.out_of_fold(context, labels)
+    after = examples.out_of_fold(context, np.where(folds == 0, 1 - labels, labels))
     assert (before == after).tolist() == (folds == 0).tolist()
 
 

@@ -95,39 +95,48 @@ def _restricted(features: Lists, buckets: np.ndarray) -> Lists:
     return Lists(np.searchsorted(buckets, features.values[found]), np.searchsorted(found, features.offsets))
 
 
-def _telling_buckets(features: Lists, positive: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that are surely more common in positive examples, and a low estimate of each log ratio."""
-    buckets, within = np.unique(features.keep_lists(positive).values, return_counts=True)
-    outside = np.bincount(features.keep_lists(~positive).values, minlength=_BUCKETS)[buckets]
-    # One made-up occurrence, shared out by the sizes of the classes, keeps the ratios of rare words finite.
-    share = (features.sizes[positive].sum() + 1) / (features.sizes.sum() + 2)
-    log_ratio = np.log((within + share) / share) - np.log((outside + 1 - share) / (1 - share))
-    evidence = log_ratio - 4 / np.sqrt(within)
-    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
-    best = best[evidence[best] > 0]
-    return buckets[best], evidence[best]
-
-
-def _fit_link(features: Lists, context: np.ndarray, labels: np.ndarray, settings: ChainSettings) -> Link:
-    """Fit one category on the rows whose label isn't NaN. Better evidence for a word means less penalty on it."""
-    known = ~np.isnan(labels)
-    features, context, positive = features.keep_lists(known), context[known], labels[known] > 0
-    buckets, evidence = _telling_buckets(features, positive, settings.max_features)
-    penalties = settings.penalty / np.concatenate([evidence**2, [100.0], np.ones(context.shape[1] - 1)])
-    weights = fit_logistic(_restricted(features, buckets), context, positive, penalties)
-    return Link(buckets, *np.split(weights, [len(buckets)]))
-
-
-def out_of_fold(
-    features: Lists, context: np.ndarray, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings
-) -> np.ndarray:
-    """Each example's probability according to a model that was fitted without its fold."""
-    probabilities = np.zeros(len(labels))
-    for fold in range(settings.folds):
-        held = folds == fold
-        link = _fit_link(features, context, np.where(held, np.nan, labels), settings)
-        probabilities[held] = link.predict(features.keep_lists(held), context[held])
-    return probabilities
+class Examples:
+    """The sample's features, by fold. Each fold's buckets are counted once, for all the fits to share."""
+
+    def __init__(self, features: Lists, folds: np.ndarray, settings: ChainSettings):
+        self.features, self.folds, self.settings = features, folds, settings
+        self._fold_counts = [self._counts(folds == fold) for fold in range(settings.folds)]
+
+    def _values(self, rows: np.ndarray) -> np.ndarray:
+        return self.features.keep_lists(rows).values
+
+    def _counts(self, rows: np.ndarray) -> np.ndarray:
+        return np.bincount(self._values(rows), minlength=_BUCKETS).astype(np.int32)
+
+    def _telling_buckets(self, labels: np.ndarray, held_fold: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that are surely twice as common in positive examples, and a low estimate of each log ratio."""
+        used, sizes = self.folds != held_fold, self.features.sizes
+        positive, unlabelled = used & (labels > 0), used & np.isnan(labels)
+        buckets, within = np.unique(self._values(positive), return_counts=True)
+        outside = sum(counts[buckets] for fold, counts in enumerate(self._fold_counts) if fold != held_fold) - within
+        if unlabelled.any():
+            outside -= self._counts(unlabelled)[buckets]
+        # One made-up occurrence, shared out by the sizes of the classes, keeps the ratios of rare words finite.
+        share = (sizes[positive].sum() + 1) / (sizes[used & ~unlabelled].sum() + 2)
+        log_ratio = np.log((within + share) / share) - np.log((outside + 1 - share) / (1 - share))
+        evidence = log_ratio - 4 / np.sqrt(within)
+        telling = np.flatnonzero(evidence > np.log(2))
+        best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: self.settings.max_features]])
+        return buckets[best], evidence[best]
+
+    def fit(self, context: np.ndarray, labels: np.ndarray, held_fold: int | None = None) -> Link:
+        """Fit one category on the labelled rows outside a fold. Better evidence for a word means less penalty on it."""
+        buckets, evidence = self._telling_buckets(labels, held_fold)
+        penalties = self.settings.penalty / np.concatenate([evidence**2, [100.0], np.ones(context.shape[1] - 1)])
+        used = (self.folds != held_fold) & ~np.isnan(labels)
+        features = _restricted(self.features, buckets).keep_lists(used)
+        weights = fit_logistic(features, context[used], labels[used] > 0, penalties)
+        return Link(buckets, *np.split(weights, [len(buckets)]))
+
+    def out_of_fold(self, context: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each example's probability according to a model that was fitted without its fold."""
+        links = [self.fit(context, labels, fold) for fold in range(self.settings.folds)]
+        return np.choose(self.folds, [link.predict(self.features, context) for link in links])
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, settings: ChainSettings = ChainSettings()) -> DataFrame:
@@ -160,13 +169,13 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], settings: ChainSet
     described = map_chunks(drawn, lambda texts: {"features": _features(texts).to_arrow()}, "features array<int>")
     sample = described.orderBy("draw", "labels").limit(settings.max_examples).toArrow()
 
-    features, folds = Lists.from_arrow(sample["features"]), sample["draw"].to_numpy() % settings.folds
+    training = Examples(Lists.from_arrow(sample["features"]), sample["draw"].to_numpy() % settings.folds, settings)
     targets = pc.list_flatten(sample["labels"]).to_numpy().reshape(len(sample), len(categories))
     context, links = np.ones((len(sample), 1)), {}
     for category, target in zip(categories, targets.T):
-        links[category] = _fit_link(features, context, target, settings)
+        links[category] = training.fit(context, target)
         if len(links) < len(categories):
-            context = np.column_stack([context, out_of_fold(features, context, target, folds, settings)])
+            context = np.column_stack([context, training.out_of_fold(context, target)])
     return Chain(links)
 
 
