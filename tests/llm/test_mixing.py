@@ -34,7 +34,8 @@ def assert_meets_targets(found: dict, rows: list[tuple], block_words: int) -> No
     assert len(found) == len(rows)
     for doc_id, text, source in rows:
         row = found[doc_id]
-        assert (row.size, row.source_size, row.target) == pytest.approx((len(words_of(text)), sizes[source], targets[source]))
+        assert (row.size, row.source_size) == (len(words_of(text)), sizes[source])
+        assert row.target == pytest.approx(targets[source])
         assert 0 <= row.taken <= 3 * row.size
         assert abs(taken[source] - targets[source]) <= block_words
 
@@ -45,7 +46,8 @@ def test_seats_go_to_the_highest_quotients(spark):
     won = [0] * len(votes)
     for _ in range(777):
         won[max(range(len(votes)), key=lambda party: (Fraction(votes[party], 2 * won[party] + 1), -party))] += 1
-    parties = table(spark, [(party, count, 777) for party, count in enumerate(votes)], "id int, votes long, max_seats long")
+    rows = [(party, count, 777) for party, count in enumerate(votes)]
+    parties = table(spark, rows, "id int, votes long, max_seats long")
     seats = by_id(apportion(parties.select("id", "votes", "max_seats"), "id", 777))
     assert [seats[party].seats for party in range(len(votes))] == won
 
@@ -80,6 +82,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_query_meets_the_targets_however_it_is_partitioned(spark, sample_dir, settings):
     found = by_id(source_mix(spark, sample_dir))
-    assert_meets_targets(found, query(sample_dir, "SELECT doc_id, text, source FROM documents"), MixSettings().block_words)
+    rows = query(sample_dir, "SELECT doc_id, text, source FROM documents")
+    assert_meets_targets(found, rows, MixSettings().block_words)
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert by_id(source_mix(spark, sample_dir)) == found

@@ -66,7 +66,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, model, library):
 def test_odd_ids_have_a_defined_text(spark, model, library):
     word, unknown = library.encode("word"), library.decode([0]).lstrip()
     lists = [None, [], [1, *word, 2], [-1], [10**6], [None], [library.piece_to_id("<0xFF>")]]
-    decoded = dict(decode_documents(table(spark, enumerate(lists), "doc_id long, token_ids array<int>"), model).collect())
+    encoded = table(spark, enumerate(lists), "doc_id long, token_ids array<int>")
+    decoded = dict(decode_documents(encoded, model).collect())
     assert decoded == dict(enumerate([None, "", "word", unknown, unknown, unknown, "�"]))
 
 
@@ -76,5 +77,6 @@ def test_no_documents_give_no_rows(spark, model):
 
 def test_query_encodes_every_document_as_the_library_does(spark, sample_dir, library):
     found = by_id(document_tokens(spark, sample_dir))
-    expected = {doc_id: library.encode(text) for doc_id, text in query(sample_dir, "SELECT doc_id, text FROM documents")}
+    rows = query(sample_dir, "SELECT doc_id, text FROM documents")
+    expected = {doc_id: library.encode(text) for doc_id, text in rows}
     assert {doc_id: row.token_ids for doc_id, row in found.items() if row.round_trip} == expected

@@ -1,4 +1,7 @@
-"""Operators that prepare text corpora for training language models. Nothing else in the library needs them."""
+"""Operators that prepare text corpora for training language models. Nothing else in the library needs them.
+
+Documents are rows with an integer ``doc_id`` and a ``text``.
+"""
 
 import sys
 

@@ -55,7 +55,7 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     if not count:
         return keyed
     is_shared = F.col(f"keyed.{key}") == F.col(f"shared.{key}")
-    rivals, others = (keyed.alias("keyed").join(shared_keys.alias("shared"), is_shared, how) for how in ("semi", "anti"))
-    rivals = rivals.select(key, content, F.struct("*").alias("row"))
+    keyed, shared_keys = keyed.alias("keyed"), shared_keys.alias("shared")
+    rivals = keyed.join(shared_keys, is_shared, "left_semi").select(key, content, F.struct("*").alias("row"))
     chosen = rivals.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row"))
-    return others.union(chosen.select("row.*"))
+    return keyed.join(shared_keys, is_shared, "left_anti").union(chosen.select("row.*"))

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import total
 from tillhouse.llm.corpus import id_lookup, identified, valid_text, word_count
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordering import with_running_totals
@@ -61,17 +62,15 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weights[(F.col("place") - 1) % len(cycle)].alias("weight"))
 
 
-def _with_targets(sources: DataFrame, words: float, max_epochs: int) -> DataFrame:
+def _with_targets(sources: DataFrame, words: float, all_caps: int) -> DataFrame:
     """Share ``words`` by weight; a source stops at its ``cap``, and its excess goes to the others by weight.
 
     Sources fill up in the order of cap per weight. Supposing any number of them to be full gives a
     lower bound on the words per weight that the others get, and the right number gives the greatest.
     """
-    sources = sources.withColumn("cap", F.col("source_size") * max_epochs)
-    weighted = sources.where("weight > 0")
     order = [F.desc(F.col("cap") / F.col("weight")), "source_key"]
-    still_open = with_running_totals(weighted, order, open_cap=F.col("cap"), open_weight=F.col("weight"))
-    all_caps = weighted.agg(F.sum("cap")).first()[0] or 0
+    giving = sources.where("cap > 0")
+    still_open = with_running_totals(giving, order, open_cap=F.col("cap"), open_weight=F.col("weight"))
     level = still_open.agg(F.max((words - all_caps + F.col("open_cap")) / F.col("open_weight"))).first()[0] or 0.0
     return sources.withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level))
 
@@ -125,8 +124,7 @@ def _spans(laid_out: DataFrame, quotas: DataFrame, shards: int, settings: MixSet
 
 
 def _mix(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Mix:
-    sized = docs.select("doc_id", "source", _source_key(), word_count(valid_text()).alias("size"))
-    sized, corpus = materialize_measured(sized, words=F.sum("size"))
+    sized = materialize(docs.select("doc_id", "source", _source_key(), word_count(valid_text()).alias("size")))
     seeded_order = ["source_key", F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id"]
     stream = materialize(with_running_totals(sized, seeded_order, words_so_far=F.col("size")))
 
@@ -135,8 +133,10 @@ def _mix(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Mix:
     )
     given = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sources.join(given, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    sources = _with_targets(materialize(sources), settings.corpus_share * (corpus["words"] or 0), settings.max_epochs)
-    seats = round((sources.agg(F.sum("target")).first()[0] or 0) / settings.block_words + 1e-6)
+    capped = sources.withColumn("cap", F.expr(f"if(weight > 0, source_size * {settings.max_epochs}, 0)"))
+    sources, supply = materialize_measured(capped, words=total("source_size"), caps=total("cap"))
+    words = min(settings.corpus_share * supply["words"], supply["caps"])
+    sources, seats = _with_targets(sources, words, supply["caps"]), round(words / settings.block_words)
     parties = sources.selectExpr("*", "target AS votes", f"ceil(cap / {settings.block_words}) AS max_seats")
     sources = materialize(apportion(parties, "source_key", seats))
 

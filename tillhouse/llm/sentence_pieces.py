@@ -165,7 +165,8 @@ class PieceModel:
         new = np.flatnonzero(rows < 0)
         new = new[pc.sort_indices(words.take(new)).to_numpy()]
         rows[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._word_ids, self.segment(words.take(new).to_numpy(zero_copy_only=False)).to_arrow()])
+        segmented = self.segment(words.take(new).to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._word_ids, segmented.to_arrow()])
         if self._words.nbytes < _MAX_REMEMBERED_WORD_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(rows)
