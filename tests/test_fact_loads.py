@@ -99,12 +99,13 @@ def test_a_window_can_be_reloaded_by_another_date_column(spark, warehouse):
     assert sorted(warehouse.read(spec).collect()) == [(JANUARY, None), (FEBRUARY, MARCH)]
 
 
-def test_maintenance_compacts_once_and_lists_what_may_go(spark, warehouse):
+def test_maintenance_compacts_only_overlapping_loads_once_and_lists_what_may_go(spark, warehouse):
     source = Tables(spark, bills_head=HEADERS)
     append_window(warehouse, source, BILLS_HEAD, JANUARY, FEBRUARY)
     append_window(warehouse, source, BILLS_HEAD, FEBRUARY, MARCH)
+    append_window(warehouse, source, BILLS_HEAD, "20210302", "20210331")
     rows = Counter(warehouse.read(BILLS_HEAD).collect())
     first, second = (maintain_warehouse(warehouse).compactions[BILLS_HEAD.name] for _ in range(2))
-    assert (first.files_before, first.files_after, len(first.removable_folders)) == (5, 4, 2)
-    assert second == first._replace(files_before=4)
+    assert (first.files_before, first.files_after, len(first.removable_folders)) == (6, 5, 2)
+    assert second == first._replace(files_before=5)
     assert Counter(warehouse.read(BILLS_HEAD).collect()) == rows

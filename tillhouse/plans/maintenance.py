@@ -28,12 +28,11 @@ class Maintenance(NamedTuple):
 
 
 def _compact(table: Table) -> Compaction:
-    before = table.read()
+    expected, files_before = table.read().count(), table.file_count()
     table.compact()
-    after = table.read()
-    if (rows := after.count()) != (expected := before.count()):
+    if (rows := table.read().count()) != expected:
         raise RuntimeError(f"{table.spec.name} has {rows} rows after compaction, but had {expected}")
-    outcome = Compaction(len(before.inputFiles()), len(after.inputFiles()), table.superseded_folders())
+    outcome = Compaction(files_before, table.file_count(), table.superseded_folders())
     logger.info("compacted %s from %d data files to %d", table.spec.name, outcome.files_before, outcome.files_after)
     for folder in outcome.removable_folders:
         logger.info("may be removed: %s", folder)
@@ -41,10 +40,10 @@ def _compact(table: Table) -> Compaction:
 
 
 def maintain_warehouse(warehouse: Warehouse) -> Maintenance:
-    """Rewrite each fact table as one load, and measure the stored rows and their skew.
+    """Compact each fact table, and measure the stored rows and their skew.
 
     It needs no sources, and no load may run meanwhile. A compaction that is interrupted leaves its table
-    as it was, and a table that is one load already isn't rewritten. Nothing is removed.
+    as it was, and loads that no other one touches aren't rewritten. Nothing is removed.
     """
     compactions = {spec.name: partial(_compact, warehouse.table(spec)) for spec in FACTS}
     outcomes = run_together(warehouse.spark, compactions)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from math import inf
 from typing import NamedTuple
 
@@ -118,10 +119,22 @@ class Table:
         self.replace(self._scan([]))
 
     def compact(self) -> None:
-        """Rewrite the rows as one load, unless they are one already."""
-        loads = self.current_loads()
-        if len(loads) > 1:
+        """Rewrite as one the loads that are partly replaced or share a partition; without partitions, all loads."""
+        current = self._current_folders()
+        if len(current) < 2:
+            return
+        if not self.spec.partition_column:
             self._write(self.read(), f"{_COMPACTS}0", "")
+            return
+        stored = {load: self._partitions(load) for load in current}
+        live = {
+            load: [value for value, folder in stored[load].items() if {folder, self._folder(load)} & set(folders)]
+            for load, folders in current.items()
+        }
+        holders = Counter(value for values in live.values() for value in values)
+        untidy = [load for load in current if [value for value in live[load] if holders[value] == 1] != [*stored[load]]]
+        if folders := [stored[load][value] for load in untidy for value in live[load]]:
+            self.replace_partitions(self._scan(folders))
 
     def is_due_for_compaction(self) -> bool:
         return len(self.current_loads()) >= COMPACT_AFTER
@@ -139,7 +152,7 @@ class Table:
         while start and spans[start - 1] <= 2 * sum(spans[start:]):
             start -= 1
         if not start or any(load.window or load.scope == _PARTITIONS for load in loads[start:]):
-            self.compact()
+            self._write(self.read(), f"{_COMPACTS}0", "")
         else:
             newest = self._scan([self._folder(load) for load in loads[start:]])
             self._write(newest, f"{_COMPACTS}{loads[start].first_number}", "")
@@ -177,6 +190,10 @@ class Table:
                 folders += [folder for folder in self._partitions(load).values() if folder not in current[load]]
         return folders
 
+    def file_count(self) -> int:
+        """The data files of the current loads, those of their replaced partitions too."""
+        return len(self._scan([self._folder(load) for load in self.current_loads()]).inputFiles())
+
     def has_load(self, label: str) -> bool:
         return any(load.label == label for load in self.loads_since_replaced())
 
