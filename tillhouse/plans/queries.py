@@ -103,10 +103,16 @@ def promo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PROMO_HISTORY)
 
 
+def _colocated_warehouse(spark: SparkSession) -> Warehouse:
+    """Every load writes a file per bucket, so there are no more buckets than a few per core."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.colocate_bills(min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
+    return warehouse
+
+
 def bills_colocated_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per header store and day, from copies of the bill tables bucketed by bill number."""
-    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
-    warehouse.colocate_bills(shuffle_partitions(spark))
+    warehouse, data = _colocated_warehouse(spark), Dataset(spark, data_dir)
     copies = {spec.name: partial(warehouse.table(spec).append, data.raw(spec)) for spec in (BILLS_HEAD, BILLS_ITEM)}
     run_together(spark, copies)
     return header_day_totals(warehouse)
@@ -122,8 +128,7 @@ def _append_by_month(warehouse: Warehouse, data: Dataset, loaded: Period) -> Non
 
 def colocated_warehouse_report(spark: SparkSession, data_dir: str, loaded: Period = FIRST_HALF_YEAR) -> DataFrame:
     """The cumulative store report, from bill tables that grew month by month distributed alike by bill number."""
-    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
-    warehouse.colocate_bills(shuffle_partitions(spark))
+    warehouse, data = _colocated_warehouse(spark), Dataset(spark, data_dir)
     reload = CopiedLookups(data).reload
     run_together(spark, {spec.name: partial(reload, warehouse, spec, None) for spec in (STORES, COUPONS, PROMOS)})
     _append_by_month(warehouse, data, loaded)
