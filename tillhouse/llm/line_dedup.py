@@ -46,7 +46,7 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 
 
 def _chunks(rolling: Column) -> Column:
-    """The ``first`` and ``last`` line of each chunk. Chunks average three lines, and none has one unless its text has."""
+    """The ``first`` and ``last`` line of each chunk. Chunks average three lines and have at least two."""
     last_line = F.size(rolling) - 1
 
     def ends_chunk(line: Column) -> Column:
@@ -79,7 +79,9 @@ def _fingerprinted_chunks(texts: DataFrame, window: int, min_lines: int, fingerp
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("chunks"))
+    """Each document's sorted ``chunks``. These lists grow with the corpus, so they are never broadcast."""
+    lists = chunks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("chunks"))
+    return lists.hint("shuffle_hash")
 
 
 def _without(lines: Column, removed: Column) -> Column:
@@ -116,7 +118,7 @@ def remove_repeated_chunks(
     suspects = materialize(attach(chunks, repeated, ["fingerprint"], "left_semi").drop("fingerprint"))
 
     def with_bytes(lines: Column) -> Column:
-        return F.transform("chunks", lambda chunk: chunk.withField("bytes", F.array_join(_lines_of(lines, chunk), "\n")))
+        return F.transform("chunks", lambda each: each.withField("bytes", F.array_join(_lines_of(lines, each), "\n")))
 
     # Both joins read the same shuffle of the texts.
     contents = texts.join(_by_document(suspects), "doc_id").select("doc_id", F.inline(_given(_lines(), with_bytes)))
