@@ -40,8 +40,8 @@ def _number_lines(scanned: DataFrame, **file_key: Column) -> DataFrame:
     Lines keep their order within a split, so a line's number is its place there plus the lines of
     the file's earlier splits. Files that share a key are numbered on, but each header is line 1.
 
-    The scan is stored first, which fixes those places and makes
-    validation and loading see the same bytes even if a sender replaces a file meanwhile.
+    The scan is stored first, which fixes those places and makes validation and loading see the same
+    bytes even if a sender replaces a file meanwhile.
     """
     lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
     splits = lines.groupBy("piece", "split").agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
