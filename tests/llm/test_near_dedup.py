@@ -53,7 +53,7 @@ def test_components_equal_those_of_all_pairs(spark):
     rows = list(zip(ids, texts))
 
     docs = table(spark, [*rows, *rows[:20], (None, "no id")])
-    found = by_id(near_duplicates(docs, ChosenPaths(shingle_words=2, leaf_size=16)))
+    found = by_id(near_duplicates(docs, ChosenPaths(shingle_words=2, leaf_size=3)))
     assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force(dict(rows), 2)
 
 
@@ -65,7 +65,7 @@ def test_query_matches_its_statement(spark, sample_dir):
     assert_matches_sql(near_duplicate_components(spark, sample_dir), sample_dir, NEAR_DUPLICATE_COMPONENTS_SQL)
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("abAé \n", max_size=24), min_size=1, max_size=5), st.integers(1, 30))
 def test_shingle_sets_are_exact(texts, width):
     sets, expected = exact_sets(pa.array(texts), width), [shingles_of(text, width) for text in texts]
@@ -91,7 +91,7 @@ def test_more_recall_takes_more_trees():
 
 def test_tiles_are_small_and_bring_each_probe_to_each_target_once(spark):
     rows = spark.range(400).selectExpr("id AS doc_id", "id < 150 AS is_probe", "7 AS crowd")
-    tiles = tiled(rows, "crowd", F.lit(1 / 25)).groupBy("tile").agg(F.collect_list("doc_id").alias("ids")).collect()
+    tiles = tiled(rows, "crowd", F.lit(1), 25).groupBy("tile").agg(F.collect_list("doc_id").alias("ids")).collect()
     meetings = [(one, other) for tile in tiles for one in tile.ids for other in tile.ids if one < 150 <= other]
     assert len(meetings) == len(set(meetings)) == 150 * 250
     assert max(len(tile.ids) for tile in tiles) < 100

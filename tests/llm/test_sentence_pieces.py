@@ -23,7 +23,7 @@ def model():
     return PieceModel.load()
 
 
-@settings(deadline=None, max_examples=200)
+@settings(deadline=None, max_examples=200, derandomize=True)
 @given(st.lists(st.text() | st.text(f"theins -=\r\n{MARK}", max_size=80), min_size=1, max_size=6))
 def test_ids_equal_those_of_the_sentencepiece_library(model, library, texts):
     assert model.encode(pa.array(texts, pa.string())).to_pylist() == library.encode(texts)

@@ -5,9 +5,9 @@ a tree chooses a position of the MinHash signature and branches its documents by
 so similar documents tend to take the same path. Crowded nodes branch again, the members of a leaf
 are compared exhaustively, and enough independent trees are grown to reach the wanted recall.
 
-Only the components of the links are wanted, which keeps large groups of copies linear. Equal sets
-enter the trees once. Members of a leaf first try one pivot, and pairs that are connected by then
-are not compared again. Every link is confirmed on the full sets.
+Only the components of the links are wanted, which keeps large groups of copies linear. Equal sets,
+known by a 128-bit digest, enter the trees once. Members of a leaf first try one pivot, and pairs that
+are connected by then are not compared again. Every link between two sets is confirmed on both in full.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
+from itertools import count, pairwise
 from math import comb, inf
 
 import numpy as np
@@ -32,12 +32,13 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import attach, matching
 from tillhouse.storage.scratch import materialize, materialize_measured
 
-# About this much text, or one longer document, is on each side of a tile that compares full sets.
+# Each side of a tile that compares full sets holds up to about this much, or one longer document.
 SLICE_BYTES = 1024**2
+SLICE_DOCUMENTS = 256
 # One task merges the links of about this many sets before components are merged across tasks.
 SETS_PER_MERGE_TASK = 1_000_000
-# Another round of pivots is worth it only if some leaf's members would each go to more tiles than this.
-MAX_TILES_PER_MEMBER = 2
+# Each side of a tile that compares sketches holds up to about this many full leaves.
+LEAVES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -83,66 +84,75 @@ class ChosenPaths:
 
 
 def _branch(members: DataFrame, levels: int, paths: ChosenPaths) -> DataFrame:
-    """Move each member down: its node's own hash chooses the token, and node and token name the child."""
-    width = TOKEN_TYPE.itemsize
-    child = F.expr(f"xxhash64(node, substring(signature, int(pmod(node, {paths.tokens})) * {width} + 1, {width}))")
-    for _ in range(levels):
-        members = members.withColumn("node", child)
-    return members.select("node", "doc_id")
+    """Each member's ``path`` down from its ``node``: a node's hash chooses a token, and the two name the child."""
+    width, nodes = TOKEN_TYPE.itemsize, ["node", *(f"child_{level}" for level in range(levels))]
+    for parent, child in pairwise(nodes):
+        token = f"substring(signature, int(pmod({parent}, {paths.tokens})) * {width} + 1, {width})"
+        members = members.withColumn(child, F.expr(f"xxhash64({parent}, {token})"))
+    return members.select("doc_id", F.array(*nodes[1:]).alias("path"))
 
 
 def _leaves(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """The ``doc_id`` of every member of a leaf, in all trees, with its ``node`` and that ``size`` of two or more."""
     trees = sets.select("doc_id", "signature", F.explode(F.sequence(F.lit(1), F.lit(paths.trees))).alias("tree"))
     members = _branch(trees.withColumn("node", F.xxhash64(F.lit(paths.seed), "tree")), paths.min_depth, paths)
-    crowded, leaves = F.col("size") > paths.leaf_size, []
-    for depth in count(paths.min_depth):
+    members = members.select("doc_id", F.col("path")[paths.min_depth - 1].alias("node"))
+    crowded, further_levels, leaves = F.col("size") > paths.leaf_size, paths.max_depth - paths.min_depth, []
+    for level in count():
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members, measured = materialize_measured(attach(members, sizes, ["node"]), crowded=F.count_if(crowded))
-        if depth == paths.max_depth or not measured["crowded"]:
-            return reduce(DataFrame.union, leaves, members)
-        leaves.append(members.where(~crowded))
-        members = _branch(sets.join(broadcast_if_few(members.where(crowded), measured["crowded"]), "doc_id"), 1, paths)
+        if level == further_levels or not measured["crowded"]:
+            return reduce(DataFrame.unionByName, leaves, members.drop("path"))
+        leaves.append(members.where(~crowded).drop("path"))
+        members = members.where(crowded)
+        if not level:
+            signed = sets.join(broadcast_if_few(members, measured["crowded"]), "doc_id")
+            members = _branch(signed, further_levels, paths)
+        members = members.select("doc_id", "path", F.col("path")[level].alias("node"))
 
 
 def _similar_blocks(tile: pa.RecordBatch, min_agreeing: int, min_percent: int) -> np.ndarray:
-    """For each probe, the blocks of other components that hold a target with a similar sketch."""
-    doc_id, component, main, block, size = (
-        tile[name].to_numpy() for name in ("doc_id", "component", "main", "block", "n_shingles")
-    )
+    """The pairs of blocks that hold a probe and a target with similar sketches, in different components."""
+    component, main, block, size = (tile[name].to_numpy() for name in ("component", "main", "block", "n_shingles"))
     tokens = np.frombuffer(b"".join(as_bytes(tile["signature"])), TOKEN_TYPE).reshape(len(tile), -1)
     is_probe = tile["is_probe"].to_numpy(zero_copy_only=False)
     probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    rows, columns = np.nonzero((tokens[probes, None] == tokens[targets]).sum(axis=2, dtype=np.int16) >= min_agreeing)
+    similar, target_tokens = np.zeros((len(probes), len(targets)), bool), tokens[targets]
+    for row, probe_tokens in enumerate(tokens[probes]):
+        similar[row] = (probe_tokens == target_tokens).sum(axis=1, dtype=np.int16) >= min_agreeing
+    rows, columns = np.nonzero(similar)
     probe, target = probes[rows], targets[columns]
     # Outside the main component every member is on both sides, and one direction is enough.
     wanted = (component[target] == main[target]) | (component[target] < component[probe])
     wanted &= 100 * np.minimum(size[probe], size[target]) >= min_percent * np.maximum(size[probe], size[target])
-    found = np.stack([doc_id[probe], block[target]])[:, wanted]
+    found = np.sort([block[probe[wanted]], block[target[wanted]]], axis=0)
     return np.unique(found, axis=1) if found.shape[1] > 1 else found
 
 
+def _stars(links: np.ndarray) -> np.ndarray:
+    """Fewer links with the same components: from each document to the smallest one that it reaches."""
+    doc_ids, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(doc_ids))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return np.stack([doc_ids, doc_ids[root]])
+
+
 def _exact_links(tile: pa.RecordBatch, width: int, min_percent: int) -> np.ndarray:
-    """For each probe that links to some target, one such target. The targets are connected already."""
+    """The links between a tile's probes and targets by their full sets, as stars."""
     doc_id, is_probe = tile["doc_id"].to_numpy(), tile["is_probe"].to_numpy(zero_copy_only=False)
     sets = exact_sets(tile["text"], width)
     probes, targets = sets.keep_lists(is_probe), sets.keep_lists(~is_probe)
     shared = intersection_sizes(probes, targets)
     rows, columns = np.nonzero(100 * shared >= min_percent * (probes.sizes[:, None] + targets.sizes - shared))
-    first = np.unique(rows, return_index=True)[1]
-    return np.stack([doc_id[is_probe][rows[first]], doc_id[~is_probe][columns[first]]])
+    return _stars(np.stack([doc_id[is_probe][rows], doc_id[~is_probe][columns]]))
 
 
-def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie each document to the smallest one that a task's own links reach, which saves rounds of shuffling."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    doc_ids, links = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
-    root = np.arange(len(doc_ids))
-    while (root[links[0]] != root[links[1]]).any():
-        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch([doc_ids, doc_ids[root]], ["doc_id", "component"])
+def _merge_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    yield pa.record_batch(list(_stars(np.hstack([np.empty((2, 0), np.int64), *links]))), ["doc_id", "component"])
 
 
 class _Linker:
@@ -151,35 +161,37 @@ class _Linker:
     def __init__(self, texts: DataFrame, sets: DataFrame, set_count: int, paths: ChosenPaths):
         self.texts, self.sets, self.paths = texts, sets, paths
         self.merge_tasks = 1 + set_count // SETS_PER_MERGE_TASK
+        self.slice_sketches = LEAVES_PER_SLICE * paths.leaf_size
         self.components = sets.limit(0).selectExpr("doc_id", "doc_id AS component")
 
     def link(self, leaves: DataFrame) -> DataFrame:
         """Try pivots for as long as that shrinks the work of a crowded leaf, then compare whatever is left."""
         # A document that shares its leaves with the most others is likely the original that they resemble.
         central = F.sum("size").over(Window.partitionBy("doc_id"))
-        self._try_pivots(leaves.withColumns({"component": F.col("doc_id"), "rank": central}))
-        members, most_outside = self._unsettled(leaves)
-        before, tolerable = inf, MAX_TILES_PER_MEMBER * self.paths.leaf_size
-        while tolerable < most_outside < 0.9 * before:
+        pivots = self._try_pivots(leaves.withColumns({"component": F.col("doc_id"), "rank": central}))
+        before, (members, most_outside) = inf, self._unsettled(leaves)
+        while self.slice_sketches < most_outside < 0.9 * before:
             drawn = F.xxhash64("doc_id", F.lit(most_outside))
-            self._try_pivots(members.where(F.col("outside") > tolerable).withColumn("rank", drawn))
+            self._try_pivots(members.where(F.col("outside") > self.slice_sketches).withColumn("rank", drawn))
             before, (members, most_outside) = most_outside, self._unsettled(members)
         if most_outside:
-            self._compare_exhaustively(members.drop("outside"))
+            self._compare_exhaustively(members.drop("outside"), pivots)
         return self.components
 
-    def _try_pivots(self, members: DataFrame) -> None:
-        """Compare each document with the pivot that it meets most often. A leaf's pivot has its highest ``rank``."""
+    def _try_pivots(self, members: DataFrame) -> DataFrame:
+        """Compare each document with the ``pivot`` that it meets most often. A leaf's has its highest ``rank``."""
         rank = F.struct("rank", "doc_id")
         pivots = members.groupBy("node").agg(
-            F.max_by("doc_id", rank).alias("block"), F.max_by("component", rank).alias("pivot_component")
+            F.max_by("doc_id", rank).alias("pivot"), F.max_by("component", rank).alias("pivot_component")
         )
         strangers = attach(members.drop("rank"), pivots, ["node"]).where("component != pivot_component")
         expected = self.paths.trees * (self.paths.min_percent / 100) ** self.paths.max_depth
-        meetings = strangers.groupBy("doc_id", "block").count().where(F.col("count") >= expected / 2)
-        probes, found = counted(meetings.groupBy("doc_id").agg(F.expr("max_by(block, (count, block)) AS block")))
+        meetings = strangers.groupBy("doc_id", "pivot").count().where(F.col("count") >= expected / 2)
+        most_met = F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")
+        probes, found = counted(meetings.groupBy("doc_id").agg(most_met))
         if found:
-            self._confirm(probes, probes.selectExpr("block AS doc_id", "block").distinct())
+            self._confirm(probes, probes.withColumn("doc_id", F.col("pivot")).distinct())
+        return probes
 
     def _unsettled(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of leaves that still hold several components, and the most outside a leaf's ``main`` one."""
@@ -193,33 +205,42 @@ class _Linker:
         unsettled, measured = materialize_measured(unsettled, most=F.max("outside"))
         return unsettled, measured["most"] or 0
 
-    def _compare_exhaustively(self, members: DataFrame) -> None:
+    def _blocks(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Put alike documents in blocks of a leaf's size: those of a component, or those that missed one pivot."""
+        family = F.when(F.expr("component = doc_id"), F.xxhash64(F.coalesce("pivot", "doc_id")))
+        documents = members.select("doc_id", "component").distinct().join(pivots, "doc_id", "left")
+        documents = documents.select("doc_id", family.otherwise(F.col("component")).alias("family"))
+        part = f"xxhash64(family, pmod(xxhash64(doc_id), ceil(count / {self.paths.leaf_size})))"
+        # The leading bits make the blocks of larger families sort last.
+        block = f"shiftleft(bigint(log2(count)), 56) | shiftrightunsigned({part}, 8) AS block"
+        return attach(documents, documents.groupBy("family").count(), ["family"]).selectExpr("doc_id", block)
+
+    def _compare_exhaustively(self, members: DataFrame, pivots: DataFrame) -> None:
         """Compare the sketches of all members of a leaf that aren't connected, and confirm the similar ones.
 
-        Components are cut into blocks. A document is confirmed against a whole block at once, so one
-        that resembles a large group costs a row per block instead of a pair per member.
+        Candidates are reported as pairs of whole blocks, and the smaller block's texts go to the larger one.
+        So the pairs of documents within a crowd of look-alikes exist only inside tasks, as matrix products.
         """
-        documents = members.select("doc_id", "component").distinct()
-        parts = documents.groupBy("component").agg(F.ceil(F.count("*") / self.paths.leaf_size).alias("parts"))
-        block = "xxhash64(component, pmod(xxhash64(doc_id), parts)) AS block"
-        blocks, rows = counted(attach(documents, parts, ["component"]).selectExpr("doc_id", block))
+        blocks, rows = counted(self._blocks(members, pivots))
         sides = members.selectExpr("*", "explode(if(component = main, array(false), array(false, true))) AS is_probe")
         sketches = self.sets.select("doc_id", "n_shingles", "signature").join(broadcast_if_few(blocks, rows), "doc_id")
-        tiles = tiled(sides, "node", F.lit(1 / self.paths.leaf_size)).drop("node").join(sketches, "doc_id")
+        tiles = tiled(sides, "node", F.lit(1), self.slice_sketches).join(sketches, "doc_id").drop("node", "doc_id")
         search = partial(_similar_blocks, min_agreeing=self.paths.min_agreeing, min_percent=self.paths.min_percent)
-        probes, found = counted(search_tiles(tiles, search, "block").distinct())
+        pairs, found = counted(search_tiles(tiles, search).distinct())
         if found:
-            self._confirm(probes, matching(blocks, probes, ["block"]))
+            probes = blocks.join(pairs.toDF("block", "host"), "block").select("doc_id", "host")
+            self._confirm(probes, matching(blocks, pairs.toDF("guest", "block"), ["block"]))
 
     def _confirm(self, probes: DataFrame, targets: DataFrame) -> None:
-        """Compare probes with the targets of their ``block`` on full sets, and merge the components that link."""
-        sides = probes.withColumn("is_probe", F.lit(True)).unionByName(targets.withColumn("is_probe", F.lit(False)))
-        sized = sides.join(self.sets.select("doc_id", "n_bytes"), "doc_id")
-        share = F.least(F.greatest(F.col("n_bytes") / SLICE_BYTES, F.lit(1 / self.paths.leaf_size)), F.lit(1.0))
-        tiles = self.texts.join(id_lookup(tiled(sized, "block", share).select("tile", "doc_id", "is_probe")), "doc_id")
+        """Merge the components of probes and targets, both as ``doc_id`` and a group, that link within a group."""
+        sides = probes.select("*", F.lit(True)).union(targets.select("*", F.lit(False)))
+        sized = sides.toDF("doc_id", "meeting", "is_probe").join(self.sets.select("doc_id", "n_bytes"), "doc_id")
+        weight = F.least(F.greatest("n_bytes", F.lit(SLICE_BYTES // SLICE_DOCUMENTS)), F.lit(SLICE_BYTES))
+        wanted = tiled(sized, "meeting", weight, SLICE_BYTES).select("tile", "doc_id", "is_probe")
+        tiles = self.texts.join(id_lookup(wanted), "doc_id")
         search = partial(_exact_links, width=self.paths.shingle_words, min_percent=self.paths.min_percent)
-        links = self.components.union(search_tiles(tiles, search, "component"))
-        links = links.repartition(self.merge_tasks).mapInArrow(_local_stars, links.schema)
+        links = self.components.union(search_tiles(tiles, search))
+        links = links.repartition(self.merge_tasks).mapInArrow(_merge_locally, links.schema)
         self.components = connected_components(links, "doc_id", "component").toDF("doc_id", "component")
 
 

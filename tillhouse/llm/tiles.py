@@ -20,15 +20,15 @@ from tillhouse.session import shuffle_partitions
 _TILES_PER_BATCH = 256
 
 
-def tiled(rows: DataFrame, group: str, slice_share: Column) -> DataFrame:
+def tiled(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
     """Repeat each row, which has a ``doc_id`` and ``is_probe``, for every ``tile`` that needs it.
 
-    ``slice_share`` is how much of a slice the row fills.
+    The whole-number ``weight`` of the rows of a slice adds up to about ``capacity``.
     """
     is_probe = F.col("is_probe")
     slices = rows.groupBy(group).agg(
-        F.ceil(F.sum(F.when(is_probe, slice_share))).alias("probe_slices"),
-        F.ceil(F.sum(F.when(~is_probe, slice_share))).alias("target_slices"),
+        F.ceil(F.sum(F.when(is_probe, weight)) / capacity).alias("probe_slices"),
+        F.ceil(F.sum(F.when(~is_probe, weight)) / capacity).alias("target_slices"),
     )
     sliced = attach(rows, slices.dropna(), [group]).selectExpr(
         *rows.columns,
@@ -39,14 +39,14 @@ def tiled(rows: DataFrame, group: str, slice_share: Column) -> DataFrame:
     return sliced.select(tile.alias("tile"), *rows.columns)
 
 
-def search_tiles(rows: DataFrame, search: Callable[[pa.RecordBatch], np.ndarray], found: str) -> DataFrame:
-    """Run ``search`` on each tile. It returns two rows of integers: probes' ``doc_id``, and what was ``found``."""
+def search_tiles(rows: DataFrame, search: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Run ``search`` on each tile. It returns two rows of integers, which become ``one`` and ``other``."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         findings = map(search, groups(batches, "tile"))
         while some := list(islice(findings, _TILES_PER_BATCH)):
-            yield pa.record_batch(list(np.concatenate(some, axis=1)), ["doc_id", found])
+            yield pa.record_batch(list(np.concatenate(some, axis=1)), ["one", "other"])
 
     # The work of a tile is far more than its bytes suggest, so Spark must not merge these partitions.
     gathered = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile")
-    return gathered.mapInArrow(task, f"doc_id long, {found} long")
+    return gathered.mapInArrow(task, "one long, other long")
