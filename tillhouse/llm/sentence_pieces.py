@@ -34,9 +34,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 
 # Larger chunks share more words and prefixes, and take more of a task's memory.
-_CHUNK_BYTES = 4 * 1024**2
+_CHUNK_BYTES = 2 * 1024**2
 _MAX_REMEMBERED_STEPS = 1_000_000
-_MAX_REMEMBERED_WORD_BYTES = 12 * 1024**2
+_MAX_REMEMBERED_WORD_BYTES = 6 * 1024**2
 
 # Blanks, a ligature, a rare character and long words: a model of another kind encodes this differently.
 _PROBE = "  The ﬁrst\tinternationalisation of   thermohydraulics,\n2048 \U00013000 "
