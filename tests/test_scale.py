@@ -51,6 +51,7 @@ def test_the_report_scans_lines_once_and_sums_them_before_any_shuffle(spark, sam
     (scan,) = [place for place, step in enumerate(steps) if "FileScan" in step and "netval" in step]
     shuffle = max(place for place, step in enumerate(steps[:scan]) if "Exchange" in step)
     assert "partial_sum" in steps[shuffle + 1]
+    assert not any("ObjectHashAggregate" in step or "SortAggregate" in step for step in steps)
 
 
 def test_the_report_reads_only_the_periods_days_and_bills(spark, warehouse, sample_dir, settings):

@@ -10,10 +10,10 @@ from tillhouse.operators.footfall import COUNTER, COUNTER_DAY, OPENING_HOURS, ho
 from tillhouse.operators.sales import (
     PURCHASE,
     bill_stores,
-    couponed_articles,
     in_listed_stores,
     keyed_by_billnum,
     store_bill_days,
+    summed_per_bill,
     totals_with_numbers,
 )
 from tillhouse.periods import Period
@@ -51,10 +51,9 @@ def daily_report(tables: SalesTables) -> DataFrame:
     lines = tables.bills_item.where("calday IS NOT NULL")
     purchases = lines.groupBy(*PURCHASE, "calday").agg(F.sum(gross()).alias("gross"), F.sum("qty").alias("qty"))
     redeemed = keyed_by_billnum(tables.coupons).groupBy(*PURCHASE).agg(F.count("*").alias("coupon_rows"))
+    marked = purchases.join(redeemed, PURCHASE, "left")
     bills = (
-        purchases.join(redeemed, PURCHASE, "left")
-        .groupBy("billnum", "calday")
-        .agg(F.sum("gross").alias("revenue"), F.sum("qty").alias("goods_sold"), couponed_articles())
+        summed_per_bill(marked, ["calday"], revenue=F.col("gross"), goods_sold=F.col("qty"))
         .join(bill_stores(tables.stores, tables.bills_head), "billnum")
         .withColumn("bills_num", F.lit(1))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import add_known, gross, is_fixed_sum, or_zero, ratio, whole_hundreds
 from tillhouse.operators.joins import attach, range_filter
-from tillhouse.operators.sales import PURCHASE, couponed_articles, keyed_by_billnum, totals_with_numbers
+from tillhouse.operators.sales import PURCHASE, keyed_by_billnum, summed_per_bill, totals_with_numbers
 from tillhouse.periods import Period
 from tillhouse.schemas import (
     BIGINT,
@@ -126,23 +126,21 @@ def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     )
 
 
-def bill_figures(tables: SalesTables, by: Sequence[str] = (), terms: DataFrame | None = None) -> DataFrame:
-    """The summed figures and ``couponed`` articles per ``plant``, ``billnum`` and the bill line columns in ``by``.
+def bill_figures(tables: SalesTables, by: Sequence[str] = (), buckets: int = 0) -> DataFrame:
+    """The report's figures, ``summed_per_bill`` and the bill line columns in ``by``, for each ``plant`` of the bill.
 
     Lines are read once and summed per bill and article. These sums meet the ``coupon_terms``, which have
-    one row per key too, and are summed per bill before they meet the headers.
+    one row per key too, and are summed per bill before they meet the headers. If headers and lines lie in
+    a number of ``buckets`` by bill, they stay there and only the coupon terms move.
     """
     purchases = tables.bills_item.groupBy(*PURCHASE, *by).agg(
         F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty")
     )
-    priced = purchases.join(coupon_terms(tables.coupons, tables.promos) if terms is None else terms, PURCHASE, "left")
+    terms = coupon_terms(tables.coupons, tables.promos)
+    priced = purchases.join(terms.repartition(buckets, "billnum") if buckets else terms, PURCHASE, "left")
     discount = add_known(F.col("fixed_sum").cast(MONEY) * F.col("lines"), F.expr("gross * gross_share"))
-    bills = priced.groupBy("billnum", *by).agg(
-        F.expr("sum(gross * coalesce(promo_rows, 1)) AS revenue"),
-        F.sum(discount).alias("discount"),
-        F.expr("sum(qty * coalesce(promo_rows, 1)) AS goods_sold"),
-        couponed_articles(),
-    )
+    revenue, goods_sold = (F.expr(f"{figure} * coalesce(promo_rows, 1)") for figure in ("gross", "qty"))
+    bills = summed_per_bill(priced, by, bool(buckets), revenue=revenue, discount=discount, goods_sold=goods_sold)
     headers = tables.bills_head.where("plant IS NOT NULL").groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
     return _multiplied(bills.join(headers, "billnum"))
 

@@ -27,22 +27,31 @@ def couponed_lines(bills_item: DataFrame, coupons: DataFrame) -> DataFrame:
     return matching(bills_item, keyed_by_billnum(coupons), PURCHASE)
 
 
-def couponed_articles() -> Column:
-    """Aggregate a bill's purchases into the list of articles with ``coupon_rows``; the range of articles bounds it."""
-    return F.collect_list(F.when(F.isnotnull("coupon_rows"), F.col("material"))).alias("couponed")
+def summed_per_bill(purchases: DataFrame, by: Sequence[str], in_buckets: bool = False, **figures: Column) -> DataFrame:
+    """Sum ``figures`` per bill and ``by``: in a row without ``material``, and again for each couponed article alone.
+
+    The purchases are already summed per article, with ``coupon_rows`` where they have coupons, so the range
+    of articles bounds a bill's rows. One shuffle by bill serves this sum and a later join with the headers;
+    purchases that lie ``in_buckets`` by bill need none.
+    """
+    whole_bill = F.lit(None).cast("bigint")
+    marks = F.when(F.isnull("coupon_rows"), F.array(whole_bill)).otherwise(F.array(whole_bill, "material"))
+    named = (figure.alias(name) for name, figure in figures.items())
+    marked = purchases.select("billnum", *by, *named, F.explode(marks).alias("material"))
+    gathered = marked if in_buckets else marked.repartition("billnum")
+    return gathered.groupBy("billnum", *by, "material").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def totals_with_numbers(bills: DataFrame, coupons: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    """Sum bills' ``figures`` by ``keys``, and add rows that name each ``coupon_num`` of their ``couponed`` articles.
+    """Sum the ``figures`` of ``summed_per_bill`` by ``keys``, and add rows that name each ``coupon_num`` of the bills.
 
     One pass over the bills stores the sums and the few couponed purchases. Only these meet the coupon
     numbers, in a join that can be split even if one purchase has a great many.
     """
-    marked = bills.withColumn("material", F.explode(F.array_prepend("couponed", F.lit(None).cast("bigint"))))
     is_total = F.isnull("material")
     sums = (F.sum(F.when(is_total, F.col(name))).alias(name) for name in figures)
     bill = F.when(~is_total, F.col("billnum")).alias("bill")
-    stored = materialize(marked.groupBy(*keys, bill, "material").agg(*sums))
+    stored = materialize(bills.groupBy(*keys, bill, "material").agg(*sums))
     purchase = ["bill", "material"]
     numbers = attach(coupons.select(*purchase, "coupon_num").dropna(), stored.select(*keys, *purchase), purchase)
     return stored.where(is_total).unionByName(numbers, allowMissingColumns=True).drop(*purchase)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross
 from tillhouse.functions.text import unpad
-from tillhouse.marts.store_report import SalesTables, bill_figures, coupon_terms
+from tillhouse.marts.store_report import SalesTables, bill_figures
 from tillhouse.operators.stacking import stacked
 from tillhouse.periods import Period
 from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, MONEY
@@ -54,8 +54,7 @@ def colocated_bill_figures(warehouse: Warehouse, period: Period) -> Iterator[Dat
     tables, buckets = SalesTables.of(warehouse), warehouse.bill_buckets()
     with colocated_bills(warehouse, heavy_keys(tables.coupons, "bill", buckets)) as groups:
         ordinary, *heavy = (tables._replace(**bills._asdict()).posted_in(period) for bills in groups)
-        terms = coupon_terms(ordinary.coupons, ordinary.promos).repartition(buckets, "billnum")
-        yield stacked([bill_figures(ordinary, terms=terms), *map(bill_figures, heavy)])
+        yield stacked([bill_figures(ordinary, buckets=buckets), *map(bill_figures, heavy)])
 
 
 def _joined_bills(bills: Bills) -> DataFrame:
