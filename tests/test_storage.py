@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.made_up import frame
 from tillhouse.periods import Period
 from tillhouse.schemas import BILLS_HEAD
-from tillhouse.storage.scratch import materialize, shared_folder, short_lived_scratch
+from tillhouse.storage.filesystem import matching_paths
+from tillhouse.storage.scratch import materialize, materialize_all, shared_folder, short_lived_scratch
 
 DAYS = [date(2021, 1, day) for day in (1, 2, 3)]
 ROWS = [(1, "A", DAYS[0]), (2, "A", DAYS[1]), (3, "A", DAYS[2]), (4, "A", None)]
@@ -115,3 +116,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_steps_that_run_side_by_side_give_their_scratch_space_back_too(spark):
+    with short_lived_scratch(spark):
+        stored = materialize_all(one=spark.range(1), other=spark.range(2))
+        files = [file for rows in stored.values() for file in rows.inputFiles()]
+        assert files and all(matching_paths(spark, file) for file in files)
+    assert not any(matching_paths(spark, file) for file in files)

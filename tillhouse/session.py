@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,7 +55,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run independent actions, a few at once; wait for all, then raise the first failure if any."""
+    """Run independent actions, a few at once; wait for all, then raise the first failure if any.
+
+    Each inherits the caller's job properties and context, and with that its scratch folder.
+    """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {name: pool.submit(copy_context().run, inheriting(action)) for name, action in actions.items()}
     return {name: outcome.result() for name, outcome in running.items()}
