@@ -86,6 +86,15 @@ def test_a_cumulative_refresh_needs_only_its_own_months_lines(spark, warehouse):
     assert sorted(states.collect()) == [(120, 1, 1), (240, 1, 1)]
 
 
+def test_a_month_without_lines_carries_the_cumulative_report_on(spark, warehouse):
+    tables = sales(spark, [line()])
+    for day in (DAY, IN_FEBRUARY):
+        refresh_cumulative_report(warehouse, day, tables)
+    unreadable = tables._replace(bills_item=tables.bills_item.where("raise_error('read again') IS NULL"))
+    assert refresh_cumulative_report(warehouse, DAY, unreadable) == 1
+    assert warehouse.read(CUMULATIVE_REPORT).select("revenue", "bills_num").collect() == [(120, 1)] * 2
+
+
 def test_rebuilding_a_day_replaces_only_that_day(spark, warehouse):
     build_daily_report(warehouse, sales(spark, [line(), line(2), line(calday=IN_FEBRUARY)]))
     changed = sales(spark, [line(netval=1), line(netval=1, calday=IN_FEBRUARY)])

@@ -1,16 +1,17 @@
 """Keep the cumulative store report current month by month, reading each month's lines only once."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, finish_report, member_figures, summed
-from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.stacking import stacked
 from tillhouse.periods import REPORTING_START, Period
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
-from tillhouse.storage.scratch import materialize
+from tillhouse.session import run_together
+from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.warehouse import Warehouse
 
 _COUNTED = ("bills_num", "goods_with_promo")
@@ -29,9 +30,11 @@ def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
 
     Of the earlier members, only the month's range of bills and the month's own numbers are looked at.
     """
-    current = member_figures(month_sales).withColumn("is_current", F.lit(True))
-    numbers = materialize(current.select("coupon_num").dropna().distinct())
-    may_recur = within_range_of(earlier, current, "billnum").unionByName(earlier.join(numbers, "coupon_num", "semi"))
+    figures = member_figures(month_sales).withColumn("is_current", F.lit(True))
+    current, bills = materialize_measured(figures, first=F.min("billnum"), last=F.max("billnum"))
+    in_range = F.col("billnum").between(F.lit(bills["first"]), F.lit(bills["last"]))
+    numbers = current.select("coupon_num").dropna().distinct()
+    may_recur = earlier.where(in_range).unionByName(earlier.join(numbers, "coupon_num", "semi"))
     known = may_recur.select(*_MEMBER, F.lit(False).alias("is_current"))
     members = (
         current.unionByName(known, allowMissingColumns=True)
@@ -46,6 +49,21 @@ def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _totals_so_far(warehouse: Warehouse, tables: SalesTables, month: Period) -> DataFrame:
+    """Each store's stored totals up to the month's end. A month whose members are stored isn't read again."""
+    members, totals = map(warehouse.table, (MONTH_MEMBERS, RUNNING_TOTALS))
+    period_end = F.col("period_end")
+    if not members.has_load(month.label):
+        this_month = _month_members(tables.posted_in(month), members.read().where(period_end < month.end))
+        members.append(this_month.withColumn("period_end", F.lit(month.end)), month.label)
+
+    added = members.read().where(period_end == month.end).select(*RUNNING_TOTALS.columns)
+    before = totals.read().where(period_end == month.start - timedelta(days=1))
+    so_far = before.unionByName(added).groupBy("plant").agg(*summed(*_COUNTED))
+    totals.append(so_far.withColumn("period_end", F.lit(month.end)), month.label)
+    return totals.read().where(period_end == month.end)
+
+
 def _all_visitors(warehouse: Warehouse, traffic: DataFrame, month: Period) -> DataFrame:
     """Rows that add up to each store's footfall of all dates, of which the months before are read as stored totals."""
     stored, day, period_end = warehouse.table(VISITORS_SO_FAR), F.col("traffic_date"), F.col("period_end")
@@ -62,21 +80,15 @@ def refresh_cumulative_report(warehouse: Warehouse, day: date | str, tables: Sal
     a refresh that stopped half way is completed by calling it again. A month's lines and footfall
     count as they were when it was applied.
     """
-    month = Period.month_of(day)
-    members, totals, report = map(warehouse.table, (MONTH_MEMBERS, RUNNING_TOTALS, CUMULATIVE_REPORT))
+    month, report = Period.month_of(day), warehouse.table(CUMULATIVE_REPORT)
     previous = Period.month_of(month.start - timedelta(days=1))
     if month.start != REPORTING_START and not report.has_load(previous.label):
         raise ValueError(f"the month ending {previous.end} must be applied before the one ending {month.end}")
 
     tables = tables or SalesTables.of(warehouse)
-    period_end = F.col("period_end")
-    this_month = _month_members(tables.posted_in(month), members.read().where(period_end < month.end))
-    members.append(this_month.withColumn("period_end", F.lit(month.end)), month.label)
-
-    added = members.read().where(period_end == month.end).select(*RUNNING_TOTALS.columns)
-    so_far = totals.read().where(period_end == previous.end).unionByName(added).groupBy("plant").agg(*summed(*_COUNTED))
-    totals.append(so_far.withColumn("period_end", F.lit(month.end)), month.label)
-
-    state = totals.read().where(period_end == month.end)
-    visitors = _all_visitors(warehouse, tables.traffic, month)
-    return report.append(finish_report(state, tables.stores, visitors, ["period_end"]), month.label)
+    steps = {
+        "totals": partial(_totals_so_far, warehouse, tables, month),
+        "visitors": partial(_all_visitors, warehouse, tables.traffic, month),
+    }
+    totals, visitors = run_together(warehouse.spark, steps).values()
+    return report.append(finish_report(totals, tables.stores, visitors, ["period_end"]), month.label)
