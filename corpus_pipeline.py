@@ -19,27 +19,44 @@ from tillhouse.storage.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them."""
+    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them.
+
+    Texts without a letter go, null and empty ones too, and all go if no row is labelled. A row with a null
+    ``lang`` isn't learnt from but is judged like any other, as are null ids and repeated rows.
+    """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space keep the longest, and then the one with the smallest id."""
+    """Of texts that differ only in white space keep the longest, and then the one with the smallest id.
+
+    Null, empty and blank texts are copies of each other. Rows without a ``doc_id`` go, and so do repeats of one.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by five-word shingles with a Jaccard similarity of 0.8 or more keep the smallest id."""
+    """Of texts linked by five-word shingles with a Jaccard similarity of 0.8 or more keep the smallest id.
+
+    Texts without a word link to nothing and all stay. Rows without a ``doc_id`` go, and so do repeats of one.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents or repeat them, up to three times, so that the sources weigh 1, 2, 3 in turn."""
+    """Drop documents or repeat them, up to three times, so that the sources weigh 1, 2, 3 in turn.
+
+    The null source comes last in that turn. Texts without a word and rows without a ``doc_id`` go, and
+    repeats of one count once.
+    """
     return mixed_documents(docs, cycling_weights(docs, WEIGHT_CYCLE))
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix, checked by decoding them."""
+    """The SentencePiece ids of every row of the mix, checked by decoding them.
+
+    A null or empty text has no tokens. Null ids and repeated rows are encoded like any other.
+    """
     return encode_documents(docs, PieceModel.load())
 
 
