@@ -4,11 +4,31 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import prose, table
+from tillhouse.llm import corpus
 from tillhouse.llm.sentence_pieces import PieceModel, decode_documents
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 ALPHABETS = {"aa": "abcdefg", "bb": "mnopqrs"}
 
+# Made-up rows: a very long text, a tie between two copies, a near copy, nulls in each column and texts without words.
+_SHORT = prose("short", 200, ALPHABETS["bb"])
+ODD_ROWS = [
+    (1, prose("long", 100_000, ALPHABETS["aa"]), "aa", None),
+    *[(2, _SHORT, "bb", None)] * 2,
+    (3, _SHORT, None, None),
+    (4, f"{_SHORT} mno", "bb", None),
+    (5, None, None, None),
+    (6, "", "aa", "silent"),
+    (7, " \n", "aa", "silent"),
+    (None, prose("no id", 50, ALPHABETS["aa"]), "aa", None),
+]
+KEPT_OF_ODD_ROWS = {
+    "language_id": [1, 2, 2, 3, 4, None],
+    "exact_dedup": [1, 2, 4, 7],
+    "near_dedup": [1, 2, 5, 6, 7],
+    "source_mixing": [1, 2, 3, 4],
+}
+
 
 def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = [
@@ -48,3 +68,23 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path, monkeyp
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stages_pass_on_no_rows(spark, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, table(spark, [], DOCUMENTS), "").collect() == []
+
+
+@pytest.mark.parametrize("name", KEPT_OF_ODD_ROWS)
+def test_each_stage_alone_keeps_odd_rows_whole_when_ids_are_too_many_to_broadcast(spark, name, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
+    awkward = ("map('a', 1) AS `a.b`", "struct(0 AS doc_id) AS keyed", "struct(0 AS doc_id) AS shared", "0 AS taken")
+    docs = table(spark, ODD_ROWS, DOCUMENTS).selectExpr("*", *awkward)
+    given = {row.doc_id: row for row in docs.collect()}
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    kept = result.collect()
+    assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in kept) == Counter(KEPT_OF_ODD_ROWS[name])
+    assert all(row == given[row.doc_id] for row in kept)
+
+
+def test_the_last_stage_alone_encodes_every_odd_row(spark):
+    tokens = corpus_pipeline.encode_to_tokens(spark, table(spark, ODD_ROWS, DOCUMENTS), "")
+    decoded = decode_documents(tokens, PieceModel.load()).collect()
+    assert Counter(map(tuple, decoded)) == Counter((doc_id, text or "") for doc_id, text, *_ in ODD_ROWS)
