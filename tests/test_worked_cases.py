@@ -1,6 +1,7 @@
 """Queries on a few made-up rows whose results were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
+from math import log
 
 import pytest
 
@@ -9,16 +10,18 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.marts import queries as marts
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
+from tillhouse.streaming import queries as streams
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2021, month, 1) for month in (1, 2, 3, 4))
 
 
 @pytest.fixture
 def result(spark, tmp_path):
-    """Run a query on the given tables, and return some of its columns as sorted tuples."""
+    """Run a query on the given tables, and return some of its columns as sorted tuples, nulls first."""
 
     def run(query, columns: str, **tables) -> list[tuple]:
-        return sorted(map(tuple, query(spark, write_tables(tmp_path, **tables)).select(*columns.split()).collect()))
+        rows = query(spark, write_tables(tmp_path, **tables)).select(*columns.split()).collect()
+        return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
     return run
 
@@ -135,6 +138,75 @@ CASES = {
     ),
     analytics.traffic_missing_hours: ("first_hour last_hour hours_missing", [(10, 11, 2), (13, 21, 9)]),
     analytics.coupon_sharing_rings: ("bill ring_id ring_bills shared_numbers", [(1, 1, 2, 1), (2, 1, 2, 1)]),
+    marts.mart_revenue_bridge: (
+        "stage_no row_count revenue dropped_revenue added_revenue",
+        [(1, 5, 400, 0, 0), (2, 8, 760, 20, 380), (3, 8, 760, 0, 0), (4, 12, 1240, 0, 480), (5, 12, 1240, 0, 0)],
+    ),
+    marts.rolling_store_kpis: (
+        "plant report_day revenue_7d bills_7d traffic_7d",
+        [
+            *(("K1", date(2021, 1, day), 240, 1, 12) for day in range(15, 22)),
+            *(("K1", date(2021, 1, day), 0, 0, 0) for day in range(22, 32)),
+            ("K1", FEBRUARY, 60, 1, 0),
+            ("K2", NEXT_DAY, 80, 1, 0),
+        ],
+    ),
+    quality.table_counts: (
+        "table_name row_count repeated_rows",
+        [
+            ("bills_head", 4, 1),
+            ("bills_item", 5, 1),
+            ("coupons", 3, 0),
+            ("promo_types", 0, 0),
+            ("promos", 2, 0),
+            ("stores", 2, 0),
+            ("traffic", 3, 0),
+        ],
+    ),
+    quality.referential_integrity_report: (
+        "child_table parent_table null_key_rows orphan_rows single_rows multiple_rows",
+        [
+            ("bills_head", "bills_item", 0, 0, 2, 2),
+            ("bills_head", "stores", 0, 0, 4, 0),
+            ("bills_item", "bills_head", 0, 1, 0, 4),
+            ("coupons", "bills_item", 0, 1, 0, 2),
+            ("coupons", "promos", 0, 0, 3, 0),
+            ("coupons", "stores", 3, 0, 0, 0),
+            ("promos", "promo_types", 0, 2, 0, 0),
+            ("traffic", "stores", 0, 0, 3, 0),
+        ],
+    ),
+    quality.coupon_redemption_checks: (
+        "coupon_num bill no_line wrong_store wrong_material reused",
+        [("C1", 1, False, True, False, False), ("C2", 1, False, True, False, True), ("C2", 2, True, True, True, True)],
+    ),
+    quality.bill_lines_clean: (
+        "billnum material copies verdict",
+        [(1, 7, 2, "position_conflict"), (1, 8, 1, "position_conflict"), (2, 7, 1, "ok"), (3, 9, 1, "no_header")],
+    ),
+    quality.traffic_clean: ("traffic_time verdict", [("090000", "superseded"), ("093000", "ok"), ("120000", "ok")]),
+    quality.key_skew_report: (
+        "table_name column_name distinct_values top_value top_rows",
+        [
+            ("bills_head", "billnum", 2, "1", 2),
+            ("bills_head", "calday", 2, "2021-01-15", 3),
+            ("bills_head", "plant", 2, "K2", 3),
+            ("bills_item", "billnum", 3, "1", 3),
+            ("bills_item", "calday", 3, "2021-01-15", 3),
+            ("bills_item", "material", 3, "7", 3),
+            ("traffic", "frame_id", 1, "F1", 3),
+            ("traffic", "plant", 1, "K1", 3),
+            ("traffic", "traffic_date", 1, "2021-01-15", 3),
+        ],
+    ),
+    quality.distribution_skew_report: (
+        "table_name segments max_rows empty_segments",
+        [
+            (table, segments, most, segments - keys)
+            for table, most, keys in (("bills_head", 2, 2), ("bills_item", 3, 3), ("traffic", 3, 1))
+            for segments in (8, 64, 512)
+        ],
+    ),
 }
 
 
@@ -142,3 +214,86 @@ CASES = {
 def test_three_bills(result, query):
     columns, expected = CASES[query]
     assert result(query, columns, **SALES) == expected
+
+
+def test_a_bill_counts_once_in_every_subtotal_of_the_cube(result):
+    rows = result(marts.sales_dashboard_cube, "plant sale_month with_coupon revenue bills_num", **SALES)
+    cells = {row[:3]: row[3:] for row in rows}
+    assert len(rows) == 19
+    assert cells[None, None, None] == (380, 2) and cells[None, None, False] == (140, 2)
+    assert cells["K1", None, None] == (300, 1) and cells["K1", JANUARY, True] == (240, 1)
+
+
+def test_uplift_looks_back_exactly_four_weeks(result):
+    before = [line(3, qty=14, calday=DAY - timedelta(days=28)), line(4, qty=99, calday=DAY - timedelta(days=29))]
+    tables = {
+        "bills_item": [line(1, qty=2), line(2, qty=4, calday=NEXT_DAY), *before],
+        "coupons": [(None, None, "C1", "P1", 7, bill) for bill in (1, 1, 2)],
+        "promos": SALES["promos"],
+    }
+    assert result(analytics.promo_uplift, "units_during units_before uplift", **tables) == [(6, 14, 6)]
+
+
+def test_a_quarter_of_the_units_at_twice_the_price_is_an_elasticity_of_minus_two(result):
+    lines = [
+        line(week, material, qty, qty * price, 0, DAY + timedelta(weeks=week))
+        for material, weeks in ((7, 8), (8, 7))
+        for week, (qty, price) in zip(range(weeks), [(16, 1), (4, 2)] * 4)
+    ]
+    (fit,) = result(analytics.price_elasticity, "material weeks elasticity intercept", bills_item=lines)
+    assert fit == pytest.approx((7, 8, -2, log(16)))
+
+
+def test_only_a_score_beyond_six_among_enough_readings_is_an_anomaly(result):
+    counts = {"SPIKE": [10, 12, 14, 16, 100], "EDGE": [10, 10, 10, 16], "FEW": [1, 1, 100]}
+    traffic = [
+        ("K1", DAY + timedelta(days=day), "100000", counter, count)
+        for counter, daily in counts.items()
+        for day, count in enumerate(daily)
+    ]
+    found = result(analytics.traffic_anomalies, "frame_id quantity usual spread score", stores=STORES, traffic=traffic)
+    assert found == [("SPIKE", 100, 14, 2, 43)]
+
+
+def test_a_missed_hour_of_a_twice_as_busy_day_gets_twice_the_usual_count(result):
+    usual = [("K1", DAY, f"{hour:02}0000", "F1", hour) for hour in range(9, 22)]
+    busy = [("K1", NEXT_DAY, f"{hour:02}0000", "F1", 2 * hour) for hour in range(9, 22) if hour != 12]
+    found = result(analytics.traffic_gap_fill, "traffic_date hour_of_day estimate", stores=STORES, traffic=usual + busy)
+    assert found == [(NEXT_DAY, 12, pytest.approx(24))]
+
+
+def test_a_promotion_that_vanishes_and_returns_starts_a_new_version(result):
+    files = {JANUARY: ["P1;;1;7;9", "P1;;1;7;5"], FEBRUARY: ["malformed"], MARCH: [], APRIL: ["P1;;1;7;5"]}
+    columns = "version_no discount valid_from valid_to"
+    found = result(plans.promo_history, columns, lookup_file_lines=delivered("promos", files))
+    assert found == [(1, 5, JANUARY, MARCH), (2, 5, APRIL, None)]
+
+
+def at(minutes: int) -> datetime:
+    return datetime(2021, 1, 15, 10) + timedelta(minutes=minutes)
+
+
+def logged(*calls: tuple[int, str, str]) -> list[tuple]:
+    return [(call_id, at(minute), kind, text, "Load", None) for call_id, (minute, kind, text) in enumerate(calls)]
+
+
+def test_runs_last_from_one_start_to_the_next(result):
+    finished = [(1, "info", "Start job"), (2, "INFO", "12 rows inserted"), (2, "warn", "x"), (3, "INFO", "End job")]
+    failed = [(4, "INFO", "Start job"), (5, "Error", "End job")]
+    calls = logged((0, "ERROR", "before any run"), *finished, *failed, (6, "INFO", "Start job"))
+    assert result(plans.job_run_durations, "start_call_id seconds rows_inserted errors status", log_calls=calls) == [
+        (1, 120, 12, 0, "finished"),
+        (5, None, None, 1, "failed"),
+        (7, None, None, 0, "open"),
+    ]
+
+
+def test_an_error_at_a_windows_end_belongs_to_the_next(result):
+    calls = logged((0, "ERROR", ""), (10, "error", ""), (30, "INFO", ""), (59, "ERROR", ""), (60, "ERROR", ""))
+    assert result(streams.stream_error_bursts, "window_start errors calls", log_calls=calls) == [(at(0), 3, 4)]
+
+
+def test_a_session_survives_a_gap_of_exactly_ninety_minutes(result):
+    feed = [(minute, at(minute), "K1", None, None, "F1", None) for minute in (181, 0, 90, 90)]
+    found = result(streams.stream_counter_sessions, "first_sent_at messages silence_seconds", traffic_feed=feed)
+    assert found == [(at(0), 2, None), (at(181), 1, 91 * 60)]
