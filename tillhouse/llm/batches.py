@@ -7,17 +7,29 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import run_starts
 
 CHUNK_BYTES = 1024**2
+BATCH_BYTES = 3 * CHUNK_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few chunks at a time, unless the session sets a size of its own.
+
+    Batches lie outside the heap, in both processes, and allocators hold on to the room of the largest.
+    The setting stays in the session, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(run_starts(keys)).tolist(), len(keys)])
 
@@ -31,6 +43,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYT
         sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) + 256
         for start, end in _runs(np.cumsum(sizes) // size):
             yield batch[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -44,6 +57,7 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBat
     for _, of_one_key in groupby(pieces(), itemgetter(0)):
         first, *others = (piece for _, piece in of_one_key)
         yield pa.concat_batches([first, *others]) if others else first
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:
@@ -58,6 +72,7 @@ def map_chunks(
     size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace one column by the ``added`` ones, which ``compute`` gives row for row from a chunk of its values."""
+    bound_batches(rows.sparkSession)
     passed = rows.drop(column).schema
     names, added_schema = passed.names, arrow_schema(added)
 

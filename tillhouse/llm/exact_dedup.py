@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_bytes
-from tillhouse.llm.batches import arrow_schema, chunks, map_chunks
+from tillhouse.llm.batches import arrow_schema, bound_batches, chunks, map_chunks
 from tillhouse.llm.corpus import BLANKS, id_lookup, identified, valid_text
 from tillhouse.operators.joins import attach
 from tillhouse.storage.scratch import materialize_measured
@@ -38,6 +38,7 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """The blocks of each normalised text, as ``value`` by ``position``. An empty text has one empty block."""
     columns = "doc_id long, code_points long, position int, value binary"
     schema = arrow_schema(columns)
+    bound_batches(texts.sparkSession)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
