@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -69,6 +70,29 @@ def test_odd_turns_have_a_defined_rendering(spark):
     assert found[4].text == rendered([("assistant", long)])
 
 
+def test_tied_and_unnumbered_turns_are_spread_over_small_parts(spark):
+    def digest(text: str) -> bytes:
+        return hashlib.sha256(f"4:user{text}".encode()).digest()
+
+    texts = sorted((f"line {number}" for number in range(600)), key=digest)
+    rows = [
+        *[(1, 0, "system", "first"), *((1, 1, "user", text) for text in texts), (1, 70, "assistant", "last")],
+        *[(2, 0, "system", "first"), *((2, place, "user", text) for place, text in enumerate(texts[:300], 1))],
+        *[(3, None, "user", text) for text in texts * 2],
+        *[(4, 0, "user", "again"), (4, 1, "assistant", "and again")] * 500,
+    ]
+    chats = format_chats(table(spark, rows, TURNS), turns_per_part=20)
+    parts, lines = chats.collect(), [("user", text) for text in texts]
+    assert joined_parts(parts) == {
+        1: (602, 1, rendered([("system", "first"), *lines, ("assistant", "last")]), ["last<|im_end|>"]),
+        3: (600, 1, rendered(lines), []),
+        4: (2, 1, rendered([("user", "again"), ("assistant", "and again")]), ["and again<|im_end|>"]),
+    }
+    assert max(part.n_turns for part in parts) <= 60
+    assert sum(part.conv_id == 4 for part in parts) == 1
+    assert not runs_python(chats)
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_chats(table(spark, [], TURNS)).collect() == []
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import valid_text
+from tillhouse.llm.corpus import counted, valid_text
 from tillhouse.operators.joins import attach
 from tillhouse.storage.scratch import materialize
 
@@ -49,6 +49,27 @@ def _turns(logs: DataFrame, template: ChatTemplate, turns_per_part: int) -> Data
     return turns.where("conv_id IS NOT NULL").selectExpr("*", stretch, digest)
 
 
+def _cut_overfull_stretches(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut the stretches that tied or repeated rows overfill into runs of about ``turns_per_part`` distinct rows.
+
+    Tied rows are ordered by digest, so bands of its leading bytes share them out evenly and in order.
+    Only the bands' sizes meet in one task.
+    """
+    overfull, found = counted(turns.groupBy(*_PART).count().where(F.col("count") > turns_per_part).drop("count"))
+    if not found:
+        return turns
+    crowd = materialize(attach(turns, overfull, _PART, "left_semi").distinct())
+    tied = attach(crowd, crowd.groupBy("conv_id", "turn").count(), ["conv_id", "turn"])
+    leading = "bigint(conv(hex(substring(digest, 1, 4)), 16, 10))"
+    banded = tied.selectExpr(*turns.columns, f"shiftright({leading} * ceil(count / {turns_per_part}), 32) AS band")
+    band = [*_PART, "turn", "band"]
+    before = F.sum("count").over(Window.partitionBy(*_PART).orderBy("turn", "band")) - F.col("count")
+    runs = banded.groupBy(*band).count().select(*band, F.floor(before / turns_per_part).alias("run"))
+    uncut = attach(turns, overfull, _PART, "left_anti").withColumn("run", F.lit(0))
+    placed = uncut.unionByName(banded.join(runs, band).drop("band"))
+    return placed.withColumn("stretch", F.struct("stretch", "run")).drop("run")
+
+
 def _over_earlier_parts(parts: DataFrame, **folds: Column) -> DataFrame:
     """For one row per part, each aggregate over the conversation's earlier parts: 0 for the first."""
     earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,8 +124,8 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and ``trained_spans``: the code point
     ranges, from 0 and without their end, of the trained role's replies and their closing markers. A
-    conversation is one row with ``part`` 0, unless its turn numbers run beyond ``turns_per_part``; then
-    its parts are to be read in order. Of equal conversations the smallest id stays and counts the
+    conversation is one row with ``part`` 0, unless its turns or their numbers run beyond ``turns_per_part``;
+    then its parts are to be read in order. Of equal conversations the smallest id stays and counts the
     ``copies``. Only roles, texts and their order are compared, not the turns' numbers.
 
     Rows without a ``conv_id`` are left out and repeated rows count once. A null text is empty, a null role
@@ -112,7 +133,7 @@ def format_chats(
     Different rows with one turn number all stay, in the order of their digests. Texts are never cut,
     other columns are ignored, and no rows give no rows.
     """
-    turns = _turns(logs, template, turns_per_part)
+    turns = _cut_overfull_stretches(_turns(logs, template, turns_per_part), turns_per_part)
     terms = _hash_terms(turns)
     kept_parts = attach(terms.select(*_PART, "part").distinct(), _maximal(terms), ["conv_id"])
     kept_turns = turns.repartition(*_PART).join(kept_parts, _PART)
