@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException, PythonException
 
 from tests.compare import assert_matches_sql
 from tests.llm.made_up import by_id, prose, table
+from tillhouse.llm.batches import CHUNK_BYTES, arrow_schema
 from tillhouse.llm.queries import archived_pages
 from tillhouse.llm.sql import ARCHIVED_PAGES_SQL
-from tillhouse.llm.warc import WarcCollection, coalesce_ranges
+from tillhouse.llm.warc import MAX_READ_BYTES, RECORD_COLUMNS, WarcCollection, _read_task, coalesce_ranges
 
 PAGES = "page_id long, url string, html string"
 HTML = {
@@ -74,6 +75,19 @@ def test_neighbouring_ranges_share_a_read():
     assert [[entry["offset"] for entry in run] for run in runs] == [[0, 10, 25], [41], [51], [251]]
 
 
+def test_a_short_read_that_unpacks_to_much_comes_in_small_batches(spark, tmp_path):
+    rows = [(page_id, "url", f"{page_id:>500000}") for page_id in range(40)]
+    collection = WarcCollection(spark, str(tmp_path))
+    collection.write(table(spark, rows, PAGES).coalesce(1))
+    entries = collection.index().toArrow().sort_by("offset")
+    assert sum(entries["length"].to_pylist()) < MAX_READ_BYTES
+    uri, schema = (tmp_path / "archives").as_uri(), arrow_schema(RECORD_COLUMNS)
+    batches = list(_read_task(entries.to_batches(), uri, schema, 0, MAX_READ_BYTES))
+    assert max(batch.nbytes for batch in batches) < 2 * CHUNK_BYTES
+    records = [record for batch in batches for record in batch.to_pylist()]
+    assert sorted((each["page_id"], each["url"], each["payload"].decode()) for each in records) == rows
+
+
 def test_damage_is_noticed_only_by_reads_that_touch_it(spark, tmp_path):
     collection = WarcCollection(spark, str(tmp_path))
     collection.write(table(spark, [(page_id, "url", prose(page_id, 50)) for page_id in range(2)], PAGES).coalesce(1))

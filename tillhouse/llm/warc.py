@@ -24,7 +24,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import arrow_schema, chunks
+from tillhouse.llm.batches import CHUNK_BYTES, arrow_schema, bound_batches, chunks
 from tillhouse.llm.corpus import id_lookup, identified
 from tillhouse.operators.joins import attach, matching
 from tillhouse.session import shuffle_partitions
@@ -130,14 +130,26 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_read: int) -> Ite
         yield run
 
 
-def _read_task(batches: Iterable[pa.RecordBatch], uri: str, schema: pa.Schema, max_gap: int, max_read: int) -> Iterator:
+def _fetch_records(entries: Iterable[dict], uri: str, max_gap: int, max_read: int) -> Iterator[dict]:
     filesystem, folder = _open_folder(uri)
-    for run in coalesce_ranges(chain.from_iterable(batch.to_pylist() for batch in batches), max_gap, max_read):
+    for run in coalesce_ranges(entries, max_gap, max_read):
         start, end = run[0]["offset"], run[-1]["offset"] + run[-1]["length"]
         with filesystem.open_input_file(f"{folder}/{run[0]['archive']}") as archive:
             data = memoryview(archive.read_at(end - start, start))
-        members = (data[entry["offset"] - start :][: entry["length"]] for entry in run)
-        yield pa.RecordBatch.from_pylist([_parse_member(member) for member in members], schema)
+        yield from (_parse_member(data[entry["offset"] - start :][: entry["length"]]) for entry in run)
+
+
+def _read_task(batches: Iterable[pa.RecordBatch], uri: str, schema: pa.Schema, max_gap: int, max_read: int) -> Iterator:
+    """Batches are sized by their unpacked bytes, since one read may unpack to a thousand times its length."""
+    records, size = [], 0
+    for record in _fetch_records(chain.from_iterable(batch.to_pylist() for batch in batches), uri, max_gap, max_read):
+        records.append(record)
+        size += len(record["payload"]) + len(record["url"]) + len(record["payload_digest"])
+        if size >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(records, schema)
+            records, size = [], 0
+    if records:
+        yield pa.RecordBatch.from_pylist(records, schema)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -190,6 +202,7 @@ class WarcCollection:
             while some := list(islice(entries, 4096)):
                 yield pa.RecordBatch.from_pylist(some, schema)
 
+        bound_batches(self.spark)
         records.mapInArrow(task, INDEX_COLUMNS).write.parquet(self._index_path)
 
     def index(self) -> DataFrame:
