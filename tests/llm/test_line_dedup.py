@@ -1,4 +1,5 @@
-from itertools import pairwise
+from collections import defaultdict
+from itertools import pairwise, product
 
 import pytest
 import xxhash
@@ -22,14 +23,34 @@ def chunks_of(lines: list[str]) -> list[tuple[str, ...]]:
     return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
 
 
+def repeated_passages(rows: list[tuple]) -> set[tuple[int, int, int]]:
+    """The document, start and end of each longest match of over 50 words with earlier lines, from all pairs."""
+    docs = {doc_id: (text or "").split("\n") for doc_id, text in sorted(rows)}
+    places, passages = defaultdict(list), set()
+    for doc_id, lines in docs.items():
+        counts = [len(words_of(line)) for line in lines]
+        for start in filter(counts.__getitem__, range(len(lines))):
+            for other, at in places[lines[start]]:
+                earlier, end = docs[other][at : start if other == doc_id else None], start
+                for number, line in zip(range(start, len(lines)), earlier):
+                    if line != lines[number]:
+                        break
+                    end = number + 1 if counts[number] else end
+                if sum(counts[start:end]) > 50:
+                    passages.add((doc_id, start, end))
+            places[lines[start]].append((doc_id, start))
+    return passages
+
+
 def brute_force(rows: list[tuple]) -> dict[int, tuple]:
     seen, result = set(), {}
+    repeated = {(doc_id, line) for doc_id, start, end in repeated_passages(rows) for line in range(start, end)}
     for doc_id, text in sorted(rows):
-        lines, kept = text.split("\n") if text else [], []
+        lines, stays = text.split("\n") if text else [], []
         for chunk in chunks_of(lines):
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept += chunk
+            stays += [chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2] * len(chunk)
             seen.add(chunk)
+        kept = [line for number, line in enumerate(lines) if stays[number] and (doc_id, number) not in repeated]
         result[doc_id] = (text and "\n".join(kept), len(lines), len(lines) - len(kept))
     return result
 
@@ -49,10 +70,31 @@ def test_shifted_passages_go_and_their_first_copy_stays(spark, fingerprint):
     found = outcomes(cleaned)
     assert found == brute_force(rows)
     assert found[0][0] == hosts[0] and found[len(hosts)][0] == ""
-    assert all(20 <= found[host][2] <= 30 for host in (*range(1, len(hosts)), len(hosts) + 1))
+    assert all(found[host][2] == 30 for host in (*range(1, len(hosts)), len(hosts) + 1))
     assert not runs_python(cleaned)
 
 
+def test_passages_of_a_few_long_lines_go_whole_wherever_they_stand(spark):
+    rows, expected = [], {}
+    for size, host in product(range(1, 7), range(8)):
+        passage = [prose(("passage", size, line), (51 + line) // size) for line in range(size)]
+        before, after = lines_of(("before", size, host), host), lines_of(("after", size, host), 7 - host)
+        kept = [*before, *after] if host else [*before, *passage, *after]
+        expected[len(rows)] = ("\n".join(kept), 7 + size, size if host else 0)
+        rows.append((len(rows), "\n".join([*before, *passage, *after])))
+    assert outcomes(remove_repeated_chunks(table(spark, rows))) == expected
+
+
+def test_a_passage_needs_enough_words_and_a_whole_copy_before_it(spark):
+    short, long = prose("short", 50), prose("long", 51)
+    framed = f"title\n\n{prose('framed', 80)}\nend"
+    texts = [short, short, f"{long}\nbetween\n{long}", f"{long} ", f"a\n{framed}\nb", f"c\n{framed}\nd", "same\n" * 120]
+    rows = list(enumerate(texts))
+    found = outcomes(remove_repeated_chunks(table(spark, rows)))
+    assert found == brute_force(rows)
+    assert [found[doc_id][2] for doc_id, _ in rows] == [0, 0, 1, 0, 0, 4, 120 - 51]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_chunks(table(spark, [])).collect() == []
 

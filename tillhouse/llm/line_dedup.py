@@ -1,22 +1,27 @@
-"""Removing repeated passages as content-defined chunks of lines. Built-in functions only.
+"""Removing repeated passages as content-defined chunks and overlapping spans of lines. Built-in functions only.
 
 A hash rolls over the hashes of a few consecutive lines, and a chunk ends where it is lower than on the
 lines before and after. Such boundaries depend only on nearby lines, so a passage is cut alike wherever
-it stands. Fingerprints find the chunks that may be repeated; only those are compared byte for byte.
+it stands, but its edges share their chunks with other text and a few long lines may hold no chunk at all.
+
+So each line also starts and ends a span: the fewest lines that hold enough words to be a passage. Any
+passage of that many words is covered by the spans inside it, whatever stands around it. Fingerprints
+find the chunks and spans that may be repeated; only those are compared byte for byte.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, identified, valid_text
+from tillhouse.llm.corpus import WORD, identified, valid_text, word_count
 from tillhouse.operators.joins import attach
 from tillhouse.storage.scratch import materialize
 
 WINDOW_LINES = 2
 MIN_CHUNK_LINES = 2
+MIN_PASSAGE_WORDS = 51
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,28 +67,80 @@ def _chunks(rolling: Column) -> Column:
     return _given(F.filter(F.sequence(F.lit(0), last_line), ends_chunk), between)
 
 
-def _fingerprinted_chunks(texts: DataFrame, window: int, min_lines: int, fingerprint: Callable) -> DataFrame:
-    """``doc_id``, ``first``, ``last`` and ``fingerprint`` of the chunks with enough lines that hold a word."""
+def _spans(lines: Column, min_words: int) -> Column:
+    """The ``first`` and ``last`` line of the shortest runs of ``min_words`` words from, and up to, each worded line."""
+
+    def spans(line_of_word: Column) -> Column:
+        def is_at_edge(word: Column) -> Column:
+            starts_line = ~line_of_word[word].eqNullSafe(F.get(line_of_word, word - 1))
+            return starts_line | ~line_of_word[word + (min_words - 1)].eqNullSafe(F.get(line_of_word, word + min_words))
+
+        def span(word: Column) -> Column:
+            return F.struct(line_of_word[word].alias("first"), line_of_word[word + (min_words - 1)].alias("last"))
+
+        last_start = F.size(line_of_word) - min_words
+        found = F.transform(F.filter(F.sequence(F.lit(0), last_start), is_at_edge), span)
+        return F.when(last_start >= 0, found).otherwise(F.array())
+
+    def once_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda span, number: ~span.eqNullSafe(F.get(ordered, number - 1)))
+
+    # A line of min_words words is a span by itself, so further words would change nothing.
+    counts = F.transform(lines, lambda line: F.least(word_count(line), F.lit(min_words)).cast("int"))
+    words = F.transform(counts, lambda count, line: F.array_repeat(line, count))
+    return _given(_given(F.flatten(words), spans), once_each)
+
+
+def _fingerprinted(texts: DataFrame, window: int, min_lines: int, min_words: int, fingerprint: Callable) -> DataFrame:
+    """``doc_id``, ``first``, ``last``, ``is_span`` and ``fingerprint`` of spans, and chunks of enough worded lines."""
 
-    def described(hashes: Column) -> Column:
-        def describe(chunk: Column) -> Column:
-            def if_worded(own: Column) -> Column:
-                return F.when(F.size(F.array_remove(own, 0)) >= min_lines, fingerprint(own))
+    def described(lines: Column, hashes: Column) -> Column:
+        def if_worded(own: Column) -> Column:
+            return F.when(F.size(F.array_remove(own, 0)) >= min_lines, fingerprint(own))
 
-            return chunk.withField("fingerprint", _given(_lines_of(hashes, chunk), if_worded))
+        def describe(pieces: Column, is_span: bool) -> Column:
+            def marked(piece: Column) -> Column:
+                own = _lines_of(hashes, piece)
+                mark = fingerprint(own) if is_span else _given(own, if_worded)
+                return piece.withField("is_span", F.lit(is_span)).withField("fingerprint", mark)
 
-        return F.transform(_given(_rolling_hashes(hashes, window), _chunks), describe)
+            return F.transform(pieces, marked)
 
-    line_hashes = F.transform(_lines(), lambda line: F.when(line.rlike(WORD), F.xxhash64(line)).otherwise(0))
-    return texts.select("doc_id", F.inline(_given(line_hashes, described))).where("fingerprint IS NOT NULL")
+        chunks = _given(_rolling_hashes(hashes, window), _chunks)
+        return F.concat(describe(chunks, False), describe(_spans(lines, min_words), True))
+
+    def pieces_of(lines: Column) -> Column:
+        line_hashes = F.transform(lines, lambda line: F.when(line.rlike(WORD), F.xxhash64(line)).otherwise(0))
+        return _given(line_hashes, lambda hashes: described(lines, hashes))
+
+    return texts.select("doc_id", F.inline(_given(_lines(), pieces_of))).where("fingerprint IS NOT NULL")
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
     """Each document's sorted ``chunks``. These lists grow with the corpus, so they are never broadcast."""
-    lists = chunks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("chunks"))
+    lists = chunks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("chunks"))
     return lists.hint("shuffle_hash")
 
 
+def _originals(contents: DataFrame) -> DataFrame:
+    """The earliest place of each distinct ``bytes``, and the places of the same bytes that overlap it."""
+    places = contents.groupBy("doc_id", "bytes").agg(
+        F.collect_list(F.struct("first", "last")).alias("places"), F.min("last").alias("end")
+    )
+    opening = places.withColumn("places", F.filter("places", lambda place: place["first"] <= F.col("end")))
+    earliest = opening.groupBy("bytes").agg(F.min(F.struct("doc_id", "places")).alias("original"))
+    return earliest.select("original.doc_id", F.inline("original.places"))
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each run of pieces that overlap in a document."""
+    in_order = Window.partitionBy("doc_id").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("is_apart", F.col("first") > reached)
+    runs = marked.withColumn("run", F.count_if("is_apart").over(in_order))
+    return runs.groupBy("doc_id", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def _without(lines: Column, removed: Column) -> Column:
     """The lines before, between and after the sorted chunks."""
 
@@ -100,30 +157,35 @@ def remove_repeated_chunks(
     window: int = WINDOW_LINES,
     min_lines: int = MIN_CHUNK_LINES,
     fingerprint: Callable[[Column], Column] = F.xxhash64,
+    min_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines`` before, ``removed_lines`` and ``removed_chunks``.
 
     Lines end at line feeds. A chunk with at least ``min_lines`` lines that hold a word is removed if the
-    same bytes are a chunk earlier in the corpus, by ``doc_id`` and then by line. Lines at the edges of a
-    repeated passage share their chunks with other text and stay. ``removed_chunks`` gives the ``first``
-    and ``last`` line of each, from 0. A weaker ``fingerprint`` of line hashes costs time, never results.
+    same bytes are a chunk earlier in the corpus, by ``doc_id`` and then by line. So is every passage of one
+    or more lines, from a worded line to a worded line, that has at least ``min_words`` words and whose lines
+    stand in a row wholly before it. Shorter repeats go only as chunks. ``removed_chunks`` gives the ``first``
+    and ``last`` line of each removal, from 0, those that overlap as one. A weaker ``fingerprint`` of line
+    hashes costs time, never results.
 
     Texts are chunked whole. Null and empty texts have no lines and stay as they are; a text that loses
     every line becomes empty. Rows without a ``doc_id`` are left out, and rows that share one count once.
     Other columns are ignored, and no rows give no rows.
     """
+    if min_words < 1:
+        raise ValueError(f"min_words must be positive, not {min_words}")
     texts = identified(docs.select("doc_id", "text"))
-    chunks = materialize(_fingerprinted_chunks(texts, window, min_lines, fingerprint))
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1")
-    suspects = materialize(attach(chunks, repeated, ["fingerprint"], "left_semi").drop("fingerprint"))
+    pieces = materialize(_fingerprinted(texts, window, min_lines, min_words, fingerprint))
+    keys = ["is_span", "fingerprint"]
+    repeated = pieces.groupBy(*keys).count().where("count > 1")
+    suspects = materialize(attach(pieces, repeated, keys, "left_semi").drop(*keys))
 
     def with_bytes(lines: Column) -> Column:
         return F.transform("chunks", lambda each: each.withField("bytes", F.array_join(_lines_of(lines, each), "\n")))
 
     # Both joins read the same shuffle of the texts.
     contents = texts.join(_by_document(suspects), "doc_id").select("doc_id", F.inline(_given(_lines(), with_bytes)))
-    originals = contents.groupBy("bytes").agg(F.min(F.struct("doc_id", "first")).alias("place")).select("place.*")
-    removals = _by_document(suspects.join(originals, ["doc_id", "first"], "left_anti"))
+    removals = _by_document(_merged(suspects.join(_originals(contents), ["doc_id", "first", "last"], "left_anti")))
     remaining = F.array_join(_given(_lines(), lambda lines: _without(lines, F.col("chunks"))), "\n")
     removed = F.coalesce("chunks", F.array())
     return texts.join(removals, "doc_id", "left").select(

@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the chunks of lines that occur earlier in the corpus."""
+    """Each document without the chunks of lines and passages of over 50 words that occur earlier in the corpus."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents"))
 
 
