@@ -1,4 +1,5 @@
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,22 @@ def test_odd_rows_get_a_learnt_language_or_none(spark, model):
 
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in found if row.score > 0.4}
+    unlearnt = {ODD_TEXTS.index("😀 ß İ 漢字")}
+    assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in found if row.score > 0.4} - unlearnt
+
+
+@pytest.mark.parametrize("learnt", [["en"], ["de", "en"], ["de", "en", "es", "fr"]], ids=len)
+def test_unlearnt_scripts_go_while_clean_and_very_long_texts_stay(spark, larger_dir, learnt):
+    clean = [row for row in query(larger_dir, "SELECT doc_id, text, lang FROM documents") if row[2] in learnt]
+    very_long = (-1, "\n".join(text for _, text, lang in clean if lang == "en")[:300_000], None)
+    # Made-up texts in Cyrillic, Greek and Han letters.
+    scripts = product(["абвгдежзиклмн", "αβγδεζηθικλμν", "漢字文書語言天地人山川"], [3, 30, 3000])
+    foreign = [(-number, prose(number, words, letters), None) for number, (letters, words) in enumerate(scripts, 2)]
+    docs = table(spark, [*clean, very_long, *foreign], LABELLED)
+    model = fit_language_model(docs)
+    kept = drop_unidentified(docs, model)
+    assert set(by_id(kept.select("doc_id"))) == {row[0] for row in [*clean, very_long]}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("predict(") == 1
 
 
 def test_nothing_is_learnt_from_no_rows(spark):

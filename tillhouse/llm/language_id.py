@@ -86,14 +86,16 @@ class LanguageModel(NamedTuple):
         return (present @ self.weights) / np.sqrt(present.sizes)[:, None]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (scores, strengths) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         if self.languages:
             outputs = self.outputs(texts.filter(has_letter))
             support = np.maximum(outputs, 1e-9)
             best[has_letter], scores[has_letter] = outputs.argmax(axis=1), support.max(axis=1) / support.sum(axis=1)
+            strengths[has_letter] = outputs.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores.round(6)], ["lang_pred", "score"])
+        fields = [names, scores.round(6), strengths.round(6)]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "strength"])
 
 
 def _normal_equations(batches: Iterable[pa.RecordBatch], landmarks: Lists, languages: list[str]) -> Iterator:
@@ -137,8 +139,9 @@ def fit_language_model(labelled: DataFrame, settings: KernelSettings = KernelSet
 
 
 def language_of(model: LanguageModel, column: str = "text") -> Column:
-    """A struct of ``lang_pred`` and ``score``: that language's share, 0 to 1, of all positive outputs.
+    """A struct of ``lang_pred``, its ``score`` (its share, 0 to 1, of all positive outputs) and its own ``strength``.
 
+    The strength is that language's raw output: about 1 for a text in it, and near 0 for one unlike all it learnt.
     Whole texts are scored. A null text, one without a letter, and any text under a model that has learnt
     no language get ``und`` and 0. Between languages that tie, the first by name wins.
     """
@@ -147,7 +150,7 @@ def language_of(model: LanguageModel, column: str = "text") -> Column:
         pieces = chunks(pa.table([texts], ["text"]).to_batches(), "text")
         return pa.concat_arrays([model.predict(piece["text"]) for piece in pieces])
 
-    return F.arrow_udf(predict, "struct<lang_pred: string, score: double>")(valid_text(column))
+    return F.arrow_udf(predict, "struct<lang_pred: string, score: double, strength: double>")(valid_text(column))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -155,9 +158,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Repeated rows and null ids are scored like any other, other columns are ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", language_of(model).alias("language")).select("doc_id", "language.*")
+    judged = docs.select("doc_id", language_of(model).alias("language"))
+    return judged.select("doc_id", "language.lang_pred", "language.score")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose language scores over ``min_score``, which ``und`` never does."""
-    return docs.where(language_of(model)["score"] > min_score)
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, min_strength: float = 0.15
+) -> DataFrame:
+    """The rows, with all their columns, whose language is over ``min_score`` and ``min_strength``; ``und`` never is.
+
+    The score tells the learnt languages apart, but stays high when all outputs are near 0, as they are for a
+    script that wasn't learnt. An unlearnt language that shares many n-grams with a learnt one may pass both.
+    """
+    language = language_of(model)
+    return docs.where((language["score"] > min_score) & (language["strength"] > min_strength))
