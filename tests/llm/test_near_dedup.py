@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.llm.made_up import ODD_TEXTS, by_id, prose, random_words, table, words_of
+from tillhouse.llm import near_dedup
 from tillhouse.llm.arrays import intersection_sizes
 from tillhouse.llm.near_dedup import ChosenPaths, near_duplicates
 from tillhouse.llm.queries import near_duplicate_components
 from tillhouse.llm.shingles import TOKEN_TYPE, exact_sets, sketch
 from tillhouse.llm.sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from tillhouse.llm.tiles import tiled
+from tillhouse.operators.components import connected_components
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -57,6 +59,33 @@ def test_components_equal_those_of_all_pairs(spark):
     assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force(dict(rows), 2)
 
 
+@pytest.fixture
+def merge_tasks(monkeypatch) -> list[int]:
+    """For each merge, how many tasks handed contracted links on."""
+    tasks = []
+
+    def recorded(links, *ends):
+        tasks.append(links.select(F.spark_partition_id()).distinct().count())
+        return connected_components(links, *ends)
+
+    monkeypatch.setattr(near_dedup, "connected_components", recorded)
+    return tasks
+
+
+def test_even_few_links_are_merged_by_several_tasks(spark, merge_tasks):
+    chain = random_words("chain", 200)
+    rows = [(start, " ".join(chain[start : start + 100])) for start in range(0, 100, 4)]
+    assert {row.component_id for row in near_duplicates(table(spark, rows)).collect()} == {0}
+    assert min(merge_tasks) > 1
+
+
+def test_more_links_take_more_merge_tasks(spark, merge_tasks, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LINKS_PER_MERGE_TASK", 10)
+    links = spark.range(1, 91, numPartitions=1).selectExpr("id AS doc_id", "id DIV 3 AS component")
+    assert dict(near_dedup._merge(links).collect()) == dict.fromkeys(range(91), 0)
+    assert merge_tasks == [9]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 

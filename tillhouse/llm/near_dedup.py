@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count, pairwise
-from math import comb, inf
+from math import ceil, comb, inf
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,9 @@ from tillhouse.storage.scratch import materialize, materialize_measured
 # Each side of a tile that compares full sets holds up to about this much, or one longer document.
 SLICE_BYTES = 1024**2
 SLICE_DOCUMENTS = 256
-# One task merges the links of about this many sets before components are merged across tasks.
-SETS_PER_MERGE_TASK = 1_000_000
+# Several tasks each contract up to about this many links before components are merged across tasks.
+LINKS_PER_MERGE_TASK = 1_000_000
+MIN_MERGE_TASKS = 4
 # Each side of a tile that compares sketches holds up to about this many full leaves.
 LEAVES_PER_SLICE = 8
 
@@ -155,12 +156,19 @@ def _merge_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch(list(_stars(np.hstack([np.empty((2, 0), np.int64), *links]))), ["doc_id", "component"])
 
 
+def _merge(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with its ``component``. Tasks contract even shares of the links; Spark joins those."""
+    links, rows = counted(links.where("doc_id != component"))
+    shares = links.repartition(max(MIN_MERGE_TASKS, ceil(rows / LINKS_PER_MERGE_TASK)))
+    contracted = shares.mapInArrow(_merge_locally, links.schema)
+    return connected_components(contracted, "doc_id", "component").toDF("doc_id", "component")
+
+
 class _Linker:
     """Connects the distinct sets that share leaves. ``components`` holds those that have a link so far."""
 
-    def __init__(self, texts: DataFrame, sets: DataFrame, set_count: int, paths: ChosenPaths):
+    def __init__(self, texts: DataFrame, sets: DataFrame, paths: ChosenPaths):
         self.texts, self.sets, self.paths = texts, sets, paths
-        self.merge_tasks = 1 + set_count // SETS_PER_MERGE_TASK
         self.slice_sketches = LEAVES_PER_SLICE * paths.leaf_size
         self.components = sets.limit(0).selectExpr("doc_id", "doc_id AS component")
 
@@ -239,9 +247,7 @@ class _Linker:
         wanted = tiled(sized, "meeting", weight, SLICE_BYTES).select("tile", "doc_id", "is_probe")
         tiles = self.texts.join(id_lookup(wanted), "doc_id")
         search = partial(_exact_links, width=self.paths.shingle_words, min_percent=self.paths.min_percent)
-        links = self.components.union(search_tiles(tiles, search))
-        links = links.repartition(self.merge_tasks).mapInArrow(_merge_locally, links.schema)
-        self.components = connected_components(links, "doc_id", "component").toDF("doc_id", "component")
+        self.components = _merge(self.components.union(search_tiles(tiles, search)))
 
 
 def _components(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -250,9 +256,9 @@ def _components(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     sketcher = partial(sketch, width=paths.shingle_words, permutations=permutations)
     sketches = materialize(map_chunks(texts, sketcher, SKETCH_COLUMNS))
     equal_sets = sketches.where("n_shingles > 0").groupBy("set_digest", "n_shingles", "signature")
-    sets, set_count = counted(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes")))
+    sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes")))
 
-    linked = _Linker(texts, sets, set_count, paths).link(_leaves(sets, paths))
+    linked = _Linker(texts, sets, paths).link(_leaves(sets, paths))
     named = sets.join(linked, "doc_id", "left").selectExpr("set_digest", "coalesce(component, doc_id) AS component")
     placed = attach(sketches.select("doc_id", "n_shingles", "set_digest"), named, ["set_digest"], "left")
     placed = placed.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
