@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from tillhouse.session import build_session
@@ -50,6 +51,20 @@ def as_at_scale(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def broadcast_joins(monkeypatch) -> list[str]:
+    """The broadcast joins that are planned for whatever the test stores, intermediate results included."""
+    joins, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        steps = writer._df._jdf.queryExecution().sparkPlan().toString().splitlines()
+        joins.extend(step for step in steps if "Broadcast" in step)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return joins
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -84,6 +84,14 @@ def test_each_stage_alone_keeps_odd_rows_whole_when_ids_are_too_many_to_broadcas
     assert all(row == given[row.doc_id] for row in kept)
 
 
+def test_the_near_copy_stage_never_broadcasts_the_members_of_its_trees(spark, tmp_path, broadcast_joins):
+    rows = [(number, prose(number // 2, 100 + number % 2), "aa", None) for number in range(20)]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = corpus_pipeline.keep_one_near_copy(spark, corpus.read_table(spark, tmp_path, "documents"), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 20, 2))
+    assert broadcast_joins and not [join for join in broadcast_joins if "node" in join or "set_digest" in join]
+
+
 def test_the_last_stage_alone_encodes_every_odd_row(spark):
     tokens = corpus_pipeline.encode_to_tokens(spark, table(spark, ODD_ROWS, DOCUMENTS), "")
     decoded = decode_documents(tokens, PieceModel.load()).collect()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import shuffled
 from tillhouse.storage.scratch import materialize_measured
 
 BLANKS = b" \t\n\v\f\r"
@@ -34,10 +35,10 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Counted rows of a few integers, ready to be joined to texts or signatures.
 
-    Few enough are broadcast, which spares the wide side a shuffle; more are joined the ordinary way.
-    The result is the same.
+    Few enough are broadcast, which spares the wide side a shuffle; more are shuffled, however small
+    their files are. The result is the same.
     """
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else shuffled(rows)
 
 
 def id_lookup(rows: DataFrame) -> DataFrame:

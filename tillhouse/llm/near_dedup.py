@@ -29,7 +29,7 @@ from tillhouse.llm.corpus import broadcast_if_few, counted, id_lookup, identifie
 from tillhouse.llm.shingles import SKETCH_COLUMNS, TOKEN_TYPE, exact_sets, sketch
 from tillhouse.llm.tiles import search_tiles, tiled
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import attach, matching
+from tillhouse.operators.joins import attach, matching, shuffled
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 # Each side of a tile that compares full sets holds up to about this much, or one longer document.
@@ -100,7 +100,7 @@ def _leaves(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     members = members.select("doc_id", F.col("path")[paths.min_depth - 1].alias("node"))
     crowded, further_levels, leaves = F.col("size") > paths.leaf_size, paths.max_depth - paths.min_depth, []
     for level in count():
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = shuffled(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
         members, measured = materialize_measured(attach(members, sizes, ["node"]), crowded=F.count_if(crowded))
         if level == further_levels or not measured["crowded"]:
             return reduce(DataFrame.unionByName, leaves, members.drop("path"))
@@ -192,7 +192,7 @@ class _Linker:
         pivots = members.groupBy("node").agg(
             F.max_by("doc_id", rank).alias("pivot"), F.max_by("component", rank).alias("pivot_component")
         )
-        strangers = attach(members.drop("rank"), pivots, ["node"]).where("component != pivot_component")
+        strangers = attach(members.drop("rank"), shuffled(pivots), ["node"]).where("component != pivot_component")
         expected = self.paths.trees * (self.paths.min_percent / 100) ** self.paths.max_depth
         meetings = strangers.groupBy("doc_id", "pivot").count().where(F.col("count") >= expected / 2)
         most_met = F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")
@@ -203,25 +203,26 @@ class _Linker:
 
     def _unsettled(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of leaves that still hold several components, and the most outside a leaf's ``main`` one."""
-        placed = members.select("node", "doc_id").join(self.components, "doc_id", "left")
+        placed = members.select("node", "doc_id").join(shuffled(self.components), "doc_id", "left")
         placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
         shares = placed.groupBy("node", "component").count()
         mixed = shares.groupBy("node").agg(
             F.expr("max_by(component, (count, component)) AS main"), F.expr("sum(count) - max(count) AS outside")
         )
-        unsettled = attach(placed, mixed.where("outside > 0"), ["node"])
+        unsettled = attach(placed, shuffled(mixed.where("outside > 0")), ["node"])
         unsettled, measured = materialize_measured(unsettled, most=F.max("outside"))
         return unsettled, measured["most"] or 0
 
     def _blocks(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         """Put alike documents in blocks of a leaf's size: those of a component, or those that missed one pivot."""
         family = F.when(F.expr("component = doc_id"), F.xxhash64(F.coalesce("pivot", "doc_id")))
-        documents = members.select("doc_id", "component").distinct().join(pivots, "doc_id", "left")
+        documents = members.select("doc_id", "component").distinct().join(shuffled(pivots), "doc_id", "left")
         documents = documents.select("doc_id", family.otherwise(F.col("component")).alias("family"))
         part = f"xxhash64(family, pmod(xxhash64(doc_id), ceil(count / {self.paths.leaf_size})))"
         # The leading bits make the blocks of larger families sort last.
         block = f"shiftleft(bigint(log2(count)), 56) | shiftrightunsigned({part}, 8) AS block"
-        return attach(documents, documents.groupBy("family").count(), ["family"]).selectExpr("doc_id", block)
+        families = shuffled(documents.groupBy("family").count())
+        return attach(documents, families, ["family"]).selectExpr("doc_id", block)
 
     def _compare_exhaustively(self, members: DataFrame, pivots: DataFrame) -> None:
         """Compare the sketches of all members of a leaf that aren't connected, and confirm the similar ones.
@@ -232,17 +233,18 @@ class _Linker:
         blocks, rows = counted(self._blocks(members, pivots))
         sides = members.selectExpr("*", "explode(if(component = main, array(false), array(false, true))) AS is_probe")
         sketches = self.sets.select("doc_id", "n_shingles", "signature").join(broadcast_if_few(blocks, rows), "doc_id")
-        tiles = tiled(sides, "node", F.lit(1), self.slice_sketches).join(sketches, "doc_id").drop("node", "doc_id")
+        tiles = tiled(sides, "node", F.lit(1), self.slice_sketches).join(shuffled(sketches), "doc_id")
         search = partial(_similar_blocks, min_agreeing=self.paths.min_agreeing, min_percent=self.paths.min_percent)
-        pairs, found = counted(search_tiles(tiles, search).distinct())
+        pairs, found = counted(search_tiles(tiles.drop("node", "doc_id"), search).distinct())
         if found:
-            probes = blocks.join(pairs.toDF("block", "host"), "block").select("doc_id", "host")
-            self._confirm(probes, matching(blocks, pairs.toDF("guest", "block"), ["block"]))
+            probes = blocks.join(shuffled(pairs.toDF("block", "host")), "block").select("doc_id", "host")
+            self._confirm(probes, matching(shuffled(blocks), pairs.toDF("guest", "block"), ["block"]))
 
     def _confirm(self, probes: DataFrame, targets: DataFrame) -> None:
         """Merge the components of probes and targets, both as ``doc_id`` and a group, that link within a group."""
         sides = probes.select("*", F.lit(True)).union(targets.select("*", F.lit(False)))
-        sized = sides.toDF("doc_id", "meeting", "is_probe").join(self.sets.select("doc_id", "n_bytes"), "doc_id")
+        sizes = shuffled(self.sets.select("doc_id", "n_bytes"))
+        sized = sides.toDF("doc_id", "meeting", "is_probe").join(sizes, "doc_id")
         weight = F.least(F.greatest("n_bytes", F.lit(SLICE_BYTES // SLICE_DOCUMENTS)), F.lit(SLICE_BYTES))
         wanted = tiled(sized, "meeting", weight, SLICE_BYTES).select("tile", "doc_id", "is_probe")
         tiles = self.texts.join(id_lookup(wanted), "doc_id")
@@ -258,9 +260,9 @@ def _components(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     equal_sets = sketches.where("n_shingles > 0").groupBy("set_digest", "n_shingles", "signature")
     sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes")))
 
-    linked = _Linker(texts, sets, paths).link(_leaves(sets, paths))
+    linked = shuffled(_Linker(texts, sets, paths).link(_leaves(sets, paths)))
     named = sets.join(linked, "doc_id", "left").selectExpr("set_digest", "coalesce(component, doc_id) AS component")
-    placed = attach(sketches.select("doc_id", "n_shingles", "set_digest"), named, ["set_digest"], "left")
+    placed = attach(sketches.select("doc_id", "n_shingles", "set_digest"), shuffled(named), ["set_digest"], "left")
     placed = placed.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
     return placed.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import groups
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, shuffled
 from tillhouse.session import shuffle_partitions
 
 _TILES_PER_BATCH = 256
@@ -30,7 +30,7 @@ def tiled(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFra
         F.ceil(F.sum(F.when(is_probe, weight)) / capacity).alias("probe_slices"),
         F.ceil(F.sum(F.when(~is_probe, weight)) / capacity).alias("target_slices"),
     )
-    sliced = attach(rows, slices.dropna(), [group]).selectExpr(
+    sliced = attach(rows, shuffled(slices.dropna()), [group]).selectExpr(
         *rows.columns,
         "pmod(xxhash64(doc_id, is_probe), if(is_probe, probe_slices, target_slices)) AS own",
         "explode(sequence(0L, if(is_probe, target_slices, probe_slices) - 1)) AS other",

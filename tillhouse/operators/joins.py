@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark rows that grow with the data, so that their next join broadcasts neither of its sides.
+
+    Spark judges a side by its compressed files and overlooks the rows that ``explode`` adds, so what it
+    takes for a few megabytes can fill a gigabyte of memory. Sorting and merging spills to disk instead.
+    """
+    return rows.hint("merge")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)`` in a form whose hot keys Spark can split over many tasks.
 
