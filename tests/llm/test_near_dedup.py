@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.llm.made_up import ODD_TEXTS, by_id, prose, random_words, table, words_of
-from tillhouse.llm import near_dedup
+from tillhouse.llm import corpus, near_dedup
 from tillhouse.llm.arrays import intersection_sizes
 from tillhouse.llm.near_dedup import ChosenPaths, near_duplicates
 from tillhouse.llm.queries import near_duplicate_components
@@ -18,6 +18,7 @@ from tillhouse.llm.shingles import TOKEN_TYPE, exact_sets, sketch
 from tillhouse.llm.sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from tillhouse.llm.tiles import tiled
 from tillhouse.operators.components import connected_components
+from tillhouse.storage.scratch import materialize
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -86,6 +87,16 @@ def test_more_links_take_more_merge_tasks(spark, merge_tasks, monkeypatch):
     assert merge_tasks == [9]
 
 
+def test_nothing_is_broadcast_just_because_its_files_are_small(spark, broadcast_joins, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
+    chain = random_words("chain", 300)
+    rows = [(start, " ".join(chain[start : start + 100])) for start in range(0, 200, 9)]
+    docs = materialize(table(spark, rows))
+    found = by_id(materialize(near_duplicates(docs, ChosenPaths(shingle_words=2, leaf_size=3))))
+    assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force(dict(rows), 2)
+    assert broadcast_joins == []
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 

@@ -7,7 +7,7 @@ geometrically, the edge list never grows, and no step gathers a node's neighbour
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, shuffled
 from tillhouse.storage.scratch import materialize
 
 
@@ -18,14 +18,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's smallest neighbour, if it has a smaller one."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return attach(edges, parents, ["low"], "left").selectExpr("high", "coalesce(parent, low) AS low")
+    return attach(edges, shuffled(parents), ["low"], "left").selectExpr("high", "coalesce(parent, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-    moved = attach(edges, parents, ["high"]).selectExpr("if(low = parent, high, low) AS high", "parent AS low")
-    return moved.distinct()
+    tied = attach(edges, shuffled(parents), ["high"])
+    return tied.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:
