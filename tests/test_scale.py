@@ -18,6 +18,7 @@ from tillhouse.plans.lookups import CopiedLookups
 from tillhouse.plans.monthly import MonthlyJob
 from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, STORES
 from tillhouse.sources.dataset import Dataset
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -67,6 +68,14 @@ def test_the_report_reads_only_the_periods_days_and_bills(spark, warehouse, samp
     assert "rpa_sat" not in plan and "Expand" not in plan
 
 
+def test_the_report_broadcasts_no_bills_however_small_their_files(spark, broadcast_joins):
+    lookups = {"promos": [("P1", None, 1, 7, 5)], "coupons": [(None, None, "C1", "P1", 7, 1)]}
+    source = Tables(spark, bills_head=[(1, "K1", DAY)], bills_item=[line()], **lookups)
+    bills = materialize(bill_figures(SalesTables(*map(materialize, SalesTables.of(source)))))
+    assert bills.where("material IS NULL").select("plant", "revenue", "discount").collect() == [("K1", 120, 5)]
+    assert broadcast_joins and all("coupon_promo" in join for join in broadcast_joins)
+
+
 def test_the_report_stays_linear_when_one_bill_repeats_in_every_table(spark, as_at_scale):
     copies = 100_000
     small = Tables(spark, stores=[("K1", "Hall")], promos=[("P1", None, 1, 7, 2)] * 3)

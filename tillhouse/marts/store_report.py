@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import add_known, gross, is_fixed_sum, or_zero, ratio, whole_hundreds
-from tillhouse.operators.joins import attach, range_filter
+from tillhouse.operators.joins import attach, range_filter, shuffled
 from tillhouse.operators.sales import PURCHASE, keyed_by_billnum, summed_per_bill, totals_with_numbers
 from tillhouse.periods import Period
 from tillhouse.schemas import (
@@ -137,12 +137,12 @@ def bill_figures(tables: SalesTables, by: Sequence[str] = (), buckets: int = 0)
         F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty")
     )
     terms = coupon_terms(tables.coupons, tables.promos)
-    priced = purchases.join(terms.repartition(buckets, "billnum") if buckets else terms, PURCHASE, "left")
+    priced = purchases.join(shuffled(terms.repartition(buckets, "billnum") if buckets else terms), PURCHASE, "left")
     discount = add_known(F.col("fixed_sum").cast(MONEY) * F.col("lines"), F.expr("gross * gross_share"))
     revenue, goods_sold = (F.expr(f"{figure} * coalesce(promo_rows, 1)") for figure in ("gross", "qty"))
     bills = summed_per_bill(priced, by, bool(buckets), revenue=revenue, discount=discount, goods_sold=goods_sold)
     headers = tables.bills_head.where("plant IS NOT NULL").groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
-    return _multiplied(bills.join(headers, "billnum"))
+    return _multiplied(bills.join(shuffled(headers), "billnum"))
 
 
 def finish_report(totals: DataFrame, stores: DataFrame, traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
