@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.functions.text import text_columns
+from tillhouse.operators.grouping import grouped_in_shares
 
 
 def preview(rows: DataFrame, count: int = 10) -> DataFrame:
@@ -16,7 +17,11 @@ def preview(rows: DataFrame, count: int = 10) -> DataFrame:
 
 def repeat_counts(rows: DataFrame) -> DataFrame:
     """One row: how many rows there are, how many differ, and how many are exact repeats."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def count_copies(share: DataFrame) -> DataFrame:
+        return share.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    copies = grouped_in_shares(rows, rows.columns, count_copies)
     counts = copies.agg(total("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
     return counts.withColumn("repeated_rows", F.expr("row_count - distinct_rows"))
 

@@ -1,5 +1,7 @@
 """The quality checks, run on a folder of source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.stacking import per_table, stacked
@@ -28,6 +30,7 @@ from tillhouse.schemas import (
     TRAFFIC,
     TableSpec,
 )
+from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.external import declare_file_table
 from tillhouse.storage.warehouse import Warehouse
@@ -46,7 +49,7 @@ def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the exact repeats of each of the seven tables."""
     tables = _by_name(spark, data_dir, *FACTS, *LOOKUPS)
-    return per_table({name: repeat_counts(rows) for name, rows in tables.items()})
+    return per_table(run_together(spark, {name: partial(repeat_counts, rows) for name, rows in tables.items()}))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
