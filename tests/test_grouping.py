@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.operators import grouping
+from tillhouse.quality.integrity import link_counts
 from tillhouse.quality.profiling import repeat_counts
 
 
@@ -34,3 +35,11 @@ def test_a_heavy_key_is_not_gathered_in_one_task(spark):
         rows, ["key"], lambda share: share.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
     )
     assert placed.agg(F.sum("count"), F.max("count")).collect() == [(30_000, 1000)]
+
+
+def test_links_by_bill_are_counted_in_bounded_tasks(spark):
+    lines = spark.range(20_000, numPartitions=1).selectExpr("if(id < 15000, id, NULL) AS billnum")
+    headers = spark.range(10_000, numPartitions=1).selectExpr("id % 9000 AS billnum")
+    counts = link_counts({"lines": lines, "headers": headers}, "lines", "headers", ["billnum"])
+    assert_dealt_out(counts, 30)
+    assert counts.collect() == [(20_000, 5000, 6000, 8000, 1000, 6000)]

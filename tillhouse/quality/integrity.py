@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross, money_total, or_zero, total
 from tillhouse.functions.dates import COMPACT, DOTTED, ISO, month_start, strict_date
+from tillhouse.operators.grouping import grouped_in_shares
 from tillhouse.operators.joins import attach, flag_matches, matching
 from tillhouse.operators.sales import PURCHASE, couponed_lines, keyed_by_billnum
 from tillhouse.operators.stacking import per_table, stacked
@@ -28,8 +29,13 @@ LINKS = (
 
 def _rows_per_key(tables: Mapping[str, DataFrame], names: list[str], key: list[str]) -> DataFrame:
     """Per key, one column for each named table with its number of rows."""
+
+    def count_sides(share: DataFrame) -> DataFrame:
+        return share.groupBy(*key).agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
+
     sides = per_table({name: tables[name].select(*key) for name in names})
-    return sides.groupBy(*key).agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
+    # Bills grow with the sales. Stores and promotions are few, and are counted where they are read.
+    return grouped_in_shares(sides, key, count_sides) if "billnum" in key else count_sides(sides)
 
 
 def link_counts(tables: Mapping[str, DataFrame], child: str, parent: str, key: list[str]) -> DataFrame:
