@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import gross
-from tillhouse.operators.joins import attach, matching
+from tillhouse.operators.joins import attach, matching, shuffled
 from tillhouse.storage.scratch import materialize
 
 # A coupon applies to the lines of one article on one bill.
@@ -53,7 +53,8 @@ def totals_with_numbers(bills: DataFrame, coupons: DataFrame, keys: Sequence[str
     bill = F.when(~is_total, F.col("billnum")).alias("bill")
     stored = materialize(bills.groupBy(*keys, bill, "material").agg(*sums))
     purchase = ["bill", "material"]
-    numbers = attach(coupons.select(*purchase, "coupon_num").dropna(), stored.select(*keys, *purchase), purchase)
+    couponed = shuffled(stored.select(*keys, *purchase))
+    numbers = attach(coupons.select(*purchase, "coupon_num").dropna(), couponed, purchase)
     return stored.where(is_total).unionByName(numbers, allowMissingColumns=True).drop(*purchase)
 
 
