@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import DAY, frame
 from tillhouse.operators import grouping
+from tillhouse.operators.footfall import hourly_readings
 from tillhouse.quality.integrity import link_counts
 from tillhouse.quality.profiling import repeat_counts
+from tillhouse.schemas import STORES
+from tillhouse.storage.scratch import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -37,6 +41,19 @@ def test_a_heavy_key_is_not_gathered_in_one_task(spark):
     assert placed.agg(F.sum("count"), F.max("count")).collect() == [(30_000, 1000)]
 
 
+def test_hourly_readings_are_picked_in_bounded_tasks(spark, as_at_scale):
+    traffic = spark.range(26_000, numPartitions=1).selectExpr(
+        "'K1' AS plant",
+        "string(id div 26) AS frame_id",
+        f"DATE '{DAY}' AS traffic_date",
+        "format_string('%02d0000', 9 + id % 13) AS traffic_time",
+        "int(1 + id % 2) AS quantity",
+    )
+    readings = hourly_readings(materialize(traffic), materialize(frame(spark, STORES, [("K1", None)])))
+    assert_dealt_out(readings, 26)
+    assert readings.groupBy("quantity").count().collect() == [(2, 13_000)]
+
+
 def test_links_by_bill_are_counted_in_bounded_tasks(spark):
     lines = spark.range(20_000, numPartitions=1).selectExpr("if(id < 15000, id, NULL) AS billnum")
     headers = spark.range(10_000, numPartitions=1).selectExpr("id % 9000 AS billnum")

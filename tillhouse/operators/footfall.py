@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import ISO, at_clock_time, clock_hour, strict_date
+from tillhouse.operators.grouping import grouped_in_shares
 from tillhouse.operators.sales import in_listed_stores
 
 COUNTER = ["plant", "frame_id"]
@@ -33,15 +34,24 @@ def has_hour(mask: Column | str, hour: Column) -> Column:
     return F.getbit(mask, hour) == 1
 
 
+def _timed_counts(traffic: DataFrame) -> DataFrame:
+    timed = traffic.withColumn("hour_of_day", clock_hour("traffic_time"))
+    return timed.where("quantity >= 0").dropna(subset=COUNTER_HOUR)
+
+
 def valid_counts(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     """Traffic rows of a known counter in a listed store with a real time and count, with ``hour_of_day``."""
-    timed = traffic.withColumn("hour_of_day", clock_hour("traffic_time"))
-    return in_listed_stores(timed.where("quantity >= 0").dropna(subset=COUNTER_HOUR), stores)
+    return in_listed_stores(_timed_counts(traffic), stores)
 
 
 def hourly_readings(traffic: DataFrame, stores: DataFrame) -> DataFrame:
     """One ``quantity`` per counter, date and hour: the largest valid count."""
-    return valid_counts(traffic, stores).groupBy(*COUNTER_HOUR).agg(F.max("quantity").alias("quantity"))
+
+    def largest_counts(share: DataFrame) -> DataFrame:
+        return _timed_counts(share).groupBy(*COUNTER_HOUR).agg(F.max("quantity").alias("quantity"))
+
+    # A counter's day stays together, so that summing it later needs no second shuffle.
+    return in_listed_stores(grouped_in_shares(traffic, COUNTER_DAY, largest_counts), stores)
 
 
 def assess_messages(feed: DataFrame) -> DataFrame:
