@@ -65,6 +65,19 @@ def broadcast_joins(monkeypatch) -> list[str]:
     return joins
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plans of whatever the test stores, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

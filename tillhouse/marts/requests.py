backfill_publish: shuffle lines and headers once, by bill

Symptom: A backfill over 77 MB of input wrote and read 574 MB of shuffle.
Evidence: Lines were shuffled three times (130, 136 and 118 MB), headers twice (18 and 19 MB) and the per-bill sums twice more (63 and 66 MB); summing per bill and article first only took 6.9 million lines to 6.4 million.
Fix: Deal lines and headers out by bill once, about 250,000 rows to a task, and price, sum and tag each bill there. Heavy bills are still summed before they move, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1051 -> 923 s, shuffle 6.16 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.00 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 973 -> 436 MB; at 6 GB of input CPU 5456 -> 3070 s, shuffle 38.20 -> 11.36 GB, spill 1.85 -> 0.00 GB, read 7.34 -> 5.97 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 1141 -> 537 MB; with hot keys, at 1 GB of input CPU 1280 -> 975 s, shuffle 5.31 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.49 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1208 -> 551 MB.

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import total
 from tillhouse.functions.dates import COMPACT, ISO, month_start, strict_date
 from tillhouse.marts.store_report import SalesTables, finish_report, member_figures, summed
+from tillhouse.operators.grouping import Shares
+from tillhouse.operators.stacking import stacked
 from tillhouse.periods import REPORTING_START
+from tillhouse.session import USE_BUCKETS, settings_for_block
 
 PERIOD = ["start_date", "end_date"]
 
@@ -36,22 +39,28 @@ def request_periods(requests: DataFrame) -> DataFrame:
     )
 
 
+def _previous_day(*member: str) -> Column:
+    return F.lag("calday").over(Window.partitionBy(*member, "plant").orderBy("calday"))
+
+
 def reports_for_periods(tables: SalesTables, periods: DataFrame) -> DataFrame:
     """The store report of each of the distinct ``periods``, at a cost that hardly depends on their number.
 
     Sums add up over days, but distinct counts don't. So each day of a bill or coupon number is
     tagged with its previous day in the same store: within any period, exactly one of its days has
     a previous day before the start. That lets the sales shrink to one row per store, day and
-    previous day before they meet the periods.
+    previous day before they meet the periods. Lines and headers are shuffled once, by bill: each bill
+    is priced, summed and tagged in the task that receives it.
     """
-    member = ["plant", "billnum", "coupon_num"]
+    shares = Shares.of("billnum", tables.bills_item, tables.bills_head)
+    with settings_for_block(periods.sparkSession, USE_BUCKETS):
+        members = member_figures(tables, ["calday"], shares, previous_day=_previous_day("billnum", "material"))
+    bills = members.where("bills_num IS NOT NULL")
+    numbers = members.where("coupon_num IS NOT NULL").select("plant", "coupon_num", "calday").distinct()
     store_days = (
-        member_figures(tables, ["calday"])
-        .groupBy(*member, "calday")
-        .agg(*summed())
-        .withColumn("previous_day", F.lag("calday").over(Window.partitionBy(*member).orderBy("calday")))
+        stacked([bills, numbers.withColumn("previous_day", _previous_day("coupon_num"))])
         .groupBy("plant", "calday", "previous_day")
-        .agg(*summed(), F.count("billnum").alias("bills"), F.count("coupon_num").alias("numbers"))
+        .agg(*summed(), F.sum("bills_num").alias("bills"), F.count("coupon_num").alias("numbers"))
         .withColumn("month", month_start("calday"))
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import add_known, gross, is_fixed_sum, or_zero, ratio, whole_hundreds
+from tillhouse.operators.grouping import Shares, summed_alike
 from tillhouse.operators.joins import attach, range_filter, shuffled
 from tillhouse.operators.sales import PURCHASE, keyed_by_billnum, summed_per_bill, totals_with_numbers
 from tillhouse.periods import Period
@@ -126,23 +127,27 @@ def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     )
 
 
-def bill_figures(tables: SalesTables, by: Sequence[str] = (), buckets: int = 0) -> DataFrame:
+def bill_figures(
+    tables: SalesTables, by: Sequence[str] = (), buckets: int = 0, shares: Shares | None = None
+) -> DataFrame:
     """The report's figures, ``summed_per_bill`` and the bill line columns in ``by``, for each ``plant`` of the bill.
 
     Lines are read once and summed per bill and article. These sums meet the ``coupon_terms``, which have
     one row per key too, and are summed per bill before they meet the headers. If headers and lines lie in
-    a number of ``buckets`` by bill, they stay there and only the coupon terms move.
+    a number of ``buckets`` by bill, they stay there and only the coupon terms move. With ``shares`` by bill,
+    one shuffle brings them into such buckets, and only heavy bills are summed beforehand.
     """
-    purchases = tables.bills_item.groupBy(*PURCHASE, *by).agg(
-        F.count("*").alias("lines"), F.sum(gross()).alias("gross"), F.sum("qty").alias("qty")
-    )
+    gather, buckets = (shares.deal, shares.tasks) if shares else (summed_alike, buckets)
+    lines = tables.bills_item.select(*PURCHASE, *by, F.lit(1).alias("lines"), gross().alias("gross"), "qty")
+    purchases = gather(lines, ["lines", "gross", "qty"])
     terms = coupon_terms(tables.coupons, tables.promos)
     priced = purchases.join(shuffled(terms.repartition(buckets, "billnum") if buckets else terms), PURCHASE, "left")
     discount = add_known(F.col("fixed_sum").cast(MONEY) * F.col("lines"), F.expr("gross * gross_share"))
     revenue, goods_sold = (F.expr(f"{figure} * coalesce(promo_rows, 1)") for figure in ("gross", "qty"))
     bills = summed_per_bill(priced, by, bool(buckets), revenue=revenue, discount=discount, goods_sold=goods_sold)
-    headers = tables.bills_head.where("plant IS NOT NULL").groupBy("billnum", "plant").agg(F.count("*").alias("copies"))
-    return _multiplied(bills.join(shuffled(headers), "billnum"))
+    headers = tables.bills_head.where("plant IS NOT NULL").select("billnum", "plant", F.lit(1).alias("copies"))
+    counted = summed_alike(shares.deal(headers, ["copies"]) if shares else headers, ["copies"])
+    return _multiplied(bills.join(shuffled(counted), "billnum"))
 
 
 def finish_report(totals: DataFrame, stores: DataFrame, traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -180,10 +185,18 @@ def report_of_bills(bills: DataFrame, tables: SalesTables) -> DataFrame:
     return finish_report(totals, tables.stores, tables.traffic)
 
 
-def member_figures(tables: SalesTables, by: Sequence[str] = ()) -> DataFrame:
-    """Rows per ``plant`` and ``by`` that name either a ``billnum``, once and with its figures, or a ``coupon_num``."""
-    figures = totals_with_numbers(bill_figures(tables, by), tables.coupons, ["plant", "billnum", *by], SUMMED)
-    return figures.withColumn("billnum", F.when(F.isnull("coupon_num"), F.col("billnum")))
+def member_figures(
+    tables: SalesTables, by: Sequence[str] = (), shares: Shares | None = None, **traits: Column
+) -> DataFrame:
+    """Rows per ``plant`` and ``by`` that name either a ``billnum``, once and with its figures, or a ``coupon_num``.
+
+    Any ``traits``, which are columns worked out from the ``bill_figures``, take the place of ``billnum``:
+    bills that are alike in them share a row, whose ``bills_num`` counts them.
+    """
+    bills = bill_figures(tables, by, shares=shares).withColumns({"bills_num": F.lit(1), **traits})
+    of_bill = [*traits] or ["billnum"]
+    figures = totals_with_numbers(bills, tables.coupons, ["plant", *of_bill, *by], [*SUMMED, "bills_num"])
+    return figures.withColumns({name: F.when(F.isnull("coupon_num"), F.col(name)) for name in of_bill})
 
 
 def store_report(tables: SalesTables, period: Period) -> DataFrame:

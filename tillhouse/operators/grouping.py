@@ -4,14 +4,23 @@ Spark first groups each input split in a hash table. If few rows share a key, th
 the whole split, which for well compressed files is tens of millions of rows.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.stacking import stacked
+from tillhouse.session import shuffle_partitions
+
 ROWS_PER_TASK = 500_000
 
+# A task that joins as well as groups holds its rows in a sorter too, so it gets half as many.
+JOINED_ROWS_PER_TASK = ROWS_PER_TASK // 2
+
 # A sample shows which keys would fill much of a task alone. It only affects where rows go.
 _SAMPLED_PER_TASK = 200
 
@@ -38,3 +47,35 @@ def grouped_in_shares(rows: DataFrame, keys: Sequence[str], summarise: Callable[
         return summarise(rows.repartition(tasks, *keys))
     is_heavy = key_hash.isin(heavy)
     return summarise(rows.where(~is_heavy).repartition(tasks, *keys)).unionByName(summarise(rows.where(is_heavy)))
+
+
+def summed_alike(rows: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Sum the ``figures`` of the rows that are equal in all other columns."""
+    keys = [name for name in rows.columns if name not in figures]
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+
+
+class Shares(NamedTuple):
+    """Deals several tables out alike by one key, so that one shuffle of each serves all joins and sums on it."""
+
+    key: str
+    tasks: int
+    heavy: list
+
+    @classmethod
+    def of(cls, key: str, *tables: DataFrame) -> Shares:
+        """One pass over the keys finds how many tasks the rows need, and the keys that would fill over half of one."""
+        keys = stacked(rows.select(key) for rows in tables).dropna()
+        seen = keys.sample(_SAMPLED_PER_TASK / JOINED_ROWS_PER_TASK, seed=0).groupBy(key).count()
+        heavy_key = F.when(F.col("count") > _SAMPLED_PER_TASK / 2, F.col(key))
+        sampled, heavy = seen.agg(F.sum("count"), F.collect_list(heavy_key)).first()
+        tasks = max(ceil((sampled or 0) / _SAMPLED_PER_TASK), shuffle_partitions(keys.sparkSession))
+        return cls(key, tasks, sorted(heavy))
+
+    def deal(self, rows: DataFrame, figures: Sequence[str]) -> DataFrame:
+        """Send each row that has a key to that key's task. Those of heavy keys are ``summed_alike`` first."""
+        rows = rows.where(F.isnotnull(self.key))
+        if self.heavy:
+            is_heavy = F.col(self.key).isin(self.heavy)
+            rows = rows.where(~is_heavy).unionByName(summed_alike(rows.where(is_heavy), figures))
+        return rows.repartition(self.tasks, self.key)

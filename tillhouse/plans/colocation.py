@@ -13,14 +13,11 @@ from tillhouse.marts.store_report import SalesTables, bill_figures
 from tillhouse.operators.stacking import stacked
 from tillhouse.periods import Period
 from tillhouse.schemas import BILLS_HEAD, BILLS_ITEM, MONEY
-from tillhouse.session import settings_for_block
+from tillhouse.session import USE_BUCKETS, settings_for_block
 from tillhouse.storage.bucketed import heavy_keys
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
-# Lets a join on bill and article use a distribution by bill alone.
-_USE_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
 
 class Bills(NamedTuple):
     bills_head: DataFrame
@@ -40,7 +37,7 @@ def colocated_bills(warehouse: Warehouse, also_heavy: Collection = ()) -> Iterat
     with (
         headers.bucketed_rows() as header_rows,
         lines.bucketed_rows() as line_rows,
-        settings_for_block(warehouse.spark, _USE_BUCKETS),
+        settings_for_block(warehouse.spark, USE_BUCKETS),
     ):
         groups = [Bills(header_rows.where(~is_heavy), line_rows.where(~is_heavy))]
         if heavy:

@@ -30,6 +30,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets a join on bill and article use a distribution by bill alone.
+USE_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
