@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.marts.store_report import REPORT, SUMMED, SalesTables, finish_report, member_figures, summed
+from tillhouse.operators.joins import shuffled
 from tillhouse.operators.stacking import stacked
 from tillhouse.periods import REPORTING_START, Period
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, TableSpec
 from tillhouse.session import run_together
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.storage.scratch import materialize, materialize_measured
 from tillhouse.storage.warehouse import Warehouse
 
 _COUNTED = ("bills_num", "goods_with_promo")
@@ -28,24 +30,22 @@ CUMULATIVE_REPORT = TableSpec("cumulative_report", {"period_end": DATE, **REPORT
 def _month_members(month_sales: SalesTables, earlier: DataFrame) -> DataFrame:
     """The month's sums per store and bill or coupon number, counting only those not seen earlier.
 
-    Of the earlier members, only the month's range of bills and the month's own numbers are looked at.
+    The earlier members are read once, for the row in which each first counted. Of their bills, only the
+    month's range is looked at.
     """
-    figures = member_figures(month_sales).withColumn("is_current", F.lit(True))
-    current, bills = materialize_measured(figures, first=F.min("billnum"), last=F.max("billnum"))
+    figures = member_figures(month_sales)
+    numbers = figures.where("coupon_num IS NOT NULL").select("plant", "coupon_num").distinct()
+    members = stacked([figures.where("bills_num IS NOT NULL"), numbers])
+    current, bills = materialize_measured(members, first=F.min("billnum"), last=F.max("billnum"))
     in_range = F.col("billnum").between(F.lit(bills["first"]), F.lit(bills["last"]))
-    numbers = current.select("coupon_num").dropna().distinct()
-    may_recur = earlier.where(in_range).unionByName(earlier.join(numbers, "coupon_num", "semi"))
-    known = may_recur.select(*_MEMBER, F.lit(False).alias("is_current"))
-    members = (
-        current.unionByName(known, allowMissingColumns=True)
-        .groupBy(*_MEMBER)
-        .agg(*summed(), F.bool_or("is_current").alias("in_month"), F.bool_and("is_current").alias("is_new"))
-    )
-    return members.where("in_month").select(
+    counted = earlier.where((in_range & F.expr("bills_num = 1")) | F.expr("goods_with_promo = 1"))
+    known = counted.select(*(F.col(name).alias(f"known_{name}") for name in _MEMBER))
+    same_member = F.expr("plant = known_plant AND billnum <=> known_billnum AND coupon_num <=> known_coupon_num")
+    return current.join(shuffled(known), same_member, "left").select(
         *_MEMBER,
         *SUMMED,
-        F.expr("is_new AND billnum IS NOT NULL").cast(BIGINT).alias("bills_num"),
-        F.expr("is_new AND coupon_num IS NOT NULL").cast(BIGINT).alias("goods_with_promo"),
+        F.expr("known_plant IS NULL AND billnum IS NOT NULL").cast(BIGINT).alias("bills_num"),
+        F.expr("known_plant IS NULL AND coupon_num IS NOT NULL").cast(BIGINT).alias("goods_with_promo"),
     )
 
 
@@ -92,3 +92,15 @@ def refresh_cumulative_report(warehouse: Warehouse, day: date | str, tables: Sal
     }
     totals, visitors = run_together(warehouse.spark, steps).values()
     return report.append(finish_report(totals, tables.stores, visitors, ["period_end"]), month.label)
+
+
+def refresh_cumulative_months(warehouse: Warehouse, period: Period, tables: SalesTables | None = None) -> None:
+    """Refresh the cumulative report for each month that the period touches, one after the other.
+
+    Every state holds the footfall of all dates, so the readings are summed per store and month once for the run.
+    """
+    tables = tables or SalesTables.of(warehouse)
+    store_months = tables.traffic.groupBy("plant", month_start("traffic_date").alias("traffic_date"))
+    visitors = materialize(store_months.agg(F.sum("quantity").alias("quantity")))
+    for month in period.months():
+        refresh_cumulative_report(warehouse, month.start, tables._replace(traffic=visitors))

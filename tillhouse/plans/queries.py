@@ -12,7 +12,7 @@ from tillhouse.periods import FIRST_PERIOD, REPORTING_START, Period
 from tillhouse.plans.audit_log import AuditLog, job_runs
 from tillhouse.plans.backfill import backfill_reports, publish_backfill
 from tillhouse.plans.colocation import header_day_totals
-from tillhouse.plans.cumulative import CUMULATIVE_REPORT, refresh_cumulative_report
+from tillhouse.plans.cumulative import CUMULATIVE_REPORT, refresh_cumulative_months
 from tillhouse.plans.fact_loads import append_window, loaded_days, reload_window
 from tillhouse.plans.lookups import CopiedLookups
 from tillhouse.plans.maintenance import maintain_warehouse
@@ -69,8 +69,7 @@ def mart_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, last_month: date = LAST_CUMULATIVE_MONTH) -> DataFrame:
     """The cumulative store report as it stands after each month."""
     warehouse, tables = Warehouse.scratch(spark), SalesTables.of(Dataset(spark, data_dir))
-    for month in Period(REPORTING_START, last_month).months():
-        refresh_cumulative_report(warehouse, month.start, tables)
+    refresh_cumulative_months(warehouse, Period(REPORTING_START, last_month), tables)
     return warehouse.read(CUMULATIVE_REPORT)
 
 
