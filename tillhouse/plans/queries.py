@@ -13,7 +13,7 @@ from tillhouse.plans.audit_log import AuditLog, job_runs
 from tillhouse.plans.backfill import backfill_reports, publish_backfill
 from tillhouse.plans.colocation import header_day_totals
 from tillhouse.plans.cumulative import CUMULATIVE_REPORT, refresh_cumulative_months
-from tillhouse.plans.fact_loads import append_window, loaded_days, reload_window
+from tillhouse.plans.fact_loads import append_months, append_window, loaded_days, reload_window
 from tillhouse.plans.lookups import CopiedLookups
 from tillhouse.plans.maintenance import maintain_warehouse
 from tillhouse.plans.merges import merge_coupons, merge_traffic
@@ -33,7 +33,6 @@ from tillhouse.schemas import (
     STORES,
     TRAFFIC,
     TRAFFIC_FEED,
-    TableSpec,
 )
 from tillhouse.session import run_together, shuffle_partitions
 from tillhouse.sources.dataset import Dataset
@@ -118,11 +117,8 @@ def bills_colocated_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_by_month(warehouse: Warehouse, data: Dataset, loaded: Period) -> None:
-    def append_months(spec: TableSpec) -> None:
-        for month in loaded.months():
-            append_window(warehouse, data, spec, month.start, month.end, date_column=spec.date_column)
-
-    run_together(warehouse.spark, {spec.name: partial(append_months, spec) for spec in FACTS})
+    loads = {spec.name: partial(append_months, warehouse, data, spec, loaded, spec.date_column) for spec in FACTS}
+    run_together(warehouse.spark, loads)
 
 
 def colocated_warehouse_report(spark: SparkSession, data_dir: str, loaded: Period = FIRST_HALF_YEAR) -> DataFrame:
